@@ -1,0 +1,54 @@
+"""Hourly figures from Spark's own windowed state, for consumers that can do without late orders.
+
+No table is read back or rewritten, so a batch costs only as much as its own rows.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapehouse.functions.money import exact_value
+from tapehouse.functions.times import HOUR, add_seconds, second_number, time_of_second
+from tapehouse.market.orders import order_lines
+from tapehouse.plans.silver import unrounded_hours
+from tapehouse.streaming.runner import Replay, start_query
+from tapehouse.workspace import output_folder
+
+_TABLE = "watermarked_hourly_trades"
+
+
+def watermarked_hours(orders: DataFrame, max_delay: int = HOUR) -> DataFrame:
+    """A stream of finished hours per ticker, to be written in append mode.
+
+    An hour is finished once an order stamped ``max_delay`` seconds past its end has been seen;
+    its state is then dropped, and so are its later orders. Orders stamped further than that ahead
+    of their own arrival are left out, since one of them would finish every hour in between.
+    """
+    credible = F.col("timestamp") <= add_seconds("received_at", max_delay)
+    # Watermarks need a zoned time. Going by the second number keeps the session's zone out of it.
+    return unrounded_hours(
+        order_lines(orders)
+        .where(credible)
+        .withColumn("event_time", F.timestamp_seconds(second_number("timestamp")))
+        .withWatermark("event_time", f"{max_delay} seconds")
+        .groupBy(F.window("event_time", "1 hour"), "ticker")
+        .agg(
+            F.sum("shares").alias("volume"),
+            F.sum(exact_value()).alias("turnover"),
+            F.count("*").alias("line_count"),
+        )
+        .withColumn("datetime", time_of_second(F.unix_seconds("window.start")))
+    )
+
+
+def stream_watermarked_hourly_trades(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append each hour's volume and weighted price to a table once the watermark has passed it."""
+    folder = output_folder(spark, out_dir)
+    feed = Replay(spark, data_dir, folder, ("order_docs",))
+    hours = watermarked_hours(*feed.streams())
+    writer = hours.writeStream.format("parquet").option("path", f"{folder}/{_TABLE}")
+    feed.run(partial(start_query, writer, folder, _TABLE, None))
+    return spark.read.schema(hours.schema).parquet(f"{folder}/{_TABLE}")
