@@ -1,7 +1,7 @@
 """Arithmetic on the exchange's wall clock (``timestamp_ntz``).
 
-``date_trunc`` and ``date_format`` pass through the session's time zone and shift times that
-fall into a daylight-saving gap. Nothing here does, so results are the same in every zone.
+``date_trunc``, ``date_format`` and ``timestamp_diff`` pass through the session's time zone and go
+wrong around daylight saving. Nothing here does, so results are the same in every zone.
 """
 
 from datetime import datetime
@@ -47,6 +47,11 @@ def add_seconds(time: ColumnOrName, seconds: Column | int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), as_column(time))
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end`` minus ``start`` in seconds, with their fractions."""
+    return (as_column(end) - as_column(start)).cast("decimal(20,6)").cast("double")
+
+
 def floor_time(time: ColumnOrName, seconds: int) -> Column:
     """The start of the clock interval of that many seconds in which ``time`` lies."""
     whole_intervals = F.call_function("div", second_number(time), F.lit(seconds))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.statistics import total
-from tapehouse.functions.times import HOUR, add_seconds, day_of, hour_start
+from tapehouse.functions.times import HOUR, add_seconds, day_of, hour_start, seconds_between
 from tapehouse.market.orders import timed_orders
 from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.series import SlicedSeries
@@ -19,7 +19,7 @@ def arrival_delays(orders: DataFrame) -> DataFrame:
     An order is late once its clock hour has ended. The ranks are a running count over the
     distinct delays, spread over the cluster, so a busy day is never sorted in one task.
     """
-    delay = F.timestamp_diff("MICROSECOND", "timestamp", "received_at") / 1e6
+    delay = seconds_between("timestamp", "received_at")
     is_late = F.col("received_at") >= add_seconds(hour_start("timestamp"), HOUR)
     histogram = (
         timed_orders(orders)
