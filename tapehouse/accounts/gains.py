@@ -30,7 +30,9 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
     By a month's end, as many shares are matched as the smaller side has traded. So each month
     realises a range of share numbers, and each trade contributes its overlap with that range.
     """
-    series = SlicedSeries(trades.select(*_TRADE_COLUMNS), [*_HOLDING, "action"], TRADE_ORDER)
+    series = SlicedSeries(
+        trades.select(*_TRADE_COLUMNS), [*_HOLDING, "action"], TRADE_ORDER, ["doc_id", "line_no"]
+    )
     months = Window.partitionBy(*_HOLDING).orderBy("month")
     realised = (
         series.rows.groupBy(*_HOLDING, month_start("timestamp").alias("month"))
@@ -102,7 +104,7 @@ def average_costs(trades: DataFrame) -> DataFrame:
     Each sell takes the same fraction out of the cost of every earlier buy. What is left of a buy
     is thus its cost times the fractions kept by all later sells: a backward running sum of logs.
     """
-    series = SlicedSeries(trades.select(*_TRADE_COLUMNS), _HOLDING, TRADE_ORDER)
+    series = SlicedSeries(trades.select(*_TRADE_COLUMNS), _HOLDING, TRADE_ORDER, drop=TRADE_ORDER)
     shares, price, held, removed = map(F.col, ("shares", "price", "held", "removed"))
     log_kept = F.when(held == 0, float("-inf")).otherwise(-F.log1p(removed / held))
     slices = (

@@ -7,10 +7,9 @@ from tapehouse.functions import ColumnOrName
 from tapehouse.functions.money import exact_value, ratio, weighted_mean
 from tapehouse.functions.times import (
     MINUTE,
+    clock_interval,
     day_of,
     enclosing_periods,
-    floor_time,
-    hour_start,
     month_label,
 )
 from tapehouse.market.listings import listing_changes
@@ -19,7 +18,7 @@ from tapehouse.operators.joins import asof_join, lookup_join
 from tapehouse.operators.series import SlicedSeries
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_table, read_tables
-from tapehouse.workspace import checkpointed, output_folder
+from tapehouse.workspace import checkpointed, measured, output_folder
 
 ROLLUP_GRAINS = ("day", "week", "month", "quarter", "year")
 BAR_TOTALS = ("trade_count", "volume", "turnover")
@@ -66,7 +65,8 @@ def period_vwap_rollup(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ohlcv_bars(trade_rows: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """Open, high, low, close and volume per ticker and clock interval that has trades."""
     sequence = F.struct(*TRADE_ORDER)
-    return trade_rows.groupBy("ticker", floor_time("timestamp", seconds).alias("bar_start")).agg(
+    bar_start = clock_interval("timestamp", seconds).alias("bar_start")
+    return trade_rows.groupBy("ticker", bar_start).agg(
         F.min_by("price", sequence).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -89,12 +89,11 @@ def gap_filled_bars(trade_rows: DataFrame, index: DataFrame) -> DataFrame:
     with hours outside its own life. Both windows see at most one row per hour.
     """
     grid = (
-        index.select(hour_start("timestamp").alias("datetime"))
-        .dropna()
+        index.select(clock_interval("timestamp").alias("datetime"))
         .distinct()
         .withColumn("hour_no", F.row_number().over(Window.orderBy("datetime")).cast("bigint"))
     )
-    traded = trade_rows.groupBy("ticker", hour_start("timestamp").alias("datetime")).agg(
+    traded = trade_rows.groupBy("ticker", clock_interval("timestamp").alias("datetime")).agg(
         weighted_mean("price", "shares").alias("price"), F.sum("shares").alias("volume")
     )
     hour_no, stale = F.col("hour_no"), F.col("stale_hours")
@@ -144,7 +143,7 @@ def volume_by_historic_name(trade_rows: DataFrame, notices: DataFrame) -> DataFr
         "ticker", day_of("effective_at").alias("day"), F.lit(True).alias("has_notice")
     )
     dated = trade_rows.withColumn("day", day_of("timestamp"))
-    marked = lookup_join(dated, notice_days.distinct(), ["ticker", "day"], "left")
+    marked = lookup_join(dated, measured(notice_days.distinct()), ["ticker", "day"], "left")
     midnight = F.col("day").cast("timestamp_ntz")
     moment = F.when(F.col("has_notice"), F.col("timestamp")).otherwise(midnight)
     totals = checkpointed(bar_totals(marked, "ticker", moment.alias("moment")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.money import exact_value, ratio
 from tapehouse.functions.statistics import total
-from tapehouse.functions.times import day_of, hour_start, month_label, month_start
+from tapehouse.functions.times import clock_interval, day_of, month_label, month_start
 from tapehouse.market.calendar import FIRST_HOUR, LAST_HOUR, in_market_hours
 from tapehouse.market.orders import BUY, LINE_FIELDS, SELL, trades
 from tapehouse.operators.joins import lookup_join
@@ -18,7 +18,7 @@ _LEADING_ACCOUNTS = 5
 
 def hourly_volumes(trade_rows: DataFrame) -> DataFrame:
     """``(ticker, datetime, volume)`` for the hours with trades; the clock bounds a ticker's rows."""
-    by_hour = trade_rows.groupBy("ticker", hour_start("timestamp").alias("datetime"))
+    by_hour = trade_rows.groupBy("ticker", clock_interval("timestamp").alias("datetime"))
     return by_hour.agg(F.sum("shares").alias("volume"))
 
 

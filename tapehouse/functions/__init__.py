@@ -13,6 +13,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """Generates one row with ``value``, so that later steps read it instead of repeating it.
+
+    Spark copies an ordinary expression into every filter that uses or implies it. For a parser
+    that multiplies the cost, and such a filter cannot reach the files anyway.
+    """
+    return F.explode(F.array(value))
+
+
 def array_literal(numbers: Iterable[float], element_type: str) -> Column:
     """A constant array built in one call; ``F.lit`` makes a call and a plan node per element."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")

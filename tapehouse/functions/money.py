@@ -7,8 +7,9 @@ Spark partitions the work and however a stream is cut into batches.
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tapehouse.functions import ColumnOrName, as_column
 
@@ -17,6 +18,9 @@ AMOUNT = "decimal(38,6)"
 CENTS = "decimal(18,2)"
 
 _INFINITY = float("inf")
+_MILLIONTH = Decimal("0.000001")
+# Below these, a price in millionths is exact as a double, and a value in millionths fits 64 bits.
+_ORDINARY_PRICE, _ORDINARY_VALUE = 1e9, 1e12
 
 
 def is_usable_price(price: ColumnOrName) -> Column:
@@ -25,14 +29,26 @@ def is_usable_price(price: ColumnOrName) -> Column:
     return (price > 0) & (price < _INFINITY)
 
 
+def _millionths(price: Column) -> Column:
+    return F.rint(price * 1e6).cast("bigint")
+
+
 def exact(price: ColumnOrName) -> Column:
-    """The price as written, to six decimals; null if it is not finite or reaches 10^16."""
-    return as_column(price).try_cast(PRICE)
+    """The price as written, to six decimals; null if it is not finite or reaches 10^16.
+
+    Spark casts a double to a decimal by way of text. Ordinary prices skip that slow step.
+    """
+    price = as_column(price)
+    direct = (_millionths(price) * F.lit(_MILLIONTH)).cast(PRICE)
+    return F.when(F.abs(price) < _ORDINARY_PRICE, direct).otherwise(price.try_cast(PRICE))
 
 
 def exact_value(shares: ColumnOrName = "shares", price: ColumnOrName = "price") -> Column:
-    """Shares times price, as a decimal."""
-    return as_column(shares) * exact(price)
+    """Whole shares times the `exact` price, multiplied as integers wherever that fits 64 bits."""
+    shares, price = as_column(shares), as_column(price)
+    fits = (F.abs(price) < _ORDINARY_PRICE) & (F.abs(shares * price) < _ORDINARY_VALUE)
+    direct = shares * _millionths(price) * F.lit(_MILLIONTH)
+    return F.when(fits, direct).otherwise(shares * price.try_cast(PRICE))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -58,3 +74,9 @@ def mean_in_cents(amount: ColumnOrName) -> Column:
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the unrounded weighted mean."""
     return ratio(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
+
+
+def decimals_as_doubles(rows: DataFrame) -> DataFrame:
+    """Hand out finished figures as plain numbers."""
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -62,6 +62,11 @@ def hour_start(time: ColumnOrName) -> Column:
     return floor_time(time, HOUR)
 
 
+def clock_interval(time: ColumnOrName, seconds: int = HOUR) -> Column:
+    """`floor_time` as a grouping key: much cheaper, and rows without a time drop out."""
+    return F.window(time, f"{seconds} seconds")["start"]
+
+
 def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

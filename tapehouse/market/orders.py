@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions import evaluated_once
 from tapehouse.functions.money import is_usable_price
 from tapehouse.functions.times import parse_time
 
@@ -26,7 +27,8 @@ def with_order_time(orders: DataFrame) -> DataFrame:
 
 def timed_orders(orders: DataFrame) -> DataFrame:
     """The orders that have a valid time."""
-    return with_order_time(orders).where(F.col("timestamp").isNotNull())
+    parsed = orders.withColumn("timestamp", evaluated_once(parse_time("timestamp")))
+    return parsed.where(F.col("timestamp").isNotNull())
 
 
 def account_orders(orders: DataFrame) -> DataFrame:
@@ -34,29 +36,40 @@ def account_orders(orders: DataFrame) -> DataFrame:
     return timed_orders(orders.where(F.col("user_id").isNotNull()))
 
 
-def unnest_lines(orders: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
-    """One row per element of ``transactions``, numbered from 1 in ``line_no``.
+def with_line_fields(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Narrow the lines to ``fields``, so that Spark skips the others in the files."""
+    wanted = (F.col(f"transactions.{name}").alias(name) for name in fields)
+    return orders.withColumn("transactions", F.arrays_zip(*wanted))
 
-    Null and empty lists give no rows; a null element gives null fields. Zipping just the wanted
-    ``fields`` lets Spark skip the others in the file, which it cannot do for whole structs.
-    """
+
+def _numbered_lines(orders: DataFrame) -> DataFrame:
     header = [name for name in orders.columns if name != "transactions"]
-    lines = F.arrays_zip(*(F.col(f"transactions.{name}").alias(name) for name in fields))
-    return orders.select(*header, F.posexplode(lines).alias("position", "line")).select(
+    return orders.select(*header, F.posexplode("transactions").alias("position", "line")).select(
         *header, (F.col("position") + 1).alias("line_no"), "line.*"
     )
 
 
-def order_lines(orders: DataFrame, fields: Sequence[str] = PRICED_FIELDS) -> DataFrame:
-    """Every line, whatever it holds, beside its order's columns and parsed time."""
-    return unnest_lines(with_order_time(orders), fields)
+def unnest_lines(orders: DataFrame, fields: Sequence[str] = PRICED_FIELDS) -> DataFrame:
+    """One row per element of ``transactions``, numbered from 1 in ``line_no``.
+
+    Null and empty lists give no rows; a null element gives null ``fields``.
+    """
+    return _numbered_lines(with_line_fields(orders, fields))
+
+
+def timed_lines(orders: DataFrame, fields: Sequence[str] = PRICED_FIELDS) -> DataFrame:
+    """Every line of the orders with a valid time, whatever it holds."""
+    return _numbered_lines(timed_orders(with_line_fields(orders, fields)))
+
+
+def is_trade() -> Column:
+    """Whether a line has a ticker, positive shares and a finite positive price."""
+    return F.col("ticker").isNotNull() & (F.col("shares") > 0) & is_usable_price("price")
 
 
 def trades(orders: DataFrame, fields: Sequence[str] = PRICED_FIELDS) -> DataFrame:
-    """The lines with a valid time, a ticker, positive shares and a finite positive price."""
-    return unnest_lines(timed_orders(orders), fields).where(
-        F.col("ticker").isNotNull() & (F.col("shares") > 0) & is_usable_price("price")
-    )
+    """The lines that are trades, of the orders with a valid time."""
+    return timed_lines(orders, fields).where(is_trade())
 
 
 def account_trades(orders: DataFrame) -> DataFrame:

@@ -20,24 +20,28 @@ _PLACE = "_place"
 _PLACE_MASK = (1 << 33) - 1
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """Range borders come from a sample, so the slices are fixed in a checkpoint before use."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return checkpointed(ordered.withColumns({SLICE: F.spark_partition_id(), _PLACE: place}))
+    placed = ordered.withColumns({SLICE: F.spark_partition_id(), _PLACE: place})
+    return checkpointed(placed.drop(*drop))
 
 
 class SlicedSeries:
     """One series per value of the non-null ``keys``, in which ``order`` has no ties.
 
     ``within`` is the window over the rows of one key and slice. ``across`` is the window over
-    one summary row per slice of a key. Both also come in reverse order.
+    one summary row per slice of a key. Both also come in reverse order. Columns that served
+    only for sorting can be named in ``drop``, to keep them out of the later steps.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()
+    ):
         self.keys = list(keys)
         self.slice_keys = [SLICE, *keys]
-        self.rows = _sorted_slices(rows, [*keys, *order])
+        self.rows = _sorted_slices(rows, [*keys, *order], drop)
         self.within = Window.partitionBy(*self.slice_keys).orderBy(_PLACE)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
         self.within_backwards = self.within.orderBy(F.desc(_PLACE))

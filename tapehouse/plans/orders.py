@@ -131,17 +131,23 @@ class CurrentOrders:
     def upsert(self, batch: int, documents: DataFrame) -> None:
         """Take in a batch of documents. Batches may come in any order, and count once each.
 
-        A scan of the stored ids finds the months that hold an older version. Resends mostly
-        follow soon, so the bulk of the history is never rewritten.
+        A scan of the stored ids finds the orders that are resent, and only those are compared.
+        Resends mostly follow soon, so the bulk of the history is never rewritten.
         """
         self.unidentified.append(batch, documents.where(F.col("transaction_id").isNull()))
-        with cached(latest_versions(documents)) as incoming:
-            resent = self.table.read().join(incoming, "transaction_id", "left_semi")
-            self.table.rewrite(
-                batch,
-                partitions_of(resent.unionByName(incoming)),
-                lambda stored: latest_versions(stored.unionByName(incoming)),
-            )
+        stored_ids = self.table.read().select("transaction_id", "month")
+        with (
+            cached(latest_versions(documents)) as incoming,
+            cached(stored_ids.join(incoming, "transaction_id", "left_semi")) as resent,
+        ):
+
+            def rebuild(stored: DataFrame) -> DataFrame:
+                versions = stored.unionByName(incoming)
+                winners = latest_versions(versions.join(resent, "transaction_id", "left_semi"))
+                return versions.join(resent, "transaction_id", "left_anti").unionByName(winners)
+
+            months = partitions_of(resent.select("month").union(incoming.select("month")))
+            self.table.rewrite(batch, months, rebuild)
 
 
 def order_upsert_latest(

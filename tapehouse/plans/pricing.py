@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import exact, ratio_in_cents
+from tapehouse.functions.money import decimals_as_doubles, exact, ratio_in_cents
 from tapehouse.functions.times import HOUR, hour_start
-from tapehouse.market.orders import PRICED_FIELDS, trades, unnest_lines, with_order_time
+from tapehouse.market.orders import (
+    PRICED_FIELDS,
+    is_trade,
+    timed_orders,
+    unnest_lines,
+    with_line_fields,
+    with_order_time,
+)
 from tapehouse.market.prices import INDEX_MULTIPLIER, quotes
 from tapehouse.operators.joins import asof_join, lookup_join
-from tapehouse.plans.silver import decimals_as_doubles
 from tapehouse.sinks.csv_files import write_csv_folder
 from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.workspace import checkpointed, output_folder
@@ -48,9 +54,19 @@ def trade_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_feed_prices(*read_tables(spark, data_dir, "order_docs", "stock_prices"))
 
 
+def with_index_levels(orders: DataFrame, index: DataFrame, max_age: int = HOUR) -> DataFrame:
+    """Every trade with the latest tick at or before it, if at most ``max_age`` seconds old.
+
+    All lines of an order share its time, so orders are matched before they are unnested.
+    """
+    ticks = decimals_as_doubles(index.dropna()).withColumnRenamed("timestamp", "index_time")
+    placed = timed_orders(with_line_fields(orders, PRICED_FIELDS))
+    matched = asof_join(placed, ticks, [], "timestamp", "index_time", max_age)
+    traded = unnest_lines(matched).where(is_trade())
+    return traded.select("doc_id", "line_no", "ticker", "timestamp", "index_time", "index_value")
+
+
 def trade_index_asof(spark: SparkSession, data_dir: str, max_age: int = HOUR) -> DataFrame:
     """Give every trade the latest index tick at or before it, unless that tick is stale."""
     orders, index = read_tables(spark, data_dir, "order_docs", "market_index")
-    ticks = decimals_as_doubles(index.dropna()).withColumnRenamed("timestamp", "index_time")
-    matched = asof_join(trades(orders), ticks, [], "timestamp", "index_time", max_age)
-    return matched.select("doc_id", "line_no", "ticker", "timestamp", "index_time", "index_value")
+    return with_index_levels(orders, index, max_age)

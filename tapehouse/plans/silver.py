@@ -7,11 +7,16 @@ arrive at exactly the batch result.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from tapehouse.functions.money import AMOUNT, exact_value, ratio, ratio_in_cents
-from tapehouse.functions.times import hour_start, month_label
-from tapehouse.market.orders import PRICED_FIELDS, timed_orders, unnest_lines
+from tapehouse.functions.money import (
+    AMOUNT,
+    decimals_as_doubles,
+    exact_value,
+    ratio,
+    ratio_in_cents,
+)
+from tapehouse.functions.times import clock_interval, month_label
+from tapehouse.market.orders import timed_lines
 from tapehouse.operators.joins import lookup_join
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_table, read_tables
@@ -27,10 +32,9 @@ def trade_totals(orders: DataFrame) -> DataFrame:
 
     Any action and any sign counts. Unpriced shares are in ``volume`` but not in ``turnover``.
     """
-    by_hour = timed_orders(orders).withColumn("datetime", hour_start("timestamp"))
     return (
-        unnest_lines(by_hour, PRICED_FIELDS)
-        .groupBy("datetime", "ticker")
+        timed_lines(orders)
+        .groupBy(clock_interval("timestamp").alias("datetime"), "ticker")
         .agg(
             F.sum("shares").alias("volume"),
             F.sum(exact_value()).alias("turnover"),
@@ -51,13 +55,9 @@ def add_trade_totals(totals: DataFrame) -> DataFrame:
 
 def index_totals(index: DataFrame) -> DataFrame:
     """Sum and number of the index values per hour. An hour with only nulls still has a row."""
-    return (
-        index.where(F.col("timestamp").isNotNull())
-        .groupBy(hour_start("timestamp").alias("datetime"))
-        .agg(
-            F.sum("index_value").cast(AMOUNT).alias("index_sum"),
-            F.count("index_value").alias("tick_count"),
-        )
+    return index.groupBy(clock_interval("timestamp").alias("datetime")).agg(
+        F.sum("index_value").cast(AMOUNT).alias("index_sum"),
+        F.count("index_value").alias("tick_count"),
     )
 
 
@@ -89,12 +89,6 @@ def write_silver(silver: DataFrame, folder: str) -> DataFrame:
     return write_table(silver.hint("rebalance", "month"), folder, SILVER_TABLE, "month")
 
 
-def decimals_as_doubles(rows: DataFrame) -> DataFrame:
-    """Hand out finished figures as plain numbers."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
 def unrounded_hours(totals: DataFrame) -> DataFrame:
     """`trade_totals` as volume, unrounded weighted price and number of lines."""
     price = ratio("turnover", "volume").alias("avg_stock_price")

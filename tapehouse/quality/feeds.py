@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import exact, is_usable_price, ratio
-from tapehouse.functions.times import hour_start
+from tapehouse.functions.times import clock_interval
 from tapehouse.market.calendar import observed_span, trading_hours
 from tapehouse.market.prices import INDEX_MULTIPLIER, quotes, usable_prices
 from tapehouse.operators.blocks import over_neighbours
@@ -37,7 +37,7 @@ def feed_gaps(prices: DataFrame, holidays: DataFrame) -> DataFrame:
             "hour_after": F.lead("datetime").over(calendar),
         }
     )
-    covered = usable_prices(prices).select("ticker", hour_start("timestamp").alias("datetime"))
+    covered = usable_prices(prices).select("ticker", clock_interval("timestamp").alias("datetime"))
     ticker_hours = Window.partitionBy("ticker").orderBy("hour_no")
     missing = F.col("hour_no") - F.lag("hour_no").over(ticker_hours) - 1
     return (
@@ -61,7 +61,7 @@ def audit_index(index: DataFrame, prices: DataFrame, holidays: DataFrame) -> Dat
     """Each trading hour of the feed's dates, with the published and the implied index level."""
     implied = (
         prices.where(is_usable_price("price"))
-        .groupBy(hour_start("timestamp").alias("datetime"))
+        .groupBy(clock_interval("timestamp").alias("datetime"))
         .agg(
             (F.sum(exact("price")) * INDEX_MULTIPLIER).alias("implied_sum"),
             F.count("*").alias("price_count"),

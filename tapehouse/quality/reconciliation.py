@@ -15,7 +15,8 @@ def reconcile(broker_lines: DataFrame, orders: DataFrame) -> DataFrame:
     Equal lines are counted on each side rather than joined, so nulls match and nothing multiplies.
     """
     reported = broker_lines.where(F.col("transaction_id").isNotNull()).distinct()
-    mentioned = lookup_join(orders, reported.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
+    reported_ids = broker_lines.select("transaction_id").distinct()
+    mentioned = lookup_join(orders, reported_ids, ["transaction_id"], "left_semi")
     stored = (
         latest_versions(mentioned)
         .select("transaction_id", F.posexplode_outer("transactions").alias("stored_at", "line"))

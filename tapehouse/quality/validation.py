@@ -10,9 +10,10 @@ from tapehouse.functions.statistics import total
 from tapehouse.functions.times import hour_start, month_label
 from tapehouse.market.orders import BUY, LINE_FIELDS, SELL, unnest_lines, with_order_time
 from tapehouse.operators.joins import lookup_join
+from tapehouse.plans.silver import index_totals
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import output_folder, run_together
+from tapehouse.workspace import measured, output_folder, run_together
 
 
 def _first_failure(**requirements: Column) -> Column:
@@ -77,8 +78,8 @@ def join_losses(orders: DataFrame, companies: DataFrame, index: DataFrame) -> Da
         {"datetime": hour_start("timestamp"), "month": month_label("timestamp")}
     )
     lines = _with_registration(unnest_lines(dated, ["ticker", "shares"]), companies)
-    index_hours = index.select(hour_start("timestamp").alias("datetime")).distinct()
-    lines = lookup_join(lines, index_hours.withColumn("has_index", F.lit(True)), ["datetime"], "left")
+    index_hours = index_totals(index).select("datetime", F.lit(True).alias("has_index"))
+    lines = lookup_join(lines, measured(index_hours), ["datetime"], "left")
     loss = _first_failure(
         bad_time=F.col("datetime").isNotNull(),
         unknown_ticker=F.col("is_registered"),

@@ -37,8 +37,8 @@ def pending_batches(
 
     Whatever arrived since the last run is cut into ``count`` equal spans of ``time``. A span's
     mark is its end in microseconds, and is noted in the consumer's ``_planned`` folder before any
-    work starts; so after a stop the same marks stand for the same rows. The spans are plain
-    range filters that skip other files. Rows without a time go with the very first batch.
+    work starts; so after a stop the same marks stand for the same rows. Rows without a time go
+    with the very first batch.
     """
     spark, plan = rows.sparkSession, f"{consumer.path}/_planned"
     marks = sorted(map(int, filesystem.list_folder(spark, plan)))

@@ -23,6 +23,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int
+) -> DataFrame:
+    """The files that lie or later land in a raw table's folder, as a stream, oldest first."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, table))
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """``rows`` with exactly the columns and types of ``table``.
 

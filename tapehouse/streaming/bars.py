@@ -11,7 +11,7 @@ from tapehouse.functions.times import (
     HOUR,
     MINUTE,
     add_seconds,
-    floor_time,
+    clock_interval,
     hour_start,
     month_label,
     wall_clock,
@@ -28,7 +28,8 @@ GRACE_PERIOD = HOUR
 
 def _window_totals(trade_rows: DataFrame) -> DataFrame:
     """Totals per slide, each listed under every window that covers it."""
-    slides = bar_totals(trade_rows, "ticker", floor_time("timestamp", WINDOW_SLIDE).alias("slide"))
+    slide = clock_interval("timestamp", WINDOW_SLIDE).alias("slide")
+    slides = bar_totals(trade_rows, "ticker", slide)
     starts = (add_seconds("slide", -back) for back in range(0, WINDOW_LENGTH, WINDOW_SLIDE))
     covered = slides.withColumn("window_start", F.explode(F.array(*starts))).drop("slide")
     return covered.withColumn("month", month_label("window_start"))
@@ -42,7 +43,7 @@ class SlidingVwap(LiveJob):
     """Volume and weighted price per ticker in overlapping windows."""
 
     name = "live_sliding_vwap"
-    sources = ("order_docs",)
+    sources = {"order_docs": ("timestamp", "transactions")}
 
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(trades(orders).select("timestamp", *PRICED_FIELDS), folder)
@@ -76,7 +77,8 @@ class ClosedHourBars(LiveJob):
     """
 
     name = "closed_hour_bars"
-    sources = ("order_docs",)
+    sources = {"order_docs": ("doc_id", "received_at", "timestamp", "transactions")}
+    needs_arrival_order = True
 
     _KEYS = ("datetime", "ticker", "month")
 

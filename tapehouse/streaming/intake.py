@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.times import month_label, parse_time
 from tapehouse.market.orders import LINE_FIELDS, line_count, order_volume
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable, partitions_of
 from tapehouse.sources.order_json import parse_order
 from tapehouse.streaming.runner import LiveJob
@@ -30,7 +31,7 @@ class OrderDedup(LiveJob):
     """The order stream without exact resends. Amended orders and those without an id pass."""
 
     name = "unique_orders"
-    sources = ("order_docs",)
+    sources = {"order_docs": TABLE_SCHEMAS["order_docs"].names}
 
     def __init__(self, orders: DataFrame, folder: str):
         unidentified = F.when(F.col("transaction_id").isNull(), F.col("doc_id")).alias("doc_id")
@@ -92,7 +93,7 @@ class FeedIngest(LiveJob):
     """Raw JSON messages to bronze, and from there to a trade table and a quarantine."""
 
     name = "feed_trades"
-    sources = ("order_feed",)
+    sources = {"order_feed": TABLE_SCHEMAS["order_feed"].names}
 
     def __init__(self, messages: DataFrame, folder: str):
         super().__init__(messages.withColumn("month", month_label("received_at")), folder)

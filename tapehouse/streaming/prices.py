@@ -18,6 +18,7 @@ from tapehouse.workspace import cached, run_together
 ALERT_PERCENT = 5
 # Feed prices are grouped into bands that are about 2% wide.
 _BANDS_PER_LOG_UNIT = 50
+_FEED_COLUMNS = ("timestamp", "ticker", "price")
 
 
 def _quotes_in_play(prices: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ class QuoteBoard(LiveJob):
     """
 
     name = "quote_board"
-    sources = ("stock_prices",)
+    sources = {"stock_prices": _FEED_COLUMNS}
 
     def __init__(self, prices: DataFrame, folder: str):
         super().__init__(with_bucket(usable_prices(prices), "ticker"), folder)
@@ -119,14 +120,13 @@ class PriceAlerts(LiveJob):
     """
 
     name = "price_alerts"
-    sources = ("order_docs", "stock_prices")
+    sources = {"order_docs": ("doc_id", "timestamp", "transactions"), "stock_prices": _FEED_COLUMNS}
 
     def __init__(self, orders: DataFrame, prices: DataFrame, folder: str):
         month = month_label("timestamp").alias("month")
         traded = trades(orders).select("doc_id", "line_no", "ticker", "timestamp", "price", month)
-        feed = usable_prices(prices).select(
-            "ticker", F.col("timestamp").alias("feed_time"), F.col("price").alias("feed_price"), month
-        )
+        quoted = usable_prices(prices).select(*_FEED_COLUMNS, month)
+        feed = quoted.withColumnsRenamed({"timestamp": "feed_time", "price": "feed_price"})
         super().__init__(traded.unionByName(feed, allowMissingColumns=True), folder)
         alerts = price_alerts(*(rows.withColumn("is_new", F.lit(True)) for rows in (traded, feed)))
         self.trades = AppendTable(self.spark, folder, "alert_trades", traded.schema, ["month"])

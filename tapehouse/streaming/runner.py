@@ -1,30 +1,21 @@
-"""Starting a live job, and replaying stored tables through one."""
+"""What all live jobs share: how they are started, followed and replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from functools import partial
-from itertools import zip_longest
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapehouse.schemas import TABLE_SCHEMAS
-from tapehouse.sinks.tables import AppendTable
-from tapehouse.sources.arrivals import pending_batches
-from tapehouse.sources.tables import read_table
-from tapehouse.workspace import output_folder, run_together
+from tapehouse.sources.tables import read_tables, stream_table
+from tapehouse.streaming.replay import Replay
+from tapehouse.workspace import output_folder
 
-# The column that stands for arrival when a table is replayed.
-ARRIVAL_TIMES = {
-    "order_docs": "received_at",
-    "order_feed": "received_at",
-    "market_index": "timestamp",
-    "stock_prices": "timestamp",
-}
+# A backlog is worked off in micro-batches of at most this many files per table.
+FILES_PER_BATCH = 1000
 
 
 def start_query(
-    writer: DataStreamWriter, folder: str, name: str, interval: str | None
+    writer: DataStreamWriter, folder: str, name: str, interval: str | None = None
 ) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -35,13 +26,16 @@ def start_query(
 class LiveJob(ABC):
     """Keeps tables in ``folder`` current from streams, which may come from any source.
 
-    A subclass takes one stream for each of its `sources`, then the folder, then any fixed tables.
-    After a stop Spark hands it the unfinished batch again under the same number, and the tables
-    count that batch once.
+    A subclass takes one stream for each of its `sources`, then the folder, then its
+    `fixed_tables`. After a stop Spark hands it the unfinished batch again under the same number,
+    and the tables count that batch once.
     """
 
     name: str
-    sources: tuple[str, ...]
+    # The streamed raw tables, each with the columns that the job reads.
+    sources: Mapping[str, Sequence[str]]
+    fixed_tables: Sequence[str] = ()
+    needs_arrival_order = False
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark, self.stream, self.folder = stream.sparkSession, stream, folder
@@ -62,35 +56,22 @@ class LiveJob(ABC):
         return start_query(writer, self.folder, self.name, interval)
 
     @classmethod
-    def replay(
-        cls, spark: SparkSession, data_dir: str, out_dir: str | None, *fixed_tables: DataFrame
-    ) -> DataFrame:
-        """Stream the raw tables through the job and return its final result."""
-        feed = Replay(spark, data_dir, output_folder(spark, out_dir), cls.sources)
-        job = cls(*feed.streams(), feed.folder, *fixed_tables)
+    def following(
+        cls, spark: SparkSession, data_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+    ) -> "LiveJob":
+        """The job on the files that land in the raw tables' folders, ready to `start`."""
+        streams = (
+            stream_table(spark, data_dir, table, files_per_batch).select(*columns)
+            for table, columns in cls.sources.items()
+        )
+        return cls(*streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
+
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+        """Stream the raw tables through the job to their end and return its final result."""
+        folder = output_folder(spark, out_dir)
+        feed = Replay(spark, data_dir, folder, cls.sources, cls.needs_arrival_order)
+        job = cls(*feed.streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
         feed.run(job.start)
         job.finish()
         return job.result()
-
-
-class Replay:
-    """Delivers stored tables in arrival order to inbox folders that are read as file streams."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, tables: tuple[str, ...]):
-        self.spark, self.data_dir, self.folder = spark, data_dir, folder
-        self.inboxes = [AppendTable(spark, f"{folder}/inbox", t, TABLE_SCHEMAS[t]) for t in tables]
-
-    def streams(self) -> list[DataFrame]:
-        return [inbox.read_stream() for inbox in self.inboxes]
-
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Make the outstanding deliveries; after each, the query resumes and catches up."""
-        steps = list(zip_longest(*map(self._deliveries, self.inboxes)))
-        for deliveries in steps or [()]:
-            run_together(self.spark, filter(None, deliveries))
-            start().awaitTermination()
-
-    def _deliveries(self, inbox: AppendTable) -> list[Callable[[], None]]:
-        rows = read_table(self.spark, self.data_dir, inbox.name)
-        batches = pending_batches(rows, ARRIVAL_TIMES[inbox.name], inbox)
-        return [partial(inbox.append, mark, batch) for mark, batch in batches]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.times import MINUTE, add_seconds, floor_time, month_label, wall_clock
+from tapehouse.functions.times import MINUTE, add_seconds, clock_interval, month_label, wall_clock
 from tapehouse.market.orders import account_orders, order_volume
 from tapehouse.sinks.tables import MergeTable, partitions_of
 from tapehouse.streaming.runner import LiveJob
@@ -16,7 +16,7 @@ MAX_PAUSE = 30 * MINUTE
 def _fragments(orders: DataFrame) -> DataFrame:
     """Orders within one clock interval of `MAX_PAUSE` always share a session; total them."""
     return (
-        orders.groupBy("user_id", floor_time("timestamp", MAX_PAUSE).alias("interval"))
+        orders.groupBy("user_id", clock_interval("timestamp", MAX_PAUSE).alias("interval"))
         .agg(
             F.min("timestamp").alias("session_start"),
             F.max("timestamp").alias("session_end"),
@@ -50,11 +50,11 @@ class UserSessions(LiveJob):
     """Sessions, filed by the month of their start. A late order may join two into one."""
 
     name = "user_sessions"
-    sources = ("order_docs",)
+    sources = {"order_docs": ("timestamp", "user_id", "transactions")}
 
     def __init__(self, orders: DataFrame, folder: str):
         volume = order_volume(F.filter("transactions.shares", lambda shares: shares > 0))
-        stream = account_orders(orders).select("user_id", "timestamp", volume.alias("volume"))
+        stream = account_orders(orders.select("user_id", "timestamp", volume.alias("volume")))
         super().__init__(stream, folder)
         self.sessions = MergeTable(self.spark, folder, self.name, _fragments(stream).schema)
 

@@ -5,21 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.money import decimals_as_doubles
 from tapehouse.functions.times import day_label, hour_start, month_label, parse_time
 from tapehouse.plans.reports import daily_rows
 from tapehouse.plans.silver import (
     SILVER_COLUMNS,
     add_trade_totals,
-    decimals_as_doubles,
     enrich,
     index_totals,
     trade_totals,
     unrounded_hours,
 )
 from tapehouse.sinks.tables import MergeTable
-from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import checkpointed, run_together
+from tapehouse.workspace import measured, run_together
 
 _ORDER_COLUMNS = ("timestamp", "received_at", "transactions")
 
@@ -32,7 +31,7 @@ class HourlyTrades(LiveJob):
     """Volume and weighted price per hour and ticker."""
 
     name = "live_hourly_trades"
-    sources = ("order_docs",)
+    sources = {"order_docs": _ORDER_COLUMNS}
 
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(orders.select(*_ORDER_COLUMNS), folder)
@@ -60,11 +59,12 @@ class DailyReport(LiveJob):
     """
 
     name = "live_daily_report"
-    sources = ("order_docs",)
+    sources = {"order_docs": _ORDER_COLUMNS}
+    fixed_tables = ("company_info", "market_index")
 
     def __init__(self, orders: DataFrame, folder: str, companies: DataFrame, index: DataFrame):
         super().__init__(orders.select(*_ORDER_COLUMNS), folder)
-        self.companies, self.hourly_ticks = companies, checkpointed(index_totals(index))
+        self.companies, self.hourly_ticks = companies, measured(index_totals(index))
         self.totals = _totals_table(orders, folder, f"{self.name}_totals")
         schema = self._report_rows(self.totals.read()).schema
         self.report = MergeTable(self.spark, folder, self.name, schema)
@@ -87,8 +87,7 @@ def stream_daily_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the daily report current for dashboards as orders stream in."""
-    fixed = read_tables(spark, data_dir, "company_info", "market_index")
-    return DailyReport.replay(spark, data_dir, out_dir, *fixed)
+    return DailyReport.replay(spark, data_dir, out_dir)
 
 
 def _monthly_index_totals(ticks: DataFrame) -> DataFrame:
@@ -108,7 +107,8 @@ class SilverHourly(LiveJob):
     """
 
     name = "live_silver_hourly"
-    sources = ("order_docs", "market_index")
+    sources = {"order_docs": _ORDER_COLUMNS, "market_index": ("timestamp", "index_value")}
+    fixed_tables = ("company_info",)
 
     def __init__(self, orders: DataFrame, ticks: DataFrame, folder: str, companies: DataFrame):
         orders = orders.select(*_ORDER_COLUMNS)
@@ -145,5 +145,4 @@ def stream_silver_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the silver table live from the order stream, the index stream and the register."""
-    companies = read_table(spark, data_dir, "company_info")
-    return SilverHourly.replay(spark, data_dir, out_dir, companies)
+    return SilverHourly.replay(spark, data_dir, out_dir)

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.money import exact_value
 from tapehouse.functions.times import HOUR, add_seconds, second_number, time_of_second
-from tapehouse.market.orders import order_lines
+from tapehouse.market.orders import timed_lines
 from tapehouse.plans.silver import unrounded_hours
-from tapehouse.streaming.runner import Replay, start_query
+from tapehouse.streaming.replay import Replay
+from tapehouse.streaming.runner import start_query
 from tapehouse.workspace import output_folder
 
 _TABLE = "watermarked_hourly_trades"
+_SOURCES = {"order_docs": ("received_at", "timestamp", "transactions")}
 
 
 def watermarked_hours(orders: DataFrame, max_delay: int = HOUR) -> DataFrame:
@@ -28,7 +30,7 @@ def watermarked_hours(orders: DataFrame, max_delay: int = HOUR) -> DataFrame:
     credible = F.col("timestamp") <= add_seconds("received_at", max_delay)
     # Watermarks need a zoned time. Going by the second number keeps the session's zone out of it.
     return unrounded_hours(
-        order_lines(orders)
+        timed_lines(orders)
         .where(credible)
         .withColumn("event_time", F.timestamp_seconds(second_number("timestamp")))
         .withWatermark("event_time", f"{max_delay} seconds")
@@ -47,8 +49,8 @@ def stream_watermarked_hourly_trades(
 ) -> DataFrame:
     """Append each hour's volume and weighted price to a table once the watermark has passed it."""
     folder = output_folder(spark, out_dir)
-    feed = Replay(spark, data_dir, folder, ("order_docs",))
-    hours = watermarked_hours(*feed.streams())
+    feed = Replay(spark, data_dir, folder, _SOURCES, in_arrival_order=True)
+    hours = watermarked_hours(*feed.streams)
     writer = hours.writeStream.format("parquet").option("path", f"{folder}/{_TABLE}")
-    feed.run(partial(start_query, writer, folder, _TABLE, None))
+    feed.run(partial(start_query, writer, folder, _TABLE))
     return spark.read.schema(hours.schema).parquet(f"{folder}/{_TABLE}")

@@ -41,6 +41,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write ``lookup`` to the shared folder, so that joins are planned with its real size.
+
+    Until an aggregate has run, Spark takes it to be as large as its input, and by then it has
+    shuffled the other side of the join. A measured lookup is broadcast from the start if it is
+    within ``spark.sql.autoBroadcastJoinThreshold``, and joined by a shuffle otherwise.
+    """
+    spark = lookup.sparkSession
+    path = f"{shared_folder(spark)}/lookup-{uuid.uuid4().hex}"
+    lookup.write.parquet(path, compression="uncompressed")
+    return spark.read.schema(lookup.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Lost blocks are recomputed from their lineage."""
