@@ -5,9 +5,12 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
 from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tapehouse.streaming.runner import LiveJob
+
 JOB_PACKAGES = ("plans", "quality", "analytics", "accounts", "streaming", "models")
 
 Job = Callable[..., DataFrame]
@@ -20,17 +23,31 @@ def _modules() -> Iterator[ModuleType]:
             yield importlib.import_module(module.name)
 
 
+def _definitions() -> Iterator[tuple[str, Any]]:
+    for module in _modules():
+        for name, member in vars(module).items():
+            if getattr(member, "__module__", None) == module.__name__:
+                yield name, member
+
+
 def jobs() -> dict[str, Job]:
     return {
         name: member
-        for module in _modules()
-        for name, member in vars(module).items()
+        for name, member in _definitions()
         if inspect.isfunction(member)
-        and member.__module__ == module.__name__
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def live_jobs() -> dict[str, type[LiveJob]]:
+    """The jobs that can keep running, by the name of the table they maintain."""
+    return {
+        member.name: member
+        for _, member in _definitions()
+        if inspect.isclass(member) and LiveJob in member.__bases__
+    }
+
+
 def summary(job: Job) -> str:
     """What the job is for, in one line."""
     return inspect.getdoc(job).splitlines()[0]

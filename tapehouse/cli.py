@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the whole warehouse from a settings file."""
+"""Run the whole warehouse from a settings file, keep a live table current, or run one job."""
 
 import argparse
 import inspect
@@ -11,21 +11,32 @@ from tapehouse.plans.config import ConfigError, WarehouseConfig
 from tapehouse.plans.warehouse import run_warehouse
 from tapehouse.session import build_session
 from tapehouse.sinks.tables import write_table
+from tapehouse.sources.tables import SchemaError
+from tapehouse.streaming.runner import FILES_PER_BATCH
 
 _PARAMETER_READERS = {date: date.fromisoformat, int: int}
 
 
 def _run_warehouse(arguments: argparse.Namespace) -> None:
     config = WarehouseConfig.from_file(arguments.settings)
-    run_warehouse(build_session(), config)
+    run_warehouse(build_session(settings=config.spark_settings), config)
 
 
 def _extract(arguments: argparse.Namespace) -> None:
     config = WarehouseConfig.from_file(arguments.settings)
-    bronze = extract_to_bronze(build_session(), config.sources, config.output_path)
+    spark = build_session(settings=config.spark_settings)
+    bronze = extract_to_bronze(spark, config.sources, config.output_path)
     manifest(bronze).orderBy("source", "month").show(100)
 
 
+def _follow(arguments: argparse.Namespace) -> None:
+    spark = build_session(f"tapehouse {arguments.table}")
+    job = catalog.live_jobs()[arguments.table].following(
+        spark, arguments.data_dir, arguments.out_dir, arguments.files_per_batch
+    )
+    job.start(arguments.interval).awaitTermination()
+
+
 def _job_parameters(job: catalog.Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.annotation in _PARAMETER_READERS]
@@ -52,11 +63,23 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
         command.add_argument("settings", help="a TOML file like warehouse.example.toml")
         command.set_defaults(action=action)
+
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("data_dir", help="the folder with the raw Parquet tables")
+    folders.add_argument("out_dir", help="the folder for the job's tables and files")
+
+    purpose = "Keep a live table current as files land in the raw tables' folders."
+    command = commands.add_parser("follow", parents=[folders], help=purpose)
+    command.add_argument("table", choices=catalog.live_jobs())
+    command.add_argument("--interval", help='like "1 minute"; without it, catch up and stop')
+    command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    command.set_defaults(action=_follow)
+
     for name, job in catalog.jobs().items():
         purpose = catalog.summary(job).replace("%", "%%")
-        command = commands.add_parser(name, help=purpose, description=inspect.getdoc(job))
-        command.add_argument("data_dir", help="the folder with the raw Parquet tables")
-        command.add_argument("out_dir", help="the folder for the job's tables and files")
+        command = commands.add_parser(
+            name, parents=[folders], help=purpose, description=inspect.getdoc(job)
+        )
         for parameter in _job_parameters(job):
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -73,5 +96,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.action(arguments)
-    except ConfigError as error:
+    except (ConfigError, SchemaError) as error:
         parser.error(str(error))

@@ -4,7 +4,8 @@
 wrong around daylight saving. Nothing here does, so results are the same in every zone.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def within_days(time: ColumnOrName, first_day: date, last_day: date) -> Column:
+    """Whether a time lies in a range of whole days.
+
+    Valid times sort as text, so this works on unparsed ones too, and then reaches the files.
+    """
+    time = as_column(time)
+    return (time >= str(first_day)) & (time < str(last_day + timedelta(days=1)))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A literal without a zone; ``F.lit`` would read ``moment`` in this machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -90,6 +100,11 @@ def month_label(time: ColumnOrName) -> Column:
     return F.coalesce(F.substring(day_label(time), 1, 7), F.lit(UNKNOWN_MONTH))
 
 
+def months_among(labels: Iterable[str]) -> list[str]:
+    """The `month_label` values for some days or times that are given as text."""
+    return sorted({label[:7] for label in labels})
+
+
 def quarter_label(time: ColumnOrName) -> Column:
     """Like ``2024 Q4``."""
     day = day_of(time)

@@ -26,6 +26,16 @@ def lookup_join(
     return rows.withColumns(key_hash).join(hashed_lookup, [*keys, *key_hash], how).drop(*key_hash)
 
 
+def unseen(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose keys are not in a much larger ``history``.
+
+    A plain anti join could only broadcast the history. Looking for the repeats first lets Spark
+    broadcast a small batch instead, so the history is scanned but not shuffled.
+    """
+    repeats = history.select(*keys).join(rows, keys, "left_semi")
+    return rows.join(repeats, keys, "left_anti")
+
+
 def asof_join(
     rows: DataFrame,
     events: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import decimals_as_doubles
-from tapehouse.functions.times import day_of, month_start, parse_time
+from tapehouse.functions.times import day_of, month_start, months_among, parse_time, within_days
 from tapehouse.market.calendar import REPORT_END, REPORT_START
 from tapehouse.plans.reports import monthly_rows
 from tapehouse.plans.silver import (
@@ -66,22 +66,17 @@ def backfill_silver(
     first_day: date,
     last_day: date,
 ) -> DataFrame:
-    """Rebuild whole days of the stored silver table, mark them ``backfilled``, return the table.
-
-    Valid times sort as text, so the range reaches the order files as a plain filter.
-    """
+    """Rebuild whole days of the stored silver table, mark them ``backfilled``, return the table."""
     if last_day < first_day:
         raise ValueError(f"The range from {first_day} to {last_day} is empty")
-    start, end = first_day.isoformat(), (last_day + timedelta(days=1)).isoformat()
-    in_range = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+    in_range = within_days("timestamp", first_day, last_day)
     rebuilt = build_silver(orders.where(in_range), companies, index.where(in_range))
     rebuilt = rebuilt.withColumn("backfilled", F.lit(True))
-    days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
-    months = sorted({day.isoformat()[:7] for day in days})
-    outside = ~day_of("datetime").between(first_day, last_day)
+    days = (str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1))
 
     table = MergeTable(orders.sparkSession, folder, SILVER_TABLE, rebuilt.schema)
-    table.rewrite(table.next_batch(), months, lambda rows: rows.where(outside).unionByName(rebuilt))
+    outdated = within_days("datetime", first_day, last_day)
+    table.replace_where(table.next_batch(), months_among(days), outdated, rebuilt)
     return table.read().fillna({"backfilled": False})
 
 

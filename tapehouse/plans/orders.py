@@ -1,11 +1,11 @@
 """Orders in the shapes that other systems need: flat, nested, in session, and current."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.times import day_of, month_label, time_label
+from tapehouse.functions.times import day_of, month_label, time_label, within_days
 from tapehouse.market.calendar import (
     REPORT_END,
     REPORT_START,
@@ -83,9 +83,7 @@ def orders_in_session(
     orders: DataFrame, holidays: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """The orders placed in the market hours of the range's trading days, with the day's number."""
-    start, end = first_day.isoformat(), (last_day + timedelta(days=1)).isoformat()
-    # Valid times sort as text, so the range reaches the files as a plain filter.
-    in_range = orders.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    in_range = orders.where(within_days("timestamp", first_day, last_day))
     placed = timed_orders(in_range).where(in_market_hours("timestamp"))
     calendar = trading_days(fixed_span(orders.sparkSession, first_day, last_day), holidays)
     return lookup_join(placed.withColumn("day", day_of("timestamp")), calendar, ["day"]).drop("day")

@@ -12,7 +12,7 @@ from tapehouse.market.orders import unnest_lines
 from tapehouse.operators.blocks import over_neighbours
 from tapehouse.operators.graph import chain_ends
 from tapehouse.operators.series import with_row_index
-from tapehouse.sinks.tables import MergeTable, with_bucket, write_table
+from tapehouse.sinks.tables import BUCKETS, MergeTable, with_bucket, write_table
 from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.workspace import output_folder
 
@@ -45,13 +45,18 @@ def merge_register(
 ) -> DataFrame:
     """Merge the notices effective from ``as_of`` into the stored register and return it.
 
-    Each ticker's latest notice decides. A removed ticker stays in the table with ``listed`` false,
-    so that an older notice which arrives afterwards cannot bring it back.
+    The first call stores ``companies`` as the starting state. Each ticker's latest notice decides.
+    A removed ticker stays in the table with ``listed`` false, so that an older notice which
+    arrives afterwards cannot bring it back.
     """
-    table = _change_table(notices.sparkSession, folder, "company_register", "was_registered boolean")
-    starting = companies.withColumns({"listed": F.lit(True), "was_registered": F.lit(True)})
+    spark = notices.sparkSession
+    table = _change_table(spark, folder, "company_register", "was_registered boolean")
+    starting = with_bucket(companies, "ticker").withColumns(
+        {"listed": F.lit(True), "was_registered": F.lit(True)}
+    )
+    table.rewrite(0, range(BUCKETS), lambda _: starting)
     changes = listing_changes(notices).where(day_of("effective_at") >= as_of)
-    entries = with_bucket(starting.unionByName(changes, allowMissingColumns=True), "ticker")
+    entries = with_bucket(changes, "ticker").withColumn("was_registered", F.lit(False))
     table.merge(table.next_batch(), entries, _deciding_changes)
     status = (
         F.when(F.col("change_id").isNull(), "kept")

@@ -62,3 +62,12 @@ TABLE_SCHEMAS = {
     ),
     "market_holidays": _record(holiday_date=DateType(), holiday_name=StringType()),
 }
+
+
+def with_text_values(kind: DataType) -> DataType:
+    """The same shape with every value as text, so that one odd value cannot spoil its record."""
+    if isinstance(kind, StructType):
+        return _record(**{field.name: with_text_values(field.dataType) for field in kind})
+    if isinstance(kind, ArrayType):
+        return ArrayType(with_text_values(kind.elementType))
+    return StringType()

@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON allows a key to occur twice in an object; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Recording the Python line behind every column slows down the building of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

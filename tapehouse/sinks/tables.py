@@ -7,11 +7,12 @@ at a time.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tapehouse import filesystem
+from tapehouse.functions import ColumnOrName
 from tapehouse.workspace import cached
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -37,8 +38,8 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(BUCKETS)))
 
 
-def partitions_of(rows: DataFrame, column: str = "month") -> list:
-    """The values of a partition column, which are few by design."""
+def partitions_of(rows: DataFrame, column: ColumnOrName = "month") -> list:
+    """The values of a column that has few by design, such as a bucket or a calendar period."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
 
 
@@ -84,17 +85,16 @@ class AppendTable(BatchedTable):
 
     partition_by: Sequence[str] = ()
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Write the table's columns of ``rows`` and return them as stored."""
         own_columns = rows.select(*self.schema.names)
-        _overwrite(own_columns, f"{self.path}/batch={batch}", self.partition_by, "static")
+        stored = write_table(own_columns, self.path, f"batch={batch}", *self.partition_by)
         filesystem.write_text(self.spark, self._marker(batch))
-
-    def read_with_batch(self) -> DataFrame:
-        return self._load(StructType([*self.schema, StructField("batch", LongType())]))
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
-        rows = self.read_with_batch()
+        rows = self._load(StructType([*self.schema, StructField("batch", LongType())]))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def read_stream(self) -> DataFrame:
@@ -126,13 +126,25 @@ class MergeTable(BatchedTable):
         """Store ``combine(stored rows + changes)`` and return the partitions concerned."""
         with cached(changes):
             touched = partitions_of(changes, self.partition_by)
-            self.rewrite(
-                batch,
-                touched,
-                lambda stored: combine(stored.select(*changes.columns).unionByName(changes)),
-            )
+            self.merge_into(batch, touched, changes, combine)
         return touched
 
+    def merge_into(
+        self, batch: int, partitions: Sequence, changes: DataFrame, combine: Transformation
+    ) -> None:
+        """Like `merge`, for a caller who knows in which ``partitions`` the changes lie."""
+        self.rewrite(
+            batch,
+            partitions,
+            lambda stored: combine(stored.select(*changes.columns).unionByName(changes)),
+        )
+
+    def replace_where(
+        self, batch: int, partitions: Sequence, outdated: Column, rows: DataFrame
+    ) -> None:
+        """Insert ``rows``, which lie in ``partitions``, in place of the ``outdated`` ones."""
+        self.rewrite(batch, partitions, lambda stored: stored.where(~outdated).unionByName(rows))
+
     def upsert(self, batch: int, partitions: Sequence, rows: DataFrame, keys: list[str]) -> None:
         """Insert ``rows``, which lie in ``partitions``, in place of those with the same keys."""
         self.rewrite(

@@ -1,6 +1,6 @@
 """The raw tables as Parquet, one ``<name>.parquet`` file or folder each in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.schemas import TABLE_SCHEMAS
@@ -31,20 +31,28 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, table))
 
 
+def _typed_line(line: Column) -> Column:
+    shares = line["shares"].try_cast("double").try_cast("int")
+    return line.withField("shares", shares).withField("price", line["price"].try_cast("double"))
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """``rows`` with exactly the columns and types of ``table``.
 
     A missing column is an error, because it would otherwise read as null in every row. Text that
-    cannot be read as its column's type becomes null.
+    cannot be read as its column's type becomes null, and fractions of shares are cut off.
     """
     found = {name.lower(): kind for name, kind in rows.dtypes}
     schema = TABLE_SCHEMAS[table]
     missing = [name for name in schema.names if name not in found]
     if missing:
         raise SchemaError(f"{table} lacks the column(s) {', '.join(missing)}")
-    parsed = {
-        field.name: F.col(field.name).try_cast(field.dataType)
-        for field in schema
-        if found[field.name] == "string"
-    }
-    return rows.withColumns(parsed).to(schema)
+    typed = {}
+    for field in schema:
+        if found[field.name] == field.dataType.simpleString():
+            continue
+        if field.name == "transactions":
+            typed[field.name] = F.transform(field.name, _typed_line)
+        elif found[field.name] == "string":
+            typed[field.name] = F.col(field.name).try_cast(field.dataType)
+    return rows.withColumns(typed).to(schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.times import month_label, parse_time
 from tapehouse.market.orders import LINE_FIELDS, line_count, order_volume
+from tapehouse.operators.joins import unseen
 from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable, partitions_of
 from tapehouse.sources.order_json import parse_order
@@ -20,11 +21,11 @@ from tapehouse.workspace import cached, run_together
 _HEADER = ("timestamp", "transaction_id", "user_id")
 
 
-def _append_unseen(table: AppendTable, batch: int, rows: DataFrame, key: str) -> None:
-    """Append the ``rows``, one per key, whose key no earlier batch has stored."""
+def _append_unseen(table: AppendTable, batch: int, rows: DataFrame, key: str) -> DataFrame:
+    """Append and return the ``rows``, one per key, whose key no earlier batch has stored."""
     with cached(rows):
-        seen = table.read(before=batch).where(F.col("month").isin(partitions_of(rows)))
-        table.append(batch, rows.join(seen, key, "left_anti"))
+        history = table.read(before=batch).where(F.col("month").isin(partitions_of(rows)))
+        return table.append(batch, unseen(rows, history, [key]))
 
 
 class OrderDedup(LiveJob):
@@ -104,8 +105,7 @@ class FeedIngest(LiveJob):
         self.quarantine = AppendTable(self.spark, folder, "feed_quarantine", rejected.schema)
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        _append_unseen(self.bronze, batch, rows.dropDuplicates(["message_id"]), "message_id")
-        new_messages = self.bronze.read_with_batch().where(F.col("batch") == batch)
+        new_messages = _append_unseen(self.bronze, batch, rows.distinct(), "message_id")
         is_ok = F.col("status") == "ok"
         with cached(feed_lines(new_messages)) as lines:
             writes = [

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import exact
-from tapehouse.functions.times import HOUR, add_seconds, day_of, hour_start, month_label
+from tapehouse.functions.times import (
+    HOUR,
+    add_seconds,
+    clock_interval,
+    day_of,
+    hour_start,
+    month_label,
+)
 from tapehouse.market.orders import trades
 from tapehouse.market.prices import quotes, ticker_days, usable_prices
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import lookup_join, unseen
 from tapehouse.operators.ranking import top_k
-from tapehouse.sinks.tables import AppendTable, MergeTable, with_bucket
+from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_bucket
 from tapehouse.streaming.runner import LiveJob
 from tapehouse.workspace import cached, run_together
 
@@ -82,8 +89,7 @@ def _is_far_from(feed_price: str) -> Column:
 def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
     """Each trade with every feed price of the hour before it that it is far from.
 
-    Both sides carry ``is_new``; pairs of two old rows were reported before and are left out. A
-    trade is first held against the extremes of each band of feed prices, and meets the single
+    A trade is first held against the extremes of each band of feed prices, and meets the single
     prices only of bands that it is far from. So the work follows the number of alerts.
     """
     hours = F.array(hour_start("feed_time"), add_seconds(hour_start("feed_time"), HOUR))
@@ -91,18 +97,16 @@ def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
         "ticker",
         "feed_time",
         "feed_price",
-        F.col("is_new").alias("feed_is_new"),
         F.floor(F.log("feed_price") * _BANDS_PER_LOG_UNIT).alias("band"),
         F.explode(hours).alias("hour"),
     )
-    band_keys = ["ticker", "hour", "band", "feed_is_new"]
+    band_keys = ["ticker", "hour", "band"]
     bands = banded.groupBy(*band_keys).agg(
         F.min("feed_price").alias("lowest"), F.max("feed_price").alias("highest")
     )
-    suspects = (
-        lookup_join(trade_rows.withColumn("hour", hour_start("timestamp")), bands, band_keys[:2])
-        .where(F.col("is_new") | F.col("feed_is_new"))
-        .where(_is_far_from("lowest") | _is_far_from("highest"))
+    by_hour = trade_rows.withColumn("hour", clock_interval("timestamp"))
+    suspects = lookup_join(by_hour, bands, ["ticker", "hour"]).where(
+        _is_far_from("lowest") | _is_far_from("highest")
     )
     traded_at = F.col("timestamp")
     return (
@@ -128,33 +132,29 @@ class PriceAlerts(LiveJob):
         quoted = usable_prices(prices).select(*_FEED_COLUMNS, month)
         feed = quoted.withColumnsRenamed({"timestamp": "feed_time", "price": "feed_price"})
         super().__init__(traded.unionByName(feed, allowMissingColumns=True), folder)
-        alerts = price_alerts(*(rows.withColumn("is_new", F.lit(True)) for rows in (traded, feed)))
         self.trades = AppendTable(self.spark, folder, "alert_trades", traded.schema, ["month"])
         self.feed = AppendTable(self.spark, folder, "alert_feed", feed.schema, ["month"])
-        self.alerts = AppendTable(self.spark, folder, self.name, alerts.schema)
+        self.alerts = AppendTable(self.spark, folder, self.name, price_alerts(traded, feed).schema)
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
+        is_trade, feed_key = F.col("feed_time").isNull(), self.feed.schema.names
         with cached(rows):
             nearby = F.col("month").isin(self._months_within_reach(rows))
-            feed_key = self.feed.schema.names
-            feed = rows.where(F.col("feed_time").isNotNull()).select(*feed_key).distinct()
-            unseen = feed.join(self.feed.read(before=batch).where(nearby), feed_key, "left_anti")
+            old_trades = self.trades.read(before=batch).where(nearby)
+            old_feed = self.feed.read(before=batch).where(nearby)
+            feed = unseen(rows.where(~is_trade).select(*feed_key), old_feed, feed_key).distinct()
             writes = [
-                partial(self.feed.append, batch, unseen),
-                partial(self.trades.append, batch, rows.where(F.col("feed_time").isNull())),
+                partial(self.trades.append, batch, rows.where(is_trade)),
+                partial(self.feed.append, batch, feed),
             ]
-            run_together(self.spark, writes)
-        sides = (
-            table.read_with_batch().where(nearby).withColumn("is_new", F.col("batch") == batch)
-            for table in (self.trades, self.feed)
-        )
-        self.alerts.append(batch, price_alerts(*sides))
+            new_trades, new_feed = run_together(self.spark, writes)
+        by_new_trades = price_alerts(new_trades, old_feed.unionByName(new_feed))
+        self.alerts.append(batch, by_new_trades.unionByName(price_alerts(old_trades, new_feed)))
 
     @staticmethod
     def _months_within_reach(rows: DataFrame) -> list[str]:
         partner_time = F.coalesce(add_seconds("feed_time", HOUR), add_seconds("timestamp", -HOUR))
-        months = rows.select(F.explode(F.array("month", month_label(partner_time))))
-        return [month for (month,) in months.distinct().collect()]
+        return partitions_of(rows, F.explode(F.array("month", month_label(partner_time))))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import decimals_as_doubles
-from tapehouse.functions.times import day_label, hour_start, month_label, parse_time
+from tapehouse.functions.times import day_label, month_label, months_among, time_label
 from tapehouse.plans.reports import daily_rows
 from tapehouse.plans.silver import (
     SILVER_COLUMNS,
@@ -16,9 +16,9 @@ from tapehouse.plans.silver import (
     trade_totals,
     unrounded_hours,
 )
-from tapehouse.sinks.tables import MergeTable
+from tapehouse.sinks.tables import MergeTable, Transformation, partitions_of
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import measured, run_together
+from tapehouse.workspace import cached, measured, run_together
 
 _ORDER_COLUMNS = ("timestamp", "received_at", "transactions")
 
@@ -74,10 +74,12 @@ class DailyReport(LiveJob):
         return days.withColumn("month", month_label("date"))
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        months = self.totals.merge(batch, trade_totals(rows), add_trade_totals)
-        days = rows.select(day_label(parse_time("timestamp")).alias("day")).distinct()
-        hours = self.totals.read(months).join(days, day_label("datetime") == days.day, "left_semi")
-        self.report.upsert(batch, months, self._report_rows(hours), ["date", "ticker"])
+        with cached(trade_totals(rows)) as changes:
+            days = partitions_of(changes, day_label("datetime"))
+            months = months_among(days)
+            self.totals.merge_into(batch, months, changes, add_trade_totals)
+        hours = self.totals.read(months).where(day_label("datetime").isin(days))
+        self.report.replace_where(batch, months, F.col("date").isin(days), self._report_rows(hours))
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.report.read().drop("month"))
@@ -90,15 +92,23 @@ def stream_daily_report(
     return DailyReport.replay(spark, data_dir, out_dir)
 
 
-def _monthly_index_totals(ticks: DataFrame) -> DataFrame:
+def _tick_totals(ticks: DataFrame) -> DataFrame:
     return index_totals(ticks).withColumn("month", month_label("datetime"))
 
 
-def _add_index_totals(totals: DataFrame) -> DataFrame:
+def _add_tick_totals(totals: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("index_sum", "tick_count"))
     return totals.groupBy("datetime", "month").agg(*sums)
 
 
+def _merge_hours(table: MergeTable, batch: int, totals: DataFrame, add: Transformation) -> list:
+    """Add a batch's hourly totals to the stored ones, and return those hours as text."""
+    with cached(totals):
+        hours = partitions_of(totals, time_label("datetime"))
+        table.merge_into(batch, months_among(hours), totals, add)
+    return hours
+
+
 class SilverHourly(LiveJob):
     """The silver table, from streams of orders and index ticks and a fixed register.
 
@@ -116,7 +126,7 @@ class SilverHourly(LiveJob):
         super().__init__(orders.unionByName(renamed, allowMissingColumns=True), folder)
         self.companies = companies
         self.trades = _totals_table(orders, folder, f"{self.name}_trades")
-        tick_schema = _monthly_index_totals(ticks).schema
+        tick_schema = _tick_totals(ticks).schema
         self.ticks = MergeTable(self.spark, folder, f"{self.name}_ticks", tick_schema)
         schema = self._silver_rows(self.trades.read(), self.ticks.read()).schema
         self.silver = MergeTable(self.spark, folder, self.name, schema)
@@ -127,15 +137,13 @@ class SilverHourly(LiveJob):
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         ticks = rows.select(F.col("tick_time").alias("timestamp"), "index_value")
         merges = [
-            partial(self.trades.merge, batch, trade_totals(rows), add_trade_totals),
-            partial(self.ticks.merge, batch, _monthly_index_totals(ticks), _add_index_totals),
+            partial(_merge_hours, self.trades, batch, trade_totals(rows), add_trade_totals),
+            partial(_merge_hours, self.ticks, batch, _tick_totals(ticks), _add_tick_totals),
         ]
-        months = sorted(set().union(*run_together(self.spark, merges)))
-        hour = hour_start(F.coalesce("tick_time", parse_time("timestamp")))
-        changed = rows.select(hour.alias("datetime")).distinct()
-        changed_ticks = self.ticks.read(months).join(changed, "datetime", "left_semi")
-        fresh = self._silver_rows(self.trades.read(months), changed_ticks)
-        self.silver.upsert(batch, months, fresh, ["datetime", "ticker"])
+        hours = sorted(set().union(*run_together(self.spark, merges)))
+        months, changed = months_among(hours), time_label("datetime").isin(hours)
+        totals = (table.read(months).where(changed) for table in (self.trades, self.ticks))
+        self.silver.replace_where(batch, months, changed, self._silver_rows(*totals))
 
     def result(self) -> DataFrame:
         return decimals_as_doubles(self.silver.read().drop("month"))

@@ -1,6 +1,9 @@
 """Small raw tables for tests. All content is made up."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
@@ -37,6 +40,10 @@ def order(
     return doc_id, at(received or time), time, transaction_id, user, list(lines)
 
 
+def tick(time: str, value: str | None = "100.00") -> tuple:
+    return at(time), value and Decimal(value)
+
+
 def _arrow_table(table: str, rows: list[tuple]) -> pa.Table:
     schema = to_arrow_schema(TABLE_SCHEMAS[table])
     columns = [pa.array([row[n] for row in rows], field.type) for n, field in enumerate(schema)]
@@ -53,3 +60,28 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     for table in TABLE_SCHEMAS:
         pq.write_table(_arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
+
+
+def land_file(data_dir: str | Path, table: str, rows: list[tuple]) -> None:
+    """Add a file to a raw table that is a folder."""
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(_arrow_table(table, rows), folder / f"part-{number}.parquet")
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files below ``folder``. Spark gives every file that it writes a new name."""
+    return {str(path) for path in Path(folder).rglob("part-*.parquet")}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tapehouse.session import build_session
 from tests.awkward_market import AwkwardMarket
-from tests.builders import write_tables
+from tests.builders import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +15,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tapehouse tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -54,3 +54,15 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Make small tables behave like large ones: nothing is broadcast, and partitions stay apart."""
+    settings = {
+        "spark.sql.shuffle.partitions": "11",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield

@@ -5,13 +5,29 @@ import pytest
 from tapehouse.catalog import jobs
 from tapehouse.sql_definitions import sql_definitions
 from tests.comparison import assert_matches_sql
+from tests.concurrency import started_ahead
 
 JOBS = jobs()
 STATEMENTS = sql_definitions()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folders[tables]), folders[tables], STATEMENTS[name])
+
+    with started_ahead(request, compare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_statement_says(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_job_returns_what_its_statement_says(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_job_without_a_statement_returns_nothing_for_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
