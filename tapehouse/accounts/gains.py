@@ -69,7 +69,8 @@ def _with_holdings(series: SlicedSeries) -> DataFrame:
 
     A holding that cannot go below 0 is the net of all trades, lifted by its deepest deficit.
     """
-    so_far, earlier_slices = series.within.rowsBetween(*_SO_FAR), series.across.rowsBetween(*_BEFORE)
+    so_far = series.within.rowsBetween(*_SO_FAR)
+    earlier_slices = series.across.rowsBetween(*_BEFORE)
     running_net = F.sum(signed_shares()).over(so_far)
     net_before = F.coalesce(F.sum("net").over(earlier_slices), F.lit(0))
     deficit = F.least(F.min(F.col("net_before") + F.col("low")).over(earlier_slices), F.lit(0))

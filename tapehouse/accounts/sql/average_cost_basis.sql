@@ -16,7 +16,8 @@ walk AS (
         uncovered + offered - least(offered, held)
     FROM walk
     JOIN numbered AS trade
-        ON trade.user_id = walk.user_id AND trade.ticker = walk.ticker AND trade.step = walk.step + 1
+        ON trade.user_id = walk.user_id AND trade.ticker = walk.ticker
+        AND trade.step = walk.step + 1
 )
 SELECT user_id, ticker, held AS held_shares, CASE WHEN held > 0 THEN average END AS average_cost,
     proceeds, cost_of_sold, uncovered AS uncovered_shares

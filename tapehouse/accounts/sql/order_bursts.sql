@@ -1,6 +1,8 @@
 WITH loads AS (
     SELECT user_id, ts,
-        count(*) OVER (PARTITION BY user_id ORDER BY ts RANGE INTERVAL 59 SECOND PRECEDING) AS recent
+        count(*) OVER (
+            PARTITION BY user_id ORDER BY ts RANGE INTERVAL 59 SECOND PRECEDING
+        ) AS recent
     FROM dated_orders
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
 )

@@ -1,4 +1,4 @@
-"""Tickers that move together. A correlation is over exactly the days on which both have a return."""
+"""Tickers that move together. A correlation covers the days on which both have a return."""
 
 import math
 
@@ -91,7 +91,8 @@ def _twins_in_tile(tile: pd.DataFrame, threshold: float, min_days: int) -> pd.Da
     squares_x, squares_y = days * (x**2 @ has_y.T), days * (has_x @ y.T**2)
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
     defined = (days >= min_days) & (spread_x > 1e-12 * squares_x) & (spread_y > 1e-12 * squares_y)
-    pearson = (days * (x @ y.T) - sum_x * sum_y) / np.sqrt(np.where(defined, spread_x * spread_y, 1))
+    joint_spread = days * (x @ y.T) - sum_x * sum_y
+    pearson = joint_spread / np.sqrt(np.where(defined, spread_x * spread_y, 1))
     rows, columns = np.nonzero(defined & (pearson >= threshold))
     return pd.DataFrame(
         {

@@ -1,7 +1,8 @@
 WITH ranked AS (
     SELECT date_trunc('month', ts) AS first_day, ticker, company_name,
         sum(shares * units) / 1e6 AS turnover,
-        sum(shares * units) / sum(sum(shares * units)) OVER (PARTITION BY first_day) AS market_share,
+        sum(shares * units) / sum(sum(shares * units)) OVER (PARTITION BY first_day)
+            AS market_share,
         row_number() OVER (
             PARTITION BY first_day ORDER BY sum(shares * units) DESC, ticker
         )::INTEGER AS place

@@ -17,7 +17,7 @@ _LEADING_ACCOUNTS = 5
 
 
 def hourly_volumes(trade_rows: DataFrame) -> DataFrame:
-    """``(ticker, datetime, volume)`` for the hours with trades; the clock bounds a ticker's rows."""
+    """``(ticker, datetime, volume)`` for the traded hours; the clock bounds a ticker's rows."""
     by_hour = trade_rows.groupBy("ticker", clock_interval("timestamp").alias("datetime"))
     return by_hour.agg(F.sum("shares").alias("volume"))
 
@@ -73,7 +73,7 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spikes(trade_rows: DataFrame, history: int = 40, factor: int = 5) -> DataFrame:
-    """The hours above ``factor`` times the mean of the ticker's ``history`` earlier traded hours."""
+    """The hours above ``factor`` times the mean of the ticker's last ``history`` traded hours."""
     recent = Window.partitionBy("ticker").orderBy("datetime").rowsBetween(-history, -1)
     volume, baseline = F.col("volume"), F.col("recent_volume") / history
     return (

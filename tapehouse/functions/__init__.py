@@ -1,7 +1,7 @@
 """Column expressions: time, money, parsing and statistics, all from Spark's built-ins."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """Generates one row with ``value``, so that later steps read it instead of repeating it.
 

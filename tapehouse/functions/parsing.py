@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapehouse.functions import ColumnOrName, as_column
+from tapehouse.functions import ColumnOrName, as_column, with_value
 
 # A decimal numeral has digits with an optional sign and point: no exponent, unit or spaces.
 _NUMERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
@@ -32,8 +32,7 @@ def parse_json_document(text: ColumnOrName, schema: str) -> Column:
         intact = F.get(parsed, 1).try_cast("string") == seal
         return F.when(intact, F.get(parsed, 0).try_cast(schema))
 
-    # The one-element array gives the parsed value a name, so it is parsed only once.
-    return F.transform(F.array(elements), unseal)[0]
+    return with_value(elements, unseal)
 
 
 def _json_numeral(value: Column) -> Column:

@@ -30,7 +30,7 @@ def quotes(prices: DataFrame) -> DataFrame:
 
 
 def with_benchmark(trades: DataFrame, prices: DataFrame, max_age: int = 2 * HOUR) -> DataFrame:
-    """Add the ``benchmark``: the quote in force at each trade, if at most ``max_age`` seconds old."""
+    """Add the ``benchmark``: the quote in force at a trade, if at most ``max_age`` seconds old."""
     feed = usable_prices(prices).select(
         "ticker", F.col("timestamp").alias("quoted_at"), F.col("price").alias("benchmark")
     )

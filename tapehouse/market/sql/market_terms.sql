@@ -88,4 +88,21 @@ changes AS (
 remaining_changes AS (
     SELECT * FROM changes
     QUALIFY row_number() OVER (PARTITION BY ticker, effective_at ORDER BY change_id DESC) = 1
+),
+successors AS (
+    WITH RECURSIVE moves AS (
+        SELECT ticker, new_ticker FROM changes
+        WHERE change_type = 'move' AND new_ticker IS NOT NULL
+        QUALIFY rank() OVER (PARTITION BY ticker ORDER BY effective_at DESC, change_id DESC) = 1
+    ),
+    resolved AS (
+        SELECT ticker, new_ticker AS final_ticker, 1 AS hops
+        FROM moves
+        WHERE new_ticker NOT IN (SELECT ticker FROM moves)
+        UNION ALL
+        SELECT moves.ticker, final_ticker, hops + 1
+        FROM moves
+        JOIN resolved ON moves.new_ticker = resolved.ticker
+    )
+    SELECT ticker, final_ticker, hops FROM moves LEFT JOIN resolved USING (ticker)
 )

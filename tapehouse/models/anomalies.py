@@ -5,14 +5,13 @@ what the account usually does. An order is left out of the profile it is held ag
 cannot vouch for itself. Profiles lean on the whole market's until an account has a history.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.market.orders import timed_orders, trades
 from tapehouse.market.prices import with_benchmark
 from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.unions import stacked
 from tapehouse.sources.tables import read_tables
 from tapehouse.workspace import checkpointed
 
@@ -81,8 +80,8 @@ def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
         _choice_surprises(timed_orders(orders).withColumn("hour", F.hour("timestamp")), "hour"),
         _choice_surprises(traded.withColumn("ticker", F.explode("tickers")), "ticker"),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    worst = stacked.groupBy("doc_id").agg(*(F.max(n).alias(n) for n in ("user_id", *ASPECTS)))
+    greatest = (F.max(name).alias(name) for name in ("user_id", *ASPECTS))
+    worst = stacked(parts).groupBy("doc_id").agg(*greatest)
     top = F.greatest(*ASPECTS)
     return worst.select(
         "doc_id",

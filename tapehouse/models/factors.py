@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 
 # A factor that captures less than this, as a share or in all, is rounding noise.
 _NOISE_SHARE, _NOISE_FLOOR = 1e-13, 1e-24
+_MATRIX_ROW = "row int, vector array<double>"
 
 
 def _partial_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,7 +39,7 @@ def _principal_axes(vectors: DataFrame, days: int, count: int) -> tuple[list, li
     """
     if days == 0:
         return [], []
-    partial = vectors.select("vector").mapInPandas(_partial_moments, "row int, vector array<double>")
+    partial = vectors.select("vector").mapInPandas(_partial_moments, _MATRIX_ROW)
     rows = weighted_vector_sums(partial, ["row"], "vector", F.lit(1.0), days).collect()
     moments = np.array([vector for _, vector in sorted(rows)])
     products, vector_sum = moments[:-1], moments[-1]
@@ -65,7 +66,8 @@ def factor_loadings(prices: DataFrame, factors: int = 3, min_returns: int = 20)
         "excess", move - F.avg(move).over(Window.partitionBy("ticker"))
     )
     sparse, days = daily_vectors(centred, "ticker", "excess")
-    vectors = sparse.withColumn("vector", F.transform("vector", lambda x: F.coalesce(x, F.lit(0.0))))
+    filled = F.transform("vector", lambda excess: F.coalesce(excess, F.lit(0.0)))
+    vectors = sparse.withColumn("vector", filled)
     axes, shares = _principal_axes(vectors, days, factors)
     each_axis = F.posexplode(array_literal(axes, "array<double>")).alias("position", "axis")
     return vectors.select("*", each_axis).select(

@@ -18,6 +18,7 @@ from tapehouse.models import TRAINING_END
 from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.ranking import top_k
 from tapehouse.operators.series import with_row_index
+from tapehouse.operators.unions import stacked
 from tapehouse.sources.tables import read_tables
 from tapehouse.workspace import checkpointed
 
@@ -65,17 +66,21 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     """Each account's best new tickers, from ``(user_id, ticker, trades)`` rows.
 
     The result is the exact top of all candidates. A ticker without a boost scores its popularity,
-    and the best of those lie among as many leading ranks as the account has tickers, plus ``count``.
+    and the best of those lie among as many leading ranks as the account has tickers, plus
+    ``count``.
     """
     tickers = _popularity(history)
     favourites = checkpointed(_favourites(history, tickers))
     boosted = lookup_join(favourites, _boosts(history, favourites, tickers), ["favourite"])
     leading_ranks = F.sequence(F.lit(0), F.col("count") + count - 1)
     reach = history.groupBy("user_id").count().withColumn("rank", F.explode(leading_ranks))
+    mentions = [
+        boosted.select(*_HOLDING, (F.col("weight") * F.col("boost")).alias("lift")),
+        lookup_join(reach, tickers, ["rank"]).select(*_HOLDING),
+        history.select(*_HOLDING, "trades"),
+    ]
     lifts = (
-        boosted.select(*_HOLDING, (F.col("weight") * F.col("boost")).alias("lift"))
-        .unionByName(lookup_join(reach, tickers, ["rank"]).select(*_HOLDING), True)
-        .unionByName(history.select(*_HOLDING, "trades"), True)
+        stacked(mentions)
         .groupBy(*_HOLDING)
         .agg(F.sum("lift").alias("lift"), F.count("trades").alias("known"))
         .where(F.col("known") == 0)

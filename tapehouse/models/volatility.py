@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.statistics import clamp
 from tapehouse.market.prices import MAX_MOVE, quotes
-from tapehouse.operators.blocks import BLOCK, IS_OWN, over_neighbours, with_margins
+from tapehouse.operators.blocks import BLOCK, IS_OWN, with_margins
 from tapehouse.operators.joins import lookup_join
-from tapehouse.operators.series import with_row_index
+from tapehouse.operators.series import over_adjacent_rows
 from tapehouse.sources.tables import read_table
 from tapehouse.workspace import ship_with_tasks
 
@@ -74,10 +74,10 @@ def fit_garch(quote_rows: DataFrame, min_returns: int = 100, grid: int = 20) ->
     """
     levels = np.arange(grid) / grid
     warm_up = math.ceil(math.log(_FORGOTTEN) / math.log(levels[-1]))
-    squares = over_neighbours(
-        with_row_index(quote_rows, ["ticker", "timestamp"]),
+    squares = over_adjacent_rows(
+        quote_rows,
         ["ticker"],
-        "row_index",
+        ["timestamp"],
         lambda window: {"move": F.log(F.col("price") / F.lag("price").over(window))},
         before=1,
     ).select("ticker", "row_index", (clamp("move", MAX_MOVE) ** 2).alias("square"))

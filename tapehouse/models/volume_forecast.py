@@ -23,8 +23,9 @@ _RIDGE = 1e-4
 def _with_history(volumes: DataFrame, is_training: Column) -> DataFrame:
     """Add the ticker's training mean, and its mean over each look-back before the hour."""
     ticker = Window.partitionBy("ticker")
+    in_order = ticker.orderBy("datetime")
     recent = {
-        f"recent_{hours}": F.avg("log_volume").over(ticker.orderBy("datetime").rowsBetween(-hours, -1))
+        f"recent_{hours}": F.avg("log_volume").over(in_order.rowsBetween(-hours, -1))
         for hours in LOOKBACKS
     }
     baseline = F.avg(F.when(is_training, F.col("log_volume"))).over(ticker)

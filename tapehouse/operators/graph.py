@@ -13,9 +13,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``(node, target, hops)`` with the last target; both are null where the path runs into
     a cycle. Every pass doubles the distance that each node has covered.
     """
-    paths = checkpointed(
-        links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
-    )
+    first_hop = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    paths = checkpointed(links.select("node", "target").withColumns(first_hop))
     unfinished = paths.count()
     while unfinished:
         paths = checkpointed(_double_paths(paths))

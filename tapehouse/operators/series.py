@@ -8,10 +8,11 @@ partition. Windows run inside each slice, and a small table carries the state ov
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.functions import array_literal
+from tapehouse.operators.blocks import over_neighbours
 from tapehouse.workspace import checkpointed
 
 SLICE = "_slice"
@@ -95,3 +96,16 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str = "row_index
     before_last = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     slice_start = array_literal(accumulate(before_last, initial=0), "bigint")[F.col(SLICE)]
     return sliced.withColumn(name, slice_start + F.col(_PLACE)).drop(SLICE, _PLACE)
+
+
+def over_adjacent_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    figures: Callable[[WindowSpec], Mapping[str, Column]],
+    before: int = 0,
+    after: int = 0,
+) -> DataFrame:
+    """Add ``row_index``, and window ``figures`` that look a few rows ``before`` and ``after``."""
+    numbered = with_row_index(rows, [*keys, *order])
+    return over_neighbours(numbered, keys, "row_index", figures, before, after)

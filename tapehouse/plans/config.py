@@ -23,11 +23,12 @@ class ConfigError(ValueError):
 class WarehouseConfig:
     sources: Mapping[str, Source]
     output_path: str
+    reports_in_parts: bool
     spark_settings: Mapping[str, str]
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> "WarehouseConfig":
-        """Read ``output_path`` and one section per source table.
+        """Read ``output_path``, optionally ``reports_in_parts``, and one section per source table.
 
         A section has a ``kind`` from `SOURCE_KINDS` and the fields of that kind of source. The
         optional section ``spark`` holds settings for a new session, such as the connector jars.
@@ -38,7 +39,8 @@ class WarehouseConfig:
         if problems:
             raise ConfigError("; ".join(problems))
         sources = {table: _source(**settings[table]) for table in SILVER_SOURCES}
-        return cls(sources, settings["output_path"], settings.get("spark", {}))
+        in_parts = settings.get("reports_in_parts", False)
+        return cls(sources, settings["output_path"], in_parts, settings.get("spark", {}))
 
     @classmethod
     def from_file(cls, path: str, environment: Mapping[str, str] = os.environ) -> "WarehouseConfig":

@@ -5,7 +5,7 @@ done again under the same batch number, which replaces whatever it had written.
 """
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tapehouse.functions.money import exact_value
 from tapehouse.functions.statistics import total
 from tapehouse.functions.times import parse_time
+from tapehouse.operators.unions import stacked
 from tapehouse.sinks.tables import AppendTable
 from tapehouse.sources.market_csv import DATASET_FIELDS, RECORD_FIELDS, csv_lines, parse_lines
 from tapehouse.sources.order_json import parse_order_array
@@ -52,8 +53,8 @@ def import_order_files(files: DataFrame, folder: str) -> DataFrame:
     parsed = checkpointed(
         files.join(ledger.read(before=batch), "file_id", "left_anti")
         .withColumn("orders", parse_order_array("content"))
-        .withColumn("accepted", F.coalesce(F.forall("orders", F.isnotnull), F.lit(False)))
-        .withColumn("orders", F.when(accepted, F.col("orders")).otherwise(F.array()))
+        .withColumn("accepted", F.col("orders").isNotNull())
+        .withColumn("orders", F.coalesce("orders", F.array()))
         .withColumn("content", F.when(~accepted, F.col("content")))
     )
     outputs = {
@@ -116,8 +117,7 @@ def _imported_lines(tables: Mapping[str, AppendTable]) -> DataFrame:
         for dataset in DATASET_FIELDS
     ]
     parts.append(tables[_REJECTED_LINES].read().withColumn("accepted", F.lit(False)))
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return together.select("file_id", "dataset", "accepted", *RECORD_FIELDS)
+    return stacked(parts).select("file_id", "dataset", "accepted", *RECORD_FIELDS)
 
 
 def market_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

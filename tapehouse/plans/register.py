@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 from tapehouse.functions.times import day_of
 from tapehouse.market.listings import is_usable_notice, listing_changes
 from tapehouse.market.orders import unnest_lines
-from tapehouse.operators.blocks import over_neighbours
 from tapehouse.operators.graph import chain_ends
-from tapehouse.operators.series import with_row_index
+from tapehouse.operators.series import over_adjacent_rows
 from tapehouse.sinks.tables import BUCKETS, MergeTable, with_bucket, write_table
 from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.workspace import output_folder
@@ -86,10 +85,10 @@ def _periods(changes: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("change_id", "listed", "company_name")).alias("change"))
         .select("bucket", "ticker", "effective_at", "change.*")
     )
-    return over_neighbours(
-        with_row_index(remaining, ["ticker", "effective_at"]),
+    return over_adjacent_rows(
+        remaining,
         ["ticker"],
-        "row_index",
+        ["effective_at"],
         lambda window: {"valid_to": F.lead("effective_at").over(window)},
         after=1,
     )
@@ -123,7 +122,7 @@ def company_name_history(
 
 
 def final_symbols(notices: DataFrame) -> DataFrame:
-    """``(ticker, final_ticker, hops)`` per retired symbol; nulls where the moves run in a circle."""
+    """``(ticker, final_ticker, hops)`` per retired symbol; nulls where the moves never end."""
     is_move = (F.col("change_type") == "move") & F.col("new_ticker").isNotNull()
     links = (
         notices.where(is_usable_notice() & is_move)
@@ -140,5 +139,6 @@ def final_symbols(notices: DataFrame) -> DataFrame:
 def ticker_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each retired symbol to today's ticker, with the order lines booked under it."""
     notices, orders = read_tables(spark, data_dir, "listing_changes", "order_docs")
-    booked = unnest_lines(orders, ["ticker"]).groupBy("ticker").agg(F.count("*").alias("line_count"))
+    lines = unnest_lines(orders, ["ticker"])
+    booked = lines.groupBy("ticker").agg(F.count("*").alias("line_count"))
     return final_symbols(notices).join(booked, "ticker", "left").fillna({"line_count": 0})

@@ -75,14 +75,20 @@ class Report:
         """The first rows, which Spark finds without sorting the rest."""
         return decimals_as_doubles(self.sorted_rows(silver).limit(rows))
 
-    def write(self, silver: DataFrame, folder: str) -> DataFrame:
-        """Write the file and return its rows. Prices print as ``149.7``, the index as ``22.80``."""
-        rows = self.sorted_rows(silver).withColumn("avg_price", F.col("avg_price").cast("double"))
-        return decimals_as_doubles(write_csv_file(rows, folder, self.file_name))
+    def write(self, silver: DataFrame, folder: str, in_parts: bool = False) -> DataFrame:
+        """Write the file, show its first rows and return them all.
 
-    def show(self, written: DataFrame) -> None:
-        print(f"First rows of {self.file_name}:")
-        written.show(PREVIEW_ROWS)
+        Prices print as ``149.7``, the index as ``22.80``. A report that is too large for one file
+        can be left ``in_parts``, as a folder of sorted files.
+        """
+        rows = self.sorted_rows(silver).withColumn("avg_price", F.col("avg_price").cast("double"))
+        if in_parts:
+            path = write_csv_folder(rows, folder, self.file_name.removesuffix(".csv"))
+        else:
+            path = write_csv_file(rows, folder, self.file_name)
+        written = read_written_csv(rows.sparkSession, path, rows.schema)
+        (written.orderBy(self.period, "ticker") if in_parts else written).show(PREVIEW_ROWS)
+        return decimals_as_doubles(written)
 
 
 HOURLY = Report("hourly", "datetime", hourly_rows)
@@ -94,9 +100,7 @@ REPORTS = (HOURLY, DAILY, MONTHLY, FOURTH_QUARTER)
 
 def _publish(report: Report, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     silver = build_silver(*read_tables(spark, data_dir, *SILVER_SOURCES))
-    written = report.write(silver, output_folder(spark, out_dir))
-    report.show(written)
-    return written
+    return report.write(silver, output_folder(spark, out_dir))
 
 
 def hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,8 @@ from tapehouse.functions.money import exact, is_usable_price, ratio
 from tapehouse.functions.times import clock_interval
 from tapehouse.market.calendar import observed_span, trading_hours
 from tapehouse.market.prices import INDEX_MULTIPLIER, quotes, usable_prices
-from tapehouse.operators.blocks import over_neighbours
 from tapehouse.operators.joins import lookup_join
-from tapehouse.operators.series import with_row_index
+from tapehouse.operators.series import over_adjacent_rows
 from tapehouse.plans.silver import index_totals
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_table, read_tables
@@ -101,10 +100,10 @@ def index_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_quotes(prices: DataFrame) -> DataFrame:
     """Every quote with its neighbourhood's ``local_median`` and whether it ``is_outlier``."""
     reach = QUOTE_NEIGHBOURS
-    surrounded = over_neighbours(
-        with_row_index(quotes(prices), ["ticker", "timestamp"]),
+    surrounded = over_adjacent_rows(
+        quotes(prices),
         ["ticker"],
-        "row_index",
+        ["timestamp"],
         lambda window: {
             "nearby": F.sort_array(F.collect_list("price").over(window.rowsBetween(-reach, reach)))
         },

@@ -1,7 +1,8 @@
 """CSV output: standard quoting, and text exactly as it is."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapehouse import filesystem
 from tapehouse.workspace import shared_folder
@@ -12,31 +13,40 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 _UNUSED_NULL_SPELLING = "\x00"
 
 
-def write_csv_folder(rows: DataFrame, folder: str, name: str) -> None:
-    """Replace ``folder/name`` by CSV files with a header each, written in parallel."""
-    rows.write.mode("overwrite").options(header="true", **_DIALECT).csv(f"{folder}/{name}")
+def write_csv_folder(rows: DataFrame, folder: str, name: str) -> str:
+    """Replace ``folder/name`` by CSV files with a header each, and return that path.
+
+    The files are written in parallel, and are numbered in the order of the rows.
+    """
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path, header=True, lineSep="\n")
+    return path
 
 
-def write_csv_file(rows: DataFrame, folder: str, file_name: str) -> DataFrame:
-    """Write ``rows``, in their order, as one CSV file with a header, and return the file's rows.
+def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
+    """Write ``rows``, in their order, as one CSV file with a header, and return its path.
 
     All executors sort and format their share; only the finished parts are put end to end. The
     file replaces an older one in a final rename, so nobody sees it half written.
     """
-    spark = rows.sparkSession
-    path = f"{folder}/{file_name}"
-    text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
-    has_line_break = text.contains("\n") | text.contains("\r")
-    seen = Observation()
+    spark, path = rows.sparkSession, f"{folder}/{name}"
     with filesystem.staging_folder(spark, shared_folder(spark), "csv") as staging:
-        watched = rows.observe(seen, F.count_if(has_line_break).alias("broken_lines"))
-        watched.write.mode("append").options(lineSep="\n", **_DIALECT).csv(staging)
+        rows.write.mode("append").options(**_DIALECT).csv(staging, lineSep="\n")
         parts = _parts_in_order(filesystem.list_folder(spark, staging))
         filesystem.write_text(spark, f"{staging}/header", ",".join(rows.columns) + "\n")
         filesystem.join_files(spark, staging, ["header", *parts], path)
-    reader = spark.read.schema(rows.schema).options(nullValue=_UNUSED_NULL_SPELLING, **_DIALECT)
-    # The file can be read in parallel splits unless a field really spans lines.
-    return reader.csv(path, header=True, multiLine=seen.get["broken_lines"] > 0)
+    return path
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that were written to ``path``, exactly.
+
+    A file is read in parallel splits unless a field spans lines, which leaves a quote open.
+    """
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.csv(path, header=True, nullValue=_UNUSED_NULL_SPELLING, multiLine=spans_lines)
 
 
 def _parts_in_order(sizes: dict[str, int]) -> list[str]:

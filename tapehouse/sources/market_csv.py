@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions import with_value
 from tapehouse.functions.parsing import parse_numeral
 from tapehouse.functions.times import parse_time
 
@@ -19,9 +20,10 @@ _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
 def csv_lines(files: DataFrame) -> DataFrame:
     """``(file_id, dataset, line_no, line)`` for each non-blank line after a file's header."""
+    lines = F.split("content", r"\r?\n")
     return (
         files.where(F.col("dataset").isin(*DATASET_FIELDS))
-        .select("file_id", "dataset", F.posexplode(F.split("content", r"\r?\n")).alias("at", "line"))
+        .select("file_id", "dataset", F.posexplode(lines).alias("at", "line"))
         .where((F.col("at") > 0) & (F.trim("line") != ""))
         .select("file_id", "dataset", (F.col("at") + 1).alias("line_no"), "line")
     )
@@ -36,7 +38,7 @@ def _text_fields(fields: tuple[str, ...]) -> Column:
         absent = F.lit(None).cast("string")
         return F.struct(*(known.get(n, absent).alias(n) for n in (*RECORD_FIELDS, "misshapen")))
 
-    return F.transform(F.array(F.from_csv("line", schema, _CSV_OPTIONS)), widen)[0]
+    return with_value(F.from_csv("line", schema, _CSV_OPTIONS), widen)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

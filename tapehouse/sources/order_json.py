@@ -7,7 +7,7 @@ numerals. A bad value becomes null and leaves the rest of its order intact.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapehouse.functions import ColumnOrName
+from tapehouse.functions import ColumnOrName, with_value
 from tapehouse.functions.parsing import json_double, json_integer, parse_json_document
 
 _RAW_LINE = "struct<ticker:string, action:string, shares:variant, price:variant>"
@@ -26,14 +26,15 @@ def _typed_order(order: Column) -> Column:
     return order.withField("transactions", F.transform(order["transactions"], _typed_line))
 
 
+def _typed_orders(orders: Column) -> Column:
+    return F.when(F.forall(orders, F.isnotnull), F.transform(orders, _typed_order))
+
+
 def parse_order(text: ColumnOrName) -> Column:
     """The order in a message; null unless the text is one well-formed JSON object."""
-    return F.transform(F.array(parse_json_document(text, _RAW_ORDER)), _typed_order)[0]
+    return with_value(parse_json_document(text, _RAW_ORDER), _typed_order)
 
 
 def parse_order_array(text: ColumnOrName) -> Column:
-    """The orders in a file; null unless the text is one well-formed JSON array.
-
-    An element that is not an object becomes a null order.
-    """
-    return F.transform(parse_json_document(text, f"array<{_RAW_ORDER}>"), _typed_order)
+    """The orders in a file; null unless the text is one well-formed JSON array of objects."""
+    return with_value(parse_json_document(text, f"array<{_RAW_ORDER}>"), _typed_orders)

@@ -9,6 +9,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 
 from tests.builders import at
 
@@ -34,7 +35,7 @@ BAD_TIMES = [
     "2024-10-1 10:00:00",
     "2024-10-01",
 ]
-NAMES = [None, "", " Padded  Ltd ", 'The "Best", Inc.', "Two\nlines", "Back\\slash", "Société", "#1"]
+NAMES = [None, "", " Pad  Ltd ", 'The "Best", Inc.', "Two\nlines", "Back\\slash", "Société", "#1"]
 BORDERS = [
     at("2023-12-31 23:59:59"),
     at("2024-03-10 02:30:00"),
@@ -49,8 +50,9 @@ BORDERS = [
 ]
 OFFSETS = [0, 0, 0, 1, 2, 30, 59, 60, 300, 301, 1800, 1801, 3599, 3600, 3601, 7200, 7201]
 DELAYS = [0, 0.5, 1, 1, 59, 3600, 7199.999999, 7200, 86_400, 40 * 86_400, -5, -3 * 86_400]
-JSON_NUMBERS = [10, 20.9, -0.5, "30", "-4.75", 2**31 - 1, 2**31, "1e3", "12,5", " 7", True, None, [1]]
-BROKEN_JSON = ["", " ", "null", "7", '"text"', "heartbeat", '{"a": 1} x', "[{}] []", "{'a': 1}", "[{}"]
+NOT_NUMBERS = ["1e3", "12,5", " 7", True, None, [1]]
+JSON_NUMBERS = [10, 20.9, -0.5, "30", "-4.75", 2**31 - 1, 2**31, *NOT_NUMBERS]
+BROKEN_JSON = ["", " ", "null", "7", '"text"', "ping", '{"a": 1} x', "[{}] []", "{'a': 1}", "[{}"]
 
 
 class AwkwardMarket:
@@ -70,7 +72,7 @@ class AwkwardMarket:
             "broker_lines": self._broker_lines(orders),
             "stock_prices": self._prices(),
             "market_index": self._index(),
-            "company_info": [(ticker, NAMES[n % len(NAMES)]) for n, ticker in enumerate(registered)],
+            "company_info": list(zip(registered, cycle(NAMES))),
             "market_files": self._market_files(),
             "listing_changes": self._notices(),
             "market_holidays": [(date(2024, 10, 2), "Fair"), (date(2024, 10, 2), None)],
@@ -89,11 +91,11 @@ class AwkwardMarket:
         line = tuple(map(self.pick, (TICKERS, ACTIONS, SHARES, PRICES + BAD_PRICES)))
         return None if self.random.random() < 0.02 else line
 
+    def _lines(self) -> list[tuple | None]:
+        return [self._line() for _ in range(self.pick([0, 1, 2, 3]))]
+
     def _order_contents(self) -> list[tuple]:
-        contents = [
-            (self._moment(), self.pick(USERS), [self._line() for _ in range(self.pick([0, 1, 2, 3]))])
-            for _ in range(1500)
-        ]
+        contents = [(self._moment(), self.pick(USERS), self._lines()) for _ in range(1500)]
         contents += [(self._moment(), self.pick(USERS), None) for _ in range(10)]
         for size in (33, 40, 40, 45, 60, 280, 290):
             tickers = self.random.sample(BASKET_TICKERS[: size + 10], size)
@@ -137,7 +139,8 @@ class AwkwardMarket:
         ]
         for day in range(70):
             close = at("2024-10-01 16:00:00") + timedelta(days=day)
-            rows += [(close, "T010", 5.0), (close, "T011", self.pick([1.1, 2.2])), (close, None, 1.0)]
+            closes = {"T010": 5.0, "T011": self.pick([1.1, 2.2]), None: 1.0}
+            rows += [(close, ticker, price) for ticker, price in closes.items()]
         return rows + [(BORDERS[0], "T012", 3.0)]
 
     def _index(self) -> list[tuple]:
@@ -148,9 +151,8 @@ class AwkwardMarket:
 
     def _notices(self) -> list[tuple]:
         kinds = ["list", "list", "rename", "rename", "delist", "move", "Move", None]
-        rows = [
-            (self._feed_time(), *map(self.pick, (TICKERS, kinds, NAMES, TICKERS))) for _ in range(80)
-        ]
+        pools = TICKERS, kinds, NAMES, TICKERS
+        rows = [(self._feed_time(), *map(self.pick, pools)) for _ in range(80)]
         chain = [(f"T{number:03}", f"T{number + 1:03}") for number in range(20, 57)]
         loops = [("T100", "T101"), ("T101", "T102"), ("T102", "T101"), ("T103", "T103")]
         rows += [(self._moment(), old, "move", None, new) for old, new in chain + loops]
@@ -198,7 +200,8 @@ class AwkwardMarket:
         return [(number, f"orders_{number}.json", text) for number, text in enumerate(contents)]
 
     def _market_files(self) -> list[tuple]:
-        times = ["2024-03-10 02:30:00", '"2024-10-01 09:00:00"'] * 3 + ["", "2024-10-01", "timestamp"]
+        times = ["2024-03-10 02:30:00", '"2024-10-01 09:00:00"'] * 3
+        times += ["", "2024-10-01", "timestamp"]
         numbers = ["1.5", "-20", '"7.125"', "123456789012.5"] * 2 + ["", '""', "1e3", "NaN", " 1"]
         words = ["HOT", " hot ", '"a, ""b"" c"', '" padded "', "Åäö", "", '""', "#1", "a\\b"]
         layouts = {

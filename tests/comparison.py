@@ -47,12 +47,14 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
+def _in_order(rows: DataFrame | Iterable) -> list[list]:
+    listed = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted(map(_flatten, listed), key=_sort_key)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The two hold the same rows in any order. Only floats may differ, and only by noise."""
-    found, wanted = (
-        sorted(map(_flatten, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
+    found, wanted = _in_order(actual), _in_order(expected)
     for found_row, wanted_row in zip(found, wanted):
         matches = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
         assert matches, f"found {found_row[1:-1]}, expected {wanted_row[1:-1]}"

@@ -22,12 +22,13 @@ SEPTEMBER, OCTOBER, NEXT_DAY = "2024-09-30 10:00:00", "2024-10-01 10:00:00", "20
 HOURS = (SEPTEMBER, OCTOBER, NEXT_DAY)
 MUCH_LATER = "2025-03-01 00:00:00"
 COMPANIES = [("ACME", "Acme")]
+INDEX = [tick(hour) for hour in HOURS]
 
 
 @pytest.fixture
 def sources(spark):
     """The three silver sources, given the orders."""
-    fixed = frame(spark, "company_info", COMPANIES), frame(spark, "market_index", [*map(tick, HOURS)])
+    fixed = frame(spark, "company_info", COMPANIES), frame(spark, "market_index", INDEX)
     return lambda orders: (frame(spark, "order_docs", orders), *fixed)
 
 
@@ -65,7 +66,7 @@ def test_a_backfill_refuses_an_empty_range(sources, out_dir):
 
 def test_a_restatement_corrects_the_stored_edition_and_logs_it(spark, tmp_path, out_dir):
     orders = [order(SEPTEMBER, buy("ACME", 10, 1.0)), *late(SEPTEMBER, OCTOBER)]
-    tables = {"order_docs": orders, "company_info": COMPANIES, "market_index": [*map(tick, HOURS)]}
+    tables = {"order_docs": orders, "company_info": COMPANIES, "market_index": INDEX}
     monthly_report_restatement(spark, write_tables(tmp_path, **tables), out_dir)
     log = spark.read.parquet(f"{out_dir}/monthly_figures_changes")
     expected = [("2024-09", "revised", 10), ("2024-10", "added", None)]
@@ -109,7 +110,8 @@ def test_order_files_are_imported_once_and_broken_ones_are_kept(spark, out_dir):
 
 
 def test_market_files_are_imported_once_and_bad_lines_are_kept(spark, out_dir):
-    file = (7, "p.csv", "stock_prices", f"timestamp,ticker,price\r\n{OCTOBER},ACME,1.5\r\n,ACME,n/a")
+    content = f"timestamp,ticker,price\r\n{OCTOBER},ACME,1.5\r\n,ACME,n/a"
+    file = (7, "prices.csv", "stock_prices", content)
     for _ in range(2):
         import_market_files(frame(spark, "market_files", [file]), out_dir)
     prices = spark.read.parquet(f"{out_dir}/imported_stock_prices")
@@ -119,7 +121,8 @@ def test_market_files_are_imported_once_and_bad_lines_are_kept(spark, out_dir):
 
 
 def test_unnesting_the_nested_orders_gives_the_lines_back(spark, awkward_dir, out_dir):
-    lines = nest_orders(spark, awkward_dir, out_dir).select("transaction_id", F.inline("transactions"))
+    documents = nest_orders(spark, awkward_dir, out_dir)
+    lines = documents.select("transaction_id", F.inline("transactions"))
     set_aside = spark.read.parquet(f"{out_dir}/unassigned_broker_lines").distinct()
     distinct = f"SELECT {', '.join(lines.columns)} FROM (SELECT DISTINCT * FROM broker_lines)"
     assert_same_rows(lines.union(set_aside.select(lines.columns)), ask(awkward_dir, distinct))

@@ -36,7 +36,8 @@ def data_dir(request) -> str:
 
 def test_factors_equal_a_singular_value_decomposition(spark, data_dir):
     rows = ask(data_dir, "SELECT ticker, day, daily_return FROM closes WHERE daily_return NOTNULL")
-    returns = pd.DataFrame(rows).pivot(index=0, columns=1, values=2).dropna(thresh=20).clip(-0.2, 0.2)
+    by_ticker_and_day = pd.DataFrame(rows).pivot(index=0, columns=1, values=2)
+    returns = by_ticker_and_day.dropna(thresh=20).clip(-0.2, 0.2)
     left, lengths, _ = np.linalg.svd(returns.sub(returns.mean(axis=1), axis=0).fillna(0))
     loadings = left[:, :3] * lengths[:3] * np.sign(left[:, :3].sum(axis=0))
     expected = [
@@ -49,7 +50,11 @@ def test_factors_equal_a_singular_value_decomposition(spark, data_dir):
 
 def test_factors_that_capture_nothing_are_left_out(spark):
     series = {"ZIGZAG": [10.0, 11.0] * 15, "FLAT": [5.0] * 30}
-    feed = [(START + timedelta(n), t, p) for t, prices in series.items() for n, p in enumerate(prices)]
+    feed = [
+        (START + timedelta(days=day), ticker, price)
+        for ticker, prices in series.items()
+        for day, price in enumerate(prices)
+    ]
     found = factor_loadings(frame(spark, "stock_prices", feed)).drop("loading")
     assert_same_rows(found, [("ZIGZAG", 1, 1.0), ("FLAT", 1, 1.0)])
 
@@ -110,7 +115,8 @@ def test_the_volume_forecast_beats_the_baseline(spark, large_sample_dir):
 def test_the_volume_forecast_does_not_look_at_its_own_or_later_hours(spark, sample_dir):
     cut = F.lit("2025-01-15 10:00:00").cast("timestamp_ntz")
     actual = trades(read_table(spark, sample_dir, "order_docs"))
-    altered = actual.withColumn("shares", F.when(F.col("timestamp") < cut, F.col("shares")).otherwise(7))
+    other_future = F.when(F.col("timestamp") < cut, F.col("shares")).otherwise(7)
+    altered = actual.withColumn("shares", other_future)
     first, second = (
         forecast_volumes(rows).where(F.col("datetime") <= cut).drop("log_volume")
         for rows in (actual, altered)
@@ -133,7 +139,8 @@ def test_segments_describe_every_trading_account(spark, awkward_dir):
     statement = """
         SELECT user_id, ln(count(*)), ln(avg(shares * price)), avg((action = 'buy')::INT)
         FROM account_trades GROUP BY user_id"""
-    assert_same_rows(trader_segments(spark, awkward_dir).drop("segment"), ask(awkward_dir, statement))
+    accounts = trader_segments(spark, awkward_dir)
+    assert_same_rows(accounts.drop("segment"), ask(awkward_dir, statement))
 
 
 def test_accounts_that_trade_alike_share_one_segment(spark, tmp_path):

@@ -89,8 +89,8 @@ def test_asof_join_finds_the_latest_event_that_is_fresh_enough(spark, max_age):
     chance = random.Random(4)
 
     def moment(*nudges: float):
-        seconds = chance.randrange(6) * DAY + chance.choice([-HOUR, 0, HOUR]) + chance.choice(nudges)
-        return at("2024-10-01") + timedelta(seconds=seconds)
+        near_midnight = chance.randrange(6) * DAY + chance.choice([-HOUR, 0, HOUR])
+        return at("2024-10-01") + timedelta(seconds=near_midnight + chance.choice(nudges))
 
     rows = [(chance.choice(["hot", "hot", "b", "c", None]), moment(-1, 0, 1)) for _ in range(200)]
     events = [(chance.choice(["hot", "b", None]), moment(-0.5, 0, 0, 0.5), n) for n in range(25)]

@@ -7,9 +7,13 @@ from pathlib import Path
 import pytest
 
 from tapehouse import filesystem
-from tapehouse.plans.reports import daily_report, hourly_report, monthly_report, q4_report
-from tapehouse.plans.silver import build_silver, silver_hourly_build
-from tapehouse.sinks.csv_files import write_csv_file
+from tapehouse.plans.reports import DAILY, daily_report, hourly_report, monthly_report, q4_report
+from tapehouse.plans.silver import SILVER_SOURCES, build_silver, silver_hourly_build
+from tapehouse.plans.warehouse import warehouse_full_run
+from tapehouse.quality.balances import control_totals
+from tapehouse.quality.validation import join_loss_audit
+from tapehouse.sinks.csv_files import read_written_csv, write_csv_file
+from tapehouse.sources.tables import read_tables
 from tapehouse.workspace import shared_folder
 from tests.awkward_market import NAMES, NAN
 from tests.builders import at, buy, frame, order, sell, session_settings, tick, write_tables
@@ -106,6 +110,19 @@ def test_a_rerun_replaces_the_file_and_leaves_nothing_else(spark, two_autumns, e
     assert not list(Path(shared_folder(spark)).glob("csv.*"))
 
 
+def test_a_report_in_parts_has_the_rows_of_the_single_file(spark, awkward_dir, out_dir):
+    silver = build_silver(*read_tables(spark, awkward_dir, *SILVER_SOURCES))
+    assert_same_rows(DAILY.write(silver, out_dir, in_parts=True), DAILY.write(silver, out_dir))
+    assert Path(out_dir, "daily_stock_data").is_dir()
+
+
+def test_control_totals_notice_a_lost_report_row(spark, two_autumns):
+    losses = join_loss_audit(spark, two_autumns)
+    damaged = warehouse_full_run(spark, two_autumns).where("period <> '2024-10-02'")
+    verdicts = control_totals(losses, damaged).select("quarter", "balanced")
+    assert_same_rows(verdicts, [("2023 Q4", True), ("2024 Q1", True), ("2024 Q4", False)])
+
+
 @pytest.mark.parametrize("can_relink", [True, False])
 def test_a_file_from_many_tasks_is_sorted_and_keeps_names(spark, out_dir, monkeypatch, can_relink):
     monkeypatch.setattr(filesystem, "_can_relink", lambda *_: can_relink)
@@ -116,6 +133,6 @@ def test_a_file_from_many_tasks_is_sorted_and_keeps_names(spark, out_dir, monkey
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, apart):
-        written = write_csv_file(unsorted.orderBy("time"), out_dir, "names.csv")
-    assert list(map(tuple, written.collect())) == rows
+        file = write_csv_file(unsorted.orderBy("time"), out_dir, "names.csv")
+    assert list(map(tuple, read_written_csv(spark, file, unsorted.schema).collect())) == rows
     assert [path.name for path in Path(out_dir).iterdir()] == ["names.csv"]

@@ -86,7 +86,8 @@ def test_a_small_batch_is_checked_against_a_long_history_where_it_lies(spark, pl
 
 def test_top_k_limits_each_group_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(top_k(rows, ["key"], ["id"], 3), "simple"))
+    plan = plan_of(top_k(rows, ["key"], ["id"], 3), "simple")
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_checkpoints_go_to_the_configured_shared_folder(spark):

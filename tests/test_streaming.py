@@ -48,8 +48,8 @@ def test_files_are_streamed_in_place_and_their_order_does_not_matter(request, sh
 
 def test_a_bar_goes_out_once_and_only_after_its_grace_period(spark, tmp_path, out_dir):
     def deliver(time: str, received: str) -> ClosedHourBars:
-        document = order(f"2024-10-01 {time}", buy("ACME", 10, 2.0), received=f"2024-10-01 {received}")
-        land_file(tmp_path, "order_docs", [document])
+        time, received = f"2024-10-01 {time}", f"2024-10-01 {received}"
+        land_file(tmp_path, "order_docs", [order(time, buy("ACME", 10, 2.0), received=received)])
         job = ClosedHourBars.following(spark, str(tmp_path), out_dir)
         job.start().awaitTermination()
         return job

@@ -70,8 +70,8 @@ def test_a_month_can_lose_all_its_rows(spark, totals):
 def test_appending_a_batch_again_replaces_it(spark, counts, out_dir):
     table = AppendTable(spark, out_dir, "log", counts().schema, ["month"])
     assert table.read().collect() == []
-    for batch, row in [(0, ("a", 1, "2024-09")), (1, ("b", 2, "2024-09")), (1, ("c", 3, "2024-10"))]:
-        table.append(batch, counts(row))
+    for batch, key, month in [(0, "a", "2024-09"), (1, "b", "2024-09"), (1, "c", "2024-10")]:
+        table.append(batch, counts((key, 1, month)))
     assert_same_rows(table.read().select("key"), [("a",), ("c",)])
     assert_same_rows(table.read(before=1).select("key"), [("a",)])
 

@@ -33,9 +33,14 @@ ENVIRONMENT = {
 
 FILE_SETTINGS = """
 output_path = "${FOLDER}/out"
-order_docs = { kind = "files", path = "${FOLDER}/o.json", format = "json", options.multiLine = true }
 company_info = { kind = "files", path = "${FOLDER}/companies.csv", format = "csv" }
 market_index = { kind = "files", path = "${FOLDER}/index.csv", format = "csv" }
+
+[order_docs]
+kind = "files"
+path = "${FOLDER}/orders.json"
+format = "json"
+options = { multiLine = true }
 """
 
 
@@ -75,7 +80,7 @@ def test_the_whole_run_from_exported_files(spark, tmp_path, monkeypatch):
         {"ticker": "ACME", "shares": "many", "price": 1},
     ]
     documents = [{"timestamp": "2024-10-01 09:00:00", "transactions": lines}, {"user_id": "ann"}]
-    (tmp_path / "o.json").write_text(json.dumps(documents, indent=2))
+    (tmp_path / "orders.json").write_text(json.dumps(documents, indent=2))
     (tmp_path / "companies.csv").write_text('ticker,company_name\nACME,"Acme, Inc."\n')
     (tmp_path / "index.csv").write_text("timestamp,index_value\n2024-10-01 09:00:00,2277.8\n")
     (tmp_path / "settings.toml").write_text(FILE_SETTINGS)
