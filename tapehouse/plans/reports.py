@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.money import decimals_as_doubles, mean_in_cents
 from tapehouse.functions.times import day_label, quarter_label, time_label
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver
-from tapehouse.sinks.csv_files import write_csv_file
+from tapehouse.sinks.csv_files import read_written_csv, write_csv_file, write_csv_folder
 from tapehouse.sources.tables import read_tables
 from tapehouse.workspace import output_folder
 
