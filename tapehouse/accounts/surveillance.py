@@ -10,7 +10,7 @@ from tapehouse.operators.graph import connected_components
 from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.tiles import tiled_join
 from tapehouse.sources.tables import read_table
-from tapehouse.workspace import checkpointed
+from tapehouse.workspace import checkpointed, materialized
 
 # Trades that agree in all of these are the same deal, seen from either side.
 _DEAL = ["timestamp", "ticker", "shares", "price"]
@@ -51,13 +51,11 @@ def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contested_sides(trades: DataFrame) -> DataFrame:
     """Who took which side of the deals that have both sides, with the ``crowd`` on each deal."""
-    sides = trades.select(*_DEAL, "user_id", is_buy().alias("buys")).distinct()
-    contested = (
-        sides.groupBy(*_DEAL)
-        .agg(F.count("*").alias("crowd"), F.count_if("buys").alias("buyers"))
-        .where((F.col("buyers") > 0) & (F.col("buyers") < F.col("crowd")))
-    )
-    return lookup_join(sides, contested.drop("buyers"), _DEAL)
+    has_both_sides = F.bool_or(is_buy()) & F.bool_or(~is_buy())
+    deals = trades.groupBy(*_DEAL).agg(has_both_sides.alias("is_contested"))
+    contested = lookup_join(trades, materialized(deals.where("is_contested")), _DEAL, "left_semi")
+    sides = contested.select(*_DEAL, "user_id", is_buy().alias("buys")).distinct()
+    return lookup_join(sides, sides.groupBy(*_DEAL).agg(F.count("*").alias("crowd")), _DEAL)
 
 
 def crossing_links(trades: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def crossing_links(trades: DataFrame) -> DataFrame:
     two accounts that both defer a time are not paired there. That keeps a rush of identical
     orders from being expanded; it is looked up only for the pairs that also met somewhere else.
     """
-    sides = checkpointed(_contested_sides(trades))
+    sides = materialized(_contested_sides(trades))
     busiest = sides.groupBy("user_id").agg(F.max(F.struct("crowd", "timestamp")).alias("busiest"))
     sides = lookup_join(sides, busiest, ["user_id"]).select(
         *sides.columns, (F.col("timestamp") == F.col("busiest.timestamp")).alias("defers")

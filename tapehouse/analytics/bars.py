@@ -18,7 +18,7 @@ from tapehouse.operators.joins import asof_join, lookup_join
 from tapehouse.operators.series import SlicedSeries
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_table, read_tables
-from tapehouse.workspace import checkpointed, measured, output_folder
+from tapehouse.workspace import checkpointed, materialized, output_folder
 
 ROLLUP_GRAINS = ("day", "week", "month", "quarter", "year")
 BAR_TOTALS = ("trade_count", "volume", "turnover")
@@ -143,7 +143,7 @@ def volume_by_historic_name(trade_rows: DataFrame, notices: DataFrame) -> DataFr
         "ticker", day_of("effective_at").alias("day"), F.lit(True).alias("has_notice")
     )
     dated = trade_rows.withColumn("day", day_of("timestamp"))
-    marked = lookup_join(dated, measured(notice_days.distinct()), ["ticker", "day"], "left")
+    marked = lookup_join(dated, materialized(notice_days.distinct()), ["ticker", "day"], "left")
     midnight = F.col("day").cast("timestamp_ntz")
     moment = F.when(F.col("has_notice"), F.col("timestamp")).otherwise(midnight)
     totals = checkpointed(bar_totals(marked, "ticker", moment.alias("moment")))

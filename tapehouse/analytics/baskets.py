@@ -8,7 +8,7 @@ from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.ranking import top_k
 from tapehouse.operators.tiles import tiled_join
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import checkpointed
+from tapehouse.workspace import materialized
 
 # Baskets up to this size are counted where they lie; larger ones are spread over the cluster.
 SMALL_BASKET = 32
@@ -72,12 +72,12 @@ def frequent_pairs(orders: DataFrame, companies: DataFrame, min_together: int =
     as these alone cannot make a pair frequent. So an outsized basket is not expanded into pairs;
     it is only credited afterwards to the pairs that were also found somewhere else.
     """
-    baskets = checkpointed(_distinct_baskets(orders))
+    baskets = materialized(_distinct_baskets(orders))
     members = registered(
         baskets.select("basket", "size", "copies", F.explode("tickers").alias("ticker")), companies
     )
     in_large = members.where(F.col("size") > SMALL_BASKET)
-    tickers = checkpointed(
+    tickers = materialized(
         members.groupBy("ticker")
         .agg(F.sum("copies").alias("count"))
         .where(F.col("count") >= min_together)

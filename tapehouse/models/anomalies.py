@@ -1,21 +1,22 @@
 """How unusual each order is for the account that sent it.
 
 Every aspect of an order gets a *surprise*: by how much, in natural logs, it is less likely than
-what the account usually does. An order is left out of the profile it is held against, so it
+what the account usually does. An observation is left out of the profile it is held against, so it
 cannot vouch for itself. Profiles lean on the whole market's until an account has a history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.market.orders import timed_orders, trades
-from tapehouse.market.prices import with_benchmark
+from tapehouse.functions.times import clock_interval, hour_start
+from tapehouse.market.orders import is_trade, with_order_time
+from tapehouse.market.prices import usable_prices
 from tapehouse.operators.joins import lookup_join
-from tapehouse.operators.unions import stacked
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import checkpointed
+from tapehouse.workspace import materialized
 
-ASPECTS = ("size", "hour", "ticker", "price_gap")
+AMOUNTS = ("size", "price_gap")
+CHOICES = ("hour", "ticker")
 # The market's profile weighs as much as this many of an account's own observations.
 PRIOR_WEIGHT = 10
 # Sizes and gaps have heavy tails, so they are scored by Student's t with few degrees of freedom.
@@ -23,24 +24,58 @@ _DEGREES_OF_FREEDOM = 4
 _MIN_VARIANCE = 1e-8
 
 
-def _amount_surprises(rows: DataFrame, amount: str) -> DataFrame:
-    rows = rows.dropna(subset=amount)
-    market_mean, market_variance = rows.agg(F.avg(amount), F.var_pop(amount)).first()
-    offset = F.col(amount) - F.lit(market_mean)
-    profiles = rows.groupBy("account").agg(
-        F.count("*").alias("seen"), F.sum(offset).alias("sum"), F.sum(offset**2).alias("squares")
+def _observations(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """The aspects of each line, null where they cannot be judged. No order is left out."""
+    going_prices = (
+        usable_prices(prices)
+        .groupBy("ticker", clock_interval("timestamp").alias("datetime"))
+        .agg(F.avg(F.log("price")).alias("log_going_price"))
     )
-    weight = F.col("seen") - 1 + PRIOR_WEIGHT
-    mean = (F.col("sum") - offset) / weight
-    squares = F.col("squares") - offset**2 + F.lit(market_variance) * PRIOR_WEIGHT
-    variance = F.greatest(squares / weight - mean**2, F.lit(_MIN_VARIANCE))
-    scaled = (offset - mean) ** 2 / (variance * _DEGREES_OF_FREEDOM)
-    surprise = F.log1p(scaled) * ((_DEGREES_OF_FREEDOM + 1) / 2)
-    return lookup_join(rows, profiles, ["account"]).select("doc_id", surprise.alias(amount))
+    lines = (
+        with_order_time(orders)
+        .withColumn("datetime", hour_start("timestamp"))
+        .select("*", F.posexplode_outer("transactions").alias("position", "line"))
+        .select("doc_id", "user_id", "datetime", "position", "line.*")
+    )
+    judged = is_trade() & F.col("datetime").isNotNull()
+    return lookup_join(lines, going_prices, ["ticker", "datetime"], "left").select(
+        "doc_id",
+        "user_id",
+        F.coalesce("user_id", F.lit("")).alias("account"),
+        F.coalesce(F.col("position") == 0, F.lit(True)).alias("opens_order"),
+        F.hour("datetime").alias("hour"),
+        F.when(judged, F.col("ticker")).alias("ticker"),
+        F.when(judged, F.log("shares") + F.log("price")).alias("size"),
+        F.when(judged, F.abs(F.log("price") - F.col("log_going_price"))).alias("price_gap"),
+    )
+
+
+def _moments(amount: str) -> Column:
+    """Aggregate: the number, sum and sum of squares of the observed amounts."""
+    value = F.col(amount)
+    return F.struct(
+        F.count(value).alias("seen"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares")
+    ).alias(f"{amount}_moments")
+
+
+def _amount_surprise(amount: str, profiles: DataFrame) -> Column:
+    """The surprise of a row that carries its account's `_moments`."""
+    value, own = F.col(amount), F.col(f"{amount}_moments")
+
+    def blended(moment: str, left_out: Column) -> Column:
+        in_market = profiles.agg(F.sum(own[moment]) / F.sum(own["seen"])).scalar()
+        weight = own["seen"] - 1 + PRIOR_WEIGHT
+        return (own[moment] - left_out + in_market * PRIOR_WEIGHT) / weight
+
+    mean = blended("sum", value)
+    variance = F.greatest(blended("squares", value**2) - mean**2, F.lit(_MIN_VARIANCE))
+    scaled = (value - mean) ** 2 / (variance * _DEGREES_OF_FREEDOM)
+    return F.log1p(scaled) * ((_DEGREES_OF_FREEDOM + 1) / 2)
 
 
 def _choice_surprises(rows: DataFrame, choice: str) -> DataFrame:
-    counts = checkpointed(rows.groupBy("account", choice).count())
+    """The surprise of each choice that an account has made, beyond the account's usual variety."""
+    counts = materialized(rows.dropna(subset=choice).groupBy("account", choice).count())
     everything = counts.agg(F.sum("count")).scalar()
     market = counts.groupBy(choice).agg(F.sum("count").alias("in_market"))
     accounts = counts.groupBy("account").agg(
@@ -49,46 +84,36 @@ def _choice_surprises(rows: DataFrame, choice: str) -> DataFrame:
     prior = F.col("in_market") / everything * PRIOR_WEIGHT
     chance = (F.col("count") - 1 + prior) / (F.col("seen") - 1 + PRIOR_WEIGHT)
     entropy = F.log("seen") - F.col("focus") / F.col("seen")
-    surprises = lookup_join(lookup_join(counts, market, [choice]), accounts, ["account"]).select(
-        "account", choice, F.greatest(-F.log(chance) - entropy, F.lit(0.0)).alias("surprise")
-    )
-    scored = lookup_join(rows, surprises, ["account", choice])
-    return scored.select("doc_id", F.col("surprise").alias(choice))
+    surprise = F.greatest(-F.log(chance) - entropy, F.lit(0.0)).alias(f"{choice}_surprise")
+    described = lookup_join(lookup_join(counts, market, [choice]), accounts, ["account"])
+    return described.select("account", choice, surprise)
 
 
 def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per order: a surprise per aspect, their total as ``score``, and the main ``reason``.
+    """One row per order: its worst surprise per aspect, their total, and the main ``reason``.
 
-    An aspect is null where the order gives nothing to judge, such as a valid time or a recent
-    quote. Orders without a ``user_id`` are treated as one account.
+    The price gap is measured against the feed's prices in the order's hour. A surprise is null
+    where the order gives nothing to judge, such as a valid time or a feed price. Orders without a
+    ``user_id`` are treated as one account.
     """
-    orders = orders.withColumn("account", F.coalesce("user_id", F.lit("")))
-    gap = F.abs(F.log(F.col("price") / F.col("benchmark")))
-    traded = checkpointed(
-        with_benchmark(trades(orders), prices)
-        .groupBy("doc_id", "account")
-        .agg(
-            F.log(F.sum(F.col("shares") * F.col("price"))).alias("size"),
-            F.max(gap).alias("price_gap"),
-            F.collect_set("ticker").alias("tickers"),
-        )
+    lines = materialized(_observations(orders, prices))
+    profiles = materialized(lines.groupBy("account").agg(*map(_moments, AMOUNTS)))
+    hours = _choice_surprises(lines.where("opens_order"), "hour")
+    habits = lookup_join(hours, profiles, ["account"])
+    judged = lookup_join(lines, _choice_surprises(lines, "ticker"), ["account", "ticker"], "left")
+    judged = lookup_join(judged, habits, ["account", "hour"], "left").withColumns(
+        {f"{amount}_surprise": _amount_surprise(amount, profiles) for amount in AMOUNTS}
     )
-    parts = [
-        orders.select("doc_id", "user_id"),
-        _amount_surprises(traded, "size"),
-        _amount_surprises(traded, "price_gap"),
-        _choice_surprises(timed_orders(orders).withColumn("hour", F.hour("timestamp")), "hour"),
-        _choice_surprises(traded.withColumn("ticker", F.explode("tickers")), "ticker"),
-    ]
-    greatest = (F.max(name).alias(name) for name in ("user_id", *ASPECTS))
-    worst = stacked(parts).groupBy("doc_id").agg(*greatest)
-    top = F.greatest(*ASPECTS)
-    return worst.select(
-        "doc_id",
-        "user_id",
-        sum(F.coalesce(aspect, F.lit(0.0)) for aspect in ASPECTS).alias("score"),
-        F.coalesce(*(F.when((top > 0) & (F.col(a) == top), a) for a in ASPECTS)).alias("reason"),
-        *(F.col(aspect).alias(f"{aspect}_surprise") for aspect in ASPECTS),
+
+    surprises = {aspect: f"{aspect}_surprise" for aspect in (*AMOUNTS, *CHOICES)}
+    worst = (F.max(name).alias(name) for name in surprises.values())
+    top = F.nullif(F.greatest(*surprises.values()), F.lit(0.0))
+    reasons = (F.when(F.col(name) == top, aspect) for aspect, name in surprises.items())
+    return (
+        judged.groupBy("doc_id", "user_id")
+        .agg(*worst)
+        .withColumn("score", sum(F.coalesce(name, F.lit(0.0)) for name in surprises.values()))
+        .withColumn("reason", F.coalesce(*reasons))
     )
 
 

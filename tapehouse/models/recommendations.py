@@ -20,7 +20,7 @@ from tapehouse.operators.ranking import top_k
 from tapehouse.operators.series import with_row_index
 from tapehouse.operators.unions import stacked
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import checkpointed
+from tapehouse.workspace import materialized
 
 FAVOURITES = 3
 BOOSTS_PER_FAVOURITE = 40
@@ -70,7 +70,7 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     ``count``.
     """
     tickers = _popularity(history)
-    favourites = checkpointed(_favourites(history, tickers))
+    favourites = materialized(_favourites(history, tickers))
     boosted = lookup_join(favourites, _boosts(history, favourites, tickers), ["favourite"])
     leading_ranks = F.sequence(F.lit(0), F.col("count") + count - 1)
     reach = history.groupBy("user_id").count().withColumn("rank", F.explode(leading_ranks))
@@ -100,7 +100,7 @@ def tested_recommendations(
     counted = trades.groupBy(*_HOLDING).agg(
         F.count_if(is_training).alias("trades"), F.bool_or(~is_training).alias("hit")
     )
-    holdings = checkpointed(registered(counted, companies))
+    holdings = materialized(registered(counted, companies))
     later = holdings.where(F.col("trades") == 0).drop("trades")
     picks = recommend(holdings.where(F.col("trades") > 0))
     return picks.join(later, _HOLDING, "left").select(

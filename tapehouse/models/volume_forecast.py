@@ -13,7 +13,7 @@ from tapehouse.market.calendar import FIRST_HOUR, LAST_HOUR
 from tapehouse.market.orders import trades
 from tapehouse.models import TRAINING_END
 from tapehouse.sources.tables import read_table
-from tapehouse.workspace import checkpointed
+from tapehouse.workspace import materialized
 
 # The model looks back over about an hour, a day and a week of traded hours.
 LOOKBACKS = (1, 8, 40)
@@ -48,7 +48,7 @@ def forecast_volumes(trade_rows: DataFrame, training_end: datetime = TRAINING_EN
     A ticker that is new after training starts from the mean of all tickers.
     """
     is_training = F.col("datetime") < wall_clock(training_end)
-    hours = checkpointed(_with_history(hourly_volumes(trade_rows), is_training))
+    hours = materialized(_with_history(hourly_volumes(trade_rows), is_training))
     excess = F.col("log_volume") - F.col("baseline")
     overall, spread = hours.where(is_training).agg(F.avg("log_volume"), F.var_pop(excess)).first()
     prepared = hours.fillna({"baseline": overall or 0.0}).withColumn("features", _features())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.times import DAY, second_number
 from tapehouse.operators.blocks import BLOCK, block_of, with_margins
-from tapehouse.workspace import measured
+from tapehouse.workspace import materialized
 
 
 def lookup_join(
@@ -86,7 +86,7 @@ def asof_join(
         answers = answers.where(F.col("_second") - second_number(stamped) <= max_age)
     if not keys:
         # The clock alone bounds these answers, so they may well spare the rows a shuffle.
-        answers = measured(answers)
+        answers = materialized(answers)
     return lookup_join(timed_rows, answers, [*keys, "_second"], "left").drop("_second")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import array_literal
 from tapehouse.operators.blocks import over_neighbours
-from tapehouse.workspace import checkpointed
+from tapehouse.workspace import materialized
 
 SLICE = "_slice"
 _PLACE = "_place"
@@ -22,11 +22,11 @@ _PLACE_MASK = (1 << 33) - 1
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
-    """Range borders come from a sample, so the slices are fixed in a checkpoint before use."""
+    """Range borders come from a sample, so the slices are fixed in a written table before use."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     placed = ordered.withColumns({SLICE: F.spark_partition_id(), _PLACE: place})
-    return checkpointed(placed.drop(*drop))
+    return materialized(placed.drop(*drop))
 
 
 class SlicedSeries:

@@ -19,7 +19,7 @@ from tapehouse.sinks.tables import AppendTable
 from tapehouse.sources.market_csv import DATASET_FIELDS, RECORD_FIELDS, csv_lines, parse_lines
 from tapehouse.sources.order_json import parse_order_array
 from tapehouse.sources.tables import read_table
-from tapehouse.workspace import checkpointed, output_folder, run_together
+from tapehouse.workspace import materialized, output_folder, run_together
 
 _ORDER_LEDGER = (
     "file_id bigint, accepted boolean, order_count bigint, timed_orders bigint, "
@@ -50,7 +50,7 @@ def import_order_files(files: DataFrame, folder: str) -> DataFrame:
     ledger = AppendTable(files.sparkSession, folder, "order_file_ledger", schema)
     batch = ledger.next_batch()
     accepted = F.col("accepted")
-    parsed = checkpointed(
+    parsed = materialized(
         files.join(ledger.read(before=batch), "file_id", "left_anti")
         .withColumn("orders", parse_order_array("content"))
         .withColumn("accepted", F.col("orders").isNotNull())
@@ -96,7 +96,7 @@ def import_market_files(files: DataFrame, folder: str) -> DataFrame:
     ledger = AppendTable(files.sparkSession, folder, "market_file_ledger", schema)
     batch = ledger.next_batch()
     new_files = files.join(ledger.read(before=batch), "file_id", "left_anti")
-    lines = checkpointed(parse_lines(csv_lines(new_files)))
+    lines = materialized(parse_lines(csv_lines(new_files)))
     accepted = F.col("accepted")
     outputs = {
         f"imported_{dataset}": lines.where(accepted & (F.col("dataset") == dataset))

@@ -23,7 +23,7 @@ from tapehouse.plans.silver import (
 from tapehouse.sinks.tables import MergeTable, partitions_of, write_table
 from tapehouse.sources.arrivals import pending_batches
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import measured, output_folder
+from tapehouse.workspace import materialized, output_folder
 
 _MONTHLY_KEY = ["month", "ticker"]
 _MONTHLY_FIGURES = ("volume", "avg_price")
@@ -37,7 +37,7 @@ def refresh_silver(
     The table keeps each hour's exact totals beside its rounded price, so an old hour is revised
     without reading its earlier orders again. Only the months that a batch touches are rewritten.
     """
-    hourly_ticks = measured(index_totals(index))
+    hourly_ticks = materialized(index_totals(index))
 
     def silver_rows(totals: DataFrame) -> DataFrame:
         return enrich(add_trade_totals(totals), companies, hourly_ticks)

@@ -14,7 +14,7 @@ from tapehouse.operators.series import over_adjacent_rows
 from tapehouse.plans.silver import index_totals
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_table, read_tables
-from tapehouse.workspace import checkpointed, output_folder, run_together
+from tapehouse.workspace import materialized, output_folder, run_together
 
 DRIFT_PERCENT = 1
 # A quote is judged against this many neighbours on each side, if there are enough of them.
@@ -132,7 +132,7 @@ def bad_quote_detection(
 
     The others are written to ``clean_quotes``.
     """
-    screened = checkpointed(screen_quotes(read_table(spark, data_dir, "stock_prices")))
+    screened = materialized(screen_quotes(read_table(spark, data_dir, "stock_prices")))
     folder = output_folder(spark, out_dir)
     clean = screened.where(~F.col("is_outlier")).select("timestamp", "ticker", "price")
     flagged = screened.where(F.col("is_outlier")).drop("is_outlier")

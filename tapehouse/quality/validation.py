@@ -13,7 +13,7 @@ from tapehouse.operators.joins import lookup_join
 from tapehouse.plans.silver import index_totals
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import measured, output_folder, run_together
+from tapehouse.workspace import materialized, output_folder, run_together
 
 
 def _first_failure(**requirements: Column) -> Column:
@@ -79,7 +79,7 @@ def join_losses(orders: DataFrame, companies: DataFrame, index: DataFrame) -> Da
     )
     lines = _with_registration(unnest_lines(dated, ["ticker", "shares"]), companies)
     index_hours = index_totals(index).select("datetime", F.lit(True).alias("has_index"))
-    lines = lookup_join(lines, measured(index_hours), ["datetime"], "left")
+    lines = lookup_join(lines, materialized(index_hours), ["datetime"], "left")
     loss = _first_failure(
         bad_time=F.col("datetime").isNotNull(),
         unknown_ticker=F.col("is_registered"),

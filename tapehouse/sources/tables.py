@@ -27,8 +27,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
     """The files that lie or later land in a raw table's folder, as a stream, oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(table_path(data_dir, table))
+    # By default Spark would silently skip a file that was written over a week before it landed.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def _typed_line(line: Column) -> Column:

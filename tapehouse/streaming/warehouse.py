@@ -18,7 +18,7 @@ from tapehouse.plans.silver import (
 )
 from tapehouse.sinks.tables import MergeTable, Transformation, partitions_of
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import cached, measured, run_together
+from tapehouse.workspace import cached, materialized, run_together
 
 _ORDER_COLUMNS = ("timestamp", "received_at", "transactions")
 
@@ -64,7 +64,7 @@ class DailyReport(LiveJob):
 
     def __init__(self, orders: DataFrame, folder: str, companies: DataFrame, index: DataFrame):
         super().__init__(orders.select(*_ORDER_COLUMNS), folder)
-        self.companies, self.hourly_ticks = companies, measured(index_totals(index))
+        self.companies, self.hourly_ticks = companies, materialized(index_totals(index))
         self.totals = _totals_table(orders, folder, f"{self.name}_totals")
         schema = self._report_rows(self.totals.read()).schema
         self.report = MergeTable(self.spark, folder, self.name, schema)

@@ -36,22 +36,22 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute ``rows`` once into the shared folder and cut their lineage; quick for summaries."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """Write ``lookup`` to the shared folder, so that joins are planned with its real size.
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: compact, read column by column, and of known size.
 
-    Until an aggregate has run, Spark takes it to be as large as its input, and by then it has
-    shuffled the other side of the join. A measured lookup is broadcast from the start if it is
-    within ``spark.sql.autoBroadcastJoinThreshold``, and joined by a shuffle otherwise.
+    The size matters for a lookup. Until an aggregate has run, Spark takes it to be as large as
+    its input, and by then it has shuffled the other side of the join. A written one is broadcast
+    from the start if it is within ``spark.sql.autoBroadcastJoinThreshold``, and shuffled if not.
     """
-    spark = lookup.sparkSession
-    path = f"{shared_folder(spark)}/lookup-{uuid.uuid4().hex}"
-    lookup.write.parquet(path, compression="uncompressed")
-    return spark.read.schema(lookup.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

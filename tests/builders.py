@@ -62,12 +62,13 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def land_file(data_dir: str | Path, table: str, rows: list[tuple]) -> None:
+def land_file(data_dir: str | Path, table: str, rows: list[tuple]) -> Path:
     """Add a file to a raw table that is a folder."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(_arrow_table(table, rows), folder / f"part-{number}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(_arrow_table(table, rows), file)
+    return file
 
 
 def data_files(folder: str | Path) -> set[str]:

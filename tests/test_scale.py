@@ -15,7 +15,7 @@ from tapehouse.operators.ranking import top_k
 from tapehouse.plans.reports import fourth_quarter_rows
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver, write_silver
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import CHECKPOINT_SETTING, checkpointed, measured, shared_folder
+from tapehouse.workspace import CHECKPOINT_SETTING, checkpointed, materialized, shared_folder
 from tests.builders import session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,7 +74,7 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, plan
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark, plan_of, limit, is_broadcast):
     rows = spark.range(100_000).withColumn("key", F.col("id") % 1000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        plan = plan_of(lookup_join(rows, measured(rows.groupBy("key").count()), ["key"]))
+        plan = plan_of(lookup_join(rows, materialized(rows.groupBy("key").count()), ["key"]))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
     assert ("hashpartitioning" in plan) != is_broadcast
 

@@ -1,5 +1,6 @@
 """Live jobs on files that land in any order, and the rules for closing an hour."""
 
+import os
 import random
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from tapehouse.catalog import jobs
 from tapehouse.cli import main
+from tapehouse.functions.times import DAY
 from tapehouse.sql_definitions import sql_definitions
 from tapehouse.streaming.bars import ClosedHourBars
 from tapehouse.streaming.sessions import UserSessions
@@ -63,10 +65,11 @@ def test_a_bar_goes_out_once_and_only_after_its_grace_period(spark, tmp_path, ou
     assert_same_rows(job.result(), [nine, evening])
 
 
-def test_a_late_order_joins_two_sessions_across_a_month_border(spark, tmp_path, out_dir):
+def test_a_long_delayed_file_joins_two_sessions_across_a_month_border(spark, tmp_path, out_dir):
     before, between, after = "2024-09-30 23:40:00", "2024-10-01 00:10:00", "2024-10-01 00:40:00"
-    for times in ([before, after], [between]):
-        land_file(tmp_path, "order_docs", [order(time, buy("ACME", 10, 1.0)) for time in times])
+    for times, written_at in [([before, after], 100 * DAY), ([between], DAY)]:
+        orders = [order(time, buy("ACME", 10, 1.0)) for time in times]
+        os.utime(land_file(tmp_path, "order_docs", orders), (written_at, written_at))
         main(["follow", str(tmp_path), out_dir, UserSessions.name])
     stored = spark.read.parquet(f"{out_dir}/{UserSessions.name}").drop("month")
     assert_same_rows(stored, [("ann", at(before), at(after), 3, 30)])
