@@ -1,5 +1,7 @@
 """CSV output: standard quoting, and text exactly as it is."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,9 +10,6 @@ from tapehouse import filesystem
 from tapehouse.workspace import shared_folder
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# Null is written as nothing and empty text as "". Spark's reader keeps the two apart only if it
-# is given some other spelling for null.
-_UNUSED_NULL_SPELLING = "\x00"
 
 
 def write_csv_folder(rows: DataFrame, folder: str, name: str) -> str:
@@ -45,8 +44,10 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """
     open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
     spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, header=True, nullValue=_UNUSED_NULL_SPELLING, multiLine=spans_lines)
+    # Null is written as nothing and empty text as "". Spark's reader keeps the two apart only if
+    # it is given some other spelling for null.
+    reader = spark.read.schema(schema).options(nullValue=uuid.uuid4().hex, **_DIALECT)
+    return reader.csv(path, header=True, multiLine=spans_lines)
 
 
 def _parts_in_order(sizes: dict[str, int]) -> list[str]:

@@ -16,6 +16,8 @@ DATASET_FIELDS = {
 RECORD_FIELDS = ("timestamp", "ticker", "company_name", "value")
 
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+# Spark's parser fails the whole job on a line with more fields than this.
+_MAX_FIELDS = 20480
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for dataset, fields in DATASET_FIELDS.items()
     ]
     text = F.col("text")
-    typed = lines.withColumn("text", F.coalesce(*by_dataset)).withColumns(
+    is_parsable = F.regexp_count("line", F.lit(",")) < _MAX_FIELDS
+    typed = lines.withColumn("text", F.when(is_parsable, F.coalesce(*by_dataset))).withColumns(
         {
             "timestamp": parse_time(text["timestamp"]),
             "ticker": text["ticker"],
@@ -61,7 +64,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     accepted = (
-        text["misshapen"].isNull()
+        text.isNotNull()
+        & text["misshapen"].isNull()
         & (text["timestamp"].isNull() | F.col("timestamp").isNotNull())
         & (text["value"].isNull() | F.col("value").isNotNull())
     )

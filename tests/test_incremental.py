@@ -110,14 +110,15 @@ def test_order_files_are_imported_once_and_broken_ones_are_kept(spark, out_dir):
 
 
 def test_market_files_are_imported_once_and_bad_lines_are_kept(spark, out_dir):
-    content = f"timestamp,ticker,price\r\n{OCTOBER},ACME,1.5\r\n,ACME,n/a"
+    bad_lines = {3: ",ACME,n/a", 4: "," * 30_000}
+    content = "\r\n".join(["timestamp,ticker,price", f"{OCTOBER},ACME,1.5", *bad_lines.values()])
     file = (7, "prices.csv", "stock_prices", content)
     for _ in range(2):
         import_market_files(frame(spark, "market_files", [file]), out_dir)
     prices = spark.read.parquet(f"{out_dir}/imported_stock_prices")
     assert_same_rows(prices.select("timestamp", "ticker", "price"), [(at(OCTOBER), "ACME", 1.5)])
     rejected = spark.read.parquet(f"{out_dir}/rejected_market_lines")
-    assert_same_rows(rejected.select("file_id", "line_no", "line"), [(7, 3, ",ACME,n/a")])
+    assert_same_rows(rejected.where("file_id = 7").select("line_no", "line"), bad_lines.items())
 
 
 def test_unnesting_the_nested_orders_gives_the_lines_back(spark, awkward_dir, out_dir):

@@ -126,7 +126,8 @@ def test_control_totals_notice_a_lost_report_row(spark, two_autumns):
 @pytest.mark.parametrize("can_relink", [True, False])
 def test_a_file_from_many_tasks_is_sorted_and_keeps_names(spark, out_dir, monkeypatch, can_relink):
     monkeypatch.setattr(filesystem, "_can_relink", lambda *_: can_relink)
-    rows = [(str(at(MORNING) + timedelta(hours=n)), NAMES[n % len(NAMES)]) for n in range(300)]
+    names = [*NAMES, "\x00", "a\rb", "a\r\nb", '""', "\t"] * 20
+    rows = [(str(at(MORNING) + timedelta(hours=n)), name) for n, name in enumerate(names)]
     unsorted = spark.createDataFrame(rows[::-1], "time string, name string")
     apart = {
         "spark.sql.shuffle.partitions": "12",
