@@ -33,6 +33,11 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location)}
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location)) == 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, cut toward zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tapehouse.functions import ColumnOrName, as_column
+from tapehouse.functions import ColumnOrName, as_column, quotient
 
 PRICE = "decimal(22,6)"
 AMOUNT = "decimal(38,6)"
@@ -60,9 +60,11 @@ def ratio_in_cents(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """A decimal amount over a count, rounded half away from zero; null where the count is 0.
 
     Decimal division would round once to its own scale and turn 0.0049999 into 0.01. Cutting the
-    quotient off after the third decimal instead leaves the rounding decision intact.
+    quotient off after the third decimal instead leaves the rounding decision intact. It is taken
+    in 64-bit integers wherever the amount fits them.
     """
-    mills = F.call_function("div", as_column(amount) * 1000, F.nullif(as_column(count), F.lit(0)))
+    dividend, divisor = as_column(amount) * 1000, F.nullif(as_column(count), F.lit(0))
+    mills = F.coalesce(quotient(dividend.try_cast("bigint"), divisor), quotient(dividend, divisor))
     return F.round(mills * F.lit(Decimal("0.001")), 2).cast(CENTS)
 
 

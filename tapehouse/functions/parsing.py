@@ -26,13 +26,12 @@ def parse_json_document(text: ColumnOrName, schema: str) -> Column:
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    elements = F.try_parse_json(sealed).try_cast("array<variant>")
 
     def unseal(parsed: Column) -> Column:
-        intact = F.get(parsed, 1).try_cast("string") == seal
-        return F.when(intact, F.get(parsed, 0).try_cast(schema))
+        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", schema))
 
-    return with_value(elements, unseal)
+    return with_value(F.try_parse_json(sealed), unseal)
 
 
 def _json_numeral(value: Column) -> Column:

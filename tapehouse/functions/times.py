@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapehouse.functions import ColumnOrName, as_column
+from tapehouse.functions import ColumnOrName, as_column, quotient
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -62,18 +62,16 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(20,6)").cast("double")
 
 
-def floor_time(time: ColumnOrName, seconds: int) -> Column:
-    """The start of the clock interval of that many seconds in which ``time`` lies."""
-    whole_intervals = F.call_function("div", second_number(time), F.lit(seconds))
-    return time_of_second(whole_intervals * seconds)
-
-
 def hour_start(time: ColumnOrName) -> Column:
-    return floor_time(time, HOUR)
+    """The start of the clock hour in which ``time`` lies; null without a time."""
+    return time_of_second(quotient(second_number(time), HOUR) * HOUR)
 
 
 def clock_interval(time: ColumnOrName, seconds: int = HOUR) -> Column:
-    """`floor_time` as a grouping key: much cheaper, and rows without a time drop out."""
+    """The start of the interval of that many seconds in which ``time`` lies, as a grouping key.
+
+    It is much cheaper than `hour_start`, but rows without a time drop out.
+    """
     return F.window(time, f"{seconds} seconds")["start"]
 
 

@@ -44,7 +44,9 @@ def with_line_fields(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _numbered_lines(orders: DataFrame) -> DataFrame:
     header = [name for name in orders.columns if name != "transactions"]
-    return orders.select(*header, F.posexplode("transactions").alias("position", "line")).select(
+    # From a bare column Spark would infer filters, and build each list twice more for them.
+    lines = F.coalesce("transactions", F.array())
+    return orders.select(*header, F.posexplode(lines).alias("position", "line")).select(
         *header, (F.col("position") + 1).alias("line_no"), "line.*"
     )
 

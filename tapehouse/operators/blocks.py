@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapehouse.functions import quotient
+
 BLOCK = "_block"
 IS_OWN = "_is_own"
 
@@ -19,10 +21,6 @@ _LOG_WEIGHT_RANGE = 230
 _LOG_UNDERFLOW = 745
 
 
-def block_of(position: Column, block_length: int) -> Column:
-    return F.call_function("div", position, F.lit(block_length))
-
-
 def with_margins(
     rows: DataFrame, position: str, block_length: int, before: int = 0, after: int = 0
 ) -> DataFrame:
@@ -31,9 +29,9 @@ def with_margins(
     A row looks ``before`` positions back and ``after`` ahead. `IS_OWN` is false for the copies.
     """
     at = F.col(position)
-    needed_in = F.sequence(block_of(at - after, block_length), block_of(at + before, block_length))
+    needed_in = F.sequence(quotient(at - after, block_length), quotient(at + before, block_length))
     placed = rows.withColumn(BLOCK, F.explode(needed_in))
-    return placed.withColumn(IS_OWN, F.col(BLOCK) == block_of(at, block_length))
+    return placed.withColumn(IS_OWN, F.col(BLOCK) == quotient(at, block_length))
 
 
 def over_neighbours(

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions import quotient
 from tapehouse.functions.times import DAY, second_number
-from tapehouse.operators.blocks import BLOCK, block_of, with_margins
+from tapehouse.operators.blocks import BLOCK, with_margins
 from tapehouse.workspace import materialized
 
 
@@ -64,7 +65,7 @@ def asof_join(
     asked = (
         timed_rows.select(*keys, "_second")
         .distinct()
-        .withColumns({BLOCK: block_of(F.col("_second"), DAY), "_asked": F.lit(True)})
+        .withColumns({BLOCK: quotient(F.col("_second"), DAY), "_asked": F.lit(True)})
     )
     if max_age is None:
         visible = _with_opening_events(latest, asked, keys)
@@ -92,7 +93,7 @@ def asof_join(
 
 def _with_opening_events(latest: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The events by day, each day opening with the last one before it, however old."""
-    by_day = latest.withColumn(BLOCK, block_of(F.col("_second"), DAY))
+    by_day = latest.withColumn(BLOCK, quotient(F.col("_second"), DAY))
     earlier_days = (
         Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -15,7 +15,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # JSON allows a key to occur twice in an object; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python line behind every column slows down the building of each micro-batch.
+    # A live job builds the same plans for every micro-batch. These let it reuse the compiled code,
+    # and spare it recording the Python line behind every column.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -97,10 +97,10 @@ class AppendTable(BatchedTable):
         rows = self._load(StructType([*self.schema, StructField("batch", LongType())]))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, **options: int | str) -> DataFrame:
         """An unpartitioned table as a stream of the rows appended to it."""
         filesystem.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
@@ -176,7 +176,7 @@ class MergeTable(BatchedTable):
         _overwrite(rows, self.path, [self.partition_by], "dynamic")
         for entry in filesystem.list_folder(self.spark, staged):
             # A dynamic overwrite passes over a partition that has lost all its rows.
-            if "=" in entry and not filesystem.list_folder(self.spark, f"{staged}/{entry}"):
+            if "=" in entry and filesystem.is_empty(self.spark, f"{staged}/{entry}"):
                 nothing = rows.drop(self.partition_by).where(F.lit(False))
                 _overwrite(nothing, f"{self.path}/{entry}", [], "static")
         filesystem.write_text(self.spark, self._marker(batch))

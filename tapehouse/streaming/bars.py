@@ -19,8 +19,9 @@ from tapehouse.functions.times import (
 from tapehouse.market.orders import PRICED_FIELDS, trades
 from tapehouse.operators.joins import lookup_join
 from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of
+from tapehouse.streaming.replay import Replay
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import cached, run_together
+from tapehouse.workspace import cached, output_folder, run_together
 
 WINDOW_LENGTH, WINDOW_SLIDE = 15 * MINUTE, 5 * MINUTE
 GRACE_PERIOD = HOUR
@@ -78,7 +79,6 @@ class ClosedHourBars(LiveJob):
 
     name = "closed_hour_bars"
     sources = {"order_docs": ("doc_id", "received_at", "timestamp", "transactions")}
-    needs_arrival_order = True
 
     _KEYS = ("datetime", "ticker", "month")
 
@@ -131,6 +131,16 @@ class ClosedHourBars(LiveJob):
     def result(self) -> DataFrame:
         return self.bars.read()
 
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+        """Stream the orders as they arrived. The end of the table closes the open hours."""
+        folder = output_folder(spark, out_dir)
+        orders = Replay(spark, data_dir, folder, "order_docs", cls.sources["order_docs"])
+        job = cls(orders.inbox.read_stream(), folder)
+        orders.in_arrival_order(job.start)
+        job.finish()
+        return job.result()
+
 
 def stream_closed_hour_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

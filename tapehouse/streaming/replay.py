@@ -1,8 +1,7 @@
 """Stored tables as streams, to bring a live job up to date with the history so far."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from itertools import zip_longest
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +10,6 @@ from tapehouse import filesystem
 from tapehouse.sinks.tables import AppendTable
 from tapehouse.sources.arrivals import DEFAULT_BATCHES, pending_batches
 from tapehouse.sources.tables import read_table, stream_table
-from tapehouse.workspace import run_together
 
 # The column that stands for arrival when a table is replayed.
 ARRIVAL_TIMES = {
@@ -22,38 +20,46 @@ ARRIVAL_TIMES = {
 }
 
 
+def _files_per_batch(rows: DataFrame) -> int:
+    """An even share of the files that still leaves some for each of the batches."""
+    files = len(rows.inputFiles())
+    return max(min(math.ceil(files / DEFAULT_BATCHES), (files - 1) // (DEFAULT_BATCHES - 1)), 1)
+
+
 class Replay:
-    """Streams the given columns of raw tables in several batches.
+    """Streams some ``columns`` of a raw table in several batches, each row once over all runs.
 
-    A table of many files is read where it lies. One with too few files, or one that must come
-    ``in_arrival_order``, is delivered span by span to an inbox below ``folder`` instead.
+    Where the table's own files won't do, its rows are delivered to an inbox below ``folder``,
+    span by span of their arrival times.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        folder: str,
-        tables: Mapping[str, Sequence[str]],
-        in_arrival_order: bool = False,
+        self, spark: SparkSession, data_dir: str, folder: str, table: str, columns: Sequence[str]
     ):
-        self.spark = spark
-        self.streams: list[DataFrame] = []
-        self._deliveries: list[list[Callable[[], None]]] = []
-        for table, columns in tables.items():
-            rows = read_table(spark, data_dir, table)
-            inbox = AppendTable(spark, f"{folder}/inbox", table, rows.select(*columns).schema)
-            files_per_batch = len(rows.inputFiles()) // DEFAULT_BATCHES
-            if in_arrival_order or not files_per_batch or filesystem.exists(spark, inbox.path):
-                batches = pending_batches(rows, ARRIVAL_TIMES[table], inbox)
-                self._deliveries.append([partial(inbox.append, *batch) for batch in batches])
-                stream = inbox.read_stream()
-            else:
-                stream = stream_table(spark, data_dir, table, files_per_batch)
-            self.streams.append(stream.select(*columns))
-
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Let the query catch up, and again after each delivery that is outstanding."""
-        for deliveries in list(zip_longest(*self._deliveries)) or [()]:
-            run_together(self.spark, filter(None, deliveries))
+        self.spark, self.data_dir, self.table, self.columns = spark, data_dir, table, columns
+        self.rows = read_table(spark, data_dir, table)
+        self.inbox = AppendTable(spark, f"{folder}/inbox", table, self.rows.select(*columns).schema)
+
+    def in_any_order(self) -> DataFrame:
+        """The whole table as a stream. If it has enough files, it is read where it lies."""
+        has_enough_files = len(self.rows.inputFiles()) >= DEFAULT_BATCHES
+        if has_enough_files and not filesystem.exists(self.spark, self.inbox.path):
+            files = _files_per_batch(self.rows)
+            return stream_table(self.spark, self.data_dir, self.table, files).select(*self.columns)
+        # With equally many files in every span, a batch is a span and touches few months.
+        files = max(self.rows.rdd.getNumPartitions(), 1)
+        for mark, span in self._outstanding():
+            self.inbox.append(mark, span.repartition(files))
+        return self.inbox.read_stream(maxFilesPerTrigger=_files_per_batch(self.inbox.read()))
+
+    def in_arrival_order(self, start: Callable[[], StreamingQuery]) -> None:
+        """Deliver one span at a time, and let a query on the inbox catch up after each."""
+        outstanding = self._outstanding()
+        for mark, span in outstanding:
+            self.inbox.append(mark, span)
+            start().awaitTermination()
+        if not outstanding:
             start().awaitTermination()
+
+    def _outstanding(self) -> list[tuple[int, DataFrame]]:
+        return pending_batches(self.rows, ARRIVAL_TIMES[self.table], self.inbox)

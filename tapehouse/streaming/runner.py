@@ -35,7 +35,6 @@ class LiveJob(ABC):
     # The streamed raw tables, each with the columns that the job reads.
     sources: Mapping[str, Sequence[str]]
     fixed_tables: Sequence[str] = ()
-    needs_arrival_order = False
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark, self.stream, self.folder = stream.sparkSession, stream, folder
@@ -48,9 +47,6 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def finish(self) -> None:
-        """Mark the end of the input. Most jobs are up to date after every batch anyway."""
-
     def start(self, interval: str | None = None) -> StreamingQuery:
         writer = self.stream.writeStream.foreachBatch(self.take_batch)
         return start_query(writer, self.folder, self.name, interval)
@@ -70,8 +66,10 @@ class LiveJob(ABC):
     def replay(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
         """Stream the raw tables through the job to their end and return its final result."""
         folder = output_folder(spark, out_dir)
-        feed = Replay(spark, data_dir, folder, cls.sources, cls.needs_arrival_order)
-        job = cls(*feed.streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
-        feed.run(job.start)
-        job.finish()
+        streams = (
+            Replay(spark, data_dir, folder, table, columns).in_any_order()
+            for table, columns in cls.sources.items()
+        )
+        job = cls(*streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
+        job.start().awaitTermination()
         return job.result()

@@ -17,7 +17,7 @@ from tapehouse.streaming.runner import start_query
 from tapehouse.workspace import output_folder
 
 _TABLE = "watermarked_hourly_trades"
-_SOURCES = {"order_docs": ("received_at", "timestamp", "transactions")}
+_ORDER_COLUMNS = ("received_at", "timestamp", "transactions")
 
 
 def watermarked_hours(orders: DataFrame, max_delay: int = HOUR) -> DataFrame:
@@ -49,8 +49,8 @@ def stream_watermarked_hourly_trades(
 ) -> DataFrame:
     """Append each hour's volume and weighted price to a table once the watermark has passed it."""
     folder = output_folder(spark, out_dir)
-    feed = Replay(spark, data_dir, folder, _SOURCES, in_arrival_order=True)
-    hours = watermarked_hours(*feed.streams)
+    orders = Replay(spark, data_dir, folder, "order_docs", _ORDER_COLUMNS)
+    hours = watermarked_hours(orders.inbox.read_stream())
     writer = hours.writeStream.format("parquet").option("path", f"{folder}/{_TABLE}")
-    feed.run(partial(start_query, writer, folder, _TABLE))
+    orders.in_arrival_order(partial(start_query, writer, folder, _TABLE))
     return spark.read.schema(hours.schema).parquet(f"{folder}/{_TABLE}")
