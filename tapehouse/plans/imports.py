@@ -29,6 +29,11 @@ _VALUE_COLUMNS = {"market_index": "index_value", "stock_prices": "price"}
 _REJECTED_LINES = "rejected_market_lines"
 
 
+def _new_files(files: DataFrame, ledger: AppendTable, batch: int) -> DataFrame:
+    """The files not imported yet, spread evenly: parsing them costs far more than moving them."""
+    return files.join(ledger.read(before=batch), "file_id", "left_anti").repartition("file_id")
+
+
 def _commit(
     ledger: AppendTable, batch: int, entries: DataFrame, outputs: Mapping[str, DataFrame]
 ) -> dict[str, AppendTable]:
@@ -51,7 +56,7 @@ def import_order_files(files: DataFrame, folder: str) -> DataFrame:
     batch = ledger.next_batch()
     accepted = F.col("accepted")
     parsed = materialized(
-        files.join(ledger.read(before=batch), "file_id", "left_anti")
+        _new_files(files, ledger, batch)
         .withColumn("orders", parse_order_array("content"))
         .withColumn("accepted", F.col("orders").isNotNull())
         .withColumn("orders", F.coalesce("orders", F.array()))
@@ -95,8 +100,7 @@ def import_market_files(files: DataFrame, folder: str) -> DataFrame:
     schema = StructType.fromDDL("file_id bigint")
     ledger = AppendTable(files.sparkSession, folder, "market_file_ledger", schema)
     batch = ledger.next_batch()
-    new_files = files.join(ledger.read(before=batch), "file_id", "left_anti")
-    lines = materialized(parse_lines(csv_lines(new_files)))
+    lines = materialized(parse_lines(csv_lines(_new_files(files, ledger, batch))))
     accepted = F.col("accepted")
     outputs = {
         f"imported_{dataset}": lines.where(accepted & (F.col("dataset") == dataset))

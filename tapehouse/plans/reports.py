@@ -76,7 +76,7 @@ class Report:
         return decimals_as_doubles(self.sorted_rows(silver).limit(rows))
 
     def write(self, silver: DataFrame, folder: str, in_parts: bool = False) -> DataFrame:
-        """Write the file, show its first rows and return them all.
+        """Write the file and return its rows.
 
         Prices print as ``149.7``, the index as ``22.80``. A report that is too large for one file
         can be left ``in_parts``, as a folder of sorted files.
@@ -86,9 +86,12 @@ class Report:
             path = write_csv_folder(rows, folder, self.file_name.removesuffix(".csv"))
         else:
             path = write_csv_file(rows, folder, self.file_name)
-        written = read_written_csv(rows.sparkSession, path, rows.schema)
+        return decimals_as_doubles(read_written_csv(rows.sparkSession, path, rows.schema))
+
+    def show(self, written: DataFrame, in_parts: bool = False) -> None:
+        """Print the first rows. One file is read from its start, but parts in any order."""
+        print(f"\nFirst rows of the {self.name} report:")
         (written.orderBy(self.period, "ticker") if in_parts else written).show(PREVIEW_ROWS)
-        return decimals_as_doubles(written)
 
 
 HOURLY = Report("hourly", "datetime", hourly_rows)
@@ -100,7 +103,9 @@ REPORTS = (HOURLY, DAILY, MONTHLY, FOURTH_QUARTER)
 
 def _publish(report: Report, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     silver = build_silver(*read_tables(spark, data_dir, *SILVER_SOURCES))
-    return report.write(silver, output_folder(spark, out_dir))
+    written = report.write(silver, output_folder(spark, out_dir))
+    report.show(written)
+    return written
 
 
 def hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators.unions import stacked
 from tapehouse.plans.bronze import extract_to_bronze
 from tapehouse.plans.config import WarehouseConfig
-from tapehouse.plans.reports import REPORTS, Report
+from tapehouse.plans.reports import REPORTS
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver, write_silver
 from tapehouse.sources.tables import table_path
 from tapehouse.workspace import output_folder, run_together
@@ -23,13 +23,13 @@ def run_warehouse(spark: SparkSession, config: WarehouseConfig) -> DataFrame:
     folder = config.output_path
     bronze = extract_to_bronze(spark, config.sources, folder)
     silver = write_silver(build_silver(*(bronze[table] for table in SILVER_SOURCES)), folder)
-
-    def publish(report: Report) -> DataFrame:
-        written = report.write(silver, folder, config.reports_in_parts)
-        labelled = written.select(F.lit(report.name).alias("report"), "*")
-        return labelled.withColumnRenamed(report.period, "period")
-
-    return stacked(run_together(spark, (partial(publish, report) for report in REPORTS)))
+    writes = (partial(report.write, silver, folder, config.reports_in_parts) for report in REPORTS)
+    labelled = []
+    for report, written in zip(REPORTS, run_together(spark, writes)):
+        report.show(written, config.reports_in_parts)
+        rows = written.withColumnRenamed(report.period, "period")
+        labelled.append(rows.select(F.lit(report.name).alias("report"), "*"))
+    return stacked(labelled)
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from tapehouse.operators.joins import lookup_join
 from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of
 from tapehouse.streaming.replay import Replay
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import cached, output_folder, run_together
+from tapehouse.workspace import cached, materialized, output_folder, run_together
 
 WINDOW_LENGTH, WINDOW_SLIDE = 15 * MINUTE, 5 * MINUTE
 GRACE_PERIOD = HOUR
@@ -114,10 +114,11 @@ class ClosedHourBars(LiveJob):
             self._publish(number, self.open_bars.read(), F.lit(True))
 
     def _mark_late(self, rows: DataFrame, number: int, first_seen: datetime) -> DataFrame:
+        """Bars that the clock had not closed by ``first_seen`` may have gone out by `finish`."""
         recent = self.bars.read(before=number).where(~_is_closed_at(wall_clock(first_seen)))
         gone_out = recent.select("datetime", "ticker", F.lit(True).alias("is_published"))
         is_late = F.coalesce("is_published", _is_closed_at(F.col("received_at")))
-        marked = lookup_join(rows, gone_out, ["datetime", "ticker"], "left")
+        marked = lookup_join(rows, materialized(gone_out), ["datetime", "ticker"], "left")
         return marked.withColumn("is_late", is_late)
 
     def _publish(self, number: int, pending: DataFrame, closed: Column, *other_writes) -> None:

@@ -47,7 +47,7 @@ class Replay:
             files = _files_per_batch(self.rows)
             return stream_table(self.spark, self.data_dir, self.table, files).select(*self.columns)
         # With equally many files in every span, a batch is a span and touches few months.
-        files = max(self.rows.rdd.getNumPartitions(), 1)
+        files = max(self.rows.rdd.getNumPartitions(), 2)
         for mark, span in self._outstanding():
             self.inbox.append(mark, span.repartition(files))
         return self.inbox.read_stream(maxFilesPerTrigger=_files_per_batch(self.inbox.read()))

@@ -34,6 +34,7 @@ class LiveJob(ABC):
     name: str
     # The streamed raw tables, each with the columns that the job reads.
     sources: Mapping[str, Sequence[str]]
+    # The raw tables that are read once, as they stand when the job starts.
     fixed_tables: Sequence[str] = ()
 
     def __init__(self, stream: DataFrame, folder: str):

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from tapehouse.plans.imports import import_market_files, import_order_files
 from tapehouse.plans.late_orders import backfill_silver, monthly_report_restatement, refresh_silver
 from tapehouse.plans.orders import CurrentOrders, nest_orders
-from tapehouse.plans.register import merge_name_history, merge_register
+from tapehouse.plans.pricing import equal_weighted_index
+from tapehouse.plans.register import company_register_merge, merge_name_history, merge_register
 from tapehouse.plans.silver import build_silver, write_silver
 from tapehouse.quality.feeds import bad_quote_detection
 from tapehouse.quality.validation import trade_validation
+from tapehouse.sources.connectors import FileSource
 from tapehouse.sources.tables import read_tables
 from tapehouse.sql_definitions import sql_definitions
-from tests.builders import at, buy, data_files, frame, order, tick, write_tables
+from tapehouse.streaming.intake import FeedIngest
+from tests.builders import at, buy, data_files, frame, land_file, order, tick, write_tables
 from tests.comparison import ask, assert_matches_sql, assert_same_rows
 
 SEPTEMBER, OCTOBER, NEXT_DAY = "2024-09-30 10:00:00", "2024-10-01 10:00:00", "2024-10-02 10:00:00"
@@ -140,3 +143,33 @@ def test_every_quote_is_either_clean_or_in_quarantine(spark, awkward_dir, out_di
     flagged = bad_quote_detection(spark, awkward_dir, out_dir).drop("local_median")
     both = spark.read.parquet(f"{out_dir}/clean_quotes").unionByName(flagged)
     assert_same_rows(both, ask(awkward_dir, "SELECT ts, ticker, price FROM quotes"))
+
+
+def test_unusable_notices_are_set_aside(spark, tmp_path, out_dir):
+    listing = (1, at(OCTOBER), "NEW", "list", "New Ltd", None)
+    unusable = [
+        (2, at(NEXT_DAY), "NEW", "review", None, None),
+        (3, None, "NEW", "delist", None, None),
+    ]
+    data = write_tables(tmp_path, listing_changes=[listing, *unusable])
+    register = company_register_merge(spark, data, out_dir)
+    assert_same_rows(register, [("NEW", "New Ltd", 1, "inserted")])
+    assert_same_rows(spark.read.parquet(f"{out_dir}/unusable_notices"), unusable)
+
+
+def test_the_feed_keeps_raw_messages_and_the_payloads_of_broken_ones(spark, tmp_path, out_dir):
+    # The second payload is cut off on purpose.
+    messages = [(1, at(OCTOBER), '{"transactions": [{"shares": 10}]}'), (2, at(OCTOBER), '{"tra')]
+    land_file(tmp_path, "order_feed", messages * 2)
+    job = FeedIngest.following(spark, str(tmp_path), out_dir)
+    job.start().awaitTermination()
+    assert_same_rows(job.bronze.read().drop("month"), messages)
+    assert_same_rows(job.trades.read().select("message_id", "shares"), [(1, 10)])
+    assert_same_rows(job.quarantine.read().select("status", "payload"), [("malformed", '{"tra')])
+
+
+def test_the_computed_index_can_be_read_as_the_index_source(spark, tmp_path, out_dir):
+    feed = [(at(OCTOBER), "ACME", 1.01), (at(OCTOBER), None, 2.0), (at(NEXT_DAY), "ACME", None)]
+    equal_weighted_index(spark, write_tables(tmp_path, stock_prices=feed), out_dir)
+    written = FileSource(f"{out_dir}/equal_weighted_index", "csv").read(spark, "market_index")
+    assert_same_rows(written, [tick(OCTOBER, "15.05"), tick(NEXT_DAY, None)])
