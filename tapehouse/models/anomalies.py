@@ -25,7 +25,7 @@ _MIN_VARIANCE = 1e-8
 
 
 def _observations(orders: DataFrame, prices: DataFrame) -> DataFrame:
-    """The aspects of each line, null where they cannot be judged. No order is left out."""
+    """The aspects of each line, null where they cannot be told. No order is left out."""
     going_prices = (
         usable_prices(prices)
         .groupBy("ticker", clock_interval("timestamp").alias("datetime"))
@@ -37,16 +37,17 @@ def _observations(orders: DataFrame, prices: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("transactions").alias("position", "line"))
         .select("doc_id", "user_id", "datetime", "position", "line.*")
     )
-    judged = is_trade() & F.col("datetime").isNotNull()
+    is_timed_trade = is_trade() & F.col("datetime").isNotNull()
+    gap = F.abs(F.log("price") - F.col("log_going_price"))
     return lookup_join(lines, going_prices, ["ticker", "datetime"], "left").select(
         "doc_id",
         "user_id",
         F.coalesce("user_id", F.lit("")).alias("account"),
         F.coalesce(F.col("position") == 0, F.lit(True)).alias("opens_order"),
         F.hour("datetime").alias("hour"),
-        F.when(judged, F.col("ticker")).alias("ticker"),
-        F.when(judged, F.log("shares") + F.log("price")).alias("size"),
-        F.when(judged, F.abs(F.log("price") - F.col("log_going_price"))).alias("price_gap"),
+        F.when(is_timed_trade, F.col("ticker")).alias("ticker"),
+        F.when(is_timed_trade, F.log("shares") + F.log("price")).alias("size"),
+        F.when(is_timed_trade, gap).alias("price_gap"),
     )
 
 
@@ -93,15 +94,15 @@ def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per order: its worst surprise per aspect, their total, and the main ``reason``.
 
     The price gap is measured against the feed's prices in the order's hour. A surprise is null
-    where the order gives nothing to judge, such as a valid time or a feed price. Orders without a
+    where the order gives nothing to go by, such as a valid time or a feed price. Orders without a
     ``user_id`` are treated as one account.
     """
     lines = materialized(_observations(orders, prices))
     profiles = materialized(lines.groupBy("account").agg(*map(_moments, AMOUNTS)))
     hours = _choice_surprises(lines.where("opens_order"), "hour")
     habits = lookup_join(hours, profiles, ["account"])
-    judged = lookup_join(lines, _choice_surprises(lines, "ticker"), ["account", "ticker"], "left")
-    judged = lookup_join(judged, habits, ["account", "hour"], "left").withColumns(
+    scored = lookup_join(lines, _choice_surprises(lines, "ticker"), ["account", "ticker"], "left")
+    scored = lookup_join(scored, habits, ["account", "hour"], "left").withColumns(
         {f"{amount}_surprise": _amount_surprise(amount, profiles) for amount in AMOUNTS}
     )
 
@@ -110,7 +111,7 @@ def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     top = F.nullif(F.greatest(*surprises.values()), F.lit(0.0))
     reasons = (F.when(F.col(name) == top, aspect) for aspect, name in surprises.items())
     return (
-        judged.groupBy("doc_id", "user_id")
+        scored.groupBy("doc_id", "user_id")
         .agg(*worst)
         .withColumn("score", sum(F.coalesce(name, F.lit(0.0)) for name in surprises.values()))
         .withColumn("reason", F.coalesce(*reasons))

@@ -132,6 +132,8 @@ class CurrentOrders:
         A scan of the stored ids finds the orders that are resent, and only those are compared.
         Resends mostly follow soon, so the bulk of the history is never rewritten.
         """
+        if self.table.is_done(batch):
+            return
         self.unidentified.append(batch, documents.where(F.col("transaction_id").isNull()))
         stored_ids = self.table.read().select("transaction_id", "month")
         with (

@@ -1,7 +1,7 @@
 """Plain Parquet tables that are replaced, appended to or merged into.
 
 A table is the folder ``<folder>/<name>``, which any Parquet reader can open. It has one writer
-at a time.
+at a time, and only that writer opens it through the classes here.
 """
 
 from collections.abc import Callable, Sequence
@@ -52,6 +52,9 @@ class BatchedTable:
     name: str
     schema: StructType
 
+    def __post_init__(self) -> None:
+        self._recover()
+
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
@@ -74,7 +77,6 @@ class BatchedTable:
         """Finish whatever a stopped run left half done."""
 
     def _load(self, schema: StructType) -> DataFrame:
-        self._recover()
         filesystem.make_folder(self.spark, self.path)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
@@ -110,7 +112,7 @@ class MergeTable(BatchedTable):
 
     Overwriting partitions is not atomic, and a merge such as adding to totals cannot be repeated.
     So the new partitions are first written in full under ``_staged``. If the run stops while they
-    are copied in, the next use of the table copies them again instead of merging again.
+    are copied in, the next writer copies them again instead of merging again.
     """
 
     partition_by: str = "month"

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import decimals_as_doubles
+from tapehouse.functions.money import decimals_as_doubles, ratio
 from tapehouse.functions.times import day_label, month_label, months_among, time_label
 from tapehouse.plans.reports import daily_rows
 from tapehouse.plans.silver import (
@@ -14,7 +14,6 @@ from tapehouse.plans.silver import (
     enrich,
     index_totals,
     trade_totals,
-    unrounded_hours,
 )
 from tapehouse.sinks.tables import MergeTable, Transformation, partitions_of
 from tapehouse.streaming.runner import LiveJob
@@ -27,21 +26,27 @@ def _totals_table(orders: DataFrame, folder: str, name: str) -> MergeTable:
     return MergeTable(orders.sparkSession, folder, name, trade_totals(orders).schema)
 
 
+def _add_priced_totals(totals: DataFrame) -> DataFrame:
+    return add_trade_totals(totals).withColumn("avg_stock_price", ratio("turnover", "volume"))
+
+
 class HourlyTrades(LiveJob):
-    """Volume and weighted price per hour and ticker."""
+    """Volume and weighted price per hour and ticker, beside the exact totals behind them."""
 
     name = "live_hourly_trades"
     sources = {"order_docs": _ORDER_COLUMNS}
 
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(orders.select(*_ORDER_COLUMNS), folder)
-        self.totals = _totals_table(orders, folder, self.name)
+        schema = _add_priced_totals(trade_totals(orders)).schema
+        self.hours = MergeTable(self.spark, folder, self.name, schema)
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        self.totals.merge(batch, trade_totals(rows), add_trade_totals)
+        self.hours.merge(batch, trade_totals(rows), _add_priced_totals)
 
     def result(self) -> DataFrame:
-        return unrounded_hours(self.totals.read())
+        stored = self.hours.read()
+        return stored.select("datetime", "ticker", "volume", "avg_stock_price", "line_count")
 
 
 def stream_hourly_trades(

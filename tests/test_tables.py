@@ -62,6 +62,18 @@ def test_a_stopped_merge_counts_once(totals, counts, monkeypatch, module, step,
     assert_same_rows(totals.read(), [("a", 1, "2024-09"), ("a", 17, "2024-10")])
 
 
+def test_reading_during_a_merge_writes_nothing(totals, counts, monkeypatch):
+    overwrite, seen_meanwhile = tables._overwrite, []
+
+    def read_first(*arguments):
+        seen_meanwhile.append(totals.read().agg(F.sum("n")).first()[0])
+        overwrite(*arguments)
+
+    monkeypatch.setattr(tables, "_overwrite", read_first)
+    totals.merge(1, counts(("a", 5, "2024-10")), add_up)
+    assert seen_meanwhile == [3]
+
+
 def test_a_month_can_lose_all_its_rows(spark, totals):
     totals.rewrite(1, ["2024-09", "2024-10"], lambda rows: rows.where(F.col("n") > 1))
     assert_same_rows(spark.read.parquet(totals.path), [("a", 2, "2024-10")])
