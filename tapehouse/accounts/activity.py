@@ -47,7 +47,10 @@ def bursts(orders: DataFrame, min_orders: int = 10, seconds: int = MINUTE) -> Da
 
 
 def order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts and days with ten or more orders inside one minute."""
+    """Find the accounts and days with ten or more orders inside one minute.
+
+    Bursts betray automated or runaway senders. The minute slides; it is not a clock minute.
+    """
     return bursts(read_table(spark, data_dir, "order_docs"))
 
 
@@ -74,5 +77,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def trader_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many accounts keep ordering in the months after their first order."""
+    """Track how many accounts keep ordering in the months after their first order.
+
+    A cohort is the accounts that began in one month. An account may pause and come back.
+    """
     return cohort_retention(read_table(spark, data_dir, "order_docs"))

@@ -60,7 +60,10 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
 
 
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Realised gains per account, ticker and month, matching shares first in, first out."""
+    """Realised gains per account, ticker and month, matching shares first in, first out.
+
+    A gain belongs to the month of the trade that closes it. Short sales are closed by later buys.
+    """
     return fifo_gains(account_trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -158,6 +161,10 @@ def slippage(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def execution_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each account paid beyond the feed price in force at its trades."""
+    """Measure what each account paid beyond the feed price in force at its trades.
+
+    Positive slippage is a cost, for buys and sells alike. Trades without a quote from the last two
+    hours are counted but not measured.
+    """
     orders, prices = read_tables(spark, data_dir, "order_docs", "stock_prices")
     return slippage(account_trades(orders), prices)

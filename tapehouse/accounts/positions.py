@@ -41,7 +41,10 @@ def marked_positions(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def user_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net position, cash flow and profit at the latest price for each account and ticker."""
+    """Net position, cash flow and profit at the latest price for each account and ticker.
+
+    A negative position is a short one. An open position without any quote has no profit.
+    """
     orders, prices = read_tables(spark, data_dir, "order_docs", "stock_prices")
     return marked_positions(account_trades(orders), prices)
 
@@ -88,7 +91,11 @@ def month_end_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def month_end_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every account's holdings at each month's end, also in months without trades."""
+    """Value every account's holdings at each month's end, also in months without trades.
+
+    Holdings are priced at the latest quote so far, however old. Those that never had one are
+    counted as ``unpriced_positions``.
+    """
     orders, prices = read_tables(spark, data_dir, "order_docs", "stock_prices")
     return month_end_values(account_trades(orders), prices)
 
@@ -123,6 +130,9 @@ def historical_risk(trades: DataFrame, prices: DataFrame, one_day_in: int = 20)
 
 
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-day 95% value at risk of every account's final holdings, from observed returns."""
+    """One-day 95% value at risk of every account's final holdings, from observed returns.
+
+    Losses are positive. No distribution is assumed: every observed day is one scenario.
+    """
     orders, prices = read_tables(spark, data_dir, "order_docs", "stock_prices")
     return historical_risk(account_trades(orders), prices)

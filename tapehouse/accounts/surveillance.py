@@ -45,7 +45,10 @@ def mirrored_sells(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
 
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag sells that the same account mirrors with an equal buy within five minutes."""
+    """Flag sells that the same account mirrors with an equal buy within five minutes.
+
+    Such a pair adds to the reported volume without changing any holding.
+    """
     return mirrored_sells(account_trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -105,5 +108,8 @@ def rings(trades: DataFrame) -> DataFrame:
 
 
 def matched_trade_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rings of accounts that repeatedly take opposite sides of identical trades."""
+    """Find rings of accounts that repeatedly take opposite sides of identical trades.
+
+    Trading back and forth feigns interest in a ticker. A ring is named after its smallest account.
+    """
     return rings(account_trades(read_table(spark, data_dir, "order_docs")))

@@ -57,7 +57,11 @@ def period_rollup(trade_rows: DataFrame) -> DataFrame:
 
 
 def period_vwap_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store true volume-weighted prices per day, week, month, quarter and year for dashboards."""
+    """Store true volume-weighted prices per day, week, month, quarter and year for dashboards.
+
+    The reports average hourly prices; here every share weighs the same. A null ticker stands for
+    the whole market.
+    """
     summary = period_rollup(trades(read_table(spark, data_dir, "order_docs")))
     return write_table(summary, output_folder(spark, out_dir), "vwap_summary", "grain")
 
@@ -78,7 +82,10 @@ def ohlcv_bars(trade_rows: DataFrame, seconds: int = MINUTE) -> DataFrame:
 
 
 def minute_ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one-minute open, high, low, close and volume bars per ticker."""
+    """Build one-minute open, high, low, close and volume bars per ticker.
+
+    These are the input of candlestick charts. A minute without trades has no bar.
+    """
     return ohlcv_bars(trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -111,7 +118,11 @@ def gap_filled_bars(trade_rows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def hourly_bars_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ticker an unbroken hourly series, carrying its price through silent hours."""
+    """Give each ticker an unbroken hourly series, carrying its price through silent hours.
+
+    Charts and models need evenly spaced points. ``stale_hours`` tells how long a price has been
+    carried.
+    """
     orders, index = read_tables(spark, data_dir, "order_docs", "market_index")
     return gap_filled_bars(trades(orders), index)
 
@@ -128,7 +139,10 @@ def running_vwap(trade_rows: DataFrame) -> DataFrame:
 
 
 def intraday_running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each trade beside its ticker's running volume and weighted price of the day."""
+    """Show each trade beside its ticker's running volume and weighted price of the day.
+
+    Traders measure an execution against this price. Both figures start afresh at midnight.
+    """
     return running_vwap(trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -155,6 +169,10 @@ def volume_by_historic_name(trade_rows: DataFrame, notices: DataFrame) -> DataFr
 
 
 def monthly_volume_by_historic_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly trading under the company name that applied at the time of each trade."""
+    """Report monthly trading under the company name that applied at the time of each trade.
+
+    A month with a renaming has a row per name. Trades in a ticker that was not ``listed`` then have
+    a row of their own.
+    """
     orders, notices = read_tables(spark, data_dir, "order_docs", "listing_changes")
     return volume_by_historic_name(trades(orders), notices)

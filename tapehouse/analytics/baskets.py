@@ -106,5 +106,8 @@ def frequent_pairs(orders: DataFrame, companies: DataFrame, min_together: int =
 
 
 def co_traded_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of tickers that appear together in at least three orders."""
+    """Find the pairs of tickers that appear together in at least three orders.
+
+    A ``lift`` above 1 means that the two meet more often than their popularity would explain.
+    """
     return frequent_pairs(*read_tables(spark, data_dir, "order_docs", "company_info"))

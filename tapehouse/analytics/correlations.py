@@ -50,7 +50,10 @@ def liquid_correlations(
 
 
 def liquid_ticker_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the daily returns of the 100 most traded tickers."""
+    """Correlate the daily returns of the 100 most traded tickers.
+
+    The matrix is an input to hedging. A pair needs 20 days in common to appear.
+    """
     tables = read_tables(spark, data_dir, "order_docs", "company_info", "stock_prices")
     return liquid_correlations(*tables)
 
@@ -110,12 +113,14 @@ def twin_pairs(prices: DataFrame, threshold: float = 0.9, min_days: int = 60) ->
     Random-hyperplane hashing (Charikar, 2002) puts similar series into the same bucket, and only
     bucket mates are compared. No bucket is capped: a crowded one is cut into tiles.
     """
-    vectors, _ = daily_vectors(long_return_series(prices, min_days), "ticker", "daily_return")
+    series, _ = daily_vectors(long_return_series(prices, min_days), "ticker", "daily_return")
+    # Flat series correlate with nothing, and would all crowd into one bucket.
+    vectors = series.where(F.array_min("vector") < F.array_max("vector"))
     bits, bands = hashing_plan(vectors.count(), threshold)
 
     @F.pandas_udf("array<bigint>")
-    def buckets(series: pd.Series) -> pd.Series:
-        return _bucket_numbers(series, bits, bands)
+    def buckets(batch: pd.Series) -> pd.Series:
+        return _bucket_numbers(batch, bits, bands)
 
     bucket = ["band", "bucket"]
     hashed = checkpointed(vectors.withColumn("buckets", buckets("vector")))
@@ -137,5 +142,9 @@ def twin_pairs(prices: DataFrame, threshold: float = 0.9, min_days: int = 60) ->
 
 
 def approx_twin_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search all tickers for pairs whose daily returns move almost as one."""
+    """Search all tickers for pairs whose daily returns move almost as one.
+
+    Such twins are candidates for pair trading, or one security under two symbols. A few pairs may
+    be missed, but every reported figure is exact.
+    """
     return twin_pairs(read_table(spark, data_dir, "stock_prices"))

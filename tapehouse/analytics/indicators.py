@@ -47,7 +47,10 @@ def average_crossings(closes: DataFrame, short: int = 5, long: int = 20) -> Data
 
 
 def moving_average_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a ticker's 5-day average crosses its 20-day average."""
+    """Find the days on which a ticker's 5-day average crosses its 20-day average.
+
+    A crossing is read as a change of trend, ``up`` or ``down``. Days without a close are skipped.
+    """
     return average_crossings(daily_closes(read_table(spark, data_dir, "stock_prices")))
 
 
@@ -75,7 +78,11 @@ def volatility_bands(closes: DataFrame, days: int = 20) -> DataFrame:
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annualised 20-day volatility and price bands per ticker and day."""
+    """Annualised 20-day volatility and price bands per ticker and day.
+
+    The bands lie two deviations around the mean close. The figures are null until 20 days are
+    there.
+    """
     return volatility_bands(daily_closes(read_table(spark, data_dir, "stock_prices")))
 
 
@@ -115,7 +122,11 @@ def deepest_falls(quote_rows: DataFrame) -> DataFrame:
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each ticker's deepest fall from an earlier high, and when it recovered."""
+    """Find each ticker's deepest fall from an earlier high, and when it recovered.
+
+    This is the worst loss of someone who bought at a peak. ``recovery_time`` is null while the
+    price stays below that peak.
+    """
     return deepest_falls(quotes(read_table(spark, data_dir, "stock_prices")))
 
 
@@ -150,5 +161,9 @@ def macd(quote_rows: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9)
 
 
 def price_ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential moving averages and their MACD signal along each ticker's whole history."""
+    """Exponential moving averages and their MACD signal along each ticker's whole history.
+
+    MACD is the 12-quote average less the 26-quote one, a measure of momentum; ``signal`` is its own
+    9-quote average.
+    """
     return macd(quotes(read_table(spark, data_dir, "stock_prices")))

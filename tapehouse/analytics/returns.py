@@ -34,7 +34,10 @@ def returns_with_index(prices: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def daily_returns_vs_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily close and return per ticker, beside the index's return over the same days."""
+    """Daily close and return per ticker, beside the index's return over the same days.
+
+    ``excess_return`` is the part of a move that the market as a whole did not share.
+    """
     return returns_with_index(*read_tables(spark, data_dir, "stock_prices", "market_index"))
 
 
@@ -56,7 +59,11 @@ def betas(returns: DataFrame, min_pairs: int = 20) -> DataFrame:
 
 
 def ticker_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how strongly each ticker moves with the market index."""
+    """Estimate how strongly each ticker moves with the market index.
+
+    With a ``beta`` of 2, a ticker tends to move twice as far as the index. ``alpha`` is its mean
+    daily return beyond that.
+    """
     return betas(daily_returns_vs_index(spark, data_dir))
 
 
@@ -76,7 +83,10 @@ def top_movers(prices: DataFrame, companies: DataFrame, places: int = 5) -> Data
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's five biggest gainers and losers, and how many tickers moved each way."""
+    """List each day's five biggest gainers and losers, and how many tickers moved each way.
+
+    Feed errors are not filtered out, so they tend to show up here first.
+    """
     return top_movers(*read_tables(spark, data_dir, "stock_prices", "company_info"))
 
 
@@ -92,5 +102,8 @@ def chain_index(prices: DataFrame) -> DataFrame:
 
 
 def chain_linked_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a daily equal-weighted index that doesn't jump when tickers join or leave."""
+    """Compute a daily equal-weighted index that doesn't jump when tickers join or leave.
+
+    It starts at 1000 and follows the tickers' relative moves, so their price levels don't matter.
+    """
     return chain_index(read_table(spark, data_dir, "stock_prices"))

@@ -46,7 +46,11 @@ def distinct_traders(sketches: DataFrame) -> DataFrame:
 def approx_distinct_traders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the accounts trading each ticker per day, month and quarter from stored sketches."""
+    """Estimate the accounts trading each ticker per day, month and quarter from stored sketches.
+
+    Distinct counts cannot be added up, but their sketches can, so no longer period needs the orders
+    again.
+    """
     sketches = daily_trader_sketches(trades(read_table(spark, data_dir, "order_docs")))
     return distinct_traders(write_table(sketches, output_folder(spark, out_dir), "trader_sketches"))
 
@@ -67,7 +71,10 @@ def value_quantiles(trade_rows: DataFrame) -> DataFrame:
 
 
 def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of trade values per ticker and month."""
+    """Estimate the median and the tail of trade values per ticker and month.
+
+    The tail helps to set limits on order size. The count and the maximum are exact.
+    """
     return value_quantiles(trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -94,5 +101,8 @@ def heavy_traders(orders: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_heavy_traders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that send at least 1% of a month's orders, with estimated counts."""
+    """Find the accounts that send at least 1% of a month's orders, with estimated counts.
+
+    Only one small sketch per month leaves each task, however many accounts there are.
+    """
     return heavy_traders(read_table(spark, data_dir, "order_docs"))

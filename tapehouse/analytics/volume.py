@@ -39,7 +39,10 @@ def volume_profile(trade_rows: DataFrame) -> DataFrame:
 
 
 def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each ticker's volume spreads over the hours of the day."""
+    """Show how each ticker's volume spreads over the hours of the day.
+
+    Large orders are scheduled along this curve. A ticker's fractions add up to 1.
+    """
     return volume_profile(trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -68,7 +71,10 @@ def flow_imbalance(trade_rows: DataFrame) -> DataFrame:
 
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare buying and selling pressure per ticker and day."""
+    """Compare buying and selling pressure per ticker and day.
+
+    ``imbalance`` runs from -1, only sells, to 1, only buys. Other actions count for neither side.
+    """
     return flow_imbalance(trades(read_table(spark, data_dir, "order_docs"), LINE_FIELDS))
 
 
@@ -88,7 +94,10 @@ def spikes(trade_rows: DataFrame, history: int = 40, factor: int = 5) -> DataFra
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the hours in which a ticker traded over five times its recent hourly volume."""
+    """Flag the hours in which a ticker traded over five times its recent hourly volume.
+
+    Spikes point to news or to errors. A ticker needs 40 traded hours before it can have one.
+    """
     return spikes(trades(read_table(spark, data_dir, "order_docs")))
 
 
@@ -131,7 +140,10 @@ def most_traded(trade_rows: DataFrame, companies: DataFrame, places: int = 10) -
 
 
 def monthly_most_traded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each month's ten most traded tickers, with market share and last month's place."""
+    """Rank each month's ten most traded tickers, with market share and last month's place.
+
+    Tickers are ranked by the money traded, and only registered ones take part.
+    """
     orders, companies = read_tables(spark, data_dir, "order_docs", "company_info")
     return most_traded(trades(orders), companies)
 
@@ -166,5 +178,8 @@ def concentration(trade_rows: DataFrame) -> DataFrame:
 
 
 def trader_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each ticker's monthly volume depends on a few accounts."""
+    """Show how far each ticker's monthly volume depends on a few accounts.
+
+    ``concentration`` is the Herfindahl index: 1 for a single account, near 0 for a crowd.
+    """
     return concentration(trades(read_table(spark, data_dir, "order_docs")))

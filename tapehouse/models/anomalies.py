@@ -119,5 +119,8 @@ def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every order by how far its size, hour, tickers and prices are from the account's."""
+    """Score every order by how far its size, hour, tickers and prices are from the account's.
+
+    Sort by ``score`` to get a queue for inspection; ``reason`` names the aspect to look at first.
+    """
     return score_orders(*read_tables(spark, data_dir, "order_docs", "stock_prices"))

@@ -79,5 +79,8 @@ def factor_loadings(prices: DataFrame, factors: int = 3, min_returns: int = 20)
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the three main common factors of daily returns and each ticker's exposure."""
+    """Extract the three main common factors of daily returns and each ticker's exposure.
+
+    The first factor is usually the market itself, and the next ones are groups of tickers.
+    """
     return factor_loadings(read_table(spark, data_dir, "stock_prices"))

@@ -109,6 +109,9 @@ def tested_recommendations(
 
 
 def ticker_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five new tickers to each account, and tell which of them it went on to trade."""
+    """Suggest five new tickers to each account, and tell which of them it went on to trade.
+
+    The model learns only from trades before `TRAINING_END`, so the share of hits is a fair test.
+    """
     orders, companies = read_tables(spark, data_dir, "order_docs", "company_info")
     return tested_recommendations(account_trades(orders), companies)

@@ -51,5 +51,8 @@ def segment_accounts(trades: DataFrame, segments: int = 4, attempts: int = 3) ->
 
 
 def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster accounts into four segments by how often, how large and on which side they trade."""
+    """Cluster accounts into four segments by how often, how large and on which side they trade.
+
+    The segment numbers have no meaning of their own; describe a segment by its mean traits.
+    """
     return segment_accounts(account_trades(read_table(spark, data_dir, "order_docs")))

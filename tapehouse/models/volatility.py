@@ -103,5 +103,9 @@ def fit_garch(quote_rows: DataFrame, min_returns: int = 100, grid: int = 20) ->
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a variance model to each ticker and forecast the volatility of its next price move."""
+    """Fit a variance model to each ticker and forecast the volatility of its next price move.
+
+    ``alpha`` is the weight of the last move, ``beta`` that of the variance before it. A ticker
+    needs 100 moves.
+    """
     return fit_garch(quotes(read_table(spark, data_dir, "stock_prices")))

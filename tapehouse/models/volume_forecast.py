@@ -72,7 +72,10 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each ticker's hourly log volume on held-out hours, and show the errors."""
+    """Forecast each ticker's hourly log volume on held-out hours, and show the errors.
+
+    The model learns from the hours before `TRAINING_END`. A forecast uses only earlier hours.
+    """
     forecast = forecast_volumes(trades(read_table(spark, data_dir, "order_docs")))
     forecast_errors(forecast).show()
     return forecast

@@ -28,7 +28,7 @@ def lookup_join(
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``rows`` whose keys are not in a much larger ``history``.
+    """The ``rows``, one per key, whose keys are not in a much larger ``history``.
 
     A plain anti join could only broadcast the history. Looking for the repeats first lets Spark
     broadcast a small batch instead, so the history is scanned but not shuffled.

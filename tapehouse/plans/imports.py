@@ -87,7 +87,11 @@ def _order_file_totals(parsed: DataFrame) -> DataFrame:
 
 
 def order_files_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import JSON array files of orders, set broken ones aside, and total what each file held."""
+    """Import JSON array files of orders, set broken ones aside, and total what each file held.
+
+    A row describes one file. A file that was imported before is passed over, so the job can be
+    pointed at the whole drop folder every time.
+    """
     files = read_table(spark, data_dir, "order_files")
     return import_order_files(files, output_folder(spark, out_dir))
 
@@ -125,6 +129,10 @@ def _imported_lines(tables: Mapping[str, AppendTable]) -> DataFrame:
 
 
 def market_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import CSV files of companies, index values and prices, setting bad lines aside."""
+    """Import CSV files of companies, index values and prices, setting bad lines aside.
+
+    A row is one line of a file. One bad line never costs the rest of its file, and no file is
+    imported twice.
+    """
     files = read_table(spark, data_dir, "market_files")
     return import_market_files(files, output_folder(spark, out_dir))

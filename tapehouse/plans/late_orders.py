@@ -52,7 +52,11 @@ def refresh_silver(
 def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a silver table current by merging in newly received orders, however late they are."""
+    """Keep a silver table current by merging in newly received orders, however late they are.
+
+    Each run takes the orders received after those of the last one. ``last_received_at`` tells how
+    recently an hour was revised.
+    """
     sources = read_tables(spark, data_dir, *SILVER_SOURCES)
     stored = refresh_silver(*sources, output_folder(spark, out_dir))
     return decimals_as_doubles(stored.select(*SILVER_COLUMNS, "last_received_at"))
@@ -87,7 +91,11 @@ def silver_range_backfill(
     first_day: date = REPORT_START,
     last_day: date = REPORT_END,
 ) -> DataFrame:
-    """Publish silver as it stood each evening, then rebuild one date range from all orders."""
+    """Publish silver as it stood each evening, then rebuild one date range from all orders.
+
+    Days outside the range keep their published figures. To correct a table that exists already,
+    call `backfill_silver`.
+    """
     orders, companies, index = read_tables(spark, data_dir, *SILVER_SOURCES)
     folder = output_folder(spark, out_dir)
     by_evening = orders.where(day_of("received_at") <= day_of(parse_time("timestamp")))
@@ -129,7 +137,11 @@ def restate(published: MergeTable, current: DataFrame) -> DataFrame:
 def monthly_report_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Correct the figures published at each month's end for later orders, and list the changes."""
+    """Correct the figures published at each month's end for later orders, and list the changes.
+
+    A row is a month and ticker that was ``added`` or ``revised``, with its old and new figures, for
+    those who relied on the first edition.
+    """
     orders, companies, index = read_tables(spark, data_dir, *SILVER_SOURCES)
     folder = output_folder(spark, out_dir)
 

@@ -33,7 +33,10 @@ _DOCUMENT_COLUMNS = TABLE_SCHEMAS["order_docs"].names
 
 
 def flat_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unnest the order documents into a table with one row per line, filtering nothing."""
+    """Unnest the order documents into a table with one row per line, filtering nothing.
+
+    Tools that cannot read nested lists start from this table, which is filed by month.
+    """
     orders = with_order_time(read_table(spark, data_dir, "order_docs"))
     lines = unnest_lines(orders.withColumn("month", month_label("timestamp")), PRICED_FIELDS)
     flat = lines.select("doc_id", "line_no", "timestamp", *PRICED_FIELDS, "month")
@@ -92,7 +95,11 @@ def orders_in_session(
 def session_orders(
     spark: SparkSession, data_dir: str, first_day: date = REPORT_START, last_day: date = REPORT_END
 ) -> DataFrame:
-    """Select the orders placed while the exchange was open during the reporting range."""
+    """Select the orders placed while the exchange was open during the reporting range.
+
+    Weekends, holidays and orders outside the market hours are left out. ``trading_day_no`` counts
+    the range's open days, so days can be compared across holidays.
+    """
     orders, holidays = read_tables(spark, data_dir, "order_docs", "market_holidays")
     selected = orders_in_session(orders, holidays, first_day, last_day)
     return selected.select("doc_id", "timestamp", "transaction_id", "user_id", "trading_day_no")
@@ -153,7 +160,11 @@ class CurrentOrders:
 def order_upsert_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the current version of each order by upserting resent and amended documents."""
+    """Keep the current version of each order by upserting resent and amended documents.
+
+    Whole documents are stored in ``current_orders``; the result sums each one up. Documents without
+    an id cannot be matched and go to ``unidentified_orders``.
+    """
     documents = read_table(spark, data_dir, "order_docs")
     current = CurrentOrders(spark, output_folder(spark, out_dir))
     for mark, batch in pending_batches(documents, "received_at", current.table):

@@ -31,7 +31,10 @@ def index_from_prices(prices: DataFrame) -> DataFrame:
 def equal_weighted_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compute the equal-weighted index from the price feed and write it as CSV."""
+    """Compute the equal-weighted index from the price feed and write it as CSV.
+
+    It is the level that the published index should show: ten times the mean price at each time.
+    """
     index = checkpointed(index_from_prices(read_table(spark, data_dir, "stock_prices")))
     # As text, a time shows a fraction of a second only where it has one.
     printed = index.select(F.col("timestamp").cast("string"), "index_value")
@@ -50,7 +53,10 @@ def with_feed_prices(orders: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def trade_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every order line its ticker's feed price for the hour, and its value at that price."""
+    """Give every order line its ticker's feed price for the hour, and its value at that price.
+
+    No line is lost or repeated: without a quote at the hour's start both are null.
+    """
     return with_feed_prices(*read_tables(spark, data_dir, "order_docs", "stock_prices"))
 
 
@@ -67,6 +73,9 @@ def with_index_levels(orders: DataFrame, index: DataFrame, max_age: int = HOUR)
 
 
 def trade_index_asof(spark: SparkSession, data_dir: str, max_age: int = HOUR) -> DataFrame:
-    """Give every trade the latest index tick at or before it, unless that tick is stale."""
+    """Give every trade the latest index tick at or before it, unless that tick is stale.
+
+    This shows the market as the trader could see it, where silver only has the hour's mean.
+    """
     orders, index = read_tables(spark, data_dir, "order_docs", "market_index")
     return with_index_levels(orders, index, max_age)

@@ -116,7 +116,11 @@ def merge_name_history(notices: DataFrame, folder: str) -> DataFrame:
 def company_name_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each ticker's company names with the periods in which they were valid."""
+    """Keep each ticker's company names with the periods in which they were valid.
+
+    A period includes ``valid_from`` and ends just before ``valid_to``, which is null for the
+    current name. Old trades can thus be shown under the name of their day.
+    """
     notices = read_table(spark, data_dir, "listing_changes")
     return merge_name_history(notices, output_folder(spark, out_dir))
 
@@ -137,7 +141,10 @@ def final_symbols(notices: DataFrame) -> DataFrame:
 
 
 def ticker_successors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each retired symbol to today's ticker, with the order lines booked under it."""
+    """Trace each retired symbol to today's ticker, with the order lines booked under it.
+
+    ``line_count`` shows how many lines could be recovered by rebooking them.
+    """
     notices, orders = read_tables(spark, data_dir, "listing_changes", "order_docs")
     lines = unnest_lines(orders, ["ticker"])
     booked = lines.groupBy("ticker").agg(F.count("*").alias("line_count"))

@@ -109,22 +109,35 @@ def _publish(report: Report, spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``hourly_stock_data.csv`` from the raw tables and return the file's rows."""
+    """Write ``hourly_stock_data.csv`` from the raw tables and return the file's rows.
+
+    These are the silver rows themselves, sorted by hour and ticker, with the hour as text.
+    """
     return _publish(HOURLY, spark, data_dir, out_dir)
 
 
 def daily_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``daily_stock_data.csv`` from the raw tables and return the file's rows."""
+    """Write ``daily_stock_data.csv`` from the raw tables and return the file's rows.
+
+    A row is one ticker's day. Its price is the plain mean of that day's hourly prices, so a quiet
+    hour weighs as much as a busy one.
+    """
     return _publish(DAILY, spark, data_dir, out_dir)
 
 
 def monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``monthly_stock_data.csv`` from the raw tables and return the file's rows."""
+    """Write ``monthly_stock_data.csv`` from the raw tables and return the file's rows.
+
+    A row is one ticker's month, averaged over its traded hours rather than over its days.
+    """
     return _publish(MONTHLY, spark, data_dir, out_dir)
 
 
 def q4_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each year's fourth quarter to ``quarterly_stock_data.csv`` and return its rows."""
+    """Write each year's fourth quarter to ``quarterly_stock_data.csv`` and return its rows.
+
+    A row covers one ticker from October to December, for the year-end close.
+    """
     return _publish(FOURTH_QUARTER, spark, data_dir, out_dir)
 
 

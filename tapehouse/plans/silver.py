@@ -96,7 +96,10 @@ def unrounded_hours(totals: DataFrame) -> DataFrame:
 
 
 def hourly_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and volume-weighted price per hour and ticker, before any join or rounding."""
+    """Volume and volume-weighted price per hour and ticker, before any join or rounding.
+
+    Unlike silver, it still shows unregistered tickers and hours without an index value.
+    """
     return unrounded_hours(trade_totals(read_table(spark, data_dir, "order_docs")))
 
 
@@ -110,7 +113,11 @@ def hourly_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_hourly_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the silver table, partitioned by month, and return its rows as stored."""
+    """Build the silver table, partitioned by month, and return its rows as stored.
+
+    Every report can then be made from this table without reading an order again. A rerun replaces
+    it.
+    """
     silver = build_silver(*read_tables(spark, data_dir, *SILVER_SOURCES))
     stored = write_silver(silver, output_folder(spark, out_dir))
     return decimals_as_doubles(stored.select(*SILVER_COLUMNS))

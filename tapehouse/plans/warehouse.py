@@ -33,7 +33,10 @@ def run_warehouse(spark: SparkSession, config: WarehouseConfig) -> DataFrame:
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole warehouse on the raw Parquet tables and return the rows of all four reports."""
+    """Run the whole warehouse on the raw Parquet tables and return the rows of all four reports.
+
+    This is `run_warehouse` for sources that already lie in one folder.
+    """
     settings = {
         "output_path": output_folder(spark, out_dir),
         **{name: {"kind": "files", "path": table_path(data_dir, name)} for name in SILVER_SOURCES},

@@ -43,5 +43,8 @@ def arrival_delays(orders: DataFrame) -> DataFrame:
 
 
 def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure in seconds how late each day's orders arrive, to know when an hour is complete."""
+    """Measure in seconds how late each day's orders arrive, to know when an hour is complete.
+
+    A negative delay means that the sender's clock runs ahead.
+    """
     return arrival_delays(read_table(spark, data_dir, "order_docs"))

@@ -52,7 +52,11 @@ def feed_gaps(prices: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def price_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of trading hours in which a ticker's price feed was silent."""
+    """Find the stretches of trading hours in which a ticker's price feed was silent.
+
+    A row is one outage, from its first to its last missing hour. The time before a ticker's first
+    price and after its last is no outage.
+    """
     return feed_gaps(*read_tables(spark, data_dir, "stock_prices", "market_holidays"))
 
 
@@ -92,7 +96,11 @@ def audit_index(index: DataFrame, prices: DataFrame, holidays: DataFrame) -> Dat
 
 
 def index_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each trading hour of the index for outages and for drift from the price feed."""
+    """Check each trading hour of the index for outages and for drift from the price feed.
+
+    An hour is ``missing`` without index values, ``unchecked`` without prices, in ``drift`` if the
+    two levels are over 1% apart, and else ``ok``.
+    """
     tables = read_tables(spark, data_dir, "market_index", "stock_prices", "market_holidays")
     return audit_index(*tables)
 

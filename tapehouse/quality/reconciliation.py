@@ -49,5 +49,8 @@ def reconcile(broker_lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def broker_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each order that a broker reports whether the store matches, differs or lacks it."""
+    """Tell for each order that a broker reports whether the store matches, differs or lacks it.
+
+    ``broker_only`` and ``store_only`` count the lines that the back office has to clear up.
+    """
     return reconcile(*read_tables(spark, data_dir, "broker_lines", "order_docs"))

@@ -42,5 +42,8 @@ def resend_log(orders: DataFrame) -> DataFrame:
 
 
 def order_resend_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every resend of an order, how much later it came and what it changed."""
+    """List every resend of an order, how much later it came and what it changed.
+
+    A row in which nothing changed is a plain copy.
+    """
     return resend_log(read_table(spark, data_dir, "order_docs"))

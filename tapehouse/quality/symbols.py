@@ -43,6 +43,9 @@ def symbol_repairs(orders: DataFrame, companies: DataFrame, notices: DataFrame)
 
 
 def unknown_ticker_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each ticker that the reports drop as unregistered, and suggest the right symbol."""
+    """Explain each ticker that the reports drop as unregistered, and suggest the right symbol.
+
+    Sort by ``volume`` to see which correction would recover the most.
+    """
     tables = read_tables(spark, data_dir, "order_docs", "company_info", "listing_changes")
     return symbol_repairs(*tables)

@@ -94,5 +94,9 @@ def join_losses(orders: DataFrame, companies: DataFrame, index: DataFrame) -> Da
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every order line that the silver table keeps or drops, by month and cause."""
+    """Account for every order line that the silver table keeps or drops, by month and cause.
+
+    The joins behind the reports lose rows without a trace; this makes the loss visible. The
+    ``kept`` volume equals silver's.
+    """
     return join_losses(*read_tables(spark, data_dir, "order_docs", "company_info", "market_index"))

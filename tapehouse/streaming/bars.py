@@ -61,7 +61,10 @@ class SlidingVwap(LiveJob):
 def stream_sliding_vwap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a 15-minute volume and weighted price per ticker, renewed every five minutes."""
+    """Keep a 15-minute volume and weighted price per ticker, renewed every five minutes.
+
+    Each trade lies in three windows, and revises them however late it arrives.
+    """
     return SlidingVwap.replay(spark, data_dir, out_dir)
 
 
@@ -146,5 +149,8 @@ class ClosedHourBars(LiveJob):
 def stream_closed_hour_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish each hourly bar once, after an hour of grace, and divert trades that come later."""
+    """Publish each hourly bar once, after an hour of grace, and divert trades that come later.
+
+    This suits consumers that cannot take a correction.
+    """
     return ClosedHourBars.replay(spark, data_dir, out_dir)

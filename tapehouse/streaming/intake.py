@@ -61,7 +61,10 @@ class OrderDedup(LiveJob):
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop exact resends from the order stream while letting amended orders through."""
+    """Drop exact resends from the order stream while letting amended orders through.
+
+    The first copy is stored whole in ``unique_orders``; the result sums each order up.
+    """
     return OrderDedup.replay(spark, data_dir, out_dir)
 
 
@@ -122,5 +125,8 @@ class FeedIngest(LiveJob):
 def stream_order_feed_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn the raw JSON feed into typed trade lines, each message once, and quarantine the rest."""
+    """Turn the raw JSON feed into typed trade lines, each message once, and quarantine the rest.
+
+    A message that gives no lines appears as one row whose ``status`` says why.
+    """
     return FeedIngest.replay(spark, data_dir, out_dir)

@@ -78,7 +78,10 @@ class QuoteBoard(LiveJob):
 
 
 def stream_quote_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a live board with each ticker's latest price, day range and previous close."""
+    """Keep a live board with each ticker's latest price, day range and previous close.
+
+    A quote that arrives late never displaces a newer one.
+    """
     return QuoteBoard.replay(spark, data_dir, out_dir)
 
 
@@ -142,7 +145,7 @@ class PriceAlerts(LiveJob):
             nearby = F.col("month").isin(self._months_within_reach(rows))
             old_trades = self.trades.read(before=batch).where(nearby)
             old_feed = self.feed.read(before=batch).where(nearby)
-            feed = unseen(rows.where(~is_trade).select(*feed_key), old_feed, feed_key).distinct()
+            feed = unseen(rows.where(~is_trade).select(*feed_key).distinct(), old_feed, feed_key)
             writes = [
                 partial(self.trades.append, batch, rows.where(is_trade)),
                 partial(self.feed.append, batch, feed),
@@ -163,5 +166,8 @@ class PriceAlerts(LiveJob):
 def stream_trade_price_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each trade more than 5% away from a feed price of the hour before it."""
+    """Raise an alert for each trade more than 5% away from a feed price of the hour before it.
+
+    Either price may be the wrong one. A trade has one alert for each such feed price.
+    """
     return PriceAlerts.replay(spark, data_dir, out_dir)

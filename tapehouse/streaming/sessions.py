@@ -87,5 +87,8 @@ class UserSessions(LiveJob):
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group each account's streamed orders into sessions that end after half an hour's pause."""
+    """Group each account's streamed orders into sessions that end after half an hour's pause.
+
+    A session runs from its first to its last order. Sessions that a late order joins are replaced.
+    """
     return UserSessions.replay(spark, data_dir, out_dir)

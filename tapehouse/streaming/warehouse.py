@@ -52,7 +52,10 @@ class HourlyTrades(LiveJob):
 def stream_hourly_trades(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly volume and volume-weighted price per ticker current from the order stream."""
+    """Keep hourly volume and volume-weighted price per ticker current from the order stream.
+
+    At any time the table equals `hourly_trades` over the orders seen so far.
+    """
     return HourlyTrades.replay(spark, data_dir, out_dir)
 
 
@@ -93,7 +96,10 @@ class DailyReport(LiveJob):
 def stream_daily_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the daily report current for dashboards as orders stream in."""
+    """Keep the daily report current for dashboards as orders stream in.
+
+    At any time the table equals `daily_report` over the orders seen so far.
+    """
     return DailyReport.replay(spark, data_dir, out_dir)
 
 
@@ -157,5 +163,8 @@ class SilverHourly(LiveJob):
 def stream_silver_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the silver table live from the order stream, the index stream and the register."""
+    """Maintain the silver table live from the order stream, the index stream and the register.
+
+    An hour appears once both streams have reached it, and is revised by late rows of either.
+    """
     return SilverHourly.replay(spark, data_dir, out_dir)

@@ -47,7 +47,10 @@ def watermarked_hours(orders: DataFrame, max_delay: int = HOUR) -> DataFrame:
 def stream_watermarked_hourly_trades(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append each hour's volume and weighted price to a table once the watermark has passed it."""
+    """Append each hour's volume and weighted price to a table once the watermark has passed it.
+
+    Later orders are ignored, and the last hours stay unpublished until newer orders arrive.
+    """
     folder = output_folder(spark, out_dir)
     orders = Replay(spark, data_dir, folder, "order_docs", _ORDER_COLUMNS)
     hours = watermarked_hours(orders.inbox.read_stream())

@@ -110,10 +110,11 @@ def test_a_job_takes_its_parameters_from_the_command_line(spark, tmp_path, out_d
     assert_same_rows(stored.select(F.day("timestamp"), "trading_day_no"), [(3, 1), (6, 2)])
 
 
-def test_the_help_and_the_readme_list_every_job(capsys):
+def test_the_help_and_the_documentation_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    for text in (capsys.readouterr().out, (PROJECT / "README.md").read_text(encoding="utf-8")):
+    pages = ((PROJECT / name).read_text(encoding="utf-8") for name in ("README.md", "docs/jobs.md"))
+    for text in (capsys.readouterr().out, *pages):
         assert [name for name in catalog.jobs() if name not in text] == []
 
 
