@@ -8,7 +8,6 @@ SESSION_SETTINGS = {
     # Adaptive execution measures join sides before broadcasting them and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task writes few months at a time, and need not sort its rows by month first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.checkpoint.compress": "true",

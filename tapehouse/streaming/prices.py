@@ -1,5 +1,6 @@
 """Live jobs on the price feed: a quote board, and alerts for trades far from the market."""
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,8 @@ from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_
 from tapehouse.streaming.runner import LiveJob
 from tapehouse.workspace import cached, run_together
 
-ALERT_PERCENT = 5
+# A trade is far from a feed price if they differ by more than this share of the latter.
+ALERT_DISTANCE = Decimal("0.05")
 # Feed prices are grouped into bands that are about 2% wide.
 _BANDS_PER_LOG_UNIT = 50
 _FEED_COLUMNS = ("timestamp", "ticker", "price")
@@ -85,37 +87,37 @@ def stream_quote_board(spark: SparkSession, data_dir: str, out_dir: str | None =
     return QuoteBoard.replay(spark, data_dir, out_dir)
 
 
-def _is_far_from(feed_price: str) -> Column:
-    return F.abs(exact("price") - exact(feed_price)) * 100 > exact(feed_price) * ALERT_PERCENT
-
-
 def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
     """Each trade with every feed price of the hour before it that it is far from.
 
-    A trade is first held against the extremes of each band of feed prices, and meets the single
-    prices only of bands that it is far from. So the work follows the number of alerts.
+    A feed price allows trades from its ``floor`` to its ``ceiling``. A trade is first held against
+    the tightest limits in each band of feed prices, and meets the single prices only of bands
+    whose limits it breaks. So the work follows the number of alerts.
     """
-    hours = F.array(hour_start("feed_time"), add_seconds(hour_start("feed_time"), HOUR))
+    hour, quoted = hour_start("feed_time"), exact("feed_price")
     banded = feed.select(
         "ticker",
         "feed_time",
         "feed_price",
+        (quoted * F.lit(1 - ALERT_DISTANCE)).alias("floor"),
+        (quoted * F.lit(1 + ALERT_DISTANCE)).alias("ceiling"),
         F.floor(F.log("feed_price") * _BANDS_PER_LOG_UNIT).alias("band"),
-        F.explode(hours).alias("hour"),
+        F.explode(F.array(hour, add_seconds(hour, HOUR))).alias("hour"),
     )
     band_keys = ["ticker", "hour", "band"]
     bands = banded.groupBy(*band_keys).agg(
-        F.min("feed_price").alias("lowest"), F.max("feed_price").alias("highest")
+        F.max("floor").alias("floor"), F.min("ceiling").alias("ceiling")
     )
-    by_hour = trade_rows.withColumn("hour", clock_interval("timestamp"))
-    suspects = lookup_join(by_hour, bands, ["ticker", "hour"]).where(
-        _is_far_from("lowest") | _is_far_from("highest")
+    is_far = ~F.col("exact_price").between(F.col("floor"), F.col("ceiling"))
+    by_hour = trade_rows.withColumns(
+        {"hour": clock_interval("timestamp"), "exact_price": exact("price")}
     )
+    suspects = lookup_join(by_hour, bands, ["ticker", "hour"]).where(is_far)
     traded_at = F.col("timestamp")
     return (
-        lookup_join(suspects, banded, band_keys)
+        lookup_join(suspects.drop("floor", "ceiling"), banded, band_keys)
         .where((traded_at >= F.col("feed_time")) & (traded_at < add_seconds("feed_time", HOUR)))
-        .where(_is_far_from("feed_price"))
+        .where(is_far)
         .select("doc_id", "line_no", "feed_time", "feed_price", "ticker", "price")
     )
 

@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_settings = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -56,8 +60,19 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    """Keep ``rows`` for several actions. Lost blocks are recomputed from their lineage.
+
+    By default a cached result keeps every shuffle partition, which would turn a small batch into
+    hundreds of tasks and files. So Spark is allowed to merge the partitions of this one.
+    """
+    settings = rows.sparkSession.conf
+    with _changing_settings:
+        before = settings.get(_MERGE_CACHED_PARTITIONS)
+        settings.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

@@ -15,8 +15,14 @@ from tapehouse.operators.ranking import top_k
 from tapehouse.plans.reports import fourth_quarter_rows
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver, write_silver
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import CHECKPOINT_SETTING, checkpointed, materialized, shared_folder
-from tests.builders import session_settings
+from tapehouse.workspace import (
+    CHECKPOINT_SETTING,
+    cached,
+    checkpointed,
+    materialized,
+    shared_folder,
+)
+from tests.builders import data_files, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -90,6 +96,13 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_a_small_cached_batch_is_written_as_one_file(spark, out_dir):
+    totals = spark.range(1000).groupBy("id").count()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}), cached(totals):
+        totals.write.parquet(out_dir)
+    assert len(data_files(out_dir)) == 1
+
+
 def test_checkpoints_go_to_the_configured_shared_folder(spark):
     folder = Path(spark.conf.get(CHECKPOINT_SETTING))
     before = set(folder.glob("*/rdd-*"))
