@@ -97,7 +97,7 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, plan_of):
 
 
 def test_a_small_cached_batch_is_written_as_one_file(spark, out_dir):
-    totals = spark.range(1000).groupBy("id").count()
+    totals = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
     with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}), cached(totals):
         totals.write.parquet(out_dir)
     assert len(data_files(out_dir)) == 1
