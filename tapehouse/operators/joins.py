@@ -22,7 +22,7 @@ def lookup_join(
     Joining on the keys' hash as well gives the join a partitioning of its own.
     """
     key_hash = {"_key_hash": F.xxhash64(*keys)}
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    same_types = {key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys}
     hashed_lookup = lookup.withColumns(same_types).withColumns(key_hash)
     return rows.withColumns(key_hash).join(hashed_lookup, [*keys, *key_hash], how).drop(*key_hash)
 
