@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 _ROWS_IN_PYTHON = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 class _ByValue:
@@ -33,6 +34,15 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A worker needs several times its batch, and by default a batch is most of a partition.
+
+    The setting is read when a job runs, so it stays in force. One that the user made is kept.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _values(array: pa.Array) -> Iterator[Any]:
     for start in range(0, len(array), _ROWS_IN_PYTHON):
         yield from array.slice(start, _ROWS_IN_PYTHON).to_pylist()
@@ -40,6 +50,7 @@ def _values(array: pa.Array) -> Iterator[Any]:
 
 def per_text(function: Callable[[bytes], Any], result_type: str, column: str = "text") -> Column:
     """The value of ``function`` for the `text_bytes` of every row, computed batch by batch."""
+    _use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -58,6 +69,7 @@ def map_rows(
     rows_per_batch: int = 256,
 ) -> DataFrame:
     """Pass each partition through ``function`` as a stream of tuples."""
+    _use_small_batches(rows.sparkSession)
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
