@@ -2,7 +2,6 @@
 
 Orders arrive up to months late and must still count, which no watermark allows. So these jobs
 keep nothing in executor state: each micro-batch is reduced by ordinary batch code and merged into
-the stored months it touches. Memory stays flat however long a stream runs, and hot keys get
-map-side aggregation and skew handling. `watermarked` is the cheaper kind, for when late orders
-may be ignored.
+the stored days it touches. Memory stays flat however long a stream runs, and hot keys get
+map-side aggregation and skew handling.
 """
