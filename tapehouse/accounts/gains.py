@@ -7,7 +7,7 @@ so the history of even the busiest account is worked on by many tasks at once.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import exact, exact_value, ratio
+from tapehouse.functions.money import exact_value, ratio
 from tapehouse.functions.statistics import total
 from tapehouse.functions.times import month_label, month_start
 from tapehouse.market.orders import TRADE_ORDER, account_trades, is_buy, signed_shares
@@ -150,7 +150,7 @@ def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 def slippage(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per account, what its buys cost above the benchmark and its sells fetched below it."""
     compared = with_benchmark(trades, prices)
-    excess = F.sum(signed_shares() * (exact("price") - exact("benchmark")))
+    excess = F.sum(exact_value(signed_shares()) - exact_value(signed_shares(), "benchmark"))
     at_benchmark = F.sum(exact_value("shares", "benchmark"))
     return compared.groupBy("user_id").agg(
         F.count("*").alias("trade_count"),

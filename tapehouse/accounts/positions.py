@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import exact_value
+from tapehouse.functions.money import exact_value, holding_value
 from tapehouse.functions.statistics import total
 from tapehouse.functions.times import month_label, month_start
 from tapehouse.market.orders import account_trades, signed_shares
@@ -28,7 +28,7 @@ def marked_positions(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """`net_positions` with their profit at the latest quote; a closed one needs no quote."""
     last_prices = usable_prices(prices).groupBy("ticker").agg(latest("price").alias("last_price"))
     held_value = F.when(F.col("net_shares") == 0, 0).otherwise(
-        exact_value("net_shares", "last_price")
+        holding_value("net_shares", "last_price")
     )
     return lookup_join(net_positions(trades), last_prices, ["ticker"], "left").select(
         "user_id",
@@ -84,8 +84,8 @@ def month_end_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     values = priced.groupBy("user_id", "month").agg(
         F.count_if(shares != 0).alias("open_positions"),
         F.count_if((shares != 0) & F.col("price").isNull()).alias("unpriced_positions"),
-        total(exact_value(), where=shares > 0).cast("double").alias("long_value"),
-        total(exact_value(), where=shares < 0).cast("double").alias("short_value"),
+        total(holding_value(), where=shares > 0).cast("double").alias("long_value"),
+        total(holding_value(), where=shares < 0).cast("double").alias("short_value"),
     )
     return values.withColumn("month", month_label("month"))
 

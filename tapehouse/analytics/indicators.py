@@ -86,6 +86,18 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return volatility_bands(daily_closes(read_table(spark, data_dir, "stock_prices")))
 
 
+def _relative_fall(high: Column, low: Column) -> Column:
+    """1 - low / high, such that equal fractions of prices as written give equal results.
+
+    Both prices are shifted to whole numbers of up to 15 digits, which doubles hold exactly.
+    Prices with more digits than that are divided as they are.
+    """
+    shift = F.pow(F.lit(10.0), 14 - F.floor(F.log10(high)))
+    whole_high, whole_low = F.rint(high * shift), F.rint(low * shift)
+    is_lossless = (whole_high / shift == high) & (whole_low / shift == low)
+    return F.when(is_lossless, (whole_high - whole_low) / whole_high).otherwise((high - low) / high)
+
+
 def deepest_falls(quote_rows: DataFrame) -> DataFrame:
     """Per ticker the greatest fall below an earlier high, with its peak, trough and recovery.
 
@@ -103,8 +115,8 @@ def deepest_falls(quote_rows: DataFrame) -> DataFrame:
         F.min(F.when(price < high, F.struct(price, time))).alias("trough"),
         F.min(F.when(price >= high, time)).alias("recovery_time"),
     )
-    # Whole millionths are exact as doubles, so equal fractions give equal quotients.
-    depth = ratio((exact(high) - exact("trough.price")) * 10**6, exact(high) * 10**6)
+    episodes = episodes.withColumn("depth", _relative_fall(high, F.col("trough.price")))
+    depth = F.col("depth")
     fall = F.struct(
         (-depth).alias("change"),
         F.col("trough.timestamp").alias("trough_time"),

@@ -3,6 +3,10 @@
 Prices arrive as doubles, whose sums depend on the order of the rows and whose halves round
 either way. Published figures are therefore summed as decimals: they come out the same however
 Spark partitions the work and however a stream is cut into batches.
+
+A price counts as written, with up to 20 digits before the point and 15 after it, and a total may
+have 23 before it. Only binary noise beyond a double's 15 sure digits, as in 0.30000000000000004, is
+ever rounded away. Whatever else does not fit is an error, and is never wrapped or left out.
 """
 
 from decimal import Decimal
@@ -13,18 +17,26 @@ from pyspark.sql.types import DecimalType
 
 from tapehouse.functions import ColumnOrName, as_column, quotient
 
-PRICE = "decimal(22,6)"
-AMOUNT = "decimal(38,6)"
-CENTS = "decimal(18,2)"
+# Three digits are left free, so that a price times a factor below 100 is still exact.
+PRICE = "decimal(35,15)"
+AMOUNT = "decimal(38,15)"
+CENTS = "decimal(25,2)"
 
 _INFINITY = float("inf")
 _MILLIONTH = Decimal("0.000001")
 # Below these, a price in millionths is exact as a double, and a value in millionths fits 64 bits.
 _ORDINARY_PRICE, _ORDINARY_VALUE = 1e9, 1e12
+_BILLION = 10**9
+_BINARY_NOISE = 5e-15
+
+
+def is_finite(number: ColumnOrName) -> Column:
+    """Spark orders NaN above infinity, so it fails too."""
+    return F.abs(as_column(number)) < _INFINITY
 
 
 def is_usable_price(price: ColumnOrName) -> Column:
-    """Finite and positive. Spark orders NaN above infinity, so it fails too."""
+    """Finite and positive."""
     price = as_column(price)
     return (price > 0) & (price < _INFINITY)
 
@@ -33,22 +45,47 @@ def _millionths(price: Column) -> Column:
     return F.rint(price * 1e6).cast("bigint")
 
 
+def _is_whole_millionths(price: Column) -> Column:
+    return (F.abs(price) < _ORDINARY_PRICE) & (F.rint(price * 1e6) / 1e6 == price)
+
+
+def _as_written(price: Column, decimal: str) -> Column:
+    held = price.try_cast(decimal)
+    complaint = F.concat(F.lit("No decimal holds exactly the price "), price.cast("string"))
+    is_faithful = F.abs(held.cast("double") - price) <= F.abs(price) * _BINARY_NOISE
+    return F.when(is_faithful, held).when(is_finite(price), F.raise_error(complaint))
+
+
 def exact(price: ColumnOrName) -> Column:
-    """The price as written, to six decimals; null if it is not finite or reaches 10^16.
+    """The price as written; null if it is not finite.
 
-    Spark casts a double to a decimal by way of text. Ordinary prices skip that slow step.
+    Spark casts a double to a decimal by way of text. Prices in whole millionths skip that step.
     """
     price = as_column(price)
     direct = (_millionths(price) * F.lit(_MILLIONTH)).cast(PRICE)
-    return F.when(F.abs(price) < _ORDINARY_PRICE, direct).otherwise(price.try_cast(PRICE))
+    return F.when(_is_whole_millionths(price), direct).otherwise(_as_written(price, PRICE))
 
 
 def exact_value(shares: ColumnOrName = "shares", price: ColumnOrName = "price") -> Column:
-    """Whole shares times the `exact` price, multiplied as integers wherever that fits 64 bits."""
+    """Shares of up to ten digits times the `exact` price, as integers wherever that loses nothing.
+
+    The product leaves 27 digits for the price. They do, since a large double has few decimals.
+    """
     shares, price = as_column(shares), as_column(price)
-    fits = (F.abs(price) < _ORDINARY_PRICE) & (F.abs(shares * price) < _ORDINARY_VALUE)
-    direct = shares * _millionths(price) * F.lit(_MILLIONTH)
-    return F.when(fits, direct).otherwise(shares * price.try_cast(PRICE))
+    fits = _is_whole_millionths(price) & (F.abs(shares * price) < _ORDINARY_VALUE)
+    count = shares.cast("decimal(10,0)")
+    return (
+        F.when(fits, (shares * _millionths(price) * F.lit(_MILLIONTH)).cast(AMOUNT))
+        .when(F.abs(price) < _ORDINARY_PRICE, count * _as_written(price, "decimal(27,15)"))
+        .otherwise((count * _as_written(price, "decimal(27,7)")).cast(AMOUNT))
+    )
+
+
+def holding_value(shares: ColumnOrName = "shares", price: ColumnOrName = "price") -> Column:
+    """Like `exact_value`, for a 64-bit total of shares."""
+    shares = as_column(shares)
+    billions = exact_value(quotient(shares, _BILLION), price) * _BILLION
+    return billions.cast(AMOUNT) + exact_value(shares % _BILLION, price)
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -56,16 +93,26 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def ratio_in_cents(amount: ColumnOrName, count: ColumnOrName) -> Column:
+def rounded_ratio(amount: ColumnOrName, count: ColumnOrName, places: int) -> Column:
     """A decimal amount over a count, rounded half away from zero; null where the count is 0.
 
     Decimal division would round once to its own scale and turn 0.0049999 into 0.01. Cutting the
-    quotient off after the third decimal instead leaves the rounding decision intact. It is taken
-    in 64-bit integers wherever the amount fits them.
+    quotient off one place further instead leaves the rounding decision intact. It is taken in
+    64-bit integers wherever the amount fits them.
     """
-    dividend, divisor = as_column(amount) * 1000, F.nullif(as_column(count), F.lit(0))
-    mills = F.coalesce(quotient(dividend.try_cast("bigint"), divisor), quotient(dividend, divisor))
-    return F.round(mills * F.lit(Decimal("0.001")), 2).cast(CENTS)
+    amount, divisor = as_column(amount), F.nullif(as_column(count), F.lit(0))
+    cut = F.when(amount < 0, F.ceil(amount, places + 1)).otherwise(F.floor(amount, places + 1))
+    whole = f"decimal({24 + places},0)"
+    dividend = (cut * 10 ** (places + 1)).cast(whole)
+    units = F.coalesce(
+        quotient(dividend.try_cast("bigint"), divisor).cast(whole),
+        ((dividend - dividend % divisor) / divisor).cast(whole),
+    )
+    return F.round(units * F.lit(Decimal(1).scaleb(-places - 1)), places)
+
+
+def ratio_in_cents(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    return rounded_ratio(amount, count, 2).cast(CENTS)
 
 
 def mean_in_cents(amount: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import decimals_as_doubles, exact, ratio_in_cents
+from tapehouse.functions.money import CENTS, decimals_as_doubles, exact, is_finite, rounded_ratio
 from tapehouse.functions.times import HOUR, hour_start
 from tapehouse.market.orders import (
     PRICED_FIELDS,
@@ -22,10 +22,11 @@ from tapehouse.workspace import checkpointed, output_folder
 
 def index_from_prices(prices: DataFrame) -> DataFrame:
     """Per feed time: ten times the mean of all its finite prices, in cents, and their number."""
-    price = exact("price")
-    level = ratio_in_cents(F.sum(price) * INDEX_MULTIPLIER, F.count(price))
+    count = F.count_if(is_finite("price"))
+    # Ten times a mean in thousandths is a level in cents.
+    level = (rounded_ratio(F.sum(exact("price")), count, 3) * INDEX_MULTIPLIER).cast(CENTS)
     by_time = prices.where(F.col("timestamp").isNotNull()).groupBy("timestamp")
-    return by_time.agg(level.alias("index_value"), F.count(price).alias("price_count"))
+    return by_time.agg(level.alias("index_value"), count.alias("price_count"))
 
 
 def equal_weighted_index(
