@@ -13,13 +13,16 @@ from tapehouse.session import build_session
 from tapehouse.sinks.tables import write_table
 from tapehouse.sources.tables import SchemaError
 from tapehouse.streaming.runner import FILES_PER_BATCH
+from tapehouse.workspace import scratch_space
 
 _PARAMETER_READERS = {date: date.fromisoformat, int: int}
 
 
 def _run_warehouse(arguments: argparse.Namespace) -> None:
     config = WarehouseConfig.from_file(arguments.settings)
-    run_warehouse(build_session(settings=config.spark_settings), config)
+    spark = build_session(settings=config.spark_settings)
+    with scratch_space(spark):
+        run_warehouse(spark, config)
 
 
 def _extract(arguments: argparse.Namespace) -> None:
@@ -31,10 +34,11 @@ def _extract(arguments: argparse.Namespace) -> None:
 
 def _follow(arguments: argparse.Namespace) -> None:
     spark = build_session(f"tapehouse {arguments.table}")
-    job = catalog.live_jobs()[arguments.table].following(
-        spark, arguments.data_dir, arguments.out_dir, arguments.files_per_batch
-    )
-    job.start(arguments.interval).awaitTermination()
+    with scratch_space(spark):
+        job = catalog.live_jobs()[arguments.table].following(
+            spark, arguments.data_dir, arguments.out_dir, arguments.files_per_batch
+        )
+        job.start(arguments.interval).awaitTermination()
 
 
 def _job_parameters(job: catalog.Job) -> list[inspect.Parameter]:
@@ -45,12 +49,13 @@ def _job_parameters(job: catalog.Job) -> list[inspect.Parameter]:
 def _run_job(arguments: argparse.Namespace) -> None:
     job, spark = arguments.job, build_session(f"tapehouse {arguments.job.__name__}")
     options = {each.name: getattr(arguments, each.name) for each in _job_parameters(job)}
-    if catalog.stores_output(job):
-        result = job(spark, arguments.data_dir, arguments.out_dir, **options)
-    else:
-        rows = job(spark, arguments.data_dir, **options)
-        result = write_table(rows, arguments.out_dir, job.__name__)
-    result.show()
+    with scratch_space(spark):
+        if catalog.stores_output(job):
+            result = job(spark, arguments.data_dir, arguments.out_dir, **options)
+        else:
+            rows = job(spark, arguments.data_dir, **options)
+            result = write_table(rows, arguments.out_dir, job.__name__)
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

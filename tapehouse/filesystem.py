@@ -1,8 +1,10 @@
 """The few file operations that Spark's writers lack, on any file system Spark can reach."""
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +35,30 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location)}
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as listings spell it."""
+    return _locate(spark, path)[1].toString()
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def data_files(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> list[str]:
+    """``<subfolder>/<name>`` of the visible files in the subfolders that match a pattern."""
+    if not subfolders:
+        return []
     system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) == 0
+    pattern = f"{literal_pattern(location.toString())}/{{{','.join(subfolders)}}}/[!._]*"
+    found = system.globStatus(_hadoop_class(spark, "fs.Path")(pattern))
+    paths = _hadoop_class(spark, "fs.FileUtil").stat2Paths(found)
+    return sorted("/".join(path.toString().split("/")[-2:]) for path in paths)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -49,11 +72,50 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def write_whole_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like `write_text`, but a stop never leaves the file half written."""
+    folder, _, name = path.rpartition("/")
+    write_text(spark, f"{path}.partial", text)
+    move_files(spark, folder, folder, {f"{name}.partial": name})
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move_files(spark: SparkSession, source: str, target: str, names: Mapping[str, str]) -> None:
+    """Rename files from below one folder to below another; each replaces its target at once."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.getUri().getScheme() == "file":
+        old, new = Path(old.toUri().getPath()), Path(new.toUri().getPath())
+        for name, new_name in names.items():
+            _move_mounted_file(old / name, new / new_name)
+        return
+    as_path = _hadoop_class(spark, "fs.Path")
+    for name, new_name in names.items():
+        system.mkdirs(as_path(new, new_name).getParent())
+        _rename_over(spark, as_path(old, name), as_path(new, new_name))
+
+
+def _move_mounted_file(source: Path, target: Path) -> None:
+    """Hadoop cannot replace a mounted file in one step. Its checksum file goes along first."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    checksum = source.with_name(f".{source.name}.crc")
+    if checksum.exists():
+        checksum.replace(target.with_name(f".{target.name}.crc"))
+    source.replace(target)
+
+
 @contextmanager
 def staging_folder(
-    spark: SparkSession, parent: str, label: str, keep_on_error: bool = False
+    spark: SparkSession, parent: str, label: str, keep_if: str | None = None
 ) -> Iterator[str]:
-    """A new folder ``<label>.<random>`` that belongs to the ``with`` block and ends with it."""
+    """A new folder ``<label>.<random>`` that belongs to the ``with`` block and ends with it.
+
+    If the block fails after it has put an entry ``keep_if`` there, the folder stays for recovery.
+    """
     folder = f"{parent}/{label}.{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -62,21 +124,23 @@ def staging_folder(
         yield folder
         succeeded = True
     finally:
-        if succeeded or not keep_on_error:
+        if succeeded or not (keep_if and exists(spark, f"{folder}/{keep_if}")):
             system.delete(location, True)
 
 
-def join_files(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
+def join_files(
+    spark: SparkSession, folder: str, names: Sequence[str], target: str, keep_parts: bool
+) -> None:
     """Put the named files of a staging folder end to end, and rename the result to ``target``.
 
-    HDFS relinks the blocks without moving a byte. Stores that cannot do so get a streamed copy,
-    under a fixed name that a rerun takes over if this run is stopped.
+    HDFS relinks the blocks without moving a byte, which uses the parts up. Otherwise they are
+    copied as a stream, under a fixed name that a rerun takes over if this run is stopped.
     """
     system, joined = _locate(spark, f"{folder}/joined")
     target_system, final = _locate(spark, target)
     target_system.mkdirs(final.getParent())
     parts = [_locate(spark, f"{folder}/{name}")[1] for name in names]
-    if _can_relink(system, target_system, joined):
+    if not keep_parts and _can_relink(system, target_system, joined):
         system.create(joined).close()
         system.concat(joined, _java_array(spark, "fs.Path", parts))
     else:

@@ -14,7 +14,12 @@ def tile_count(group_size: Column, side: int = TILE_SIDE) -> Column:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: str, side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    group_size: str,
+    side: int = TILE_SIDE,
+    keep_apart: bool = False,
 ) -> DataFrame:
     """An inner join on ``keys`` in which a large group is spread over many tasks.
 
@@ -22,6 +27,8 @@ def tiled_join(
     Here both sides carry their group's size in the column ``group_size``. A large group is cut
     into a grid of tiles with about ``side`` rows of each side, and two rows meet in exactly one
     tile. A small group is a single tile and costs nothing extra.
+
+    ``keep_apart`` stops Spark from merging the tiles' partitions because their input is small.
     """
     parts = tile_count(F.col(group_size), side)
 
@@ -30,5 +37,9 @@ def tiled_join(
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), parts - 1)))
 
     tile = ["_tile_row", "_tile_column"]
-    joined = spread(left, *tile).join(spread(right, *reversed(tile)), [*keys, group_size, *tile])
-    return joined.drop(*tile)
+    tile_keys = [*keys, group_size, *tile]
+    left, right = spread(left, *tile), spread(right, *reversed(tile))
+    if keep_apart:
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (rows.repartition(tasks, *tile_keys) for rows in (left, right))
+    return left.join(right, tile_keys).drop(*tile)

@@ -16,37 +16,40 @@ from tapehouse.plans.silver import (
     add_trade_totals,
     build_silver,
     enrich,
+    filed_trade_totals,
     index_totals,
-    trade_totals,
     write_silver,
 )
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import MergeTable, partitions_of, write_table
-from tapehouse.sources.arrivals import pending_batches
+from tapehouse.sources.arrivals import Arrivals
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import materialized, output_folder
+from tapehouse.workspace import materialized, output_folder, scratch_space
 
 _MONTHLY_KEY = ["month", "ticker"]
 _MONTHLY_FIGURES = ("volume", "avg_price")
 
 
-def refresh_silver(
-    orders: DataFrame, companies: DataFrame, index: DataFrame, folder: str
-) -> DataFrame:
-    """Merge the orders received since the last run into ``silver_incremental``, in batches.
+class IncrementalSilver:
+    """A silver table that takes in batches of orders, given the whole register and index.
 
     The table keeps each hour's exact totals beside its rounded price, so an old hour is revised
-    without reading its earlier orders again. Only the months that a batch touches are rewritten.
+    without reading its earlier orders again. Only the days that a batch touches are rewritten.
     """
-    hourly_ticks = materialized(index_totals(index))
 
-    def silver_rows(totals: DataFrame) -> DataFrame:
-        return enrich(add_trade_totals(totals), companies, hourly_ticks)
+    def __init__(self, companies: DataFrame, index: DataFrame, folder: str):
+        spark = companies.sparkSession
+        self.companies, self.hourly_ticks = companies, materialized(index_totals(index))
+        no_orders = spark.createDataFrame([], TABLE_SCHEMAS["order_docs"])
+        schema = self._silver_rows(filed_trade_totals(no_orders)).schema
+        self.table = MergeTable(spark, folder, "silver_incremental", schema, "day")
+
+    def _silver_rows(self, totals: DataFrame) -> DataFrame:
+        return enrich(add_trade_totals(totals), self.companies, self.hourly_ticks)
 
-    schema = silver_rows(trade_totals(orders)).schema
-    table = MergeTable(orders.sparkSession, folder, "silver_incremental", schema)
-    for mark, batch in pending_batches(orders, "received_at", table):
-        table.merge(mark, trade_totals(batch), silver_rows)
-    return table.read()
+    def merge(self, batch: int, orders: DataFrame) -> None:
+        """Batches may come in any order, and count once each."""
+        self.table.merge(batch, filed_trade_totals(orders), self._silver_rows)
 
 
 def silver_incremental_refresh(
@@ -54,12 +57,15 @@ def silver_incremental_refresh(
 ) -> DataFrame:
     """Keep a silver table current by merging in newly received orders, however late they are.
 
-    Each run takes the orders received after those of the last one. ``last_received_at`` tells how
-    recently an hour was revised.
+    Each run takes the order files that have landed since the last one. ``last_received_at`` tells
+    how recently an hour was revised.
     """
-    sources = read_tables(spark, data_dir, *SILVER_SOURCES)
-    stored = refresh_silver(*sources, output_folder(spark, out_dir))
-    return decimals_as_doubles(stored.select(*SILVER_COLUMNS, "last_received_at"))
+    fixed_tables = read_tables(spark, data_dir, "company_info", "market_index")
+    with scratch_space(spark):
+        silver = IncrementalSilver(*fixed_tables, output_folder(spark, out_dir))
+        for batch in Arrivals(silver.table, data_dir, "order_docs").pending():
+            silver.merge(*batch)
+    return decimals_as_doubles(silver.table.read().select(*SILVER_COLUMNS, "last_received_at"))
 
 
 def backfill_silver(

@@ -24,8 +24,8 @@ from tapehouse.market.orders import (
 )
 from tapehouse.operators.joins import lookup_join
 from tapehouse.schemas import TABLE_SCHEMAS
-from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, write_table
-from tapehouse.sources.arrivals import pending_batches
+from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_day, write_table
+from tapehouse.sources.arrivals import Arrivals
 from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.workspace import cached, output_folder
 
@@ -112,7 +112,7 @@ def latest_versions(documents: DataFrame) -> DataFrame:
     """
     versions = F.col("versions") if "versions" in documents.columns else F.lit(1)
     content = F.struct(*(name for name in _DOCUMENT_COLUMNS if name != "transaction_id"))
-    return (
+    winners = (
         documents.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(
@@ -120,17 +120,17 @@ def latest_versions(documents: DataFrame) -> DataFrame:
             F.sum(versions).alias("versions"),
         )
         .select("transaction_id", "winner.*", "versions")
-        .withColumn("month", month_label("received_at"))
     )
+    return with_day(winners, "received_at")
 
 
 class CurrentOrders:
-    """The stored current version of every order, filed by the month in which it was received."""
+    """The stored current version of every order, filed by the day on which it was received."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = TABLE_SCHEMAS["order_docs"]
         versioned = latest_versions(spark.createDataFrame([], schema)).schema
-        self.table = MergeTable(spark, folder, "current_orders", versioned)
+        self.table = MergeTable(spark, folder, "current_orders", versioned, "day")
         self.unidentified = AppendTable(spark, folder, "unidentified_orders", schema)
 
     def upsert(self, batch: int, documents: DataFrame) -> None:
@@ -142,7 +142,7 @@ class CurrentOrders:
         if self.table.is_done(batch):
             return
         self.unidentified.append(batch, documents.where(F.col("transaction_id").isNull()))
-        stored_ids = self.table.read().select("transaction_id", "month")
+        stored_ids = self.table.read().select("transaction_id", "day")
         with (
             cached(latest_versions(documents)) as incoming,
             cached(stored_ids.join(incoming, "transaction_id", "left_semi")) as resent,
@@ -151,10 +151,11 @@ class CurrentOrders:
             def rebuild(stored: DataFrame) -> DataFrame:
                 versions = stored.unionByName(incoming)
                 winners = latest_versions(versions.join(resent, "transaction_id", "left_semi"))
-                return versions.join(resent, "transaction_id", "left_anti").unionByName(winners)
+                others = versions.join(resent, "transaction_id", "left_anti")
+                return self.table.filed(others.unionByName(winners))
 
-            months = partitions_of(resent.select("month").union(incoming.select("month")))
-            self.table.rewrite(batch, months, rebuild)
+            days = partitions_of(resent.select("day").union(incoming.select("day")), "day")
+            self.table.rewrite(batch, days, rebuild)
 
 
 def order_upsert_latest(
@@ -165,10 +166,9 @@ def order_upsert_latest(
     Whole documents are stored in ``current_orders``; the result sums each one up. Documents without
     an id cannot be matched and go to ``unidentified_orders``.
     """
-    documents = read_table(spark, data_dir, "order_docs")
     current = CurrentOrders(spark, output_folder(spark, out_dir))
-    for mark, batch in pending_batches(documents, "received_at", current.table):
-        current.upsert(mark, batch)
+    for batch in Arrivals(current.table, data_dir, "order_docs").pending():
+        current.upsert(*batch)
     return current.table.read().select(
         "transaction_id",
         "doc_id",

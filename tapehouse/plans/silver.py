@@ -8,17 +8,11 @@ arrive at exactly the batch result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import (
-    AMOUNT,
-    decimals_as_doubles,
-    exact_value,
-    ratio,
-    ratio_in_cents,
-)
+from tapehouse.functions.money import CENTS, decimals_as_doubles, exact_value, ratio, ratio_in_cents
 from tapehouse.functions.times import clock_interval, month_label
 from tapehouse.market.orders import timed_lines
 from tapehouse.operators.joins import lookup_join
-from tapehouse.sinks.tables import write_table
+from tapehouse.sinks.tables import with_day, write_table
 from tapehouse.sources.tables import read_table, read_tables
 from tapehouse.workspace import output_folder
 
@@ -41,13 +35,17 @@ def trade_totals(orders: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             F.max("received_at").alias("last_received_at"),
         )
-        .withColumn("month", month_label("datetime"))
     )
 
 
+def filed_trade_totals(orders: DataFrame) -> DataFrame:
+    """`trade_totals` with the ``day`` under which an incremental table files them."""
+    return with_day(trade_totals(orders), "datetime")
+
+
 def add_trade_totals(totals: DataFrame) -> DataFrame:
-    """Combine the `trade_totals` of several batches."""
-    return totals.groupBy("datetime", "ticker", "month").agg(
+    """Combine the `filed_trade_totals` of several batches."""
+    return totals.groupBy("datetime", "ticker", "day").agg(
         *(F.sum(name).alias(name) for name in ("volume", "turnover", "line_count")),
         F.max("last_received_at").alias("last_received_at"),
     )
@@ -56,7 +54,7 @@ def add_trade_totals(totals: DataFrame) -> DataFrame:
 def index_totals(index: DataFrame) -> DataFrame:
     """Sum and number of the index values per hour. An hour with only nulls still has a row."""
     return index.groupBy(clock_interval("timestamp").alias("datetime")).agg(
-        F.sum("index_value").cast(AMOUNT).alias("index_sum"),
+        F.sum("index_value").alias("index_sum"),
         F.count("index_value").alias("tick_count"),
     )
 
@@ -81,7 +79,7 @@ def enrich(totals: DataFrame, companies: DataFrame, hourly_ticks: DataFrame) ->
 def build_silver(orders: DataFrame, companies: DataFrame, index: DataFrame) -> DataFrame:
     """The silver rows with their ``month``. Price and index are decimals in whole cents."""
     enriched = enrich(trade_totals(orders), companies, index_totals(index))
-    return enriched.select(*SILVER_COLUMNS, "month")
+    return enriched.select(*SILVER_COLUMNS, month_label("datetime").alias("month"))
 
 
 def write_silver(silver: DataFrame, folder: str) -> DataFrame:
@@ -89,6 +87,13 @@ def write_silver(silver: DataFrame, folder: str) -> DataFrame:
     return write_table(silver.hint("rebalance", "month"), folder, SILVER_TABLE, "month")
 
 
+def read_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver rows that a run has stored in ``folder``."""
+    schema = f"""datetime timestamp_ntz, ticker string, company_name string,
+        avg_stock_price {CENTS}, volume bigint, market_index {CENTS}, month string"""
+    return spark.read.schema(schema).parquet(f"{folder}/{SILVER_TABLE}")
+
+
 def unrounded_hours(totals: DataFrame) -> DataFrame:
     """`trade_totals` as volume, unrounded weighted price and number of lines."""
     price = ratio("turnover", "volume").alias("avg_stock_price")

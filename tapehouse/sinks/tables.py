@@ -4,8 +4,12 @@ A table is the folder ``<folder>/<name>``, which any Parquet reader can open. It
 at a time, and only that writer opens it through the classes here.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tapehouse import filesystem
 from tapehouse.functions import ColumnOrName
+from tapehouse.functions.times import UNKNOWN_MONTH, day_label
 from tapehouse.workspace import cached
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -20,17 +25,15 @@ Transformation = Callable[[DataFrame], DataFrame]
 # Part of the stored layout of bucketed tables; changing it means rebuilding them.
 BUCKETS = 8
 
+_READY = "_READY"
+
 
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Replace the table by ``rows`` and return them as stored."""
     path = f"{folder}/{name}"
-    _overwrite(rows, path, partition_by, "static")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def with_bucket(rows: DataFrame, key: str) -> DataFrame:
@@ -38,6 +41,11 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(BUCKETS)))
 
 
+def with_day(rows: DataFrame, time: ColumnOrName) -> DataFrame:
+    """Add ``day``, a partition column for tables that small batches keep revising."""
+    return rows.withColumn("day", F.coalesce(day_label(time), F.lit(UNKNOWN_MONTH)))
+
+
 def partitions_of(rows: DataFrame, column: ColumnOrName = "month") -> list:
     """The values of a column that has few by design, such as a bucket or a calendar period."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
@@ -90,13 +98,17 @@ class AppendTable(BatchedTable):
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write the table's columns of ``rows`` and return them as stored."""
         own_columns = rows.select(*self.schema.names)
+        if self.partition_by:
+            own_columns = own_columns.hint("rebalance", *self.partition_by)
         stored = write_table(own_columns, self.path, f"batch={batch}", *self.partition_by)
         filesystem.write_text(self.spark, self._marker(batch))
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
+    def read(self, before: int | None = None, days: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of the batches ``before`` one, or of some ``day`` partitions."""
         rows = self._load(StructType([*self.schema, StructField("batch", LongType())]))
+        if days is not None:
+            rows = rows.where(F.col("day").isin(list(days)))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def read_stream(self, **options: int | str) -> DataFrame:
@@ -111,18 +123,17 @@ class MergeTable(BatchedTable):
     """A partitioned table in which a batch rewrites just the partitions it touches, exactly once.
 
     Overwriting partitions is not atomic, and a merge such as adding to totals cannot be repeated.
-    So the new partitions are first written in full under ``_staged``. If the run stops while they
-    are copied in, the next writer copies them again instead of merging again.
+    So the new files are written under ``_staged``, with a note of the old files that they replace,
+    and then renamed into place. If the run stops meanwhile, the next writer renames the rest.
     """
 
     partition_by: str = "month"
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
-        rows = self._load(self.schema)
         if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_by).isin(list(partitions)))
+            return self._load(self.schema)
+        return self._read_files(self.path, self._files(self.path, partitions))
 
     def merge(self, batch: int, changes: DataFrame, combine: Transformation) -> list:
         """Store ``combine(stored rows + changes)`` and return the partitions concerned."""
@@ -138,9 +149,15 @@ class MergeTable(BatchedTable):
         self.rewrite(
             batch,
             partitions,
-            lambda stored: combine(stored.select(*changes.columns).unionByName(changes)),
+            lambda stored: self.filed(
+                combine(stored.select(*changes.columns).unionByName(changes))
+            ),
         )
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged to be written as few files of even size in each partition."""
+        return rows.hint("rebalance", self.partition_by)
+
     def replace_where(
         self, batch: int, partitions: Sequence, outdated: Column, rows: DataFrame
     ) -> None:
@@ -153,39 +170,82 @@ class MergeTable(BatchedTable):
             batch, partitions, lambda stored: stored.join(rows, keys, "left_anti").unionByName(rows)
         )
 
-    def rewrite(self, batch: int, partitions: Sequence, rebuild: Transformation) -> None:
+    def rewrite(
+        self,
+        batch: int,
+        partitions: Sequence,
+        rebuild: Transformation,
+        verify: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
         """Replace ``partitions`` by ``rebuild`` of their rows, unless the batch is done already.
 
-        The rebuilt rows must all belong to these partitions.
+        The rebuilt rows must all belong to these partitions. ``verify`` sees the old rows and the
+        new ones as written, and may raise an error to keep the old ones.
         """
         if self.is_done(batch):
             return
         if not partitions:
             filesystem.write_text(self.spark, self._marker(batch))
             return
-        rows = rebuild(self.read(partitions)).to(self.schema.toNullable())
-        with filesystem.staging_folder(
-            self.spark, f"{self.path}/_staged", str(batch), keep_on_error=True
-        ) as staged:
-            rows.write.mode("append").partitionBy(self.partition_by).parquet(staged)
-            for value in partitions:
-                filesystem.make_folder(self.spark, f"{staged}/{self.partition_by}={value}")
-            filesystem.write_text(self.spark, f"{staged}/_READY")
-            self._publish(batch, staged)
-
-    def _publish(self, batch: int, staged: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(staged)
-        _overwrite(rows, self.path, [self.partition_by], "dynamic")
-        for entry in filesystem.list_folder(self.spark, staged):
-            # A dynamic overwrite passes over a partition that has lost all its rows.
-            if "=" in entry and filesystem.is_empty(self.spark, f"{staged}/{entry}"):
-                nothing = rows.drop(self.partition_by).where(F.lit(False))
-                _overwrite(nothing, f"{self.path}/{entry}", [], "static")
+        old_files = self._files(self.path, partitions)
+        old_rows = self._read_files(self.path, old_files)
+        self._store(batch, rebuild(old_rows), old_files, verify and partial(verify, old_rows))
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        """Put ``rows`` beside the stored ones in files of their own, unless the batch is done."""
+        if not self.is_done(batch):
+            self._store(batch, rows, [], None)
+
+    def _store(
+        self, batch: int, rows: DataFrame, old_files: Sequence[str], verify: Callable | None
+    ) -> None:
+        staging = f"{self.path}/_staged"
+        with filesystem.staging_folder(self.spark, staging, str(batch), keep_if=_READY) as staged:
+            writer = rows.to(self.schema.toNullable()).write.mode("append")
+            writer.partitionBy(self.partition_by).parquet(staged)
+            new_files = self._files(staged, ["*"])
+            if verify:
+                verify(self._read_files(staged, new_files))
+            swaps = defaultdict(lambda: {"old": [], "new": []})
+            for age, files in (("old", old_files), ("new", new_files)):
+                for file in files:
+                    swaps[dirname(file)][age].append(file)
+            filesystem.write_whole_text(self.spark, f"{staged}/{_READY}", json.dumps(swaps))
+            self._publish(batch, staged, swaps, set(new_files))
+
+    def _files(self, folder: str, partitions: Sequence) -> list[str]:
+        subfolders = [f"{self.partition_by}={value}" for value in partitions]
+        return filesystem.data_files(self.spark, folder, subfolders)
+
+    def _read_files(self, folder: str, files: Sequence[str]) -> DataFrame:
+        if not files:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        paths = (filesystem.literal_pattern(f"{folder}/{file}") for file in files)
+        rows = self.spark.read.schema(self.schema).option("basePath", folder).parquet(*paths)
+        return rows.select(*self.schema.names)
+
+    def _publish(self, batch: int, staged: str, swaps: Mapping, waiting: set[str]) -> None:
+        """Rename each partition's new files that are still ``waiting`` over its old ones."""
+        moves = {}
+        for partition, files in swaps.items():
+            places, new_files = files["old"], files["new"]
+            if len(places) > len(new_files):
+                places = self._emptied(partition) if waiting.issuperset(new_files) else []
+            moves.update(zip(new_files, places + new_files[len(places) :]))
+        remaining = {file: place for file, place in moves.items() if file in waiting}
+        filesystem.move_files(self.spark, staged, self.path, remaining)
         filesystem.write_text(self.spark, self._marker(batch))
 
+    def _emptied(self, partition: str) -> list[str]:
+        """Overwrite a partition that shrinks to fewer files, and return its one empty file."""
+        write_table(self._read_files(self.path, []).drop(self.partition_by), self.path, partition)
+        return filesystem.data_files(self.spark, self.path, [partition])
+
     def _recover(self) -> None:
         for entry in filesystem.list_folder(self.spark, f"{self.path}/_staged"):
             batch, staged = int(entry.split(".")[0]), f"{self.path}/_staged/{entry}"
-            is_ready = filesystem.exists(self.spark, f"{staged}/_READY")
+            is_ready = filesystem.exists(self.spark, f"{staged}/{_READY}")
             if is_ready and not filesystem.exists(self.spark, self._marker(batch)):
-                self._publish(batch, staged)
+                swaps = json.loads(filesystem.read_text(self.spark, f"{staged}/{_READY}"))
+                self._publish(batch, staged, swaps, set(self._files(staged, ["*"])))

@@ -1,53 +1,144 @@
-"""Cutting a growing table into batches by arrival time."""
+"""Cutting the files that land in a raw table into batches of bounded size, each row once.
 
-from datetime import datetime, timedelta
+Progress is kept by file, so a row counts whatever time it carries. Time only serves to cut files
+that are too large for one batch into spans.
+"""
 
-from pyspark.sql import Column, DataFrame
+import json
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapehouse import filesystem
-from tapehouse.functions.times import wall_clock
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import BatchedTable
+from tapehouse.sources.tables import check_stored_columns, locate_table
 
-DEFAULT_BATCHES = 3
+BATCH_BYTES = 16 << 30
+LEAST_BATCHES = 3
 
-_MICROSECOND = timedelta(microseconds=1)
+# The column by which a table's rows are cut into spans.
+ARRIVAL_TIMES = {
+    "order_docs": "received_at",
+    "order_feed": "received_at",
+    "market_index": "timestamp",
+    "stock_prices": "timestamp",
+}
 
+# A file is cut once it is this many times as large as a batch should be.
+_OVERSIZE = 1.5
 
-def _time_of(mark: int) -> Column:
-    return wall_clock(datetime.min + mark * _MICROSECOND)
 
+class ChangedFileError(RuntimeError):
+    """A file was altered after it had been taken in, so its rows cannot be counted once."""
 
-def _after(rows: DataFrame, time: str, mark: int | None) -> DataFrame:
-    return rows if mark is None else rows.where(F.col(time) > _time_of(mark))
 
+class Batch(NamedTuple):
+    """Whole ``files``, or the ``span`` of their rows after one time and up to another."""
 
-def _new_marks(rows: DataFrame, time: str, last_mark: int | None, count: int) -> list[int]:
-    earliest, newest = _after(rows, time, last_mark).agg(F.min(time), F.max(time)).first()
-    if earliest is None:
-        return [0] if last_mark is None else []
-    start, end = ((moment - datetime.min) // _MICROSECOND for moment in (earliest, newest))
-    return sorted({start + (end - start) * part // count for part in range(1, count + 1)})
+    files: list[str]
+    span: tuple[str | None, str | None] | None = None
 
 
-def pending_batches(
-    rows: DataFrame, time: str, consumer: BatchedTable, count: int = DEFAULT_BATCHES
-) -> list[tuple[int, DataFrame]]:
-    """The ``(mark, rows)`` batches that ``consumer`` has yet to take in, oldest first.
+class Arrivals:
+    """The batches of a raw table, as planned for one ``consumer``.
 
-    Whatever arrived since the last run is cut into ``count`` equal spans of ``time``. A span's
-    mark is its end in microseconds, and is noted in the consumer's ``_planned`` folder before any
-    work starts; so after a stop the same marks stand for the same rows. Rows without a time go
-    with the very first batch.
+    Files that are new are planned at once, and the plan is noted in the consumer's ``_planned``
+    folder before any work starts; so after a stop the same numbers stand for the same rows.
+    ``in_time_order`` cuts all new files together, for a consumer that needs older rows first.
     """
-    spark, plan = rows.sparkSession, f"{consumer.path}/_planned"
-    marks = sorted(map(int, filesystem.list_folder(spark, plan)))
-    for mark in _new_marks(rows, time, max(marks, default=None), count):
-        filesystem.write_text(spark, f"{plan}/{mark}")
-        marks.append(mark)
-    done, arrived = set(consumer.done_batches()), F.col(time)
-    return [
-        (mark, _after(rows, time, previous).where((arrived <= _time_of(mark)) | arrived.isNull()))
-        for previous, mark in zip([None, *marks], marks)
-        if mark not in done
-    ]
+
+    def __init__(
+        self,
+        consumer: BatchedTable,
+        data_dir: str,
+        table: str,
+        in_time_order: bool = False,
+        least_batches: int = LEAST_BATCHES,
+    ):
+        self.spark, self.consumer, self.table = consumer.spark, consumer, table
+        self._root = filesystem.full_path(self.spark, locate_table(self.spark, data_dir, table))
+        check_stored_columns(self.spark, self._root, table)
+        self._files = self._list_files()
+        stored_bytes = sum(file.length for file in self._files.values())
+        self.batch_bytes = max(min(stored_bytes // least_batches, BATCH_BYTES), 1)
+        self.batches = self._extended_plan(in_time_order)
+
+    def pending(self) -> list[tuple[int, DataFrame]]:
+        """The number and the rows of each batch that the consumer has yet to take in."""
+        done = set(self.consumer.done_batches())
+        return [(n, self._rows(batch)) for n, batch in enumerate(self.batches) if n not in done]
+
+    def pending_spans(self) -> list[tuple[int, DataFrame]]:
+        """Like `pending`, for a consumer that reads the uncut files by other means."""
+        done = set(self.consumer.done_batches())
+        spans = ((n, batch) for n, batch in enumerate(self.batches) if batch.span)
+        return [(n, self._rows(batch)) for n, batch in spans if n not in done]
+
+    def cut_files(self) -> list[str]:
+        """The ``_metadata.file_path`` of the files that come in spans."""
+        cut = {name for batch in self.batches if batch.span for name in batch.files}
+        return [file.file_path for name, file in self._files.items() if name in cut]
+
+    def _list_files(self) -> dict[str, Row]:
+        """The table's files, oldest first, by their path below its folder."""
+        listing = self.spark.read.load(self._root, "binaryFile", recursiveFileLookup=True)
+        files = listing.select("modificationTime", "path", "length", "_metadata.file_path")
+        return {file.path.removeprefix(self._root): file for file in sorted(files.collect())}
+
+    def _extended_plan(self, in_time_order: bool) -> list[Batch]:
+        folder, batches, planned = f"{self.consumer.path}/_planned", [], {}
+        for entry in sorted(
+            filter(str.isdigit, filesystem.list_folder(self.spark, folder)), key=int
+        ):
+            plan = json.loads(filesystem.read_text(self.spark, f"{folder}/{entry}"))
+            batches += [Batch(*batch) for batch in plan["batches"]]
+            planned |= plan["sizes"]
+        for name, file in self._files.items():
+            if planned.get(name, file.length) != file.length:
+                raise ChangedFileError(f"{file.path} has changed; deliver new rows in a new file")
+        new = {name: file.length for name, file in self._files.items() if name not in planned}
+        if new:
+            added = list(self._spans(new) if in_time_order else self._by_size(new))
+            plan = json.dumps({"sizes": new, "batches": added})
+            filesystem.write_whole_text(self.spark, f"{folder}/{len(batches)}", plan)
+            batches += added
+        return batches
+
+    def _by_size(self, sizes: dict[str, int]) -> Iterator[Batch]:
+        group, total = [], 0
+        for name, size in sizes.items():
+            if group and total + size > self.batch_bytes:
+                yield Batch(group)
+                group, total = [], 0
+            if size >= _OVERSIZE * self.batch_bytes:
+                yield from self._spans({name: size})
+            else:
+                group.append(name)
+                total += size
+        if group:
+            yield Batch(group)
+
+    def _spans(self, sizes: dict[str, int]) -> Iterator[Batch]:
+        """Spans of about equally many rows; the first also takes those without a time."""
+        count = math.floor(sum(sizes.values()) / self.batch_bytes + 0.5)
+        cuts = []
+        if count > 1:
+            shares = [part / count for part in range(1, count)]
+            quantiles = F.percentile_approx(ARRIVAL_TIMES[self.table], shares, 100 * count)
+            cuts = self._rows(Batch(list(sizes))).agg(quantiles.cast("array<string>")).first()[0]
+        return (Batch(list(sizes), span) for span in pairwise([None, *(cuts or []), None]))
+
+    def _rows(self, batch: Batch) -> DataFrame:
+        paths = (filesystem.literal_pattern(self._root + name) for name in batch.files)
+        rows = self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(*paths)
+        time, (after, until) = F.col(ARRIVAL_TIMES[self.table]), batch.span or (None, None)
+        if after:
+            rows = rows.where(time > F.lit(after).cast("timestamp_ntz"))
+        if until:
+            rows = rows.where((time <= F.lit(until).cast("timestamp_ntz")) | time.isNull())
+        return rows

@@ -1,8 +1,16 @@
-"""The raw tables as Parquet, one ``<name>.parquet`` file or folder each in a data folder."""
+"""The raw tables as Parquet, one ``<name>.parquet`` file or folder each in a data folder.
 
+A folder called just ``<name>`` does as well, so the bronze layer can serve as a data folder.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from tapehouse import filesystem
 from tapehouse.schemas import TABLE_SCHEMAS
 
 
@@ -14,22 +22,62 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, table: str) -> str:
+    usual, bare = table_path(data_dir, table), f"{data_dir}/{table}"
+    return bare if not filesystem.exists(spark, usual) and filesystem.exists(spark, bare) else usual
+
+
+def _column_paths(kind: DataType, prefix: str = "") -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _column_paths(kind.elementType, prefix)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield prefix + field.name.lower()
+            yield from _column_paths(field.dataType, f"{prefix}{field.name.lower()}.")
+
+
+def _check_columns(schema: StructType, table: str) -> None:
+    """A missing column is an error, because it would otherwise read as null in every row."""
+    found = set(_column_paths(schema))
+    missing = [name for name in _column_paths(TABLE_SCHEMAS[table]) if name not in found]
+    outermost = [name for name in missing if name.rpartition(".")[0] not in missing]
+    if outermost:
+        raise SchemaError(f"{table} lacks the column(s) {', '.join(outermost)}")
+
+
+def check_stored_columns(spark: SparkSession, path: str, table: str) -> None:
+    """Raise `SchemaError` if the footer of the table's first file lacks a declared column."""
+    try:
+        _check_columns(spark.read.parquet(path).schema, table)
+    except AnalysisException as error:
+        has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files:
+            raise
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw table with its declared schema. No file is opened until a job runs."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """A raw table with exactly its declared columns."""
+    path, schema = locate_table(spark, data_dir, table), TABLE_SCHEMAS[table]
+    check_stored_columns(spark, path, table)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int
-) -> DataFrame:
-    """The files that lie or later land in a raw table's folder, as a stream, oldest first."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, **limit: int) -> DataFrame:
+    """The files that lie or later land in a raw table's folder, as a stream, oldest first.
+
+    ``limit`` is one of Spark's options ``maxFilesPerTrigger`` and ``maxBytesPerTrigger``.
+    """
+    path = locate_table(spark, data_dir, table)
+    if filesystem.is_file(spark, path):
+        # A stream refuses the name of a single file, but takes a pattern that matches it.
+        path = f"{filesystem.literal_pattern(path[:-1])}[{path[-1]}]"
     # By default Spark would silently skip a file that was written over a week before it landed.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def _typed_line(line: Column) -> Column:
@@ -37,17 +85,15 @@ def _typed_line(line: Column) -> Column:
     return line.withField("shares", shares).withField("price", line["price"].try_cast("double"))
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """``rows`` with exactly the columns and types of ``table``.
+def conform(rows: DataFrame, table: str, *further: StructField) -> DataFrame:
+    """``rows`` with exactly the columns and types of ``table``, and any ``further`` ones.
 
-    A missing column is an error, because it would otherwise read as null in every row. Text that
-    cannot be read as its column's type becomes null, and fractions of shares are cut off.
+    A missing column is an error. Text that cannot be read as its column's type becomes null, and
+    fractions of shares are cut off.
     """
+    _check_columns(rows.schema, table)
     found = {name.lower(): kind for name, kind in rows.dtypes}
     schema = TABLE_SCHEMAS[table]
-    missing = [name for name in schema.names if name not in found]
-    if missing:
-        raise SchemaError(f"{table} lacks the column(s) {', '.join(missing)}")
     typed = {}
     for field in schema:
         if found[field.name] == field.dataType.simpleString():
@@ -56,4 +102,4 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             typed[field.name] = F.transform(field.name, _typed_line)
         elif found[field.name] == "string":
             typed[field.name] = F.col(field.name).try_cast(field.dataType)
-    return rows.withColumns(typed).to(schema)
+    return rows.withColumns(typed).to(StructType([*schema, *further]))

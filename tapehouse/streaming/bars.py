@@ -18,7 +18,7 @@ from tapehouse.functions.times import (
 )
 from tapehouse.market.orders import PRICED_FIELDS, trades
 from tapehouse.operators.joins import lookup_join
-from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of
+from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_day
 from tapehouse.streaming.replay import Replay
 from tapehouse.streaming.runner import LiveJob
 from tapehouse.workspace import cached, materialized, output_folder, run_together
@@ -33,11 +33,11 @@ def _window_totals(trade_rows: DataFrame) -> DataFrame:
     slides = bar_totals(trade_rows, "ticker", slide)
     starts = (add_seconds("slide", -back) for back in range(0, WINDOW_LENGTH, WINDOW_SLIDE))
     covered = slides.withColumn("window_start", F.explode(F.array(*starts))).drop("slide")
-    return covered.withColumn("month", month_label("window_start"))
+    return with_day(covered, "window_start")
 
 
 def _add_windows(totals: DataFrame) -> DataFrame:
-    return add_bars(totals, "ticker", "window_start", "month").select("*", vwap())
+    return add_bars(totals, "ticker", "window_start", "day").select("*", vwap())
 
 
 class SlidingVwap(LiveJob):
@@ -49,13 +49,13 @@ class SlidingVwap(LiveJob):
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(trades(orders).select("timestamp", *PRICED_FIELDS), folder)
         schema = _add_windows(_window_totals(self.stream)).schema
-        self.windows = MergeTable(self.spark, folder, self.name, schema)
+        self.windows = MergeTable(self.spark, folder, self.name, schema, "day")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         self.windows.merge(batch, _window_totals(rows), _add_windows)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("month", "turnover")
+        return self.windows.read().drop("day", "turnover")
 
 
 def stream_sliding_vwap(

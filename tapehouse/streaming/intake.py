@@ -1,7 +1,7 @@
 """Taking each order in once, however long after the original a copy arrives.
 
-A copy is filed under the same month as its original. So a batch is checked against one narrow
-column of the months it touches, and no list of everything ever seen has to be held in memory.
+A copy is filed under the same day as its original. So a batch is checked against one narrow
+column of the days it touches, and no list of everything ever seen has to be held in memory.
 """
 
 from functools import partial
@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.times import month_label, parse_time
+from tapehouse.functions.times import parse_time
 from tapehouse.market.orders import LINE_FIELDS, line_count, order_volume
 from tapehouse.operators.joins import unseen
 from tapehouse.schemas import TABLE_SCHEMAS
-from tapehouse.sinks.tables import AppendTable, partitions_of
+from tapehouse.sinks.tables import AppendTable, partitions_of, with_day
 from tapehouse.sources.order_json import parse_order
 from tapehouse.streaming.runner import LiveJob
 from tapehouse.workspace import cached, run_together
@@ -24,7 +24,7 @@ _HEADER = ("timestamp", "transaction_id", "user_id")
 def _append_unseen(table: AppendTable, batch: int, rows: DataFrame, key: str) -> DataFrame:
     """Append and return the ``rows``, one per key, whose key no earlier batch has stored."""
     with cached(rows):
-        history = table.read(before=batch).where(F.col("month").isin(partitions_of(rows)))
+        history = table.read(before=batch, days=partitions_of(rows, "day"))
         return table.append(batch, unseen(rows, history, [key]))
 
 
@@ -37,12 +37,9 @@ class OrderDedup(LiveJob):
     def __init__(self, orders: DataFrame, folder: str):
         unidentified = F.when(F.col("transaction_id").isNull(), F.col("doc_id")).alias("doc_id")
         content = F.to_json(F.struct(*_HEADER, "transactions", unidentified))
-        filing = {
-            "fingerprint": F.unhex(F.sha2(content, 256)),
-            "month": month_label(parse_time("timestamp")),
-        }
-        super().__init__(orders.withColumns(filing), folder)
-        self.orders = AppendTable(self.spark, folder, self.name, self.stream.schema, ["month"])
+        fingerprinted = orders.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
+        super().__init__(with_day(fingerprinted, parse_time("timestamp")), folder)
+        self.orders = AppendTable(self.spark, folder, self.name, self.stream.schema, ["day"])
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         document = F.struct(*(name for name in rows.columns if name != "fingerprint"))
@@ -77,7 +74,7 @@ def feed_lines(messages: DataFrame) -> DataFrame:
     has_lines = F.array_size(order["transactions"]) > 0
     status = F.when(order.isNull(), "malformed").when(has_lines, "ok").otherwise("no_lines")
     return (
-        messages.withColumn("order", parse_order("payload"))
+        messages.withColumn("order", parse_order(messages.sparkSession, "payload"))
         .withColumns({"status": status, "order": F.when(has_lines, order)})
         .select(
             "message_id",
@@ -100,10 +97,10 @@ class FeedIngest(LiveJob):
     sources = {"order_feed": TABLE_SCHEMAS["order_feed"].names}
 
     def __init__(self, messages: DataFrame, folder: str):
-        super().__init__(messages.withColumn("month", month_label("received_at")), folder)
+        super().__init__(with_day(messages, "received_at"), folder)
         lines = feed_lines(messages)
         rejected = lines.drop(*_HEADER, *LINE_FIELDS)
-        self.bronze = AppendTable(self.spark, folder, "feed_bronze", self.stream.schema, ["month"])
+        self.bronze = AppendTable(self.spark, folder, "feed_bronze", self.stream.schema, ["day"])
         self.trades = AppendTable(self.spark, folder, self.name, lines.drop("payload").schema)
         self.quarantine = AppendTable(self.spark, folder, "feed_quarantine", rejected.schema)
 

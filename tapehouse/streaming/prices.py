@@ -1,33 +1,39 @@
 """Live jobs on the price feed: a quote board, and alerts for trades far from the market."""
 
-from decimal import Decimal
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapehouse.functions.money import exact
 from tapehouse.functions.times import (
     HOUR,
     add_seconds,
     clock_interval,
+    day_label,
     day_of,
     hour_start,
-    month_label,
 )
 from tapehouse.market.orders import trades
 from tapehouse.market.prices import quotes, ticker_days, usable_prices
 from tapehouse.operators.joins import lookup_join, unseen
 from tapehouse.operators.ranking import top_k
+from tapehouse.operators.tiles import tiled_join
 from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_bucket
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import cached, run_together
+from tapehouse.workspace import cached, materialized, run_together
 
 # A trade is far from a feed price if they differ by more than this share of the latter.
-ALERT_DISTANCE = Decimal("0.05")
+ALERT_DISTANCE = Fraction(5, 100)
 # Feed prices are grouped into bands that are about 2% wide.
 _BANDS_PER_LOG_UNIT = 50
 _FEED_COLUMNS = ("timestamp", "ticker", "price")
+_ALERTS = """
+    doc_id bigint, line_no int, feed_time timestamp_ntz, feed_price double, ticker string,
+    price double
+"""
 
 
 def _quotes_in_play(prices: DataFrame) -> DataFrame:
@@ -92,33 +98,43 @@ def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
 
     A feed price allows trades from its ``floor`` to its ``ceiling``. A trade is first held against
     the tightest limits in each band of feed prices, and meets the single prices only of bands
-    whose limits it breaks. So the work follows the number of alerts.
+    whose limits it breaks. So the work follows the number of alerts. That join is cut into tiles,
+    since a busy hour of one ticker has few rows but very many alerts.
     """
+    # Prices are scaled by the distance's denominator, which keeps the limits exact.
+    margin, whole = ALERT_DISTANCE.as_integer_ratio()
     hour, quoted = hour_start("feed_time"), exact("feed_price")
     banded = feed.select(
         "ticker",
         "feed_time",
         "feed_price",
-        (quoted * F.lit(1 - ALERT_DISTANCE)).alias("floor"),
-        (quoted * F.lit(1 + ALERT_DISTANCE)).alias("ceiling"),
+        (quoted * (whole - margin)).alias("floor"),
+        (quoted * (whole + margin)).alias("ceiling"),
         F.floor(F.log("feed_price") * _BANDS_PER_LOG_UNIT).alias("band"),
         F.explode(F.array(hour, add_seconds(hour, HOUR))).alias("hour"),
     )
     band_keys = ["ticker", "hour", "band"]
     bands = banded.groupBy(*band_keys).agg(
-        F.max("floor").alias("floor"), F.min("ceiling").alias("ceiling")
+        F.max("floor").alias("floor"),
+        F.min("ceiling").alias("ceiling"),
+        F.count("*").alias("quotes"),
     )
-    is_far = ~F.col("exact_price").between(F.col("floor"), F.col("ceiling"))
+    is_far = ~F.col("scaled_price").between(F.col("floor"), F.col("ceiling"))
     by_hour = trade_rows.withColumns(
-        {"hour": clock_interval("timestamp"), "exact_price": exact("price")}
+        {"hour": clock_interval("timestamp"), "scaled_price": exact("price") * whole}
     )
     suspects = lookup_join(by_hour, bands, ["ticker", "hour"]).where(is_far)
+    suspects = materialized(suspects.drop("floor", "ceiling"))
+    sizes = suspects.groupBy(*band_keys).agg(
+        F.greatest(F.count("*"), F.max("quotes")).alias("size")
+    )
+    sides = (lookup_join(side, sizes, band_keys) for side in (suspects, banded))
     traded_at = F.col("timestamp")
     return (
-        lookup_join(suspects.drop("floor", "ceiling"), banded, band_keys)
+        tiled_join(*sides, band_keys, "size", keep_apart=True)
         .where((traded_at >= F.col("feed_time")) & (traded_at < add_seconds("feed_time", HOUR)))
         .where(is_far)
-        .select("doc_id", "line_no", "feed_time", "feed_price", "ticker", "price")
+        .select(*StructType.fromDDL(_ALERTS).names)
     )
 
 
@@ -132,21 +148,21 @@ class PriceAlerts(LiveJob):
     sources = {"order_docs": ("doc_id", "timestamp", "transactions"), "stock_prices": _FEED_COLUMNS}
 
     def __init__(self, orders: DataFrame, prices: DataFrame, folder: str):
-        month = month_label("timestamp").alias("month")
-        traded = trades(orders).select("doc_id", "line_no", "ticker", "timestamp", "price", month)
-        quoted = usable_prices(prices).select(*_FEED_COLUMNS, month)
+        day = day_label("timestamp").alias("day")
+        traded = trades(orders).select("doc_id", "line_no", "ticker", "timestamp", "price", day)
+        quoted = usable_prices(prices).select(*_FEED_COLUMNS, day)
         feed = quoted.withColumnsRenamed({"timestamp": "feed_time", "price": "feed_price"})
         super().__init__(traded.unionByName(feed, allowMissingColumns=True), folder)
-        self.trades = AppendTable(self.spark, folder, "alert_trades", traded.schema, ["month"])
-        self.feed = AppendTable(self.spark, folder, "alert_feed", feed.schema, ["month"])
-        self.alerts = AppendTable(self.spark, folder, self.name, price_alerts(traded, feed).schema)
+        self.trades = AppendTable(self.spark, folder, "alert_trades", traded.schema, ["day"])
+        self.feed = AppendTable(self.spark, folder, "alert_feed", feed.schema, ["day"])
+        self.alerts = AppendTable(self.spark, folder, self.name, StructType.fromDDL(_ALERTS))
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         is_trade, feed_key = F.col("feed_time").isNull(), self.feed.schema.names
         with cached(rows):
-            nearby = F.col("month").isin(self._months_within_reach(rows))
-            old_trades = self.trades.read(before=batch).where(nearby)
-            old_feed = self.feed.read(before=batch).where(nearby)
+            nearby = self._days_within_reach(rows)
+            old_trades = self.trades.read(before=batch, days=nearby)
+            old_feed = self.feed.read(before=batch, days=nearby)
             feed = unseen(rows.where(~is_trade).select(*feed_key).distinct(), old_feed, feed_key)
             writes = [
                 partial(self.trades.append, batch, rows.where(is_trade)),
@@ -157,9 +173,9 @@ class PriceAlerts(LiveJob):
         self.alerts.append(batch, by_new_trades.unionByName(price_alerts(old_trades, new_feed)))
 
     @staticmethod
-    def _months_within_reach(rows: DataFrame) -> list[str]:
+    def _days_within_reach(rows: DataFrame) -> list[str]:
         partner_time = F.coalesce(add_seconds("feed_time", HOUR), add_seconds("timestamp", -HOUR))
-        return partitions_of(rows, F.explode(F.array("month", month_label(partner_time))))
+        return partitions_of(rows, F.explode(F.array("day", day_label(partner_time))))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,65 +1,54 @@
 """Stored tables as streams, to bring a live job up to date with the history so far."""
 
-import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tapehouse import filesystem
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable
-from tapehouse.sources.arrivals import DEFAULT_BATCHES, pending_batches
-from tapehouse.sources.tables import read_table, stream_table
-
-# The column that stands for arrival when a table is replayed.
-ARRIVAL_TIMES = {
-    "order_docs": "received_at",
-    "order_feed": "received_at",
-    "market_index": "timestamp",
-    "stock_prices": "timestamp",
-}
-
-
-def _files_per_batch(rows: DataFrame) -> int:
-    """An even share of the files that still leaves some for each of the batches."""
-    files = len(rows.inputFiles())
-    return max(min(math.ceil(files / DEFAULT_BATCHES), (files - 1) // (DEFAULT_BATCHES - 1)), 1)
+from tapehouse.sources.arrivals import Arrivals
+from tapehouse.sources.tables import stream_table
+from tapehouse.workspace import run_together
 
 
 class Replay:
-    """Streams some ``columns`` of a raw table in several batches, each row once over all runs.
+    """Streams some ``columns`` of a raw table in bounded batches, each row once over all runs.
 
-    Where the table's own files won't do, its rows are delivered to an inbox below ``folder``,
-    span by span of their arrival times.
+    A file stream cannot take part of a file. So whatever has to be cut into spans is delivered to
+    an inbox below ``folder`` first.
     """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, folder: str, table: str, columns: Sequence[str]
     ):
         self.spark, self.data_dir, self.table, self.columns = spark, data_dir, table, columns
-        self.rows = read_table(spark, data_dir, table)
-        self.inbox = AppendTable(spark, f"{folder}/inbox", table, self.rows.select(*columns).schema)
+        schema = StructType([TABLE_SCHEMAS[table][name] for name in columns])
+        self.inbox = AppendTable(spark, f"{folder}/inbox", table, schema)
 
     def in_any_order(self) -> DataFrame:
-        """The whole table as a stream. If it has enough files, it is read where it lies."""
-        has_enough_files = len(self.rows.inputFiles()) >= DEFAULT_BATCHES
-        if has_enough_files and not filesystem.exists(self.spark, self.inbox.path):
-            files = _files_per_batch(self.rows)
-            return stream_table(self.spark, self.data_dir, self.table, files).select(*self.columns)
-        # With equally many files in every span, a batch is a span and touches few months.
-        files = max(self.rows.rdd.getNumPartitions(), 2)
-        for mark, span in self._outstanding():
-            self.inbox.append(mark, span.repartition(files))
-        return self.inbox.read_stream(maxFilesPerTrigger=_files_per_batch(self.inbox.read()))
+        """The whole table as a stream. Each file that fits a batch is read where it lies."""
+        arrivals = Arrivals(self.inbox, self.data_dir, self.table)
+        spans = arrivals.pending_spans()
+        run_together(self.spark, (partial(self.inbox.append, *span) for span in spans))
+        files_per_span = len(self.inbox.read().inputFiles()) // max(
+            len(self.inbox.done_batches()), 1
+        )
+        delivered = self.inbox.read_stream(maxFilesPerTrigger=max(files_per_span, 1))
+        files = stream_table(
+            self.spark, self.data_dir, self.table, maxBytesPerTrigger=arrivals.batch_bytes
+        )
+        uncut = files.where(~F.col("_metadata.file_path").isin(arrivals.cut_files()))
+        return uncut.select(*self.columns).unionByName(delivered)
 
     def in_arrival_order(self, start: Callable[[], StreamingQuery]) -> None:
         """Deliver one span at a time, and let a query on the inbox catch up after each."""
-        outstanding = self._outstanding()
-        for mark, span in outstanding:
-            self.inbox.append(mark, span)
+        spans = Arrivals(self.inbox, self.data_dir, self.table, in_time_order=True).pending()
+        for span in spans:
+            self.inbox.append(*span)
             start().awaitTermination()
-        if not outstanding:
+        if not spans:
             start().awaitTermination()
-
-    def _outstanding(self) -> list[tuple[int, DataFrame]]:
-        return pending_batches(self.rows, ARRIVAL_TIMES[self.table], self.inbox)

@@ -4,25 +4,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.sources.tables import read_tables, stream_table
 from tapehouse.streaming.replay import Replay
-from tapehouse.workspace import output_folder
+from tapehouse.workspace import output_folder, scratch_space
 
 # A backlog is worked off in micro-batches of at most this many files per table.
 FILES_PER_BATCH = 1000
 
 
-def start_query(
-    writer: DataStreamWriter, folder: str, name: str, interval: str | None = None
-) -> StreamingQuery:
-    """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    located = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    return located.trigger(**trigger).start()
-
-
 class LiveJob(ABC):
     """Keeps tables in ``folder`` current from streams, which may come from any source.
 
@@ -49,17 +40,26 @@ class LiveJob(ABC):
         """The stored result as it stands."""
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        writer = self.stream.writeStream.foreachBatch(self.take_batch)
-        return start_query(writer, self.folder, self.name, interval)
+        """Run a batch every ``interval``, like ``"1 minute"``; without one, catch up and stop."""
+
+        def take_and_release(rows: DataFrame, batch: int) -> None:
+            with scratch_space(self.spark):
+                self.take_batch(rows, batch)
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.stream.writeStream.foreachBatch(take_and_release).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{self.name}")
 
     @classmethod
     def following(
         cls, spark: SparkSession, data_dir: str, folder: str, files_per_batch: int = FILES_PER_BATCH
     ) -> "LiveJob":
         """The job on the files that land in the raw tables' folders, ready to `start`."""
+        # Fails at once if the files that are there already lack a column.
+        read_tables(spark, data_dir, *cls.sources)
         streams = (
-            stream_table(spark, data_dir, table, files_per_batch).select(*columns)
-            for table, columns in cls.sources.items()
+            stream_table(spark, data_dir, table, maxFilesPerTrigger=files_per_batch).select(*names)
+            for table, names in cls.sources.items()
         )
         return cls(*streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
 
@@ -71,6 +71,7 @@ class LiveJob(ABC):
             Replay(spark, data_dir, folder, table, columns).in_any_order()
             for table, columns in cls.sources.items()
         )
-        job = cls(*streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
-        job.start().awaitTermination()
+        with scratch_space(spark):
+            job = cls(*streams, folder, *read_tables(spark, data_dir, *cls.fixed_tables))
+            job.start().awaitTermination()
         return job.result()

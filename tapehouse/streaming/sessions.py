@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.times import MINUTE, add_seconds, clock_interval, month_label, wall_clock
+from tapehouse.functions.times import MINUTE, add_seconds, clock_interval, day_label, wall_clock
 from tapehouse.market.orders import account_orders, order_volume
 from tapehouse.sinks.tables import MergeTable, partitions_of
 from tapehouse.streaming.runner import LiveJob
@@ -23,7 +23,7 @@ def _fragments(orders: DataFrame) -> DataFrame:
             F.count("*").alias("order_count"),
             F.sum("volume").alias("volume"),
         )
-        .withColumn("month", month_label("session_start"))
+        .withColumn("day", day_label("session_start"))
         .drop("interval")
     )
 
@@ -42,12 +42,12 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
             F.sum("order_count").alias("order_count"),
             F.sum("volume").alias("volume"),
         )
-        .withColumn("month", month_label("session_start"))
+        .withColumn("day", day_label("session_start"))
     )
 
 
 class UserSessions(LiveJob):
-    """Sessions, filed by the month of their start. A late order may join two into one."""
+    """Sessions, filed by the day of their start. A late order may join two into one."""
 
     name = "user_sessions"
     sources = {"order_docs": ("timestamp", "user_id", "transactions")}
@@ -56,32 +56,32 @@ class UserSessions(LiveJob):
         volume = order_volume(F.filter("transactions.shares", lambda shares: shares > 0))
         stream = account_orders(orders.select("user_id", "timestamp", volume.alias("volume")))
         super().__init__(stream, folder)
-        self.sessions = MergeTable(self.spark, folder, self.name, _fragments(stream).schema)
+        self.sessions = MergeTable(self.spark, folder, self.name, _fragments(stream).schema, "day")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(_fragments(rows)) as fragments:
             self.sessions.rewrite(
                 batch,
-                self._months_affected(fragments),
-                lambda stored: _join_fragments(stored.unionByName(fragments)),
+                self._days_affected(fragments),
+                lambda stored: self.sessions.filed(_join_fragments(stored.unionByName(fragments))),
             )
 
-    def _months_affected(self, fragments: DataFrame) -> list[str]:
-        """The fragments' months, and those of the stored sessions that reach into them."""
-        months, earliest = fragments.agg(F.collect_set("month"), F.min("session_start")).first()
-        if not months:
+    def _days_affected(self, fragments: DataFrame) -> list[str]:
+        """The fragments' days, and those of the stored sessions that reach into them."""
+        days, earliest = fragments.agg(F.collect_set("day"), F.min("session_start")).first()
+        if not days:
             return []
-        first = month_label(add_seconds("session_start", -MAX_PAUSE))
-        last = month_label(add_seconds("session_end", MAX_PAUSE))
+        first = day_label(add_seconds("session_start", -MAX_PAUSE))
+        last = day_label(add_seconds("session_end", MAX_PAUSE))
         reaching = self.sessions.read().where(
-            ~F.col("month").isin(months)
+            ~F.col("day").isin(days)
             & (F.col("session_end") >= add_seconds(wall_clock(earliest), -MAX_PAUSE))
-            & F.exists(F.lit(months), lambda month: month.between(first, last))
+            & F.exists(F.lit(days), lambda day: day.between(first, last))
         )
-        return sorted(months + partitions_of(reaching))
+        return sorted(days + partitions_of(reaching, "day"))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("month")
+        return self.sessions.read().drop("day")
 
 
 def stream_user_sessions(

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import decimals_as_doubles, ratio
-from tapehouse.functions.times import day_label, month_label, months_among, time_label
 from tapehouse.plans.reports import daily_rows
 from tapehouse.plans.silver import (
     SILVER_COLUMNS,
     add_trade_totals,
     enrich,
+    filed_trade_totals,
     index_totals,
-    trade_totals,
 )
-from tapehouse.sinks.tables import MergeTable, Transformation, partitions_of
+from tapehouse.sinks.tables import MergeTable, with_day
 from tapehouse.streaming.runner import LiveJob
-from tapehouse.workspace import cached, materialized, run_together
+from tapehouse.workspace import materialized, run_together
 
 _ORDER_COLUMNS = ("timestamp", "received_at", "transactions")
 
 
 def _totals_table(orders: DataFrame, folder: str, name: str) -> MergeTable:
-    return MergeTable(orders.sparkSession, folder, name, trade_totals(orders).schema)
+    return MergeTable(orders.sparkSession, folder, name, filed_trade_totals(orders).schema, "day")
 
 
 def _add_priced_totals(totals: DataFrame) -> DataFrame:
@@ -38,11 +37,11 @@ class HourlyTrades(LiveJob):
 
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(orders.select(*_ORDER_COLUMNS), folder)
-        schema = _add_priced_totals(trade_totals(orders)).schema
-        self.hours = MergeTable(self.spark, folder, self.name, schema)
+        schema = _add_priced_totals(filed_trade_totals(orders)).schema
+        self.hours = MergeTable(self.spark, folder, self.name, schema, "day")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        self.hours.merge(batch, trade_totals(rows), _add_priced_totals)
+        self.hours.merge(batch, filed_trade_totals(rows), _add_priced_totals)
 
     def result(self) -> DataFrame:
         stored = self.hours.read()
@@ -75,22 +74,19 @@ class DailyReport(LiveJob):
         self.companies, self.hourly_ticks = companies, materialized(index_totals(index))
         self.totals = _totals_table(orders, folder, f"{self.name}_totals")
         schema = self._report_rows(self.totals.read()).schema
-        self.report = MergeTable(self.spark, folder, self.name, schema)
+        self.report = MergeTable(self.spark, folder, self.name, schema, "day")
 
     def _report_rows(self, totals: DataFrame) -> DataFrame:
         days = daily_rows(enrich(totals, self.companies, self.hourly_ticks))
-        return days.withColumn("month", month_label("date"))
+        return with_day(days, "date")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(trade_totals(rows)) as changes:
-            days = partitions_of(changes, day_label("datetime"))
-            months = months_among(days)
-            self.totals.merge_into(batch, months, changes, add_trade_totals)
-        hours = self.totals.read(months).where(day_label("datetime").isin(days))
-        self.report.replace_where(batch, months, F.col("date").isin(days), self._report_rows(hours))
+        days = self.totals.merge(batch, filed_trade_totals(rows), add_trade_totals)
+        revised = self.report.filed(self._report_rows(self.totals.read(days)))
+        self.report.rewrite(batch, days, lambda _: revised)
 
     def result(self) -> DataFrame:
-        return decimals_as_doubles(self.report.read().drop("month"))
+        return decimals_as_doubles(self.report.read().drop("day"))
 
 
 def stream_daily_report(
@@ -104,20 +100,12 @@ def stream_daily_report(
 
 
 def _tick_totals(ticks: DataFrame) -> DataFrame:
-    return index_totals(ticks).withColumn("month", month_label("datetime"))
+    return with_day(index_totals(ticks), "datetime")
 
 
 def _add_tick_totals(totals: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("index_sum", "tick_count"))
-    return totals.groupBy("datetime", "month").agg(*sums)
-
-
-def _merge_hours(table: MergeTable, batch: int, totals: DataFrame, add: Transformation) -> list:
-    """Add a batch's hourly totals to the stored ones, and return those hours as text."""
-    with cached(totals):
-        hours = partitions_of(totals, time_label("datetime"))
-        table.merge_into(batch, months_among(hours), totals, add)
-    return hours
+    return totals.groupBy("datetime", "day").agg(*sums)
 
 
 class SilverHourly(LiveJob):
@@ -138,26 +126,27 @@ class SilverHourly(LiveJob):
         self.companies = companies
         self.trades = _totals_table(orders, folder, f"{self.name}_trades")
         tick_schema = _tick_totals(ticks).schema
-        self.ticks = MergeTable(self.spark, folder, f"{self.name}_ticks", tick_schema)
+        self.ticks = MergeTable(self.spark, folder, f"{self.name}_ticks", tick_schema, "day")
         schema = self._silver_rows(self.trades.read(), self.ticks.read()).schema
-        self.silver = MergeTable(self.spark, folder, self.name, schema)
+        self.silver = MergeTable(self.spark, folder, self.name, schema, "day")
 
     def _silver_rows(self, totals: DataFrame, hourly_ticks: DataFrame) -> DataFrame:
-        return enrich(totals, self.companies, hourly_ticks).select(*SILVER_COLUMNS, "month")
+        return enrich(totals, self.companies, hourly_ticks).select(*SILVER_COLUMNS, "day")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         ticks = rows.select(F.col("tick_time").alias("timestamp"), "index_value")
         merges = [
-            partial(_merge_hours, self.trades, batch, trade_totals(rows), add_trade_totals),
-            partial(_merge_hours, self.ticks, batch, _tick_totals(ticks), _add_tick_totals),
+            partial(self.trades.merge, batch, filed_trade_totals(rows), add_trade_totals),
+            partial(self.ticks.merge, batch, _tick_totals(ticks), _add_tick_totals),
         ]
-        hours = sorted(set().union(*run_together(self.spark, merges)))
-        months, changed = months_among(hours), time_label("datetime").isin(hours)
-        totals = (table.read(months).where(changed) for table in (self.trades, self.ticks))
-        self.silver.replace_where(batch, months, changed, self._silver_rows(*totals))
+        days = sorted(set().union(*run_together(self.spark, merges)))
+        revised = self.silver.filed(
+            self._silver_rows(self.trades.read(days), self.ticks.read(days))
+        )
+        self.silver.rewrite(batch, days, lambda _: revised)
 
     def result(self) -> DataFrame:
-        return decimals_as_doubles(self.silver.read().drop("month"))
+        return decimals_as_doubles(self.silver.read().drop("day"))
 
 
 def stream_silver_hourly(

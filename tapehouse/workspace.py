@@ -7,17 +7,21 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _changing_settings = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +43,25 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give the intermediate tables of a ``with`` block a folder that is released at its end.
+
+    Whatever is computed from them has to be written before then.
+    """
+    with filesystem.staging_folder(spark, shared_folder(spark), "scratch") as folder:
+        entered = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(entered)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the current `scratch_space`, or without one in the shared folder."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage; quick for summaries."""
     shared_folder(rows.sparkSession)
@@ -53,7 +76,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     from the start if it is within ``spark.sql.autoBroadcastJoinThreshold``, and shuffled if not.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -82,7 +105,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]
 
 

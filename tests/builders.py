@@ -71,9 +71,9 @@ def land_file(data_dir: str | Path, table: str, rows: list[tuple]) -> Path:
     return file
 
 
-def data_files(folder: str | Path) -> set[str]:
-    """The Parquet files below ``folder``. Spark gives every file that it writes a new name."""
-    return {str(path) for path in Path(folder).rglob("part-*.parquet")}
+def data_files(folder: str | Path) -> set[tuple[str, int]]:
+    """The Parquet files below ``folder``, each with the time at which it was written."""
+    return {(str(path), path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*.parquet")}
 
 
 @contextmanager

@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.plans.imports import import_market_files, import_order_files
-from tapehouse.plans.late_orders import backfill_silver, monthly_report_restatement, refresh_silver
+from tapehouse.plans.late_orders import (
+    IncrementalSilver,
+    backfill_silver,
+    monthly_report_restatement,
+)
 from tapehouse.plans.orders import CurrentOrders, nest_orders
 from tapehouse.plans.pricing import equal_weighted_index
 from tapehouse.plans.register import company_register_merge, merge_name_history, merge_register
@@ -43,13 +47,16 @@ def late(*hours: str) -> list[tuple]:
     return [order(hour, buy("ACME", 10, 1.01), received=MUCH_LATER) for hour in hours]
 
 
-def test_a_late_order_revises_its_hour_and_no_other_month(sources, out_dir):
-    refresh_silver(*sources(on_time()), out_dir)
-    october = data_files(f"{out_dir}/silver_incremental/month=2024-10")
-    silver = refresh_silver(*sources(on_time() + late(SEPTEMBER)), out_dir)
-    revised = silver.where("month = '2024-09'").select("avg_stock_price", "last_received_at")
+def test_a_late_order_revises_its_hour_and_rewrites_no_other_day(sources, out_dir):
+    orders, *fixed = sources(on_time())
+    silver = IncrementalSilver(*fixed, out_dir)
+    silver.merge(0, orders)
+    before = data_files(silver.table.path)
+    silver.merge(1, sources(late(OCTOBER))[0])
+    revised = silver.table.read(["2024-10-01"]).select("avg_stock_price", "last_received_at")
     assert_same_rows(revised, [(Decimal("1.01"), at(MUCH_LATER))])
-    assert october == data_files(f"{out_dir}/silver_incremental/month=2024-10") != set()
+    rewritten = data_files(silver.table.path) - before
+    assert len(before) == 3 and rewritten == data_files(f"{silver.table.path}/day=2024-10-01")
 
 
 def test_a_backfill_replaces_only_its_days(sources, out_dir):
@@ -163,7 +170,7 @@ def test_the_feed_keeps_raw_messages_and_the_payloads_of_broken_ones(spark, tmp_
     land_file(tmp_path, "order_feed", messages * 2)
     job = FeedIngest.following(spark, str(tmp_path), out_dir)
     job.start().awaitTermination()
-    assert_same_rows(job.bronze.read().drop("month"), messages)
+    assert_same_rows(job.bronze.read().drop("day"), messages)
     assert_same_rows(job.trades.read().select("message_id", "shares"), [(1, 10)])
     assert_same_rows(job.quarantine.read().select("status", "payload"), [("malformed", '{"tra')])
 

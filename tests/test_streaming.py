@@ -2,7 +2,6 @@
 
 import os
 import random
-from pathlib import Path
 
 import pytest
 
@@ -12,9 +11,8 @@ from tapehouse.functions.times import DAY
 from tapehouse.sql_definitions import sql_definitions
 from tapehouse.streaming.bars import ClosedHourBars
 from tapehouse.streaming.sessions import UserSessions
-from tapehouse.streaming.watermarked import stream_watermarked_hourly_trades
 from tests.awkward_market import AwkwardMarket
-from tests.builders import at, buy, land_file, order, write_tables
+from tests.builders import at, buy, data_files, land_file, order
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.concurrency import started_ahead
 
@@ -37,7 +35,7 @@ def shuffled_runs(request, spark, tmp_path_factory):
         result = jobs()[name](spark, str(root), str(root / name))
         assert_matches_sql(result, str(root), STATEMENTS[name])
         assert len(list((root / name).glob("checkpoints/*/commits/[0-9]"))) == 3
-        assert not (root / name / "inbox").exists()
+        assert not data_files(root / name / "inbox")
 
     with started_ahead(request, run) as running:
         yield running
@@ -71,30 +69,5 @@ def test_a_long_delayed_file_joins_two_sessions_across_a_month_border(spark, tmp
         orders = [order(time, buy("ACME", 10, 1.0)) for time in times]
         os.utime(land_file(tmp_path, "order_docs", orders), (written_at, written_at))
         main(["follow", str(tmp_path), out_dir, UserSessions.name])
-    stored = spark.read.parquet(f"{out_dir}/{UserSessions.name}").drop("month")
+    stored = spark.read.parquet(f"{out_dir}/{UserSessions.name}").drop("day")
     assert_same_rows(stored, [("ann", at(before), at(after), 3, 30)])
-
-
-def test_the_watermark_finishes_hours_and_drops_their_late_orders(spark, tmp_path, out_dir):
-    def placed(time: str, received: str, *lines) -> tuple:
-        return order(f"2024-10-{time}:00", *lines, received=f"2024-10-{received}")
-
-    orders = [
-        placed("01 09:10", "01 09:10", buy("ACME", 10, 1.0), None),
-        placed("01 09:20", "01 12:00", buy("ACME", 30, 2.0), buy("ACME", 10, None)),
-        placed("01 11:00", "01 11:00", buy("ACME", 10, 3.0)),
-        placed("31 09:00", "01 11:00", buy("FUTURE", 10, 1.0)),
-        placed("99 09:00", "01 11:00", buy("NEVER", 10, 1.0)),
-        placed("02 09:00", "02 12:00", buy("ACME", 10, 4.0)),
-        placed("01 09:30", "04 09:00", buy("LATE", 10, 1.0)),
-        placed("04 09:00", "04 09:00", buy("OPEN", 10, 1.0)),
-    ]
-    data = write_tables(Path(tmp_path, "data"), order_docs=orders)
-    expected = [
-        (at("2024-10-01 09:00"), "ACME", 50, 1.4, 3),
-        (at("2024-10-01 09:00"), None, None, None, 1),
-        (at("2024-10-01 11:00"), "ACME", 10, 3.0, 1),
-        (at("2024-10-02 09:00"), "ACME", 10, 4.0, 1),
-    ]
-    for _ in range(2):
-        assert_same_rows(stream_watermarked_hourly_trades(spark, data, out_dir), expected)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse import filesystem
-from tapehouse.sinks import tables
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable, MergeTable
-from tapehouse.sources.arrivals import pending_batches
-from tests.builders import data_files, frame, tick
+from tapehouse.sources import arrivals
+from tapehouse.sources.arrivals import Arrivals, ChangedFileError
+from tests.builders import data_files, land_file, tick
 from tests.comparison import assert_same_rows
 
 
@@ -42,36 +43,43 @@ def test_a_merge_counts_once_and_leaves_other_months_alone(totals, counts):
 
 
 @pytest.mark.parametrize(
-    ("module", "step", "calls_before_stop"),
-    [(filesystem, "write_text", 0), (tables, "_overwrite", 0), (filesystem, "write_text", 1)],
-    ids=["while staging", "before publishing", "after publishing"],
+    "moves_before_stop", range(4), ids=["staging", "ready", "half published", "published"]
 )
-def test_a_stopped_merge_counts_once(totals, counts, monkeypatch, module, step, calls_before_stop):
-    working, allowed = getattr(module, step), iter(range(calls_before_stop))
-
-    def stopping(*arguments):
-        if next(allowed, None) is None:
+def test_a_stopped_merge_counts_once(totals, counts, monkeypatch, moves_before_stop):
+    move_files, allowed = filesystem.move_files, iter(range(moves_before_stop))
+
+    def stopping(spark, source, target, moves):
+        for name, new_name in moves.items():
+            if next(allowed, None) is None:
+                raise Stopped
+            move_files(spark, source, target, {name: new_name})
+        if len(moves) > 1:
             raise Stopped
-        working(*arguments)
 
+    changes = counts(("a", 3, "2024-09"), ("a", 5, "2024-10"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(module, step, stopping)
-        totals.merge(1, counts(("a", 5, "2024-10")), add_up)
-    totals.merge(1, counts(("a", 5, "2024-10")), add_up)
+        patch.setattr(filesystem, "move_files", stopping)
+        totals.merge(1, changes, add_up)
+    totals.merge(1, changes, add_up)
     totals.merge(2, counts(("a", 10, "2024-10")), add_up)
-    assert_same_rows(totals.read(), [("a", 1, "2024-09"), ("a", 17, "2024-10")])
+    assert_same_rows(totals.read(), [("a", 4, "2024-09"), ("a", 17, "2024-10")])
+    assert not data_files(f"{totals.path}/_staged")
 
 
-def test_reading_during_a_merge_writes_nothing(totals, counts, monkeypatch):
-    overwrite, seen_meanwhile = tables._overwrite, []
+def test_reading_during_a_merge_writes_nothing_and_rows_are_written_once(
+    totals, counts, monkeypatch
+):
+    move_files, seen_meanwhile, staged = filesystem.move_files, set(), set()
 
     def read_first(*arguments):
-        seen_meanwhile.append(totals.read().agg(F.sum("n")).first()[0])
-        overwrite(*arguments)
+        seen_meanwhile.add(totals.read().agg(F.sum("n")).first()[0])
+        staged.update(written for _, written in data_files(f"{totals.path}/_staged"))
+        move_files(*arguments)
 
-    monkeypatch.setattr(tables, "_overwrite", read_first)
+    monkeypatch.setattr(filesystem, "move_files", read_first)
     totals.merge(1, counts(("a", 5, "2024-10")), add_up)
-    assert seen_meanwhile == [3]
+    assert seen_meanwhile == {3}
+    assert staged == {written for _, written in data_files(f"{totals.path}/month=2024-10")}
 
 
 def test_a_month_can_lose_all_its_rows(spark, totals):
@@ -88,17 +96,37 @@ def test_appending_a_batch_again_replaces_it(spark, counts, out_dir):
     assert_same_rows(table.read(before=1).select("key"), [("a",)])
 
 
-def test_planned_batches_keep_their_rows_when_more_arrive(spark, out_dir):
-    early = [(None, None), *(tick(f"2024-10-0{day}") for day in range(1, 8))]
-    later = [tick("2024-12-24")]
-    rows = frame(spark, "market_index", early)
-    inbox = AppendTable(spark, out_dir, "inbox", rows.schema)
-    planned = pending_batches(rows, "timestamp", inbox)
-    assert len(planned) == 3
+@pytest.fixture
+def inbox(spark, out_dir) -> AppendTable:
+    return AppendTable(spark, out_dir, "inbox", TABLE_SCHEMAS["market_index"])
+
+
+def test_planned_batches_keep_their_rows_when_older_ones_arrive(inbox, tmp_path):
+    first = [(None, None), *(tick(f"2024-10-0{day}") for day in range(1, 8))]
+    later = [tick("2024-12-24"), tick("2024-10-07"), tick("2020-01-01"), (None, None)]
+    land_file(tmp_path, "market_index", first)
+    planned = Arrivals(inbox, str(tmp_path), "market_index").pending()
+    assert [number for number, _ in planned] == [0, 1, 2]
     inbox.append(*planned[0])
 
-    resumed = pending_batches(frame(spark, "market_index", early + later), "timestamp", inbox)
-    assert [mark for mark, _ in resumed[:2]] == [mark for mark, _ in planned[1:]]
+    land_file(tmp_path, "market_index", later)
+    resumed = Arrivals(inbox, str(tmp_path), "market_index").pending()
+    assert [number for number, _ in resumed[:3]] == [1, 2, 3]
     for batch in resumed:
         inbox.append(*batch)
-    assert_same_rows(inbox.read(), early + later)
+    assert_same_rows(inbox.read(), first + later)
+
+
+def test_batches_are_bounded_by_bytes(inbox, tmp_path, monkeypatch):
+    files = [land_file(tmp_path, "market_index", [tick("2024-10-01")]) for _ in range(12)]
+    monkeypatch.setattr(arrivals, "BATCH_BYTES", 2 * files[0].stat().st_size)
+    batches = Arrivals(inbox, str(tmp_path), "market_index").pending()
+    assert [rows.count() for _, rows in batches] == [2] * 6
+
+
+def test_a_file_that_changes_after_it_was_planned_is_an_error(inbox, tmp_path):
+    file = land_file(tmp_path, "market_index", [tick("2024-10-01")])
+    Arrivals(inbox, str(tmp_path), "market_index")
+    file.write_bytes(file.read_bytes() * 2)
+    with pytest.raises(ChangedFileError, match=file.name):
+        Arrivals(inbox, str(tmp_path), "market_index")
