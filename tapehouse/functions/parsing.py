@@ -1,6 +1,6 @@
 """Strict readers for text from outside. Bad text gives null, never an error."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions import ColumnOrName, as_column, with_value
@@ -8,6 +8,8 @@ from tapehouse.functions import ColumnOrName, as_column, with_value
 # A decimal numeral has digits with an optional sign and point: no exponent, unit or spaces.
 _NUMERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _JSON_NUMBER_OR_QUOTED_NUMERAL = rf'\A{_NUMERAL}(?:E-?\d+)?\z|(?<=\A"){_NUMERAL}(?="\z)'
+# A parsed value may take 128 MB, and takes at most five times as much as its text.
+_SURELY_PARSABLE_BYTES = 24 << 20
 
 
 def parse_numeral(text: ColumnOrName) -> Column:
@@ -16,20 +18,28 @@ def parse_numeral(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_NUMERAL}\z"), text.try_cast("double"))
 
 
-def parse_json_document(text: ColumnOrName, schema: str) -> Column:
+def parse_json_document(spark: SparkSession, text: ColumnOrName, schema: str) -> Column:
     """Exactly one JSON value read as ``schema``; a part of another shape becomes null.
 
     Spark's parser stops after the first value and overlooks whatever follows it. So the text is
     parsed as the first element of an array whose second must be the text's own hash, which
     trailing text cannot imitate.
+
+    Of a repeated key the last value counts; Spark offers that only as a setting, which is made
+    here. Well-formed text that is too large for Spark's parser is an error, not a broken text.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
     def unseal(parsed: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", schema))
+        is_large = parsed.isNull() & (F.octet_length(text) > _SURELY_PARSABLE_BYTES)
+        complaint = F.raise_error("A JSON text is too large for Spark to parse; split its file")
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", schema)).when(
+            is_large & (F.json_array_length(sealed) == 2), complaint
+        )
 
     return with_value(F.try_parse_json(sealed), unseal)
 

@@ -16,16 +16,18 @@ from tapehouse.workspace import output_folder
 # From the least to the most trusted.
 CHANNELS = ("broker", "file", "feed", "store")
 
-_CONTENT = ("channel", "received_at", "timestamp", "user_id", "transactions")
-_PRECEDENCE = ("trust", "received_at", "doc_id", "message_id", "file_id", "position")
+_CONTENT = ("doc_id", "channel", "received_at", "timestamp", "user_id", "transactions")
+_PRECEDENCE = ("trust", "received_at", "message_id", "file_id", "position", "doc_id")
 
 
 def offered_orders(
     documents: DataFrame, messages: DataFrame, files: DataFrame, broker_lines: DataFrame
 ) -> DataFrame:
     """Every readable version of every order, in one shape, with its ``channel``."""
-    fed = messages.distinct().withColumn("order", evaluated_once(parse_order("payload")))
-    filed = files.select("*", F.posexplode(parse_order_array("content")).alias("position", "order"))
+    spark = documents.sparkSession
+    fed = messages.distinct().withColumn("order", evaluated_once(parse_order(spark, "payload")))
+    listed = F.posexplode(parse_order_array(spark, "content"))
+    filed = files.select("*", listed.alias("position", "order"))
     by_channel = {
         "broker": nest_lines(broker_lines.dropna(subset="transaction_id")),
         "file": filed.select("file_id", "position", "order.*"),
@@ -42,10 +44,14 @@ def consolidate(offered: DataFrame) -> DataFrame:
     """Each order once: the latest version from its most trusted channel, and how many there were.
 
     Orders without a ``transaction_id`` cannot be matched with anything, so they all stay.
+    A version from outside the store gets a negative ``doc_id``, hashed from where it came from, and
+    so the same one in every run.
     """
     precedence = F.struct(*_PRECEDENCE)
+    made_id = F.xxhash64("transaction_id", precedence).bitwiseOR(F.lit(-(1 << 63)))
     return (
-        offered.groupBy("transaction_id", F.when(F.col("transaction_id").isNull(), precedence))
+        offered.withColumn("doc_id", F.coalesce("doc_id", made_id))
+        .groupBy("transaction_id", F.when(F.col("transaction_id").isNull(), precedence))
         .agg(
             F.max_by(F.struct(*_CONTENT), precedence).alias("winner"),
             F.count("*").alias("versions"),

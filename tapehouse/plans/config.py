@@ -1,4 +1,4 @@
-"""Settings of a warehouse run: where the three sources are, and where the output goes."""
+"""Settings of a warehouse run: where the sources are, and where the output goes."""
 
 import os
 import re
@@ -8,9 +8,11 @@ from dataclasses import MISSING, dataclass, fields
 from typing import Any
 
 from tapehouse.plans.silver import SILVER_SOURCES
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sources.connectors import DocumentSource, FileSource, JdbcSource, Source
 
 SOURCE_KINDS = {"files": FileSource, "jdbc": JdbcSource, "documents": DocumentSource}
+OPTIONAL_SOURCES = [table for table in TABLE_SCHEMAS if table not in SILVER_SOURCES]
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 
@@ -30,15 +32,17 @@ class WarehouseConfig:
     def from_mapping(cls, settings: Mapping[str, Any]) -> "WarehouseConfig":
         """Read ``output_path``, optionally ``reports_in_parts``, and one section per source table.
 
+        The three sources of silver are required; any other raw table is captured in bronze too.
         A section has a ``kind`` from `SOURCE_KINDS` and the fields of that kind of source. The
         optional section ``spark`` holds settings for a new session, such as the connector jars.
         """
         problems = [] if settings.get("output_path") else ["output_path is not set"]
-        for table in SILVER_SOURCES:
+        tables = [*SILVER_SOURCES, *(table for table in OPTIONAL_SOURCES if table in settings)]
+        for table in tables:
             problems += _section_problems(table, settings.get(table) or {})
         if problems:
             raise ConfigError("; ".join(problems))
-        sources = {table: _source(**settings[table]) for table in SILVER_SOURCES}
+        sources = {table: _source(**settings[table]) for table in tables}
         in_parts = settings.get("reports_in_parts", False)
         return cls(sources, settings["output_path"], in_parts, settings.get("spark", {}))
 

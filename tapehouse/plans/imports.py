@@ -15,6 +15,7 @@ from tapehouse.functions.money import exact_value
 from tapehouse.functions.statistics import total
 from tapehouse.functions.times import parse_time
 from tapehouse.operators.unions import stacked
+from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable
 from tapehouse.sources.market_csv import DATASET_FIELDS, RECORD_FIELDS, csv_lines, parse_lines
 from tapehouse.sources.order_json import parse_order_array
@@ -25,7 +26,8 @@ _ORDER_LEDGER = (
     "file_id bigint, accepted boolean, order_count bigint, timed_orders bigint, "
     "line_count bigint, volume bigint, turnover double"
 )
-_VALUE_COLUMNS = {"market_index": "index_value", "stock_prices": "price"}
+_VALUE_COLUMNS = {"market_index": "delivered_value", "stock_prices": "price"}
+_IMPORTED_INDEX = "imported_market_index"
 _REJECTED_LINES = "rejected_market_lines"
 
 
@@ -57,7 +59,7 @@ def import_order_files(files: DataFrame, folder: str) -> DataFrame:
     accepted = F.col("accepted")
     parsed = materialized(
         _new_files(files, ledger, batch)
-        .withColumn("orders", parse_order_array("content"))
+        .withColumn("orders", parse_order_array(files.sparkSession, "content"))
         .withColumn("accepted", F.col("orders").isNotNull())
         .withColumn("orders", F.coalesce("orders", F.array()))
         .withColumn("content", F.when(~accepted, F.col("content")))
@@ -100,6 +102,7 @@ def import_market_files(files: DataFrame, folder: str) -> DataFrame:
     """Import ``(file_id, dataset, content)`` CSV files and return every line imported so far.
 
     Good lines go to ``imported_<dataset>``, bad ones with their text to ``rejected_market_lines``.
+    The index is stored in its declared decimal type, beside the unrounded ``delivered_value``.
     """
     schema = StructType.fromDDL("file_id bigint")
     ledger = AppendTable(files.sparkSession, folder, "market_file_ledger", schema)
@@ -112,6 +115,8 @@ def import_market_files(files: DataFrame, folder: str) -> DataFrame:
         .withColumnRenamed("value", _VALUE_COLUMNS.get(dataset, "value"))
         for dataset, fields in DATASET_FIELDS.items()
     }
+    level = F.col("delivered_value").try_cast(TABLE_SCHEMAS["market_index"]["index_value"].dataType)
+    outputs[_IMPORTED_INDEX] = outputs[_IMPORTED_INDEX].withColumn("index_value", level)
     outputs[_REJECTED_LINES] = lines.where(~accepted).drop("accepted", *RECORD_FIELDS)
     return _imported_lines(_commit(ledger, batch, lines.select("file_id").distinct(), outputs))
 

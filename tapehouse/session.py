@@ -12,8 +12,6 @@ SESSION_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # JSON allows a key to occur twice in an object; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A live job builds the same plans for every micro-batch. These let it reuse the compiled code,
     # and spare it recording the Python line behind every column.
     "spark.sql.artifact.isolation.enabled": "false",

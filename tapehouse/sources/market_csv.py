@@ -18,6 +18,7 @@ RECORD_FIELDS = ("timestamp", "ticker", "company_name", "value")
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 # Spark's parser fails the whole job on a line with more fields than this.
 _MAX_FIELDS = 20480
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for dataset, fields in DATASET_FIELDS.items()
     ]
     text = F.col("text")
-    is_parsable = F.regexp_count("line", F.lit(",")) < _MAX_FIELDS
+    separators = F.regexp_count(F.regexp_replace("line", _QUOTED_FIELD, ""), F.lit(","))
+    is_parsable = separators < _MAX_FIELDS
     typed = lines.withColumn("text", F.when(is_parsable, F.coalesce(*by_dataset))).withColumns(
         {
             "timestamp": parse_time(text["timestamp"]),

@@ -4,7 +4,7 @@ Unknown keys are ignored and missing ones are null. Shares and prices may be num
 numerals. A bad value becomes null and leaves the rest of its order intact.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions import ColumnOrName, with_value
@@ -30,11 +30,11 @@ def _typed_orders(orders: Column) -> Column:
     return F.when(F.forall(orders, F.isnotnull), F.transform(orders, _typed_order))
 
 
-def parse_order(text: ColumnOrName) -> Column:
+def parse_order(spark: SparkSession, text: ColumnOrName) -> Column:
     """The order in a message; null unless the text is one well-formed JSON object."""
-    return with_value(parse_json_document(text, _RAW_ORDER), _typed_order)
+    return with_value(parse_json_document(spark, text, _RAW_ORDER), _typed_order)
 
 
-def parse_order_array(text: ColumnOrName) -> Column:
+def parse_order_array(spark: SparkSession, text: ColumnOrName) -> Column:
     """The orders in a file; null unless the text is one well-formed JSON array of objects."""
-    return with_value(parse_json_document(text, f"array<{_RAW_ORDER}>"), _typed_orders)
+    return with_value(parse_json_document(spark, text, f"array<{_RAW_ORDER}>"), _typed_orders)

@@ -107,7 +107,7 @@ def test_a_message_must_be_exactly_one_json_object(spark):
     # These texts are corrupted on purpose.
     broken = [None, "", "null", "[{}]", '{"a": 1', "{} {}", '{"a": 1} x', "{'a': 1}", "{}, 1"]
     cases = {"{}": True, ' {"memo": "}{"}\n': True} | dict.fromkeys(broken, False)
-    assert_gives(spark, parse_order("text").isNotNull(), "text string", cases)
+    assert_gives(spark, parse_order(spark, "text").isNotNull(), "text string", cases)
 
 
 def test_correlation_with_a_constant_is_null(spark):
