@@ -1,7 +1,7 @@
 """Column expressions: time, money, parsing and statistics, all from Spark's built-ins."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree that stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, cut toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -35,6 +35,8 @@ def within_days(time: ColumnOrName, first_day: date, last_day: date) -> Column:
     Valid times sort as text, so this works on unparsed ones too, and then reaches the files.
     """
     time = as_column(time)
+    if last_day == date.max:
+        return time >= str(first_day)
     return (time >= str(first_day)) & (time < str(last_day + timedelta(days=1)))
 
 

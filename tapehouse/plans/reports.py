@@ -7,14 +7,17 @@ ticker traded. For a price weighted over the whole period see `period_vwap_rollu
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions import any_of
 from tapehouse.functions.money import decimals_as_doubles, mean_in_cents
-from tapehouse.functions.times import day_label, quarter_label, time_label
+from tapehouse.functions.times import day_label, quarter_label, time_label, within_days
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver
 from tapehouse.sinks.csv_files import read_written_csv, write_csv_file, write_csv_folder
+from tapehouse.sinks.tables import partitions_of
 from tapehouse.sources.tables import read_tables
 from tapehouse.workspace import output_folder
 
@@ -75,23 +78,25 @@ class Report:
         """The first rows, which Spark finds without sorting the rest."""
         return decimals_as_doubles(self.sorted_rows(silver).limit(rows))
 
-    def write(self, silver: DataFrame, folder: str, in_parts: bool = False) -> DataFrame:
+    def write(
+        self, silver: DataFrame, folder: str, in_parts: bool = False, spans_lines: bool = True
+    ) -> DataFrame:
         """Write the file and return its rows.
 
         Prices print as ``149.7``, the index as ``22.80``. A report that is too large for one file
-        can be left ``in_parts``, as a folder of sorted files.
+        can be left ``in_parts``, as a folder of sorted files. ``spans_lines`` is `has_line_breaks`.
         """
         rows = self.sorted_rows(silver).withColumn("avg_price", F.col("avg_price").cast("double"))
-        if in_parts:
-            path = write_csv_folder(rows, folder, self.file_name.removesuffix(".csv"))
-        else:
-            path = write_csv_file(rows, folder, self.file_name)
-        return decimals_as_doubles(read_written_csv(rows.sparkSession, path, rows.schema))
+        if not in_parts:
+            return decimals_as_doubles(write_csv_file(rows, folder, self.file_name, spans_lines))
+        path = write_csv_folder(rows, folder, self.file_name.removesuffix(".csv"))
+        written = read_written_csv(rows.sparkSession, path, rows.schema, spans_lines)
+        return decimals_as_doubles(written)
 
-    def show(self, written: DataFrame, in_parts: bool = False) -> None:
+    def show(self, written: DataFrame, from_parts: bool = False) -> None:
         """Print the first rows. One file is read from its start, but parts in any order."""
         print(f"\nFirst rows of the {self.name} report:")
-        (written.orderBy(self.period, "ticker") if in_parts else written).show(PREVIEW_ROWS)
+        (written.orderBy(self.period, "ticker") if from_parts else written).show(PREVIEW_ROWS)
 
 
 HOURLY = Report("hourly", "datetime", hourly_rows)
@@ -101,10 +106,36 @@ FOURTH_QUARTER = Report("quarterly", "quarter", fourth_quarter_rows)
 REPORTS = (HOURLY, DAILY, MONTHLY, FOURTH_QUARTER)
 
 
-def _publish(report: Report, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    silver = build_silver(*read_tables(spark, data_dir, *SILVER_SOURCES))
-    written = report.write(silver, output_folder(spark, out_dir))
-    report.show(written)
+def has_line_breaks(companies: DataFrame) -> bool:
+    """Whether a report's field can span lines; all of its free text comes from the register."""
+    text = F.concat_ws("", "ticker", "company_name")
+    return not companies.where(text.rlike(r"[\r\n]")).isEmpty()
+
+
+def fourth_quarter_silver(orders: DataFrame, companies: DataFrame, index: DataFrame) -> DataFrame:
+    """The silver rows of October to December, with time bounds that reach the raw files.
+
+    Silver needs an index hour, so the index tells which years there are.
+    """
+    tick_year = F.year("timestamp")
+    autumn_ticks = index.where((F.quarter("timestamp") == 4) & tick_year.between(MINYEAR, MAXYEAR))
+    years = partitions_of(autumn_ticks, tick_year)
+    ranges = [within_days("timestamp", date(year, 10, 1), date(year, 12, 31)) for year in years]
+    in_autumn = any_of(ranges)
+    return build_silver(orders.where(in_autumn), companies, index.where(in_autumn))
+
+
+def _publish(
+    report: Report,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    silver_of: Callable[..., DataFrame] = build_silver,
+) -> DataFrame:
+    orders, companies, index = read_tables(spark, data_dir, *SILVER_SOURCES)
+    silver, spans_lines = silver_of(orders, companies, index), has_line_breaks(companies)
+    written = report.write(silver, output_folder(spark, out_dir), spans_lines=spans_lines)
+    report.show(written, from_parts=spans_lines)
     return written
 
 
@@ -138,7 +169,7 @@ def q4_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     A row covers one ticker from October to December, for the year-end close.
     """
-    return _publish(FOURTH_QUARTER, spark, data_dir, out_dir)
+    return _publish(FOURTH_QUARTER, spark, data_dir, out_dir, fourth_quarter_silver)
 
 
 def monthly_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators.unions import stacked
 from tapehouse.plans.bronze import extract_to_bronze
 from tapehouse.plans.config import WarehouseConfig
-from tapehouse.plans.reports import REPORTS
+from tapehouse.plans.reports import REPORTS, has_line_breaks
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver, write_silver
 from tapehouse.sources.tables import table_path
 from tapehouse.workspace import output_folder, run_together
@@ -18,15 +18,17 @@ def run_warehouse(spark: SparkSession, config: WarehouseConfig) -> DataFrame:
     """Fill the output folder and return the rows of all reports, by ``report`` and ``period``.
 
     Each source is read once, and all reports come from the one stored silver table. Every step
-    replaces its output, so a stopped run is repaired by running again.
+    replaces its output, so a stopped run is repaired by running again. `read_silver` returns the
+    silver rows afterwards, and ``<output folder>/bronze`` can be the data folder of any job.
     """
     folder = config.output_path
     bronze = extract_to_bronze(spark, config.sources, folder)
     silver = write_silver(build_silver(*(bronze[table] for table in SILVER_SOURCES)), folder)
-    writes = (partial(report.write, silver, folder, config.reports_in_parts) for report in REPORTS)
+    in_parts, spans_lines = config.reports_in_parts, has_line_breaks(bronze["company_info"])
+    writes = (partial(report.write, silver, folder, in_parts, spans_lines) for report in REPORTS)
     labelled = []
     for report, written in zip(REPORTS, run_together(spark, writes)):
-        report.show(written, config.reports_in_parts)
+        report.show(written, from_parts=in_parts or spans_lines)
         rows = written.withColumnRenamed(report.period, "period")
         labelled.append(rows.select(F.lit(report.name).alias("report"), "*"))
     return stacked(labelled)

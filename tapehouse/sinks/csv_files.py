@@ -1,13 +1,13 @@
 """CSV output: standard quoting, and text exactly as it is."""
 
 import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapehouse import filesystem
-from tapehouse.workspace import shared_folder
+from tapehouse.workspace import scratch_path, scratch_space
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -22,32 +22,39 @@ def write_csv_folder(rows: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
-    """Write ``rows``, in their order, as one CSV file with a header, and return its path.
+def write_csv_file(rows: DataFrame, folder: str, name: str, spans_lines: bool = True) -> DataFrame:
+    """Write ``rows``, in their order, as one CSV file with a header, and return them as written.
 
     All executors sort and format their share; only the finished parts are put end to end. The
     file replaces an older one in a final rename, so nobody sees it half written.
+
+    A file cannot be split for reading if a field ``spans_lines``. Unless the caller rules that
+    out, the parts are kept as scratch data and read side by side.
     """
     spark, path = rows.sparkSession, f"{folder}/{name}"
-    with filesystem.staging_folder(spark, shared_folder(spark), "csv") as staging:
-        rows.write.mode("append").options(**_DIALECT).csv(staging, lineSep="\n")
+    with nullcontext() if spans_lines else scratch_space(spark):
+        staging = scratch_path(spark, "csv")
+        rows.write.options(**_DIALECT).csv(staging, lineSep="\n")
         parts = _parts_in_order(filesystem.list_folder(spark, staging))
-        filesystem.write_text(spark, f"{staging}/header", ",".join(rows.columns) + "\n")
-        filesystem.join_files(spark, staging, ["header", *parts], path)
-    return path
-
-
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that were written to ``path``, exactly.
-
-    A file is read in parallel splits unless a field spans lines, which leaves a quote open.
-    """
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
+        filesystem.write_text(spark, f"{staging}/_header", ",".join(rows.columns) + "\n")
+        filesystem.join_files(spark, staging, ["_header", *parts], path, keep_parts=spans_lines)
+    if spans_lines:
+        return read_written_csv(spark, staging, rows.schema, header=False)
+    return read_written_csv(spark, path, rows.schema, spans_lines=False)
+
+
+def read_written_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    spans_lines: bool = True,
+    header: bool = True,
+) -> DataFrame:
+    """The rows that were written to ``path``, exactly."""
     # Null is written as nothing and empty text as "". Spark's reader keeps the two apart only if
     # it is given some other spelling for null.
     reader = spark.read.schema(schema).options(nullValue=uuid.uuid4().hex, **_DIALECT)
-    return reader.csv(path, header=True, multiLine=spans_lines)
+    return reader.csv(path, header=header, multiLine=spans_lines, lineSep="\n")
 
 
 def _parts_in_order(sizes: dict[str, int]) -> list[str]:

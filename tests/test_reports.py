@@ -102,12 +102,13 @@ def test_the_quarterly_file_has_each_years_fourth_quarter(spark, two_autumns, ou
 
 
 def test_a_rerun_replaces_the_file_and_leaves_nothing_else(spark, two_autumns, empty_dir, out_dir):
+    scratch = set(Path(shared_folder(spark)).iterdir())
     hourly_report(spark, two_autumns, out_dir)
     assert hourly_report(spark, empty_dir, out_dir).collect() == []
     (file,) = Path(out_dir).iterdir()
     assert file.name == "hourly_stock_data.csv"
     assert file.read_text() == "datetime,ticker,company_name,avg_price,volume,market_index\n"
-    assert not list(Path(shared_folder(spark)).glob("csv.*"))
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
 
 
 def test_a_report_in_parts_has_the_rows_of_the_single_file(spark, awkward_dir, out_dir):
@@ -134,6 +135,10 @@ def test_a_file_from_many_tasks_is_sorted_and_keeps_names(spark, out_dir, monkey
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, apart):
-        file = write_csv_file(unsorted.orderBy("time"), out_dir, "names.csv")
+        written = write_csv_file(unsorted.orderBy("time"), out_dir, "names.csv")
+        write_csv_file(unsorted.orderBy("time"), out_dir, "names.csv", spans_lines=False)
+    assert_same_rows(written, rows)
+    assert written.rdd.getNumPartitions() > 1
+    file = f"{out_dir}/names.csv"
     assert list(map(tuple, read_written_csv(spark, file, unsorted.schema).collect())) == rows
     assert [path.name for path in Path(out_dir).iterdir()] == ["names.csv"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapehouse.catalog import jobs
 from tapehouse.operators.joins import lookup_join, unseen
 from tapehouse.operators.ranking import top_k
-from tapehouse.plans.reports import fourth_quarter_rows
+from tapehouse.plans.reports import fourth_quarter_rows, fourth_quarter_silver
 from tapehouse.plans.silver import SILVER_SOURCES, build_silver, write_silver
 from tapehouse.sources.tables import read_tables
 from tapehouse.workspace import (
@@ -56,6 +56,16 @@ def test_the_fourth_quarter_reads_only_its_months(silver, out_dir, plan_of):
     assert re.search(r"PartitionFilters: .*IN \(10,11,12\)", plan)
 
 
+def test_the_fourth_quarter_of_every_year_reaches_both_raw_sources(spark, sample_dir, plan_of):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(fourth_quarter_silver(*read_tables(spark, sample_dir, *SILVER_SOURCES)))
+    bounds = ".*".join(
+        rf"GreaterThanOrEqual\(timestamp,{year}-10-01.*LessThan\(timestamp,{year + 1}-01-01"
+        for year in (2023, 2024)
+    )
+    assert len(re.findall(f"PushedFilters: .*{bounds}", plan)) == 2
+
+
 def test_a_date_range_reaches_the_order_files(spark, sample_dir, plan_of):
     plan = plan_of(jobs()["session_orders"](spark, sample_dir))
     assert "GreaterThanOrEqual(timestamp,2024-10-01), LessThan(timestamp,2025-01-01)" in plan
