@@ -51,6 +51,7 @@ def trading_hours(span: DataFrame, holidays: DataFrame) -> DataFrame:
     hour = F.col("hour")
     return (
         trading_days(span, holidays)
+        .repartition("day")
         .withColumn("hour", F.explode(hours))
         .select(
             add_seconds(F.col("day").cast("timestamp_ntz"), hour * HOUR).alias("datetime"),

@@ -22,10 +22,11 @@ def control_totals(losses: DataFrame, reports: DataFrame) -> DataFrame:
 
     The losses are counted line by line from the raw orders, independently of the silver table. A
     quarter is ``balanced`` if every report that covers it shows booked minus dropped volume.
+    Volume without a readable time is booked, and dropped, under the quarter ``unknown``.
     """
-    booked = losses.where(F.col("month") != UNKNOWN_MONTH).withColumnRenamed("month", "period")
-    is_quarterly = F.col("report") == FOURTH_QUARTER.name
-    quarter = F.when(is_quarterly, F.col("period")).otherwise(quarter_label("period"))
+    booked = losses.withColumnRenamed("month", "period")
+    is_label = (F.col("report") == FOURTH_QUARTER.name) | (F.col("period") == UNKNOWN_MONTH)
+    quarter = F.when(is_label, F.col("period")).otherwise(quarter_label("period"))
     by_quarter = stacked([booked, reports]).groupBy(quarter.alias("quarter"))
     totals = by_quarter.agg(
         total("volume", where=F.col("outcome").isNotNull()).alias("booked_volume"),

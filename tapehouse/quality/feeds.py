@@ -29,26 +29,23 @@ def feed_gaps(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     Trading hours are numbered consecutively, so nights, weekends and holidays neither count nor
     break a run, and the missing hours never have to be listed.
     """
-    calendar = Window.orderBy("hour_no")
-    hours = trading_hours(observed_span(prices), holidays).withColumns(
-        {
-            "hour_before": F.lag("datetime").over(calendar),
-            "hour_after": F.lead("datetime").over(calendar),
-        }
-    )
     covered = usable_prices(prices).select("ticker", clock_interval("timestamp").alias("datetime"))
+    hours = materialized(trading_hours(observed_span(usable_prices(prices)), holidays))
     ticker_hours = Window.partitionBy("ticker").orderBy("hour_no")
     missing = F.col("hour_no") - F.lag("hour_no").over(ticker_hours) - 1
-    return (
+    gaps = (
         lookup_join(covered.distinct(), hours, ["datetime"])
         .select(
             "ticker",
-            F.lag("hour_after").over(ticker_hours).alias("gap_start"),
-            F.col("hour_before").alias("gap_end"),
+            (F.col("hour_no") - missing).alias("first_no"),
+            (F.col("hour_no") - 1).alias("last_no"),
             missing.cast("bigint").alias("missing_hours"),
         )
         .where(F.col("missing_hours") > 0)
     )
+    gaps = lookup_join(gaps, hours.toDF("gap_start", "first_no"), ["first_no"])
+    gaps = lookup_join(gaps, hours.toDF("gap_end", "last_no"), ["last_no"])
+    return gaps.select("ticker", "gap_start", "gap_end", "missing_hours")
 
 
 def price_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +126,7 @@ def screen_quotes(prices: DataFrame) -> DataFrame:
         "timestamp",
         "price",
         ((lower + upper) / 2).alias("local_median"),
-        ((size >= MIN_NEIGHBOURHOOD) & F.coalesce(far_off, F.lit(True))).alias("is_outlier"),
+        ((size >= MIN_NEIGHBOURHOOD) & far_off).alias("is_outlier"),
     )
 
 

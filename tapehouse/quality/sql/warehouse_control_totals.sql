@@ -1,11 +1,11 @@
 WITH quarters AS (
-    SELECT year(ts) || ' Q' || quarter(ts) AS quarter, coalesce(sum(shares), 0)::BIGINT AS booked,
+    SELECT coalesce(year(ts) || ' Q' || quarter(ts), 'unknown') AS quarter,
+        coalesce(sum(shares), 0)::BIGINT AS booked,
         coalesce(sum(shares) FILTER (
             ticker IN (SELECT ticker FROM company_info)
             AND date_trunc('hour', ts) IN (SELECT datetime FROM index_hours)
         ), 0)::BIGINT AS kept
     FROM lines
-    WHERE ts IS NOT NULL
     GROUP BY 1
 )
 SELECT quarter, booked AS booked_volume, booked - kept AS dropped_volume, kept AS hourly_volume,
