@@ -1,14 +1,16 @@
 """Which tickers an account is likely to trade next.
 
-The model scores a ticker by its popularity, the share of accounts that trade it, plus a boost from
-each of the account's few *favourites*: how much more often that favourite's other fans trade the
-ticker. It is sparse, with a fixed number of favourites per account and boosts per favourite, so
-training and scoring grow with the holdings rather than with accounts times tickers.
+A ticker's score is its popularity, the share of accounts that trade it, plus the account's taste
+for it. Tastes are learnt from all holdings by implicit alternating least squares (Hu, Koren and
+Volinsky 2008), with more confidence in those that were traded more often.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.times import wall_clock
@@ -18,77 +20,79 @@ from tapehouse.models import TRAINING_END
 from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.ranking import top_k
 from tapehouse.operators.series import with_row_index
-from tapehouse.operators.unions import stacked
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import materialized
+from tapehouse.workspace import materialized, ship_with_tasks
 
-FAVOURITES = 3
-BOOSTS_PER_FAVOURITE = 40
-# Boosts are shrunk as if every favourite had this many more fans, all of them average.
-_PRIOR_FANS = 5
+ship_with_tasks(__name__)
 
-_HOLDING = ["user_id", "ticker"]
-
-
-def _popularity(history: DataFrame) -> DataFrame:
-    """``(ticker, popularity, rank)``, with rank 0 for the most popular."""
-    accounts = history.agg(F.count_distinct("user_id")).scalar()
-    tickers = history.groupBy("ticker").agg(F.count("*").alias("accounts"))
-    shares = tickers.select("ticker", (F.col("accounts") / accounts).alias("popularity"))
-    falling = shares.withColumn("rarity", -F.col("popularity"))
-    return with_row_index(falling, ["rarity", "ticker"], "rank").drop("rarity")
+TASTE_FACTORS = 8
+# Scores are computed in tiles of so many accounts by so many tickers.
+TILE_SIDE = 2048
 
-
-def _favourites(history: DataFrame, tickers: DataFrame) -> DataFrame:
-    """What each account trades often and others don't, with weights that add up to 1."""
-    distinctive = F.col("trades") * -F.log("popularity")
-    rated = lookup_join(history, tickers, ["ticker"])
-    weight = F.col("trades") / F.sum("trades").over(Window.partitionBy("user_id"))
-    return top_k(rated, ["user_id"], [distinctive.desc(), "ticker"], FAVOURITES).select(
-        "user_id", F.col("ticker").alias("favourite"), weight.alias("weight")
+_HOLDING = ["user_id", "ticker"]
+_HOLDINGS_PER_BLOCK = 1_000_000
+_SCORES = "user_id string, ticker string, score double"
+
+
+def _numbered(history: DataFrame, key: str, number: str) -> DataFrame:
+    """Each value of ``key`` with its ``count`` of holdings and a ``number`` from 0."""
+    counted = with_row_index(history.groupBy(key).count(), [key], number)
+    return counted.withColumn(number, F.col(number).cast("int"))
+
+
+def _best_in_tile(accounts: pd.DataFrame, tickers: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each account's best tickers of one tile, without those that it holds."""
+    tickers = tickers.sort_values("item")
+    tastes = np.stack(accounts["features"]).astype(float) @ np.stack(tickers["features"]).T
+    scores = tastes + tickers["popularity"].to_numpy()
+    for row, held in zip(scores, accounts["held"]):
+        row[held - tickers["item"].iloc[0]] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    picks = pd.DataFrame(
+        {
+            "user_id": accounts["user_id"].to_numpy().repeat(best.shape[1]),
+            "ticker": tickers["ticker"].to_numpy()[best.ravel()],
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
     )
-
-
-def _boosts(history: DataFrame, favourites: DataFrame, tickers: DataFrame) -> DataFrame:
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    shared = lookup_join(history, favourites, ["user_id"]).groupBy("favourite", "ticker").count()
-    surplus = F.col("count") - F.col("fans") * F.col("popularity")
-    raised = (
-        lookup_join(lookup_join(shared, fans, ["favourite"]), tickers, ["ticker"])
-        .select("favourite", "ticker", (surplus / (F.col("fans") + _PRIOR_FANS)).alias("boost"))
-        .where((F.col("boost") > 0) & (F.col("ticker") != F.col("favourite")))
+    return picks[np.isfinite(picks["score"])]
+
+
+def _scores(history: DataFrame, count: int) -> DataFrame:
+    accounts, tickers = _numbered(history, "user_id", "user"), _numbered(history, "ticker", "item")
+    numbered = lookup_join(lookup_join(history, accounts, ["user_id"]), tickers, ["ticker"])
+    ratings = materialized(numbered.select("user", "item", F.col("trades").alias("rating")))
+    learner = ALS(rank=TASTE_FACTORS, regParam=0.1, implicitPrefs=True, seed=0)
+    model = learner.setNumBlocks(ratings.count() // _HOLDINGS_PER_BLOCK + 2).fit(ratings)
+
+    account_count, ticker_count = accounts.count(), tickers.count()
+    held = ratings.groupBy("user").agg(F.collect_list("item").alias("held"))
+    in_tile = F.filter("held", lambda item: F.floor(item / TILE_SIDE) == F.col("column"))
+
+    def tiled(rows: DataFrame, number: str, own: str, other: str, others: int) -> DataFrame:
+        tiles = F.sequence(F.lit(0), F.lit((others - 1) // TILE_SIDE).cast("bigint"))
+        placed = rows.withColumn(own, F.floor(F.col(number) / TILE_SIDE))
+        return placed.withColumn(other, F.explode(tiles))
+
+    accounts = accounts.join(model.userFactors.toDF("user", "features"), "user").join(held, "user")
+    tickers = tickers.join(model.itemFactors.toDF("item", "features"), "item")
+    tickers = tickers.withColumn("popularity", F.col("count") / account_count)
+    return (
+        tiled(accounts, "user", "row", "column", ticker_count)
+        .withColumn("held", in_tile)
+        .groupBy("row", "column")
+        .cogroup(tiled(tickers, "item", "column", "row", account_count).groupBy("row", "column"))
+        .applyInPandas(lambda left, right: _best_in_tile(left, right, count), _SCORES)
     )
-    strongest = [F.desc("boost"), "ticker"]
-    return top_k(raised, ["favourite"], strongest, BOOSTS_PER_FAVOURITE).drop("place")
 
 
 def recommend(history: DataFrame, count: int = 5) -> DataFrame:
-    """Each account's best new tickers, from ``(user_id, ticker, trades)`` rows.
-
-    The result is the exact top of all candidates. A ticker without a boost scores its popularity,
-    and the best of those lie among as many leading ranks as the account has tickers, plus
-    ``count``.
-    """
-    tickers = _popularity(history)
-    favourites = materialized(_favourites(history, tickers))
-    boosted = lookup_join(favourites, _boosts(history, favourites, tickers), ["favourite"])
-    leading_ranks = F.sequence(F.lit(0), F.col("count") + count - 1)
-    reach = history.groupBy("user_id").count().withColumn("rank", F.explode(leading_ranks))
-    mentions = [
-        boosted.select(*_HOLDING, (F.col("weight") * F.col("boost")).alias("lift")),
-        lookup_join(reach, tickers, ["rank"]).select(*_HOLDING),
-        history.select(*_HOLDING, "trades"),
-    ]
-    lifts = (
-        stacked(mentions)
-        .groupBy(*_HOLDING)
-        .agg(F.sum("lift").alias("lift"), F.count("trades").alias("known"))
-        .where(F.col("known") == 0)
-    )
-    # Rounding keeps the order in which Spark added the lifts from deciding ties.
-    score = F.round(F.col("popularity") + F.coalesce("lift", F.lit(0.0)), 12)
-    scored = lookup_join(lifts, tickers, ["ticker"]).withColumn("score", score)
-    best = top_k(scored, ["user_id"], [F.desc("score"), "ticker"], count)
+    """Each account's exact best new tickers, from ``(user_id, ticker, trades)`` rows."""
+    if history.isEmpty():
+        scores = history.sparkSession.createDataFrame([], _SCORES)
+    else:
+        scores = _scores(history, count)
+    best = top_k(scores, ["user_id"], [F.desc("score"), "ticker"], count)
     return best.select("user_id", "place", "ticker", "score")
 
 
