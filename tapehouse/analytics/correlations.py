@@ -1,10 +1,11 @@
 """Tickers that move together. A correlation covers the days on which both have a return."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.statistics import correlation
@@ -21,9 +22,14 @@ ship_with_tasks(__name__)
 # The search aims at buckets of this many tickers, and at missing this share of the weakest twins.
 BUCKET_SIZE = 64
 MISS_RATE = 0.02
+MARKET_SAMPLE = 2_000
 
 _PAIR_SCHEMA = "ticker_a string, ticker_b string, common_days bigint, correlation double"
 _SEED = 0
+_BUCKET = ["band", "bucket"]
+# With more spare bits than this, the weakest twins of a crowded bucket would too often be parted.
+_SPARE_BITS = 3
+_MOST_COMMON_SHARE = 0.8
 
 
 def liquid_correlations(
@@ -67,21 +73,58 @@ def hashing_plan(tickers: int, threshold: float) -> tuple[int, int]:
     return bits, math.ceil(-math.log(MISS_RATE) / meet_in_band)
 
 
-def _bucket_numbers(vectors: pd.Series, bits: int, bands: int) -> pd.Series:
-    """For each band, on which side of its random hyperplanes each return series lies.
+def _directions(vectors: Sequence) -> np.ndarray:
+    """Two views of each series as a centred unit vector: as it is, and with its extremes trimmed.
 
-    A wild day dominates a series, but drops out of a pair that doesn't share that day. So each
-    series is hashed twice: as it is, and with its largest moves trimmed.
+    A wild day dominates a series, but drops out of a pair that doesn't share that day.
     """
-    returns = np.stack(vectors).astype(float)
+    returns = np.array(list(vectors), dtype=float)
     limit = np.nanquantile(np.abs(returns), 0.95, axis=1, keepdims=True)
-    planes = np.random.default_rng(_SEED).standard_normal((2, returns.shape[1], bands * bits))
     views = np.stack([returns, np.clip(returns, -limit, limit)])
     centred = np.nan_to_num(views - np.nanmean(views, axis=2, keepdims=True))
-    sides = (centred @ planes > 0).reshape(2, len(returns), bands, bits)
+    lengths = np.linalg.norm(centred, axis=2, keepdims=True)
+    return centred / np.where(lengths > 0, lengths, 1)
+
+
+def _signatures(vectors: pd.Series, market: np.ndarray, bits: int, bands: int) -> pd.Series:
+    """For each view and band, on which sides of random planes through ``market`` a series lies."""
+    residuals = _directions(vectors) - market
+    planes = np.random.default_rng(_SEED).standard_normal((2, residuals.shape[2], bands * bits))
+    sides = (residuals @ planes > 0).reshape(2, len(vectors), bands, bits)
     return pd.Series(list(np.hstack(sides @ (1 << np.arange(bits)))))
 
 
+def bucket_members(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``(ticker, band, bucket, count)`` for each bucket that a ticker shares with others.
+
+    All returns lean towards the market, so planes through the origin would leave most series on
+    one side. The market's direction, taken from a sample of `MARKET_SAMPLE` series, is therefore
+    removed first, and the bands are planned for the correlation that twins have left then. A
+    bucket that is crowded all the same is split by a few spare bits.
+    """
+    sample = vectors.orderBy(F.xxhash64("ticker")).limit(MARKET_SAMPLE).collect()
+    market = _directions([row.vector for row in sample] or [[0.0]]).mean(axis=1, keepdims=True)
+    common = min((market**2).sum(axis=2).max(), _MOST_COMMON_SHARE * threshold)
+    bits, bands = hashing_plan(vectors.count(), (threshold - common) / (1 - common))
+
+    @F.pandas_udf("array<bigint>")
+    def signatures(batch: pd.Series) -> pd.Series:
+        return _signatures(batch, market, bits + _SPARE_BITS, bands)
+
+    def with_counts(rows: DataFrame, unused_bits: Column) -> DataFrame:
+        low_bits = F.call_function("shiftleft", F.lit(1), unused_bits)
+        placed = rows.withColumn("bucket", F.col("signature") - F.col("signature") % low_bits)
+        counts = placed.groupBy(*_BUCKET).count().where(F.col("count") > 1)
+        return lookup_join(placed.drop("count"), counts, _BUCKET)
+
+    signed = checkpointed(vectors.select("ticker", signatures("vector").alias("signatures")))
+    bands_of = signed.select("ticker", F.posexplode("signatures").alias("band", "signature"))
+    coarse = with_counts(bands_of, F.lit(_SPARE_BITS))
+    halvings = F.ceil(F.log2(F.col("count") / (2 * BUCKET_SIZE))).cast("int")
+    unused = _SPARE_BITS - F.least(F.greatest(halvings, F.lit(0)), F.lit(_SPARE_BITS))
+    return with_counts(coarse, unused).drop("signature")
+
+
 def _twins_in_tile(tile: pd.DataFrame, threshold: float, min_days: int) -> pd.DataFrame:
     """The true twins among a tile's tickers, by masked matrix products."""
     left, right = (tile[tile["part"] == tile[side]] for side in ("tile_row", "tile_column"))
@@ -116,24 +159,14 @@ def twin_pairs(prices: DataFrame, threshold: float = 0.9, min_days: int = 60) ->
     series, _ = daily_vectors(long_return_series(prices, min_days), "ticker", "daily_return")
     # Flat series correlate with nothing, and would all crowd into one bucket.
     vectors = series.where(F.array_min("vector") < F.array_max("vector"))
-    bits, bands = hashing_plan(vectors.count(), threshold)
-
-    @F.pandas_udf("array<bigint>")
-    def buckets(batch: pd.Series) -> pd.Series:
-        return _bucket_numbers(batch, bits, bands)
-
-    bucket = ["band", "bucket"]
-    hashed = checkpointed(vectors.withColumn("buckets", buckets("vector")))
-    members = hashed.select("ticker", "vector", F.posexplode("buckets").alias(*bucket))
-    sizes = members.groupBy(*bucket).count().where(F.col("count") > 1)
     parts = tile_count(F.col("count"))
     ends, pair = ("part", "other_part"), ("ticker_a", "ticker_b")
     return (
-        lookup_join(members, sizes, bucket)
+        lookup_join(bucket_members(vectors, threshold), vectors, ["ticker"])
         .withColumn("part", F.pmod(F.hash("ticker"), parts))
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumns({"tile_row": F.least(*ends), "tile_column": F.greatest(*ends)})
-        .groupBy(*bucket, "tile_row", "tile_column")
+        .groupBy(*_BUCKET, "tile_row", "tile_column")
         .applyInPandas(lambda tile: _twins_in_tile(tile, threshold, min_days), _PAIR_SCHEMA)
         .where(F.col("ticker_a") != F.col("ticker_b"))
         .groupBy(F.least(*pair).alias("ticker_a"), F.greatest(*pair).alias("ticker_b"))

@@ -6,15 +6,17 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse.analytics import correlations
-from tapehouse.analytics.correlations import approx_twin_tickers, hashing_plan
+from tapehouse.analytics.correlations import approx_twin_tickers, bucket_members, hashing_plan
 from tapehouse.analytics.sketches import (
     approx_distinct_traders,
     approx_heavy_traders,
     approx_trade_value_quantiles,
 )
 from tapehouse.operators.tiles import tile_count
+from tapehouse.workspace import materialized
 from tests.awkward_market import NAN
 from tests.builders import at, write_tables
 from tests.comparison import ask
@@ -102,3 +104,21 @@ def test_the_twin_search_grows_far_slower_than_all_pairs():
     tickers = 10_000_000
     bits, bands = hashing_plan(tickers, 0.9)
     assert bands * tickers / 2**bits < tickers / 1000
+
+
+def test_a_market_factor_does_not_crowd_the_buckets(spark):
+    chance, twins, comparisons = np.random.default_rng(7), 200, {}
+    market, sectors = chance.normal(size=100), chance.normal(size=(10, 100))
+    for size in (2_000, 16_000):
+        factors = 0.8 * market + 0.4 * sectors[np.arange(size) % 10]
+        series = factors + chance.normal(size=factors.shape)
+        series[twins : 2 * twins] = series[:twins] + chance.normal(0, 0.6, (twins, 100))
+        vectors = spark.createDataFrame(
+            enumerate(series.tolist()), "ticker int, vector array<double>"
+        )
+        members = materialized(bucket_members(vectors, 0.9))
+        comparisons[size] = members.agg(F.sum(F.col("count") - 1)).first()[0] / 2
+        planted = members.where(F.col("ticker") < 2 * twins)
+        met = planted.groupBy((F.col("ticker") % twins).alias("pair"), "band", "bucket").count()
+        assert met.where("count = 2").select("pair").distinct().count() > 0.9 * twins
+    assert comparisons[16_000] / comparisons[2_000] < 8**1.5
