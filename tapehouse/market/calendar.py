@@ -20,6 +20,10 @@ def in_market_hours(time: str) -> Column:
     return F.hour(time).between(FIRST_HOUR, LAST_HOUR)
 
 
+def is_weekday(day: str) -> Column:
+    return F.weekday(day) < _SATURDAY
+
+
 def fixed_span(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """A span for `trading_days` from two dates."""
     return spark.range(0, 1, 1, 1).select(
@@ -39,7 +43,7 @@ def trading_days(span: DataFrame, holidays: DataFrame) -> DataFrame:
     return (
         span.where(F.col("first_day") <= F.col("last_day"))
         .select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
-        .where(F.weekday("day") < _SATURDAY)
+        .where(is_weekday("day"))
         .join(holidays.select(F.col("holiday_date").alias("day")), "day", "left_anti")
         .withColumn("trading_day_no", F.row_number().over(Window.orderBy("day")))
     )
