@@ -24,6 +24,7 @@ BATCHED_JOBS = [
     "monthly_report_restatement",
     "company_register_merge",
     "company_name_history",
+    "dormant_account_erasure",
 ]
 # A run is lost when it is about to note a batch as done for the first, fourth and eighth time.
 STOPS = (1, 4, 8)
