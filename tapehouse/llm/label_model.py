@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 MOST_VOTERS = 18
 
-_ROUNDS = 100
-# The first round takes so many votes as proof, and fewer as a hint.
+_ITERATIONS = 100
+# The first guess takes so many votes as proof, and fewer as a hint.
 _DECISIVE_VOTES = 3
 # Before any data, a voter is taken to have fired on this share of two negatives and two positives.
 _PRIOR_RATES = np.array([0.02, 0.5])
@@ -69,7 +69,7 @@ def fit_label_model(votes: DataFrame, voters: Sequence[str], correlated: bool) -
     patterns, labels, counts = table.reshape(-1, 3).T
     fired = _unpack(patterns, len(voters))
     positive = np.minimum(fired.sum(axis=1) / _DECISIVE_VOTES, 1)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         positive = np.where(labels < 0, positive, labels)
         model = _maximise(tuple(voters), fired, counts * [1 - positive, positive], correlated)
         positive = model.posteriors(patterns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tapehouse.llm.pii_seeds import Span, seed_spans
+from tapehouse.llm.pii_seeds import ANY_CUE, Span, seed_spans
 from tapehouse.llm.selection import DOCUMENT, document_key, keyed, sparse_join
 from tapehouse.llm.tasks import per_text
 from tapehouse.operators.joins import lookup_join
@@ -25,8 +25,10 @@ HARMLESS = "harmless"
 _MENTIONS = """array<struct<
     kind: string, start: int, end: int, instance: bigint, patterns: array<string>
 >>"""
+# Short groups of digits with separators, or one word that holds a digit. A long group stands alone,
+# so that numbers written side by side are told apart.
 _IDENTIFIER = re.compile(
-    r"(?<![\w+-])(?:\+?\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?!\w)|[\w-]*?[0-9][\w-]*+)"
+    r"(?<![\w+-])(?:\+?\(?[0-9]{1,8}(?:[ ().-]{1,2}[0-9]{1,8}(?!\w))++|[\w-]*?[0-9][\w-]*+)"
 )
 # Dates, spans of years, decimals, versions and grouped amounts: evidence against a pattern.
 _HARMLESS_NUMBER = re.compile(
@@ -50,7 +52,7 @@ class Bootstrap:
     ``least_confidence`` and ``least_instances``, and hands its confidence to its unknown instances.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     least_confidence: float = 0.7
     least_instances: int = 3
     unknown_weight: float = 0.02
@@ -119,7 +121,7 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     edges = materialized(edges.distinct())
     seeds = mentions.where(F.col("kind").isNotNull()).groupBy("instance")
     known = materialized(seeds.agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")))
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         unknown = lookup_join(edges, known, ["instance"], "left_anti")
         found = materialized(
             lookup_join(unknown, _trusted_patterns(edges, known, settings), ["pattern"])
@@ -134,8 +136,8 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
 
 
 def _spans_by_document(documents: DataFrame, settings: Bootstrap) -> DataFrame:
-    # Every seed and candidate holds a digit or an at sign, so other texts skip Python.
-    suspects = documents.where(F.col("text").rlike("[0-9@]"))
+    # Texts that can hold neither a seed nor a candidate skip Python.
+    suspects = documents.where(F.col("text").rlike(ANY_CUE))
     mentions = materialized(
         suspects.select(document_key(), F.inline(per_text(_mentions, _MENTIONS)))
     )

@@ -1,6 +1,7 @@
 """Personal data that its form alone gives away; the seeds from which patterns are learnt."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import regex
 
@@ -28,39 +29,43 @@ def _is_phone(match: str) -> bool:
     return 8 <= len(_digits(match)) <= 15
 
 
-def _is_secret(match: str) -> bool:
+def _holds_digit(match: str) -> bool:
     return bool(_digits(match))
 
 
-# Kind: characters of which a match needs one, the pattern, and the check of a match. The guards
-# before the email and address patterns change no match; they keep the search linear on long runs.
-_FORMS: dict[str, tuple[str, regex.Pattern, Callable[[str], bool]]] = {
-    "email": (
-        "@",
-        regex.compile(
-            r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-        ),
-        bool,
-    ),
-    "ip": (".", regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
-    "card": ("0123456789", regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
-    "phone": ("+", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
-    "secret": (
-        ":=",
-        regex.compile(
-            r"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key)[\"']? ?[:=] ?[\"']?\K[a-z0-9_+/-]{12,}"
-        ),
-        _is_secret,
-    ),
-}
+class _Form(NamedTuple):
+    """A text is searched for ``pattern`` only if it holds one of the ``cues``."""
+
+    kind: str
+    cues: Sequence[str]
+    pattern: "regex.Pattern"
+    is_valid: Callable[[str], bool]
+
+
+# The guards before the email and address patterns change no match; they keep the search linear.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_ASSIGNED_SECRET = (
+    r"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key)[\"']? ?[:=] ?[\"']?\K[a-z0-9_+/-]{12,}"
+)
+_FORMS = (
+    _Form("email", "@", regex.compile(_EMAIL), bool),
+    _Form("ip", ".", regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_address),
+    _Form("card", "0123456789", regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
+    _Form("phone", "+", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
+    _Form("secret", ":=", regex.compile(_ASSIGNED_SECRET), _holds_digit),
+    # The published form of a cloud access key id.
+    _Form("secret", ["AKIA"], regex.compile(r"AKIA[0-9A-Z]{16}"), bool),
+)
+# Every match of any form holds a match of this.
+ANY_CUE = "[0-9@]|AKIA"
 
 
 def seed_spans(text: str) -> list[Span]:
-    """``(kind, start, end)`` in code points: per kind the leftmost matches that pass its check."""
+    """``(kind, start, end)`` in code points: per form the leftmost matches that pass its check."""
     return [
-        (kind, *match.span())
-        for kind, (needed, pattern, is_valid) in _FORMS.items()
-        if any(character in text for character in needed)
-        for match in pattern.finditer(text)
-        if is_valid(match[0])
+        (form.kind, *match.span())
+        for form in _FORMS
+        if any(cue in text for cue in form.cues)
+        for match in form.pattern.finditer(text)
+        if form.is_valid(match[0])
     ]

@@ -46,8 +46,8 @@ def test_seeds_equal_their_plain_definitions(text):
     assert [span for span in seed_spans(text) if span[0] in BASE_KINDS] == plain_spans(text)
 
 
-@pytest.mark.parametrize("rounds, expected", [(1, ["555-0177"]), (3, ["555-0177", "555-0188"])])
-def test_trust_spreads_from_seeds_to_new_contexts(spark, rounds, expected):
+@pytest.mark.parametrize("steps, expected", [(1, ["555-0177"]), (3, ["555-0177", "555-0188"])])
+def test_trust_spreads_from_seeds_to_new_contexts(spark, steps, expected):
     texts = [
         "Please call me on 555-0177 today.",
         "The night desk 555-0188 is closed.",
@@ -58,7 +58,7 @@ def test_trust_spreads_from_seeds_to_new_contexts(spark, rounds, expected):
         *(f"Our night desk 555-01{n:02d}" for n in range(10)),
     ]
     spans = column_by_id(
-        find_personal_data(corpus(spark, texts), Bootstrap(rounds=rounds)), "spans"
+        find_personal_data(corpus(spark, texts), Bootstrap(iterations=steps)), "spans"
     )
     found = [
         (text[span.start : span.end], span.kind, span.learnt)
@@ -68,6 +68,13 @@ def test_trust_spreads_from_seeds_to_new_contexts(spark, rounds, expected):
     assert found == [(number, "phone", True) for number in expected]
 
 
+def test_numbers_that_run_together_are_found_by_their_shapes(spark):
+    cards = [f"4000{n:012d}" for n in range(100) if seed_spans(f"4000{n:012d}")]
+    texts = ["+1 (202) 555-0199 4111111111111111", *cards]
+    texts += [f"+1 (202) 555-010{n}" for n in range(10)]
+    assert column_by_id(redact_personal_data(corpus(spark, texts)), "text")[0] == "<PHONE> <CARD>"
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     texts = ["See page 1234567", *["See page +1 202 555 0100"] * 200]
     assert column_by_id(find_personal_data(corpus(spark, texts)), "spans")[0] == []
@@ -82,6 +89,7 @@ def test_odd_rows_are_redacted_and_the_rest_is_left_alone(spark, either_join):
         (3, "+1.22.33.44.55 overlaps", "<PHONE> overlaps"),
         (3, "Card 4111-1111-1111-1111.", "Card <CARD>."),
         *[(4, 'token = "0a1b2c3d4e5f6a7b"', 'token = "<SECRET>"')] * 2,
+        (4, f"Use AKIA{'MADEUP' * 2}1234 now", "Use <SECRET> now"),
         (5, "Version 2.0 of 1999, 300.1.1.1", "Version 2.0 of 1999, 300.1.1.1"),
         (6, f"{long_text} kim@example.org", f"{long_text} <EMAIL>"),
     ]
