@@ -22,6 +22,7 @@ from tapehouse.llm.tasks import map_rows, per_text, text_bytes
 from tapehouse.llm.token_matrix import shared_columns
 from tapehouse.operators.graph import connected_components
 from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.unions import stacked
 from tapehouse.workspace import materialized
 
 # Documents with the same anchor are grouped in parts of about so many shingles, in which a short
@@ -63,7 +64,7 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
     groups = _Groups(texts.dropna(subset="doc_id"), linkable, similarity)
 
     cell_count = linkable.agg(F.sum("n_shingles")).first()[0] or 0
-    columns = shared_columns(groups.unions(), cell_count)
+    columns = shared_columns(groups.unions(), similarity.shingles, cell_count)
     postings = materialized(_prefix_postings(columns.join(groups.headers, "group"), similarity))
     contents = materialized(groups.contents(materialized(postings.select("group").distinct())))
 
@@ -123,11 +124,8 @@ class _Groups:
         self.headers = self._stored.select("group", "leader", "size").union(lone_headers)
 
     def unions(self) -> DataFrame:
-        shingles = self._similarity.shingles
-        lone = self._loners.select(
-            "group", per_text(lambda text: shingles(text).tobytes(), "binary")
-        )
-        return self._stored.select("group", "content.union").union(lone)
+        lone = self._loners.select("group", text_bytes().alias("text"))
+        return stacked([self._stored.select("group", "content.union"), lone])
 
     def contents(self, wanted: DataFrame) -> DataFrame:
         shingles = self._similarity.shingles

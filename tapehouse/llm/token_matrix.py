@@ -8,7 +8,7 @@ A column's ``rank`` sorts rare shingles before common ones. Any order that all g
 gives the same links, and this one gives the fewest candidates.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.tasks import map_rows
 
-CELLS_PER_BUCKET = 2_000_000
+CELLS_PER_BUCKET = 1_000_000
 
-_CELLS_PER_CHUNK = 1_000_000
+_CELLS_PER_CHUNK = 500_000
 # A shingle that so many groups of one chunk hold is *common*: its cells are spread over the
 # buckets, and only a notice goes to its own, so that its other holders rank it last too.
 _COMMON_HOLDERS = 16
@@ -30,12 +30,17 @@ _TIER_SHIFT, _LAST_TIER = 58, 31
 _MOST_BUCKETS = 1 << (_TIER_SHIFT - 32)
 
 
-def shared_columns(unions: DataFrame, cell_count: int) -> DataFrame:
-    """For ``(group, union)`` rows, the sorted ``ranks`` of the shingles that others hold too."""
+def shared_columns(
+    groups: DataFrame, shingles: Callable[[bytes], np.ndarray], cell_count: int
+) -> DataFrame:
+    """For each ``group``, the sorted ``ranks`` of its shingles that other groups hold too.
+
+    A group comes with either its packed ``union``, or the ``text`` of its only member.
+    """
     buckets = min(cell_count // CELLS_PER_BUCKET + 1, _MOST_BUCKETS)
     cells = map_rows(
-        unions,
-        partial(_scatter_cells, buckets),
+        groups.select("group", "union", "text"),
+        partial(_scatter_cells, shingles, buckets),
         "bucket int, role int, keys binary, groups binary",
     )
     by_bucket = cells.repartitionById(buckets, "bucket")
@@ -53,15 +58,14 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(borders, 0, 0), np.append(borders, len(ordered))
 
 
-def _chunks(unions: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _chunks(unions: Iterator[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Consecutive rows as one array of shingles and one of their groups."""
-    unions = iter(unions)
     while True:
         groups, tokens, size = [], [], 0
         for group, union in unions:
             groups.append(group)
-            tokens.append(np.frombuffer(union, np.uint64))
-            size += len(tokens[-1])
+            tokens.append(union)
+            size += len(union)
             if size >= _CELLS_PER_CHUNK:
                 break
         if not groups:
@@ -69,13 +73,17 @@ def _chunks(unions: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(tokens), np.repeat(np.array(groups, np.int64), list(map(len, tokens)))
 
 
-def _scatter_cells(buckets: int, unions: Iterable[tuple]) -> Iterator[tuple]:
+def _scatter_cells(shingles: Callable, buckets: int, rows: Iterable[tuple]) -> Iterator[tuple]:
     def packed(role: int, targets: np.ndarray, keys: np.ndarray, groups: np.ndarray):
         order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
         targets, keys, groups = targets[order], keys[order], groups[order]
         for start, end in zip(*_runs(targets)):
             yield targets[start], role, keys[start:end].tobytes(), groups[start:end].tobytes()
 
+    unions = (
+        (group, np.frombuffer(union, np.uint64) if union else shingles(text))
+        for group, union, text in rows
+    )
     for tokens, groups in _chunks(unions):
         homes, keys = (tokens >> np.uint64(32)).astype(np.int64) % buckets, tokens.astype(np.uint32)
         columns = homes << 32 | keys
