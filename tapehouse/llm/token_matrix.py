@@ -1,8 +1,8 @@
 """The token-group matrix: which groups hold which shingle, without the columns that link nothing.
 
 Most shingles of a corpus occur in one group only. To find the others cheaply, the cells are
-shuffled as packed arrays, in buckets of bounded size. Within its bucket a shingle is known by 32
-bits; if two collide, their columns merge, which can only raise an overlap bound.
+shuffled as packed arrays into buckets of bounded size. A column is known by its bucket and 32 more
+bits; if two shingles collide, their columns merge, which can only raise an overlap bound.
 
 A column's ``rank`` sorts rare shingles before common ones. Any order that all groups agree on
 gives the same links, and this one gives the fewest candidates.
@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 from tapehouse.llm.tasks import map_rows
 
 CELLS_PER_BUCKET = 1_000_000
+# One shuffle deals cells to at most so many targets, which keeps the packed arrays long. More
+# buckets than that are reached in several passes.
+FAN_OUT = 8_192
 
 _CELLS_PER_CHUNK = 500_000
+_MOST_TASKS = 100_000
 # A shingle that so many groups of one chunk hold is *common*: its cells are spread over the
 # buckets, and only a notice goes to its own, so that its other holders rank it last too.
 _COMMON_HOLDERS = 16
-_ORDINARY, _NOTICE, _COMMON = range(3)
+_ORDINARY, _NOTICE, _COMMON = _ROLES = range(3)
 _TIER_SHIFT, _LAST_TIER = 58, 31
 _MOST_BUCKETS = 1 << (_TIER_SHIFT - 32)
+_PACKED_CELLS = "target int, role int, columns binary, groups binary"
+
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 def shared_columns(
@@ -37,14 +44,20 @@ def shared_columns(
 
     A group comes with either its packed ``union``, or the ``text`` of its only member.
     """
-    buckets = min(cell_count // CELLS_PER_BUCKET + 1, _MOST_BUCKETS)
-    cells = map_rows(
-        groups.select("group", "union", "text"),
-        partial(_scatter_cells, shingles, buckets),
-        "bucket int, role int, keys binary, groups binary",
-    )
-    by_bucket = cells.repartitionById(buckets, "bucket")
-    pieces = map_rows(by_bucket, _rank_columns, "group bigint, ranks array<bigint>", 10_000)
+    buckets, span = min(cell_count // CELLS_PER_BUCKET + 1, _MOST_BUCKETS), 1
+    while span * FAN_OUT < buckets:
+        span *= FAN_OUT
+
+    def delivered(cells: DataFrame) -> DataFrame:
+        tasks = min(-(-buckets // span), _MOST_TASKS)
+        return cells.repartitionById(tasks, "target").sortWithinPartitions("target", "role")
+
+    scatter = partial(_scatter_cells, shingles, buckets, span)
+    cells = delivered(map_rows(groups.select("group", "union", "text"), scatter, _PACKED_CELLS))
+    while span > 1:
+        span //= FAN_OUT
+        cells = delivered(map_rows(cells, partial(_forward_cells, buckets, span), _PACKED_CELLS))
+    pieces = map_rows(cells, _rank_columns, "group bigint, ranks array<bigint>", 10_000)
     return pieces.groupBy("group").agg(
         F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks")
     )
@@ -58,53 +71,67 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(borders, 0, 0), np.append(borders, len(ordered))
 
 
-def _chunks(unions: Iterator[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Consecutive rows as one array of shingles and one of their groups."""
-    while True:
-        groups, tokens, size = [], [], 0
-        for group, union in unions:
-            groups.append(group)
-            tokens.append(union)
-            size += len(union)
-            if size >= _CELLS_PER_CHUNK:
-                break
-        if not groups:
-            return
-        yield np.concatenate(tokens), np.repeat(np.array(groups, np.int64), list(map(len, tokens)))
-
-
-def _scatter_cells(shingles: Callable, buckets: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    def packed(role: int, targets: np.ndarray, keys: np.ndarray, groups: np.ndarray):
-        order = np.argsort(targets.astype(np.min_scalar_type(buckets)), kind="stable")
-        targets, keys, groups = targets[order], keys[order], groups[order]
-        for start, end in zip(*_runs(targets)):
-            yield targets[start], role, keys[start:end].tobytes(), groups[start:end].tobytes()
-
-    unions = (
-        (group, np.frombuffer(union, np.uint64) if union else shingles(text))
-        for group, union, text in rows
-    )
-    for tokens, groups in _chunks(unions):
-        homes, keys = (tokens >> np.uint64(32)).astype(np.int64) % buckets, tokens.astype(np.uint32)
-        columns = homes << 32 | keys
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
+def _chunks(pieces: Iterable[Cells]) -> Iterator[Cells]:
+    waiting, size = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece[0])
+        if size >= _CELLS_PER_CHUNK:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
+def _packed(
+    buckets: int, span: int, role: int, columns: np.ndarray, groups: np.ndarray
+) -> Iterator[tuple]:
+    """One row per target, which is ``span`` buckets. A column in its own bucket needs 32 bits."""
+    targets = (groups % buckets if role == _COMMON else columns >> 32) // span
+    if span == 1 and role != _COMMON:
+        columns = columns.astype(np.uint32)
+    order = np.argsort(targets.astype(np.min_scalar_type(buckets // span)), kind="stable")
+    targets, columns, groups = targets[order], columns[order], groups[order]
+    for start, end in zip(*_runs(targets)):
+        yield targets[start], role, columns[start:end].tobytes(), groups[start:end].tobytes()
+
+
+def _scatter_cells(
+    shingles: Callable, buckets: int, span: int, rows: Iterable[tuple]
+) -> Iterator[tuple]:
+    def cells(group: int, union: bytes | None, text: bytes | None) -> Cells:
+        tokens = np.frombuffer(union, np.uint64) if union else shingles(text)
+        return tokens, np.full(len(tokens), group)
+
+    packed = partial(_packed, buckets, span)
+    for tokens, groups in _chunks(cells(*row) for row in rows):
+        homes = (tokens >> np.uint64(32)).astype(np.int64) % buckets
+        columns = homes << 32 | tokens.astype(np.uint32)
         ordered = np.sort(columns)
         starts, ends = _runs(ordered)
         common = ordered[starts[ends - starts >= _COMMON_HOLDERS]]
         spread = _is_among(columns, common)
-        yield from packed(_ORDINARY, homes[~spread], keys[~spread], groups[~spread])
-        yield from packed(_NOTICE, common >> 32, common.astype(np.uint32), common)
-        yield from packed(_COMMON, groups[spread] % buckets, columns[spread], groups[spread])
+        yield from packed(_ORDINARY, columns[~spread], groups[~spread])
+        yield from packed(_NOTICE, common, np.zeros_like(common))
+        yield from packed(_COMMON, columns[spread], groups[spread])
 
 
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+def _forward_cells(buckets: int, span: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+    for (_, role), alike in groupby(rows, itemgetter(0, 1)):
+        pieces = (tuple(np.frombuffer(array, np.int64) for array in row[2:]) for row in alike)
+        for cells in _chunks(pieces):
+            yield from _packed(buckets, span, role, *cells)
 
 
 def _rank_columns(rows: Iterable[tuple]) -> Iterator[tuple]:
     for bucket, cells in groupby(rows, itemgetter(0)):
-        keys, groups = [bytearray() for _ in range(3)], [bytearray() for _ in range(3)]
+        keys, groups = [bytearray() for _ in _ROLES], [bytearray() for _ in _ROLES]
         for _, role, more_keys, more_groups in cells:
             keys[role] += more_keys
             groups[role] += more_groups
