@@ -22,6 +22,7 @@ from tapehouse.llm.tasks import map_rows, per_text, text_bytes
 from tapehouse.llm.token_matrix import shared_columns
 from tapehouse.operators.graph import connected_components
 from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.tiles import tile_count, tiled_join
 from tapehouse.operators.unions import stacked
 from tapehouse.workspace import materialized
 
@@ -31,7 +32,8 @@ PART_SHINGLES = 65_536
 
 _LEAST_WEIGHT = 256
 _LEADERS_TRIED = 8
-_POSTINGS_PER_TILE = 256
+_SKETCH = "struct<n_shingles: bigint, anchor: bigint, digest: bigint>"
+_PAIRS = "doc_id bigint, other_id bigint, jaccard double"
 _CONTENT = "struct<union: binary, bits: binary>"
 _GROUPS = f"group bigint, leader bigint, size bigint, members array<bigint>, content {_CONTENT}"
 
@@ -56,17 +58,36 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without_documents(documents, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = documents.select(document_key(), "doc_id", "text")
-    sketch = per_text(partial(_sketch, similarity), "struct<n_shingles: bigint, anchor: bigint>")
-    profile = materialized(texts.withColumn("text", sketch).select(DOCUMENT, "doc_id", "text.*"))
-    linkable = profile.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    groups = _Groups(texts.dropna(subset="doc_id"), linkable, similarity)
+def jaccard_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """All links as ``(doc_id, other_id, jaccard)``, the smaller id first.
+
+    Of documents with equal shingle sets, the smallest id represents all: the others are paired
+    with it alone. Odd rows count as in `jaccard_components`. A family of n near copies has up to
+    n^2 / 2 links, so prefer that function where classes are enough.
+    """
+    texts, profile = _profiled(documents, similarity)
+    linkable = profile.where(_is_linkable())
+    firsts = linkable.groupBy("anchor", "digest").agg(F.min(DOCUMENT).alias("first"))
+    classes = materialized(lookup_join(linkable.distinct(), firsts, ["anchor", "digest"]))
+    is_first = F.col(DOCUMENT) == F.col("first")
+    copies = classes.where(~is_first)
+    distinct_texts = sparse_join(texts, copies.select(DOCUMENT), DOCUMENT, "left_anti")
+    groups = _Groups(distinct_texts, classes.where(is_first), similarity)
+    postings, contents = groups.index()
+
+    sized = lookup_join(postings, postings.groupBy("rank").count(), ["rank"])
+    partners = sized.select("rank", "count", _as_partner().alias("partner"))
+    candidates = _qualifying(tiled_join(sized, partners, ["rank"], "count"), similarity)
+    opened = _side_by_side(candidates, contents).union(groups.with_themselves())
+    links = map_rows(opened, partial(_linked_members, similarity), _PAIRS)
+    links = links.union(copies.select("first.doc_id", "doc_id", F.lit(1.0)))
+    return links.where(F.col("doc_id") != F.col("other_id")).distinct()
+
 
-    cell_count = linkable.agg(F.sum("n_shingles")).first()[0] or 0
-    columns = shared_columns(groups.unions(), similarity.shingles, cell_count)
-    postings = materialized(_prefix_postings(columns.join(groups.headers, "group"), similarity))
-    contents = materialized(groups.contents(materialized(postings.select("group").distinct())))
+def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    texts, profile = _profiled(documents, similarity)
+    groups = _Groups(texts, profile.where(_is_linkable()), similarity)
+    postings, contents = groups.index()
 
     tried = materialized(_pairs_with_hubs(postings, similarity))
     links = groups.inner_links().unionByName(_open(tried, contents, similarity))
@@ -82,10 +103,24 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
     return classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _sketch(similarity: Similarity, text: bytes) -> tuple[int, int]:
-    """A set's size, and an anchor made of its two least hashes, which similar sets often share."""
+def _is_linkable() -> Column:
+    return F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+
+
+def _profiled(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The texts that have an id, and the stored `_sketch` of every row."""
+    texts = documents.select(document_key(), "doc_id", "text")
+    sketched = texts.withColumn("sketch", per_text(partial(_sketch, similarity), _SKETCH))
+    return texts.dropna(subset="doc_id"), materialized(
+        sketched.select(DOCUMENT, "doc_id", "sketch.*")
+    )
+
+
+def _sketch(similarity: Similarity, text: bytes) -> tuple[int, int, int]:
+    """A set's size, an anchor of its two least hashes that similar sets often share, a digest."""
     shingles = similarity.shingles(text)
-    return len(shingles), xxh3_64_intdigest(shingles[:2].tobytes()) >> 1
+    anchor, digest = (xxh3_64_intdigest(part.tobytes()) >> 1 for part in (shingles[:2], shingles))
+    return len(shingles), anchor, digest
 
 
 class _Groups:
@@ -115,23 +150,36 @@ class _Groups:
             .sortWithinPartitions("part", "doc_id", "group")
         )
         self._stored = materialized(map_rows(crowded, partial(_form_groups, similarity), _GROUPS))
-        self._loners = sparse_join(texts, parts, DOCUMENT, "left_anti").select(
-            own_group, F.col("doc_id").alias("leader"), "text"
-        )
+        loners = sparse_join(texts, parts, DOCUMENT, "left_anti")
+        self._loners = loners.withColumn("group", own_group)
         lone_headers = sparse_join(profile, parts, DOCUMENT, "left_anti").select(
             own_group, "doc_id", "n_shingles"
         )
-        self.headers = self._stored.select("group", "leader", "size").union(lone_headers)
+        self._headers = self._stored.select("group", "leader", "size").union(lone_headers)
+        self._cell_count = profile.agg(F.sum("n_shingles")).first()[0] or 0
 
-    def unions(self) -> DataFrame:
+    def index(self) -> tuple[DataFrame, DataFrame]:
+        """The `_prefix_postings` of the matrix, and the contents of the groups that have any."""
         lone = self._loners.select("group", text_bytes().alias("text"))
-        return stacked([self._stored.select("group", "content.union"), lone])
+        unions = stacked([self._stored.select("group", "content.union"), lone])
+        columns = shared_columns(unions, self._similarity.shingles, self._cell_count)
+        postings = materialized(
+            _prefix_postings(columns.join(self._headers, "group"), self._similarity)
+        )
+        wanted = materialized(postings.select("group").distinct())
+        return postings, materialized(self._contents(wanted))
 
-    def contents(self, wanted: DataFrame) -> DataFrame:
+    def _contents(self, wanted: DataFrame) -> DataFrame:
         shingles = self._similarity.shingles
         content = per_text(lambda text: ShingleGroup.of([shingles(text)]), _CONTENT)
-        stored = sparse_join(self._stored, wanted, "group").select("group", "leader", "content")
-        return stored.union(sparse_join(self._loners, wanted, "group").withColumn("text", content))
+        lone = sparse_join(self._loners, wanted, "group").select(
+            "group", F.array("doc_id"), content
+        )
+        stored = sparse_join(self._stored, wanted, "group").select("group", "members", "content")
+        return stored.union(lone)
+
+    def with_themselves(self) -> DataFrame:
+        return self._stored.select("members", "content", "members", "content")
 
     def inner_links(self) -> DataFrame:
         return self._stored.select(
@@ -182,20 +230,23 @@ def _prefix_postings(columns: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _qualifying(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a posting and a ``partner`` whose overlap bound allows a link."""
+    """The distinct pairs of a posting and a ``partner`` whose overlap bound allows a link.
+
+    The group with the larger union comes second, so that no copies of it are ever shuffled.
+    """
     bound = F.least("remaining", "partner.remaining")
     sizes = F.col("size"), F.col("partner.size")
     possible = similarity.reached(bound, *sizes) & similarity.reachable(bound, F.greatest(*sizes))
-    names = F.col("group"), F.col("partner.group")
+    sides = F.struct("shared", "group"), F.struct("partner.shared", "partner.group")
     return (
-        pairs.where(possible & (names[0] != names[1]))
-        .select(F.least(*names).alias("group"), F.greatest(*names).alias("other"))
+        pairs.where(possible & (sides[0] != sides[1]))
+        .select(F.least(*sides).group.alias("group"), F.greatest(*sides).group.alias("other"))
         .distinct()
     )
 
 
 def _as_partner(*leading: Column) -> Column:
-    return F.struct(*leading, "group", "size", "remaining")
+    return F.struct(*leading, "group", "size", "shared", "remaining")
 
 
 def _pairs_with_hubs(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,7 +273,7 @@ def _pairs_across_components(
         .agg(
             F.count("*").alias("components"),
             F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("count") / _POSTINGS_PER_TILE).alias("tiles"),
+            tile_count(F.sum("count")).alias("tiles"),
         )
         .where(F.col("components") > 1)
     )
@@ -238,18 +289,26 @@ def _pairs_across_components(
     return _qualifying(tiled.join(outsiders, ["rank", "tile"]).where(once), similarity)
 
 
+def _side_by_side(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    others = contents.toDF("other", "other_members", "other_content")
+    joined = lookup_join(lookup_join(pairs, contents, ["group"]), others, ["other"])
+    return joined.select("members", "content", "other_members", "other_content")
+
+
 def _open(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the members of each pair of groups, and link the leaders if any two members link."""
-    others = contents.toDF("other", "other_leader", "other_content")
-    opened = lookup_join(lookup_join(pairs, contents, ["group"]), others, ["other"])
-    return map_rows(
-        opened.select("leader", "other_leader", "content", "other_content"),
-        partial(_linked_leaders, similarity),
-        "node bigint, neighbour bigint",
-    )
+    opened = _side_by_side(pairs, contents.withColumn("members", F.slice("members", 1, 1)))
+    return map_rows(opened, partial(_linked_leaders, similarity), "node bigint, neighbour bigint")
 
 
 def _linked_leaders(similarity: Similarity, pairs: Iterable[tuple]) -> Iterator[tuple]:
-    for leader, other_leader, content, other_content in pairs:
-        if ShingleGroup(**content).links(ShingleGroup(**other_content), similarity):
+    for (leader,), content, (other_leader,), other in pairs:
+        if any(ShingleGroup(**content).links(ShingleGroup(**other), similarity)):
             yield leader, other_leader
+
+
+def _linked_members(similarity: Similarity, pairs: Iterable[tuple]) -> Iterator[tuple]:
+    for ids, content, other_ids, other in pairs:
+        links = ShingleGroup(**content).links(ShingleGroup(**other), similarity)
+        for row, other_row, jaccard in links:
+            yield *sorted((ids[row], other_ids[other_row])), jaccard

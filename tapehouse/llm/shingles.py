@@ -1,6 +1,6 @@
 """Sets of word shingles, and groups of similar sets stored as bit rows over their union."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -79,8 +79,8 @@ class ShingleGroup(NamedTuple):
         packed = np.frombuffer(self.bits, np.uint8).reshape(-1, (width + 7) // 8)
         return np.unpackbits(packed, axis=1, count=width)
 
-    def links(self, other: "ShingleGroup", similarity: Similarity) -> bool:
-        """Whether any set of this group, taken as a query, links with one of ``other``.
+    def links(self, other: "ShingleGroup", similarity: Similarity) -> Iterator[tuple]:
+        """The row numbers and Jaccard similarity of each own set and one of ``other`` that link.
 
         A query shares no more with a member than with the union, so ``other`` is opened only for
         the queries that this bound lets through.
@@ -90,11 +90,12 @@ class ShingleGroup(NamedTuple):
         )
         queries = self.rows()
         sizes, shared = queries.sum(axis=1), queries[:, own_columns]
-        qualifying = similarity.reachable(shared.sum(axis=1), sizes)
-        if not qualifying.any():
-            return False
+        qualifying = np.flatnonzero(similarity.reachable(shared.sum(axis=1), sizes))
+        if not len(qualifying):
+            return
         members = other.rows()
+        sizes, other_sizes = sizes[qualifying, None], members.sum(axis=1)
         overlaps = shared[qualifying].astype(float) @ members[:, other_columns].T.astype(float)
-        return bool(
-            similarity.reached(overlaps, sizes[qualifying, None], members.sum(axis=1)).any()
-        )
+        found = np.nonzero(similarity.reached(overlaps, sizes, other_sizes))
+        jaccard = overlaps / (sizes + other_sizes - overlaps)
+        yield from zip(qualifying[found[0]], found[1], jaccard[found])

@@ -4,26 +4,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.llm import jaccard, token_matrix
-from tapehouse.llm.jaccard import drop_near_duplicates, jaccard_components
+from tapehouse.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tapehouse.llm.shingles import Similarity
 from tests.comparison import assert_same_rows
 from tests.llm.graphs import least_reachable
 from tests.llm.texts import DOCUMENTS, Writer, corpus
 
 
-def classes_by_all_pairs(texts: list[str], similarity: Similarity = Similarity()) -> list[tuple]:
+def shingle_sets(texts: list[str], similarity: Similarity) -> list[set]:
     def shingles(text: str) -> set:
         words = text.encode().lower().split()
         starts = range(max(len(words) - similarity.words + 1, bool(words)))
         return {tuple(words[start : start + similarity.words]) for start in starts}
 
-    sets = list(map(shingles, texts))
-    links = [
-        (one, two)
+    return list(map(shingles, texts))
+
+
+def all_links(sets: list[set], similarity: Similarity) -> dict[tuple[int, int], float]:
+    return {
+        (one, two): len(a & b) / len(a | b)
         for (one, a), (two, b) in combinations(enumerate(sets), 2)
         if not a.isdisjoint(b) and 100 * len(a & b) >= similarity.percent * len(a | b)
-    ]
-    component = least_reachable(range(len(texts)), links)
+    }
+
+
+def classes_by_all_pairs(texts: list[str], similarity: Similarity = Similarity()) -> list[tuple]:
+    sets = shingle_sets(texts, similarity)
+    component = least_reachable(range(len(texts)), all_links(sets, similarity))
     return [(doc_id, len(each), component[doc_id]) for doc_id, each in enumerate(sets)]
 
 
@@ -48,11 +55,24 @@ def tangled_corpus() -> list[str]:
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, either_join, similarity):
     monkeypatch.setattr(jaccard, "PART_SHINGLES", 3_000)
     monkeypatch.setattr(token_matrix, "CELLS_PER_BUCKET", 9_000)
+    monkeypatch.setattr(token_matrix, "FAN_OUT", 2)
     texts = tangled_corpus()
     found = jaccard_components(corpus(spark, texts).coalesce(5), similarity)
     assert_same_rows(found, classes_by_all_pairs(texts, similarity))
 
 
+def test_pairs_are_all_links_between_distinct_sets_and_one_for_each_copy(spark):
+    texts = [*tangled_corpus(), "", ""]
+    sets = shingle_sets(texts, Similarity())
+    expected = [
+        (one, two, jaccard)
+        for (one, two), jaccard in all_links(sets, Similarity()).items()
+        if sets.index(sets[one]) == one and sets.index(sets[two]) in (one, two)
+    ]
+    documents = corpus(spark, texts)
+    assert_same_rows(jaccard_pairs(documents.union(documents.where("doc_id < 50"))), expected)
+
+
 def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     opened, open_groups = [], jaccard._open
 
