@@ -13,7 +13,8 @@ from tapehouse.llm.jaccard import drop_near_duplicates
 from tapehouse.llm.jobs import read_corpus_table, training_labels
 from tapehouse.llm.pii import redact_personal_data
 from tapehouse.llm.toxicity import fit_toxicity_classifier
-from tapehouse.workspace import materialized
+from tapehouse.sinks.tables import write_table
+from tapehouse.workspace import output_folder, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``; each reads the Parquet table that the one before wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    for name, stage in STAGES:
+        with scratch_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
