@@ -123,38 +123,44 @@ def _sketch(similarity: Similarity, text: bytes) -> tuple[int, int, int]:
     return len(shingles), anchor, digest
 
 
+def _parts(profile: DataFrame) -> DataFrame:
+    """The ``part`` in which to group each document whose anchor or id is not unique."""
+    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+    crowds = (
+        profile.groupBy("anchor")
+        .agg(F.count("*").alias("members"), F.ceil(weight / PART_SHINGLES).alias("parts"))
+        .where(F.col("members") > 1)
+    )
+    repeated_ids = profile.groupBy("doc_id").count().where(F.col("count") > 1)
+    marked = lookup_join(profile, crowds, ["anchor"], "left")
+    marked = lookup_join(marked, materialized(repeated_ids), ["doc_id"], "left")
+    part = F.xxhash64("anchor", F.pmod(F.xxhash64(DOCUMENT), F.col("parts"))).alias("part")
+    return marked.dropna(how="all", subset=["parts", "count"]).select(DOCUMENT, part).distinct()
+
+
 class _Groups:
-    """A partition of the documents into groups, each named by the hash of its leader's key.
+    """A partition of the documents into groups.
 
-    Only documents that share their anchor are shuffled and stored. Each of the others is a group
-    of its own, whose shingles are computed from the text where they are needed.
+    Only the documents of `_parts` are shuffled and stored, in groups named by the hash of their
+    leader's key. Each of the others is a group of its own, named by its id, whose shingles are
+    computed from the text where they are needed.
     """
 
     def __init__(self, texts: DataFrame, profile: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-        crowds = (
-            profile.groupBy("anchor")
-            .agg(F.count("*").alias("members"), F.ceil(weight / PART_SHINGLES).alias("parts"))
-            .where(F.col("members") > 1)
-        )
-        part = F.xxhash64("anchor", F.pmod(F.xxhash64(DOCUMENT), F.col("parts"))).alias("part")
-        parts = materialized(
-            lookup_join(profile, crowds, ["anchor"]).select(DOCUMENT, part).distinct()
-        )
-        own_group = F.xxhash64(DOCUMENT).alias("group")
+        parts = materialized(_parts(profile))
         crowded = (
             sparse_join(texts, parts, DOCUMENT)
-            .select("part", own_group, "doc_id", text_bytes())
+            .select("part", F.xxhash64(DOCUMENT).alias("group"), "doc_id", text_bytes())
             .repartition("part")
             .sortWithinPartitions("part", "doc_id", "group")
         )
         self._stored = materialized(map_rows(crowded, partial(_form_groups, similarity), _GROUPS))
-        loners = sparse_join(texts, parts, DOCUMENT, "left_anti")
-        self._loners = loners.withColumn("group", own_group)
-        lone_headers = sparse_join(profile, parts, DOCUMENT, "left_anti").select(
-            own_group, "doc_id", "n_shingles"
+        self._loners, lone_profile = (
+            sparse_join(rows, parts, DOCUMENT, "left_anti").withColumn("group", F.col("doc_id"))
+            for rows in (texts, profile)
         )
+        lone_headers = lone_profile.select("group", "doc_id", "n_shingles")
         self._headers = self._stored.select("group", "leader", "size").union(lone_headers)
         self._cell_count = profile.agg(F.sum("n_shingles")).first()[0] or 0
 

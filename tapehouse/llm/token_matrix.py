@@ -32,7 +32,7 @@ _COMMON_HOLDERS = 16
 _ORDINARY, _NOTICE, _COMMON = _ROLES = range(3)
 _TIER_SHIFT, _LAST_TIER = 58, 31
 _MOST_BUCKETS = 1 << (_TIER_SHIFT - 32)
-_PACKED_CELLS = "target int, role int, columns binary, groups binary"
+_PACKED_CELLS = "target int, role int, columns binary, base bigint, width int, offsets binary"
 
 Cells = tuple[np.ndarray, np.ndarray]
 
@@ -92,14 +92,28 @@ def _chunks(pieces: Iterable[Cells]) -> Iterator[Cells]:
 def _packed(
     buckets: int, span: int, role: int, columns: np.ndarray, groups: np.ndarray
 ) -> Iterator[tuple]:
-    """One row per target, which is ``span`` buckets. A column in its own bucket needs 32 bits."""
+    """One row per target, which is ``span`` buckets.
+
+    A column in its own bucket needs only 32 bits. Groups are sent as offsets from a base, which
+    are short wherever neighbouring documents have similar ids.
+    """
+    if not len(groups):
+        return
+    base = groups.min()
+    offsets = (groups - base).view(np.uint64)
+    offsets = offsets.astype(np.min_scalar_type(offsets.max()))
     targets = (groups % buckets if role == _COMMON else columns >> 32) // span
     if span == 1 and role != _COMMON:
         columns = columns.astype(np.uint32)
     order = np.argsort(targets.astype(np.min_scalar_type(buckets // span)), kind="stable")
-    targets, columns, groups = targets[order], columns[order], groups[order]
+    targets, columns, offsets = targets[order], columns[order], offsets[order]
     for start, end in zip(*_runs(targets)):
-        yield targets[start], role, columns[start:end].tobytes(), groups[start:end].tobytes()
+        holders = base, offsets.itemsize, offsets[start:end].tobytes()
+        yield targets[start], role, columns[start:end].tobytes(), *holders
+
+
+def _unpacked_groups(base: int, width: int, offsets: bytes) -> np.ndarray:
+    return np.frombuffer(offsets, f"u{width}").astype(np.int64) + base
 
 
 def _scatter_cells(
@@ -124,7 +138,10 @@ def _scatter_cells(
 
 def _forward_cells(buckets: int, span: int, rows: Iterable[tuple]) -> Iterator[tuple]:
     for (_, role), alike in groupby(rows, itemgetter(0, 1)):
-        pieces = (tuple(np.frombuffer(array, np.int64) for array in row[2:]) for row in alike)
+        pieces = (
+            (np.frombuffer(columns, np.int64), _unpacked_groups(*holders))
+            for _, _, columns, *holders in alike
+        )
         for cells in _chunks(pieces):
             yield from _packed(buckets, span, role, *cells)
 
@@ -132,9 +149,9 @@ def _forward_cells(buckets: int, span: int, rows: Iterable[tuple]) -> Iterator[t
 def _rank_columns(rows: Iterable[tuple]) -> Iterator[tuple]:
     for bucket, cells in groupby(rows, itemgetter(0)):
         keys, groups = [bytearray() for _ in _ROLES], [bytearray() for _ in _ROLES]
-        for _, role, more_keys, more_groups in cells:
+        for _, role, more_keys, *holders in cells:
             keys[role] += more_keys
-            groups[role] += more_groups
+            groups[role] += _unpacked_groups(*holders).tobytes()
         places, ranks = _shared_cells(
             np.frombuffer(keys[_ORDINARY], np.uint32), np.frombuffer(keys[_NOTICE], np.uint32)
         )
