@@ -25,6 +25,7 @@ CELLS_PER_BUCKET = 1_000_000
 FAN_OUT = 8_192
 
 _CELLS_PER_CHUNK = 500_000
+_CELLS_PER_ROW = 10_000
 _MOST_TASKS = 100_000
 # A shingle that so many groups of one chunk hold is *common*: its cells are spread over the
 # buckets, and only a notice goes to its own, so that its other holders rank it last too.
@@ -57,10 +58,9 @@ def shared_columns(
     while span > 1:
         span //= FAN_OUT
         cells = delivered(map_rows(cells, partial(_forward_cells, buckets, span), _PACKED_CELLS))
-    pieces = map_rows(cells, _rank_columns, "group bigint, ranks array<bigint>", 10_000)
-    return pieces.groupBy("group").agg(
-        F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks")
-    )
+    ranked = map_rows(cells, _rank_columns, "group array<bigint>, rank array<bigint>", 16)
+    shared = ranked.select(F.inline(F.arrays_zip("group", "rank")))
+    return shared.groupBy("group").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,10 +159,8 @@ def _rank_columns(rows: Iterable[tuple]) -> Iterator[tuple]:
         ranks = np.concatenate([ranks | bucket << 32, common])
         ordinary, spread = (np.frombuffer(groups[role], np.int64) for role in (_ORDINARY, _COMMON))
         holders = np.concatenate([ordinary[places], spread])
-        order = np.argsort(holders)
-        holders, ranks = holders[order], ranks[order]
-        for start, end in zip(*_runs(holders)):
-            yield holders[start], ranks[start:end]
+        for start in range(0, len(ranks), _CELLS_PER_ROW):
+            yield holders[start : start + _CELLS_PER_ROW], ranks[start : start + _CELLS_PER_ROW]
 
 
 def _shared_cells(keys: np.ndarray, notices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
