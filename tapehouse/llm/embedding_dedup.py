@@ -17,9 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.llm.components import linked_classes
 from tapehouse.llm.cover_tree import SLACK, CoverTree, chord, distances, farthest_first
 from tapehouse.llm.tasks import map_rows
-from tapehouse.operators.graph import connected_components
 from tapehouse.operators.joins import lookup_join
 from tapehouse.workspace import materialized
 
@@ -56,7 +56,7 @@ def embedding_components(
     )
     degrees = found.groupBy("row").agg(F.sum("links").alias("n_links"))
     edges = found.select(F.col("vec_id").alias("node"), "neighbour")
-    components = connected_components(edges).toDF("vec_id", "component")
+    components = linked_classes(edges).toDF("vec_id", "component")
     component = F.coalesce("component", "vec_id")
     return lookup_join(vectors.join(degrees, "row", "left"), components, ["vec_id"], "left").select(
         "vec_id",

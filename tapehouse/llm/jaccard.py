@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tapehouse.llm.components import linked_classes
 from tapehouse.llm.selection import DOCUMENT, document_key, sparse_join, without_documents
 from tapehouse.llm.shingles import ShingleGroup, Similarity
 from tapehouse.llm.tasks import map_rows, per_text, text_bytes
 from tapehouse.llm.token_matrix import shared_columns
-from tapehouse.operators.graph import connected_components
 from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.tiles import tile_count, tiled_join
 from tapehouse.operators.unions import stacked
@@ -91,12 +91,12 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     tried = materialized(_pairs_with_hubs(postings, similarity))
     links = groups.inner_links().unionByName(_open(tried, contents, similarity))
-    components = materialized(connected_components(links))
+    components = materialized(linked_classes(links))
     rest = _pairs_across_components(postings, components, similarity)
     rest = rest.join(tried, ["group", "other"], "left_anti")
     more = materialized(_open(rest, contents, similarity))
     if not more.isEmpty():
-        components = connected_components(more.union(components))
+        components = linked_classes(more.union(components))
 
     labels = components.toDF("doc_id", "component_id")
     classes = lookup_join(profile, labels, ["doc_id"], "left")
