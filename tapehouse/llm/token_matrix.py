@@ -14,26 +14,30 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.tasks import map_rows
+from tapehouse.llm.tasks import broadcast_model, map_rows
 
 CELLS_PER_BUCKET = 1_000_000
 # One shuffle deals cells to at most so many targets, which keeps the packed arrays long. More
 # buckets than that are reached in several passes.
 FAN_OUT = 8_192
+# A shingle with about so many holders is *common*. It would crowd its bucket, so its cells are
+# spread over all buckets instead, and it ranks last.
+COMMON_HOLDERS = 100_000
 
 _CELLS_PER_CHUNK = 500_000
 _CELLS_PER_ROW = 10_000
 _MOST_TASKS = 100_000
-# A shingle that so many groups of one chunk hold is *common*: its cells are spread over the
-# buckets, and only a notice goes to its own, so that its other holders rank it last too.
-_COMMON_HOLDERS = 16
-_ORDINARY, _NOTICE, _COMMON = _ROLES = range(3)
+_SAMPLED_HOLDERS = 32
+_MOST_COMMON_SHINGLES = 2_000_000
 _TIER_SHIFT, _LAST_TIER = 58, 31
 _MOST_BUCKETS = 1 << (_TIER_SHIFT - 32)
-_PACKED_CELLS = "target int, role int, columns binary, base bigint, width int, offsets binary"
+_PACKED_CELLS = """
+    target int, is_common boolean, columns binary, base bigint, width int, offsets binary
+"""
 
 Cells = tuple[np.ndarray, np.ndarray]
 
@@ -51,10 +55,12 @@ def shared_columns(
 
     def delivered(cells: DataFrame) -> DataFrame:
         tasks = min(-(-buckets // span), _MOST_TASKS)
-        return cells.repartitionById(tasks, "target").sortWithinPartitions("target", "role")
+        return cells.repartitionById(tasks, "target").sortWithinPartitions("target", "is_common")
 
-    scatter = partial(_scatter_cells, shingles, buckets, span)
-    cells = delivered(map_rows(groups.select("group", "union", "text"), scatter, _PACKED_CELLS))
+    groups = groups.select("group", "union", "text")
+    common = broadcast_model(groups.sparkSession, _common_shingles(groups, shingles))
+    scatter = partial(_scatter_cells, shingles, common, buckets, span)
+    cells = delivered(map_rows(groups, scatter, _PACKED_CELLS))
     while span > 1:
         span //= FAN_OUT
         cells = delivered(map_rows(cells, partial(_forward_cells, buckets, span), _PACKED_CELLS))
@@ -63,6 +69,26 @@ def shared_columns(
     return shared.groupBy("group").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
 
 
+def _unions(shingles: Callable, rows: Iterable[tuple]) -> Iterator[Cells]:
+    for group, union, text in rows:
+        tokens = np.frombuffer(union or shingles(text), np.int64)
+        yield tokens, np.full(len(tokens), group)
+
+
+def _common_shingles(groups: DataFrame, shingles: Callable) -> np.ndarray:
+    """A bounded list, estimated from a sample. It only balances the work, and changes no link.
+
+    Settling it beforehand sends every cell the same way again if a lost task is repeated.
+    """
+    sample = groups.where(F.pmod(F.xxhash64("group"), COMMON_HOLDERS) < _SAMPLED_HOLDERS)
+    cells = map_rows(
+        sample, partial(_unions, shingles), "tokens array<bigint>, groups array<bigint>"
+    )
+    counts = cells.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    common = counts.where(F.col("count") >= _SAMPLED_HOLDERS).orderBy(F.desc("count"), "token")
+    return np.sort(common.limit(_MOST_COMMON_SHINGLES).toArrow()["token"].to_numpy())
+
+
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts and ends."""
     if not len(ordered):
@@ -90,7 +116,7 @@ def _chunks(pieces: Iterable[Cells]) -> Iterator[Cells]:
 
 
 def _packed(
-    buckets: int, span: int, role: int, columns: np.ndarray, groups: np.ndarray
+    buckets: int, span: int, is_common: bool, columns: np.ndarray, groups: np.ndarray
 ) -> Iterator[tuple]:
     """One row per target, which is ``span`` buckets.
 
@@ -102,78 +128,62 @@ def _packed(
     base = groups.min()
     offsets = (groups - base).view(np.uint64)
     offsets = offsets.astype(np.min_scalar_type(offsets.max()))
-    targets = (groups % buckets if role == _COMMON else columns >> 32) // span
-    if span == 1 and role != _COMMON:
+    targets = (groups % buckets if is_common else columns >> 32) // span
+    if span == 1 and not is_common:
         columns = columns.astype(np.uint32)
     order = np.argsort(targets.astype(np.min_scalar_type(buckets // span)), kind="stable")
     targets, columns, offsets = targets[order], columns[order], offsets[order]
     for start, end in zip(*_runs(targets)):
         holders = base, offsets.itemsize, offsets[start:end].tobytes()
-        yield targets[start], role, columns[start:end].tobytes(), *holders
+        yield targets[start], is_common, columns[start:end].tobytes(), *holders
 
 
-def _unpacked_groups(base: int, width: int, offsets: bytes) -> np.ndarray:
-    return np.frombuffer(offsets, f"u{width}").astype(np.int64) + base
+def _unpacked(rows: Iterable[tuple], column_type: type) -> Iterator[Cells]:
+    for _, _, columns, base, width, offsets in rows:
+        groups = np.frombuffer(offsets, f"u{width}").astype(np.int64) + base
+        yield np.frombuffer(columns, column_type), groups
 
 
 def _scatter_cells(
-    shingles: Callable, buckets: int, span: int, rows: Iterable[tuple]
+    shingles: Callable, common: Broadcast, buckets: int, span: int, rows: Iterable[tuple]
 ) -> Iterator[tuple]:
-    def cells(group: int, union: bytes | None, text: bytes | None) -> Cells:
-        tokens = np.frombuffer(union, np.uint64) if union else shingles(text)
-        return tokens, np.full(len(tokens), group)
-
-    packed = partial(_packed, buckets, span)
-    for tokens, groups in _chunks(cells(*row) for row in rows):
-        homes = (tokens >> np.uint64(32)).astype(np.int64) % buckets
-        columns = homes << 32 | tokens.astype(np.uint32)
-        ordered = np.sort(columns)
-        starts, ends = _runs(ordered)
-        common = ordered[starts[ends - starts >= _COMMON_HOLDERS]]
-        spread = _is_among(columns, common)
-        yield from packed(_ORDINARY, columns[~spread], groups[~spread])
-        yield from packed(_NOTICE, common, np.zeros_like(common))
-        yield from packed(_COMMON, columns[spread], groups[spread])
+    for tokens, groups in _chunks(_unions(shingles, rows)):
+        columns = (tokens >> 32) % buckets << 32 | tokens.astype(np.uint32)
+        spread = _is_among(tokens, common.value)
+        yield from _packed(buckets, span, False, columns[~spread], groups[~spread])
+        yield from _packed(buckets, span, True, columns[spread], groups[spread])
 
 
 def _forward_cells(buckets: int, span: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    for (_, role), alike in groupby(rows, itemgetter(0, 1)):
-        pieces = (
-            (np.frombuffer(columns, np.int64), _unpacked_groups(*holders))
-            for _, _, columns, *holders in alike
-        )
-        for cells in _chunks(pieces):
-            yield from _packed(buckets, span, role, *cells)
-
-
-def _rank_columns(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for bucket, cells in groupby(rows, itemgetter(0)):
-        keys, groups = [bytearray() for _ in _ROLES], [bytearray() for _ in _ROLES]
-        for _, role, more_keys, *holders in cells:
-            keys[role] += more_keys
-            groups[role] += _unpacked_groups(*holders).tobytes()
-        places, ranks = _shared_cells(
-            np.frombuffer(keys[_ORDINARY], np.uint32), np.frombuffer(keys[_NOTICE], np.uint32)
-        )
-        common = np.frombuffer(keys[_COMMON], np.int64) | _LAST_TIER << _TIER_SHIFT
-        ranks = np.concatenate([ranks | bucket << 32, common])
-        ordinary, spread = (np.frombuffer(groups[role], np.int64) for role in (_ORDINARY, _COMMON))
-        holders = np.concatenate([ordinary[places], spread])
-        for start in range(0, len(ranks), _CELLS_PER_ROW):
-            yield holders[start : start + _CELLS_PER_ROW], ranks[start : start + _CELLS_PER_ROW]
-
-
-def _shared_cells(keys: np.ndarray, notices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys that are not alone, and each key below its tier of frequency."""
+    for (_, is_common), alike in groupby(rows, itemgetter(0, 1)):
+        for cells in _chunks(_unpacked(alike, np.int64)):
+            yield from _packed(buckets, span, is_common, *cells)
+
+
+def _rank_columns(rows: Iterable[tuple]) -> Iterator[Cells]:
+    for (bucket, is_common), alike in groupby(rows, itemgetter(0, 1)):
+        if is_common:
+            for columns, groups in _unpacked(alike, np.int64):
+                yield from _in_rows(groups, columns | _LAST_TIER << _TIER_SHIFT)
+        else:
+            keys, groups = map(np.concatenate, zip(*_unpacked(alike, np.uint32)))
+            places, ranks = _shared_cells(keys)
+            yield from _in_rows(groups[places], ranks | bucket << 32)
+
+
+def _in_rows(groups: np.ndarray, ranks: np.ndarray) -> Iterator[Cells]:
+    for start in range(0, len(ranks), _CELLS_PER_ROW):
+        yield groups[start : start + _CELLS_PER_ROW], ranks[start : start + _CELLS_PER_ROW]
+
+
+def _shared_cells(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that are not alone, and each such key below its tier of frequency."""
     ordered = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
     ordered.sort()
     keys = (ordered >> np.uint64(32)).astype(np.uint32)
-    noticed = _is_among(keys, np.sort(notices))
-    shared = noticed.copy()
     repeats = keys[1:] == keys[:-1]
-    shared[1:] |= repeats
-    shared[:-1] |= repeats
+    shared = np.append(repeats, False) | np.insert(repeats, 0, False)
     starts, ends = _runs(keys[shared])
-    tiers = np.repeat(np.log2(ends - starts).astype(np.int64), ends - starts)
-    tiers[noticed[shared]] = _LAST_TIER
-    return ordered[shared].astype(np.uint32), tiers << _TIER_SHIFT | keys[shared]
+    tiers = np.minimum(np.log2(ends - starts).astype(np.int64), _LAST_TIER)
+    ranks = np.repeat(tiers, ends - starts) << _TIER_SHIFT | keys[shared]
+    return ordered[shared].astype(np.uint32), ranks
