@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tapehouse.llm.components import linked_classes
-from tapehouse.llm.selection import DOCUMENT, document_key, sparse_join, without_documents
+from tapehouse.llm.selection import DOCUMENT, document_key, keyed, sparse_join, without_documents
 from tapehouse.llm.shingles import ShingleGroup, Similarity
 from tapehouse.llm.tasks import map_rows, per_text, text_bytes
 from tapehouse.llm.token_matrix import shared_columns
@@ -52,10 +52,18 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep of each component of `jaccard_components` the document with the smallest id.
 
-    All columns stay. So do rows without an id, and every row that repeats a kept id.
+    All columns stay. So do rows without an id or without words, and different texts under a kept
+    id. Of rows that repeat both a kept id and its text, one stays.
     """
-    classes = _classified(documents, similarity)
-    return without_documents(documents, classes.where(F.col("doc_id") != F.col("component_id")))
+    counted = _classified(documents, similarity).where(_is_linkable())
+    counted = counted.groupBy(DOCUMENT, "doc_id", "component_id").count()
+    is_copy = F.col("doc_id") != F.col("component_id")
+    surplus = materialized(counted.where(is_copy | (F.col("count") > 1)))
+    kept, repeated = without_documents(documents, surplus), surplus.where(~is_copy)
+    if repeated.isEmpty():
+        return kept
+    once = sparse_join(keyed(documents), repeated, DOCUMENT).dropDuplicates([DOCUMENT])
+    return kept.union(once.select("row.*"))
 
 
 def jaccard_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -56,6 +56,7 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, either_join, si
     monkeypatch.setattr(jaccard, "PART_SHINGLES", 3_000)
     monkeypatch.setattr(token_matrix, "CELLS_PER_BUCKET", 9_000)
     monkeypatch.setattr(token_matrix, "FAN_OUT", 2)
+    monkeypatch.setattr(token_matrix, "COMMON_HOLDERS", 60)
     texts = tangled_corpus()
     found = jaccard_components(corpus(spark, texts).coalesce(5), similarity)
     assert_same_rows(found, classes_by_all_pairs(texts, similarity))
@@ -95,7 +96,7 @@ def test_odd_rows_have_their_defined_classes(spark):
         (1, None, 0, 1),
         (2, " \t\n", 0, 2),
         (3, "", 0, 3),
-        (4, "Two words", 1, 4),
+        *[(4, "Two words", 1, 4)] * 2,
         (5, "two\x0bWORDS\r\n", 1, 4),
         (6, "É\xa0b", 1, 6),
         (7, "é\xa0b", 1, 7),
@@ -110,7 +111,7 @@ def test_odd_rows_have_their_defined_classes(spark):
     extras = {name: F.lit(1) for name in ("component_id", "group", "part", "row")}
     documents = spark.createDataFrame([case[:2] for case in cases], DOCUMENTS).withColumns(extras)
     assert_same_rows(jaccard_components(documents), [(case[0], *case[2:]) for case in cases])
-    kept = [(*case[:2], 1, 1, 1, 1) for case in cases if case[0] == case[3]]
+    kept = [(*case[:2], 1, 1, 1, 1) for case in set(cases) if case[0] == case[3]]
     assert_same_rows(drop_near_duplicates(documents), kept)
 
 
