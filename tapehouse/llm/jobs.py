@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder, with their production settings.
 
 The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding, label) as Parquet.
+(item_id, text), ``pages`` (page_id, url), ``conversations`` (conv_id, turn, role, text) and
+``embeddings`` (vec_id, embedding, label) as Parquet.
 """
 
 import hashlib
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm import bpe
+from tapehouse.llm.chat import format_conversations
 from tapehouse.llm.decontamination import flag_contaminated
 from tapehouse.llm.embedding_dedup import embedding_components
 from tapehouse.llm.jaccard import jaccard_components
@@ -73,6 +75,12 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = N
     )
 
 
+def chat_trees(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """All conversations as the nodes of prefix trees, ready for training."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, bpe.Vocabulary.load(spark, ranks_path))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score from junk to prose and whether to keep it; no label is read."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tapehouse.llm import jobs
+from tapehouse.llm.__main__ import main
 from tapehouse.llm.licenses import BASE_PHRASES
 from tapehouse.workspace import materialized
 from tests.comparison import assert_same_rows
@@ -92,6 +93,14 @@ def test_held_out_labels_are_not_trained_on(spark, sample_dir):
     assert ids and all(zlib.crc32(str(doc_id).encode()) % 5 for doc_id in ids)
 
 
+def test_the_command_line_stores_a_jobs_result(spark, sample_dir, out_dir, texts):
+    main(["benchmark_contamination", sample_dir, out_dir])
+    flags = column_by_id(spark.read.parquet(f"{out_dir}/benchmark_contamination"), "contaminated")
+    items = column_by_id(jobs.read_corpus_table(spark, sample_dir, "benchmark"), "text")
+    quoting = [any(item in text for item in items) for text in texts]
+    assert any(quoting) and all(flag for flag, quotes in zip(flags, quoting, strict=True) if quotes)
+
+
 def write_corpus(spark, folder, documents: list[tuple], benchmark: list[tuple]) -> str:
     for table, rows, schema in (
         ("documents", documents, "doc_id bigint, text string, n_chars bigint, score string"),
