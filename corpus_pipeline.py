@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``.
+
+In every stage, no rows give no rows, texts count whole however long they are, and further columns
+are passed on whatever their names. A null or empty text reaches the end and has no tokens. A row
+without an id is judged by its text, but is never taken for a copy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +22,28 @@ from tapehouse.workspace import output_folder, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on this very corpus calls toxic."""
+    """Drop the documents that a classifier trained on this very corpus calls toxic.
+
+    A score of exactly one half is toxic, and repeated rows stay or go together.
+    """
     return fit_toxicity_classifier(docs, training_labels(spark, sf_dir)).keep_clean(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A similarity of exactly 75% makes a copy. Of a repeated row, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, with all their repeats."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in the texts, and bring ``n_chars`` up to date."""
+    """Mask personal data in the texts, and bring ``n_chars`` up to date. Every row stays."""
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -41,7 +51,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into ``doc_id``, ``token_ids`` and ``n_tokens``."""
+    """Turn each row, repeated ones too, into ``doc_id``, ``token_ids`` and ``n_tokens``."""
     encoded = bpe.encode(docs, bpe.Vocabulary.load(spark))
     return encoded.select(
         "doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens")
