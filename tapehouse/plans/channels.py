@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import evaluated_once
 from tapehouse.functions.times import month_label, parse_time
 from tapehouse.market.orders import line_count
+from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.unions import stacked
 from tapehouse.plans.orders import nest_lines
 from tapehouse.sinks.tables import write_table
@@ -28,8 +29,12 @@ def offered_orders(
     fed = messages.distinct().withColumn("order", evaluated_once(parse_order(spark, "payload")))
     listed = F.posexplode(parse_order_array(spark, "content"))
     filed = files.select("*", listed.alias("position", "order"))
+    # A broker's version of a stored order cannot win, so it is counted but never put together.
+    reported, key = broker_lines.dropna(subset="transaction_id"), ["transaction_id"]
+    outranked = documents.select(*key).join(reported, key, "left_semi").distinct()
+    contending = nest_lines(lookup_join(reported, outranked, key, "left_anti"))
     by_channel = {
-        "broker": nest_lines(broker_lines.dropna(subset="transaction_id")),
+        "broker": stacked([contending, outranked]),
         "file": filed.select("file_id", "position", "order.*"),
         "feed": fed.dropna(subset="order").select("message_id", "received_at", "order.*"),
         "store": documents,
