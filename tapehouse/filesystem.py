@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _hadoop_class(spark: SparkSession, name: str):
@@ -50,15 +50,33 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def data_files(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> list[str]:
-    """``<subfolder>/<name>`` of the visible files in the subfolders that match a pattern."""
+def data_files(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> dict[str, int]:
+    """``<subfolder>/<name>`` and size of each visible file in subfolders that match a pattern."""
     if not subfolders:
-        return []
+        return {}
     system, location = _locate(spark, folder)
     pattern = f"{literal_pattern(location.toString())}/{{{','.join(subfolders)}}}/[!._]*"
-    found = system.globStatus(_hadoop_class(spark, "fs.Path")(pattern))
-    paths = _hadoop_class(spark, "fs.FileUtil").stat2Paths(found)
-    return sorted("/".join(path.toString().split("/")[-2:]) for path in paths)
+    return {
+        "/".join(file.getPath().toString().split("/")[-2:]): file.getLen()
+        for file in system.globStatus(_hadoop_class(spark, "fs.Path")(pattern))
+    }
+
+
+def first_parquet_columns(rows: DataFrame) -> list[list[str]]:
+    """The path of each leaf column in the footer of the first file behind ``rows``, if any.
+
+    Spark's own schema inference would run a job for this.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return []
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    location = _hadoop_class(spark, "fs.Path")(spark._jvm.java.net.URI(files[0]))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        paths = reader.getFileMetaData().getSchema().getPaths().toArray()
+        listing = spark._jvm.java.util.Arrays.deepToString(paths)
+    return [path.split(", ") for path in listing[2:-2].split("], [")]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -8,6 +8,10 @@ SESSION_SETTINGS = {
     # Adaptive execution measures join sides before broadcasting them and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small batch still touches many days, and opening their files is work worth sharing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a few hundred folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A task writes few months at a time, and need not sort its rows by month first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.checkpoint.compress": "true",

@@ -6,10 +6,11 @@ at a time, and only that writer opens it through the classes here.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from posixpath import dirname
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 # Part of the stored layout of bucketed tables; changing it means rebuilding them.
 BUCKETS = 8
+# A day of a `DailyLog` is compacted once it has so many files, if they are this small on average.
+CROWDED_FILES, SMALL_FILE_BYTES = 32, 8 << 20
 
 _READY = "_READY"
 
@@ -104,11 +107,9 @@ class AppendTable(BatchedTable):
         filesystem.write_text(self.spark, self._marker(batch))
         return stored
 
-    def read(self, before: int | None = None, days: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` one, or of some ``day`` partitions."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one."""
         rows = self._load(StructType([*self.schema, StructField("batch", LongType())]))
-        if days is not None:
-            rows = rows.where(F.col("day").isin(list(days)))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
     def read_stream(self, **options: int | str) -> DataFrame:
@@ -197,7 +198,7 @@ class MergeTable(BatchedTable):
             self._store(batch, rows, [], None)
 
     def _store(
-        self, batch: int, rows: DataFrame, old_files: Sequence[str], verify: Callable | None
+        self, batch: int, rows: DataFrame, old_files: Collection[str], verify: Callable | None
     ) -> None:
         staging = f"{self.path}/_staged"
         with filesystem.staging_folder(self.spark, staging, str(batch), keep_if=_READY) as staged:
@@ -213,11 +214,11 @@ class MergeTable(BatchedTable):
             filesystem.write_whole_text(self.spark, f"{staged}/{_READY}", json.dumps(swaps))
             self._publish(batch, staged, swaps, set(new_files))
 
-    def _files(self, folder: str, partitions: Sequence) -> list[str]:
+    def _files(self, folder: str, partitions: Sequence) -> dict[str, int]:
         subfolders = [f"{self.partition_by}={value}" for value in partitions]
         return filesystem.data_files(self.spark, folder, subfolders)
 
-    def _read_files(self, folder: str, files: Sequence[str]) -> DataFrame:
+    def _read_files(self, folder: str, files: Collection[str]) -> DataFrame:
         if not files:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -240,7 +241,7 @@ class MergeTable(BatchedTable):
     def _emptied(self, partition: str) -> list[str]:
         """Overwrite a partition that shrinks to fewer files, and return its one empty file."""
         write_table(self._read_files(self.path, []).drop(self.partition_by), self.path, partition)
-        return filesystem.data_files(self.spark, self.path, [partition])
+        return list(filesystem.data_files(self.spark, self.path, [partition]))
 
     def _recover(self) -> None:
         for entry in filesystem.list_folder(self.spark, f"{self.path}/_staged"):
@@ -249,3 +250,37 @@ class MergeTable(BatchedTable):
             if is_ready and not filesystem.exists(self.spark, self._marker(batch)):
                 swaps = json.loads(filesystem.read_text(self.spark, f"{staged}/{_READY}"))
                 self._publish(batch, staged, swaps, set(self._files(staged, ["*"])))
+
+
+class DailyLog(MergeTable):
+    """A growing history by ``day``, in which every row names the ``batch`` that brought it.
+
+    Looking up some days lists and reads only their folders, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
+        stamped = StructType([*schema, StructField("batch", LongType())])
+        super().__init__(spark, folder, name, stamped, "day")
+
+    def history(self, days: Sequence[str], before: int) -> DataFrame:
+        return self.read(days).where(F.col("batch") < before).drop("batch")
+
+    def append(self, batch: int, days: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Add ``rows``, which lie in ``days``, once; compact on the way; return them as stored."""
+        if not self.is_done(batch):
+            crowded = self._crowded_files(days)
+            added = rows.withColumn("batch", F.lit(batch)).select(*self.schema.names)
+            together = added.unionByName(self._read_files(self.path, crowded))
+            self._store(batch, self.filed(together), crowded, None)
+        return self.read(days).where(F.col("batch") == batch).drop("batch")
+
+    def _crowded_files(self, days: Sequence[str]) -> list[str]:
+        by_day = defaultdict(dict)
+        for file, size in self._files(self.path, days).items():
+            by_day[dirname(file)][file] = size
+        return [
+            file
+            for sizes in by_day.values()
+            if len(sizes) >= CROWDED_FILES and mean(sizes.values()) < SMALL_FILE_BYTES
+            for file in sizes
+        ]

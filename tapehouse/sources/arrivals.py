@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapehouse import filesystem
-from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import BatchedTable
-from tapehouse.sources.tables import check_stored_columns, locate_table
+from tapehouse.sources.tables import locate_table, read_files
 
 BATCH_BYTES = 16 << 30
 LEAST_BATCHES = 3
@@ -50,6 +49,7 @@ class Arrivals:
     Files that are new are planned at once, and the plan is noted in the consumer's ``_planned``
     folder before any work starts; so after a stop the same numbers stand for the same rows.
     ``in_time_order`` cuts all new files together, for a consumer that needs older rows first.
+    ``keep_whole`` cuts none of them.
     """
 
     def __init__(
@@ -58,14 +58,15 @@ class Arrivals:
         data_dir: str,
         table: str,
         in_time_order: bool = False,
+        keep_whole: bool = False,
         least_batches: int = LEAST_BATCHES,
     ):
         self.spark, self.consumer, self.table = consumer.spark, consumer, table
         self._root = filesystem.full_path(self.spark, locate_table(self.spark, data_dir, table))
-        check_stored_columns(self.spark, self._root, table)
         self._files = self._list_files()
         stored_bytes = sum(file.length for file in self._files.values())
         self.batch_bytes = max(min(stored_bytes // least_batches, BATCH_BYTES), 1)
+        self._cut_from_bytes = math.inf if keep_whole else _OVERSIZE * self.batch_bytes
         self.batches = self._extended_plan(in_time_order)
 
     def pending(self) -> list[tuple[int, DataFrame]]:
@@ -103,6 +104,8 @@ class Arrivals:
                 raise ChangedFileError(f"{file.path} has changed; deliver new rows in a new file")
         new = {name: file.length for name, file in self._files.items() if name not in planned}
         if new:
+            # Fails before anything is noted if the delivery lacks a column.
+            self._rows(Batch(list(new)[:1]))
             added = list(self._spans(new) if in_time_order else self._by_size(new))
             plan = json.dumps({"sizes": new, "batches": added})
             filesystem.write_whole_text(self.spark, f"{folder}/{len(batches)}", plan)
@@ -115,7 +118,7 @@ class Arrivals:
             if group and total + size > self.batch_bytes:
                 yield Batch(group)
                 group, total = [], 0
-            if size >= _OVERSIZE * self.batch_bytes:
+            if size >= self._cut_from_bytes:
                 yield from self._spans({name: size})
             else:
                 group.append(name)
@@ -135,7 +138,7 @@ class Arrivals:
 
     def _rows(self, batch: Batch) -> DataFrame:
         paths = (filesystem.literal_pattern(self._root + name) for name in batch.files)
-        rows = self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(*paths)
+        rows = read_files(self.spark, self.table, *paths)
         time, (after, until) = F.col(ARRIVAL_TIMES[self.table]), batch.span or (None, None)
         if after:
             rows = rows.where(time > F.lit(after).cast("timestamp_ntz"))

@@ -3,9 +3,8 @@
 A folder called just ``<name>`` does as well, so the bronze layer can serve as a data folder.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -36,30 +35,27 @@ def _column_paths(kind: DataType, prefix: str = "") -> Iterator[str]:
             yield from _column_paths(field.dataType, f"{prefix}{field.name.lower()}.")
 
 
-def _check_columns(schema: StructType, table: str) -> None:
+def _check_columns(found: Collection[str], table: str) -> None:
     """A missing column is an error, because it would otherwise read as null in every row."""
-    found = set(_column_paths(schema))
     missing = [name for name in _column_paths(TABLE_SCHEMAS[table]) if name not in found]
     outermost = [name for name in missing if name.rpartition(".")[0] not in missing]
     if outermost:
         raise SchemaError(f"{table} lacks the column(s) {', '.join(outermost)}")
 
 
-def check_stored_columns(spark: SparkSession, path: str, table: str) -> None:
-    """Raise `SchemaError` if the footer of the table's first file lacks a declared column."""
-    try:
-        _check_columns(spark.read.parquet(path).schema, table)
-    except AnalysisException as error:
-        has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if not has_no_files:
-            raise
+def read_files(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    """Parquet files with exactly the declared columns, which the first file must have."""
+    schema = TABLE_SCHEMAS[table]
+    rows = spark.read.schema(schema).parquet(*paths)
+    if leaves := filesystem.first_parquet_columns(rows):
+        # Writers differ in what they put between a list's name and the fields of its elements.
+        names = (name for leaf in leaves for name in (leaf[0], f"{leaf[0]}.{leaf[-1]}"))
+        _check_columns({name.lower() for name in names}, table)
+    return rows.select(*schema.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw table with exactly its declared columns."""
-    path, schema = locate_table(spark, data_dir, table), TABLE_SCHEMAS[table]
-    check_stored_columns(spark, path, table)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_files(spark, table, locate_table(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -91,7 +87,7 @@ def conform(rows: DataFrame, table: str, *further: StructField) -> DataFrame:
     A missing column is an error. Text that cannot be read as its column's type becomes null, and
     fractions of shares are cut off.
     """
-    _check_columns(rows.schema, table)
+    _check_columns(set(_column_paths(rows.schema)), table)
     found = {name.lower(): kind for name, kind in rows.dtypes}
     schema = TABLE_SCHEMAS[table]
     typed = {}

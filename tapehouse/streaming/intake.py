@@ -13,7 +13,7 @@ from tapehouse.functions.times import parse_time
 from tapehouse.market.orders import LINE_FIELDS, line_count, order_volume
 from tapehouse.operators.joins import unseen
 from tapehouse.schemas import TABLE_SCHEMAS
-from tapehouse.sinks.tables import AppendTable, partitions_of, with_day
+from tapehouse.sinks.tables import AppendTable, DailyLog, partitions_of, with_day
 from tapehouse.sources.order_json import parse_order
 from tapehouse.streaming.runner import LiveJob
 from tapehouse.workspace import cached, run_together
@@ -21,11 +21,11 @@ from tapehouse.workspace import cached, run_together
 _HEADER = ("timestamp", "transaction_id", "user_id")
 
 
-def _append_unseen(table: AppendTable, batch: int, rows: DataFrame, key: str) -> DataFrame:
+def _append_unseen(table: DailyLog, batch: int, rows: DataFrame, key: str) -> DataFrame:
     """Append and return the ``rows``, one per key, whose key no earlier batch has stored."""
     with cached(rows):
-        history = table.read(before=batch, days=partitions_of(rows, "day"))
-        return table.append(batch, unseen(rows, history, [key]))
+        days = partitions_of(rows, "day")
+        return table.append(batch, days, unseen(rows, table.history(days, batch), [key]))
 
 
 class OrderDedup(LiveJob):
@@ -39,7 +39,7 @@ class OrderDedup(LiveJob):
         content = F.to_json(F.struct(*_HEADER, "transactions", unidentified))
         fingerprinted = orders.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
         super().__init__(with_day(fingerprinted, parse_time("timestamp")), folder)
-        self.orders = AppendTable(self.spark, folder, self.name, self.stream.schema, ["day"])
+        self.orders = DailyLog(self.spark, folder, self.name, self.stream.schema)
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         document = F.struct(*(name for name in rows.columns if name != "fingerprint"))
@@ -100,7 +100,7 @@ class FeedIngest(LiveJob):
         super().__init__(with_day(messages, "received_at"), folder)
         lines = feed_lines(messages)
         rejected = lines.drop(*_HEADER, *LINE_FIELDS)
-        self.bronze = AppendTable(self.spark, folder, "feed_bronze", self.stream.schema, ["day"])
+        self.bronze = DailyLog(self.spark, folder, "feed_bronze", self.stream.schema)
         self.trades = AppendTable(self.spark, folder, self.name, lines.drop("payload").schema)
         self.quarantine = AppendTable(self.spark, folder, "feed_quarantine", rejected.schema)
 

@@ -21,7 +21,7 @@ from tapehouse.market.prices import quotes, ticker_days, usable_prices
 from tapehouse.operators.joins import lookup_join, unseen
 from tapehouse.operators.ranking import top_k
 from tapehouse.operators.tiles import tiled_join
-from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_bucket
+from tapehouse.sinks.tables import AppendTable, DailyLog, MergeTable, partitions_of, with_bucket
 from tapehouse.streaming.runner import LiveJob
 from tapehouse.workspace import cached, materialized, run_together
 
@@ -93,18 +93,21 @@ def stream_quote_board(spark: SparkSession, data_dir: str, out_dir: str | None =
     return QuoteBoard.replay(spark, data_dir, out_dir)
 
 
-def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
+def price_alerts(trade_rows: DataFrame, feed: DataFrame, *shared: str) -> DataFrame:
     """Each trade with every feed price of the hour before it that it is far from.
 
     A feed price allows trades from its ``floor`` to its ``ceiling``. A trade is first held against
     the tightest limits in each band of feed prices, and meets the single prices only of bands
     whose limits it breaks. So the work follows the number of alerts. That join is cut into tiles,
     since a busy hour of one ticker has few rows but very many alerts.
+
+    The two must also agree in any ``shared`` columns.
     """
     # Prices are scaled by the distance's denominator, which keeps the limits exact.
     margin, whole = ALERT_DISTANCE.as_integer_ratio()
     hour, quoted = hour_start("feed_time"), exact("feed_price")
     banded = feed.select(
+        *shared,
         "ticker",
         "feed_time",
         "feed_price",
@@ -113,7 +116,8 @@ def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
         F.floor(F.log("feed_price") * _BANDS_PER_LOG_UNIT).alias("band"),
         F.explode(F.array(hour, add_seconds(hour, HOUR))).alias("hour"),
     )
-    band_keys = ["ticker", "hour", "band"]
+    hour_keys = [*shared, "ticker", "hour"]
+    band_keys = [*hour_keys, "band"]
     bands = banded.groupBy(*band_keys).agg(
         F.max("floor").alias("floor"),
         F.min("ceiling").alias("ceiling"),
@@ -123,7 +127,7 @@ def price_alerts(trade_rows: DataFrame, feed: DataFrame) -> DataFrame:
     by_hour = trade_rows.withColumns(
         {"hour": clock_interval("timestamp"), "scaled_price": exact("price") * whole}
     )
-    suspects = lookup_join(by_hour, bands, ["ticker", "hour"]).where(is_far)
+    suspects = lookup_join(by_hour, bands, hour_keys).where(is_far)
     suspects = materialized(suspects.drop("floor", "ceiling"))
     sizes = suspects.groupBy(*band_keys).agg(
         F.greatest(F.count("*"), F.max("quotes")).alias("size")
@@ -153,24 +157,29 @@ class PriceAlerts(LiveJob):
         quoted = usable_prices(prices).select(*_FEED_COLUMNS, day)
         feed = quoted.withColumnsRenamed({"timestamp": "feed_time", "price": "feed_price"})
         super().__init__(traded.unionByName(feed, allowMissingColumns=True), folder)
-        self.trades = AppendTable(self.spark, folder, "alert_trades", traded.schema, ["day"])
-        self.feed = AppendTable(self.spark, folder, "alert_feed", feed.schema, ["day"])
+        self.trades = DailyLog(self.spark, folder, "alert_trades", traded.schema)
+        self.feed = DailyLog(self.spark, folder, "alert_feed", feed.schema)
         self.alerts = AppendTable(self.spark, folder, self.name, StructType.fromDDL(_ALERTS))
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        is_trade, feed_key = F.col("feed_time").isNull(), self.feed.schema.names
+        is_trade = F.col("feed_time").isNull()
         with cached(rows):
-            nearby = self._days_within_reach(rows)
-            old_trades = self.trades.read(before=batch, days=nearby)
-            old_feed = self.feed.read(before=batch, days=nearby)
-            feed = unseen(rows.where(~is_trade).select(*feed_key).distinct(), old_feed, feed_key)
+            days = self._days_within_reach(rows)
+            known = self.feed.history(days, batch)
+            feed = unseen(
+                rows.where(~is_trade).select(*known.columns).distinct(), known, known.columns
+            )
             writes = [
-                partial(self.trades.append, batch, rows.where(is_trade)),
-                partial(self.feed.append, batch, feed),
+                partial(self.trades.append, batch, days, rows.where(is_trade)),
+                partial(self.feed.append, batch, days, feed),
             ]
-            new_trades, new_feed = run_together(self.spark, writes)
-        by_new_trades = price_alerts(new_trades, old_feed.unionByName(new_feed))
-        self.alerts.append(batch, by_new_trades.unionByName(price_alerts(old_trades, new_feed)))
+            run_together(self.spark, writes)
+        # A new trade meets all feed prices, and an old one only the new prices.
+        is_new = F.col("batch") == batch
+        partners = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))
+        traded = self.trades.read(days).withColumn("is_new_trade", is_new)
+        quoted = self.feed.read(days).withColumn("is_new_trade", partners)
+        self.alerts.append(batch, price_alerts(traded, quoted, "is_new_trade"))
 
     @staticmethod
     def _days_within_reach(rows: DataFrame) -> list[str]:

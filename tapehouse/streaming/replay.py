@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tapehouse import filesystem
 from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable
 from tapehouse.sources.arrivals import Arrivals
 from tapehouse.sources.tables import stream_table
 from tapehouse.workspace import run_together
 
+CHECKPOINTS = "checkpoints"
+
+_INBOX_FILE_BYTES = 128 << 20
+_LEAST_FILES_PER_SPAN = 4
+
 
 class Replay:
     """Streams some ``columns`` of a raw table in bounded batches, each row once over all runs.
@@ -28,16 +34,18 @@ class Replay:
         self.spark, self.data_dir, self.table, self.columns = spark, data_dir, table, columns
         schema = StructType([TABLE_SCHEMAS[table][name] for name in columns])
         self.inbox = AppendTable(spark, f"{folder}/inbox", table, schema)
+        self.checkpoints = f"{folder}/{CHECKPOINTS}"
 
     def in_any_order(self) -> DataFrame:
         """The whole table as a stream. Each file that fits a batch is read where it lies."""
-        arrivals = Arrivals(self.inbox, self.data_dir, self.table)
-        spans = arrivals.pending_spans()
+        # An earlier run's stream may have read a file that landed just after that run's planning.
+        has_run = filesystem.exists(self.spark, self.checkpoints)
+        arrivals = Arrivals(self.inbox, self.data_dir, self.table, keep_whole=has_run)
+        # With equally many files in every span, a batch is a span and touches few days.
+        parts = max(arrivals.batch_bytes // _INBOX_FILE_BYTES, _LEAST_FILES_PER_SPAN)
+        spans = ((number, rows.repartition(parts)) for number, rows in arrivals.pending_spans())
         run_together(self.spark, (partial(self.inbox.append, *span) for span in spans))
-        files_per_span = len(self.inbox.read().inputFiles()) // max(
-            len(self.inbox.done_batches()), 1
-        )
-        delivered = self.inbox.read_stream(maxFilesPerTrigger=max(files_per_span, 1))
+        delivered = self.inbox.read_stream(maxFilesPerTrigger=parts)
         files = stream_table(
             self.spark, self.data_dir, self.table, maxBytesPerTrigger=arrivals.batch_bytes
         )

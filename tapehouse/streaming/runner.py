@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.sources.tables import read_tables, stream_table
-from tapehouse.streaming.replay import Replay
+from tapehouse.streaming.replay import CHECKPOINTS, Replay
 from tapehouse.workspace import output_folder, scratch_space
 
 # A backlog is worked off in micro-batches of at most this many files per table.
@@ -48,7 +48,7 @@ class LiveJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(take_and_release).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{self.name}")
+        return writer.start(checkpointLocation=f"{self.folder}/{CHECKPOINTS}/{self.name}")
 
     @classmethod
     def following(

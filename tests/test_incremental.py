@@ -170,7 +170,7 @@ def test_the_feed_keeps_raw_messages_and_the_payloads_of_broken_ones(spark, tmp_
     land_file(tmp_path, "order_feed", messages * 2)
     job = FeedIngest.following(spark, str(tmp_path), out_dir)
     job.start().awaitTermination()
-    assert_same_rows(job.bronze.read().drop("day"), messages)
+    assert_same_rows(job.bronze.read().drop("day", "batch"), messages)
     assert_same_rows(job.trades.read().select("message_id", "shares"), [(1, 10)])
     assert_same_rows(job.quarantine.read().select("status", "payload"), [("malformed", '{"tra')])
 

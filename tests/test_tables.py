@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tapehouse import filesystem
 from tapehouse.schemas import TABLE_SCHEMAS
-from tapehouse.sinks.tables import AppendTable, MergeTable
+from tapehouse.sinks import tables
+from tapehouse.sinks.tables import AppendTable, DailyLog, MergeTable
 from tapehouse.sources import arrivals
 from tapehouse.sources.arrivals import Arrivals, ChangedFileError
 from tests.builders import data_files, land_file, tick
@@ -96,6 +97,18 @@ def test_appending_a_batch_again_replaces_it(spark, counts, out_dir):
     assert_same_rows(table.read(before=1).select("key"), [("a",)])
 
 
+def test_a_daily_log_keeps_few_files_and_counts_each_batch_once(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_FILES", 3)
+    days = ["2024-10-01"]
+    rows = spark.range(7).withColumn("day", F.lit(days[0]))
+    log = DailyLog(spark, out_dir, "log", rows.schema)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        stored = log.append(batch, days, rows.where(F.col("id") == batch))
+        assert_same_rows(stored, [(batch, days[0])])
+        assert len(data_files(log.path)) <= 3
+    assert_same_rows(log.history(days, before=5), rows.where("id < 5"))
+
+
 @pytest.fixture
 def inbox(spark, out_dir) -> AppendTable:
     return AppendTable(spark, out_dir, "inbox", TABLE_SCHEMAS["market_index"])
