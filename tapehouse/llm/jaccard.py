@@ -119,9 +119,8 @@ def _profiled(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     """The texts that have an id, and the stored `_sketch` of every row."""
     texts = documents.select(document_key(), "doc_id", "text")
     sketched = texts.withColumn("sketch", per_text(partial(_sketch, similarity), _SKETCH))
-    return texts.dropna(subset="doc_id"), materialized(
-        sketched.select(DOCUMENT, "doc_id", "sketch.*")
-    )
+    profile = materialized(sketched.select(DOCUMENT, "doc_id", "sketch.*"))
+    return texts.dropna(subset="doc_id"), profile
 
 
 def _sketch(similarity: Similarity, text: bytes) -> tuple[int, int, int]:
@@ -186,11 +185,9 @@ class _Groups:
     def _contents(self, wanted: DataFrame) -> DataFrame:
         shingles = self._similarity.shingles
         content = per_text(lambda text: ShingleGroup.of([shingles(text)]), _CONTENT)
-        lone = sparse_join(self._loners, wanted, "group").select(
-            "group", F.array("doc_id"), content
-        )
-        stored = sparse_join(self._stored, wanted, "group").select("group", "members", "content")
-        return stored.union(lone)
+        stored, lone = (sparse_join(rows, wanted, "group") for rows in (self._stored, self._loners))
+        lone = lone.select("group", F.array("doc_id"), content)
+        return stored.select("group", "members", "content").union(lone)
 
     def with_themselves(self) -> DataFrame:
         return self._stored.select("members", "content", "members", "content")
