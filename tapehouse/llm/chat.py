@@ -31,6 +31,8 @@ NODE_SCHEMA = """
 """
 # Conversations are sorted by so many turns before a tree is cut, to keep relatives together.
 _SORTED_TURNS = 16
+_MARKERS_PER_TURN = 3
+_TIE_CHARACTERS = 24
 
 
 @dataclass(frozen=True)
@@ -81,17 +83,23 @@ def format_conversations(
     are cut between conversations into several trees, each with its own copy of the shared turns.
 
     A null role or text counts as empty. Rows without a turn number come last, ties are ordered by
-    role and text, and repeated rows are repeated turns. Rows without ``conv_id`` form one
-    conversation. Other columns are ignored, and no rows give no trees.
+    role, by how their texts begin and then by digest, and repeated rows are repeated turns. Rows
+    without ``conv_id`` form one conversation. Other columns are ignored, and no rows give no trees.
     """
-    steps = _with_prefixes(turns, template)
+    rows = _escaped(turns, template)
+    steps = _with_prefixes(rows)
     placed = lookup_join(steps, _assign_trees(steps, tree_bytes), ["conversation"])
-    nodes = placed.groupBy("tree_id", "depth", "prefix", "role", "text").agg(
-        F.sort_array(F.collect_list("conversation"))["conv_id"].alias("conv_ids")
+    nodes = placed.groupBy("tree_id", "depth", "prefix", "content").agg(
+        F.min("conversation").alias("conversation"),
+        F.sort_array(F.collect_list("conversation"))["conv_id"].alias("conv_ids"),
     )
+    # The trees are planned on digests. Only now does each node fetch its text, from one speaker.
+    source = ["conversation", "content"]
+    texts = rows.select(*source, "role", "text").dropDuplicates(source)
     parent = F.col("prefix") - _turn_hash()
     by_tree = (
-        nodes.select("tree_id", "prefix", parent.alias("parent"), "role", "text", "conv_ids")
+        nodes.join(texts, source)
+        .select("tree_id", "prefix", parent.alias("parent"), "role", "text", "conv_ids")
         .repartition("tree_id")
         .sortWithinPartitions("tree_id", "conv_ids")
     )
@@ -99,22 +107,30 @@ def format_conversations(
     return map_rows(by_tree, partial(_lay_out_trees, encoder, template), NODE_SCHEMA)
 
 
+def _escaped(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The turns with escaped roles and texts, and a digest of both as ``content``."""
+    rows = turns.select(
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
+        "turn",
+        *(template.escape(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
+    )
+    return rows.withColumn(
+        "content", F.unhex(F.md5(F.concat_ws(template.separator, "role", "text")))
+    )
+
+
 def _turn_hash() -> Column:
     """80 bits that stand for a turn at its depth; their sum identifies a prefix of turns."""
-    high, low = (F.xxhash64(F.lit(salt), "depth", "role", "text") for salt in (1, 2))
+    high, low = (F.xxhash64(F.lit(salt), "depth", "content") for salt in (1, 2))
     return (high.cast("decimal(19,0)") * 65_536 + F.pmod(low, 65_536)).cast("decimal(25,0)")
 
 
-def _with_prefixes(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+def _with_prefixes(rows: DataFrame) -> DataFrame:
     """Number each conversation's turns and hash its prefixes, however long it is."""
-    escaped = turns.select(
-        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        *(template.escape(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-    )
-    order = ["unnumbered", "turn", "role", "text"]
-    numbered = SlicedSeries(escaped, ["conversation"], order, drop=order[:2])
+    size = F.octet_length("role") + F.octet_length("text") + _MARKERS_PER_TURN
+    place = F.struct(F.col("turn").isNull(), "turn", "role", F.left("text", F.lit(_TIE_CHARACTERS)))
+    outline = rows.select("conversation", place.alias("place"), "content", size.alias("size"))
+    numbered = SlicedSeries(outline, ["conversation"], ["place", "content"], drop=["place"])
     depths = numbered.running_sums(depth=F.lit(1))
     return SlicedSeries(depths, ["conversation"], ["depth"]).running_sums(prefix=_turn_hash())
 
@@ -123,7 +139,7 @@ def _assign_trees(steps: DataFrame, tree_bytes: int) -> DataFrame:
     opening = F.when(F.col("depth") <= _SORTED_TURNS, F.struct("depth", "prefix"))
     conversations = steps.groupBy("conversation").agg(
         F.sort_array(F.collect_list(opening))["prefix"].alias("path"),
-        F.sum(F.octet_length("role") + F.octet_length("text") + 3).alias("size"),
+        F.sum("size").alias("size"),
     )
     rooted = conversations.withColumn("root", F.col("path")[0])
     ends = SlicedSeries(rooted, ["root"], ["path", "conversation"]).running_sums(end=F.col("size"))
