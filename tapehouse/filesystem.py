@@ -122,7 +122,7 @@ def _move_mounted_file(source: Path, target: Path) -> None:
     target.parent.mkdir(parents=True, exist_ok=True)
     checksum = source.with_name(f".{source.name}.crc")
     if checksum.exists():
-        checksum.replace(target.with_name(f".{target.name}.crc"))
+        target.with_name(f".{target.name}.crc").write_bytes(checksum.read_bytes())
     source.replace(target)
 
 

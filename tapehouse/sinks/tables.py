@@ -138,23 +138,15 @@ class MergeTable(BatchedTable):
 
     def merge(self, batch: int, changes: DataFrame, combine: Transformation) -> list:
         """Store ``combine(stored rows + changes)`` and return the partitions concerned."""
+
+        def combined(stored: DataFrame) -> DataFrame:
+            return self.filed(combine(stored.select(*changes.columns).unionByName(changes)))
+
         with cached(changes):
             touched = partitions_of(changes, self.partition_by)
-            self.merge_into(batch, touched, changes, combine)
+            self.rewrite(batch, touched, combined)
         return touched
 
-    def merge_into(
-        self, batch: int, partitions: Sequence, changes: DataFrame, combine: Transformation
-    ) -> None:
-        """Like `merge`, for a caller who knows in which ``partitions`` the changes lie."""
-        self.rewrite(
-            batch,
-            partitions,
-            lambda stored: self.filed(
-                combine(stored.select(*changes.columns).unionByName(changes))
-            ),
-        )
-
     def filed(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged to be written as few files of even size in each partition."""
         return rows.hint("rebalance", self.partition_by)

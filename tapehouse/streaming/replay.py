@@ -1,7 +1,6 @@
 """Stored tables as streams, to bring a live job up to date with the history so far."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable
 from tapehouse.sources.arrivals import Arrivals
 from tapehouse.sources.tables import stream_table
-from tapehouse.workspace import run_together
 
 CHECKPOINTS = "checkpoints"
 
@@ -43,8 +41,8 @@ class Replay:
         arrivals = Arrivals(self.inbox, self.data_dir, self.table, keep_whole=has_run)
         # With equally many files in every span, a batch is a span and touches few days.
         parts = max(arrivals.batch_bytes // _INBOX_FILE_BYTES, _LEAST_FILES_PER_SPAN)
-        spans = ((number, rows.repartition(parts)) for number, rows in arrivals.pending_spans())
-        run_together(self.spark, (partial(self.inbox.append, *span) for span in spans))
+        for number, span in arrivals.pending_spans():
+            self.inbox.append(number, span.repartition(parts))
         delivered = self.inbox.read_stream(maxFilesPerTrigger=parts)
         files = stream_table(
             self.spark, self.data_dir, self.table, maxBytesPerTrigger=arrivals.batch_bytes
