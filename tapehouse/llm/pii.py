@@ -115,8 +115,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -
     )
 
 
-def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """``(instance, kind, confidence)`` of the seeds and of all that their patterns lead to."""
+def _discover(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """The instances and the patterns that the seeds lead to, each with kind and confidence."""
     edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
     edges = materialized(edges.distinct())
     seeds = mentions.where(F.col("kind").isNotNull()).groupBy("instance")
@@ -132,20 +132,29 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
         if found.isEmpty():
             break
         known = known.unionByName(found)
-    return known
+    return known, _trusted_patterns(edges, known, settings)
 
 
-def _spans_by_document(documents: DataFrame, settings: Bootstrap) -> DataFrame:
+def _stored_mentions(documents: DataFrame) -> DataFrame:
     # Texts that can hold neither a seed nor a candidate skip Python.
     suspects = documents.where(F.col("text").rlike(ANY_CUE))
-    mentions = materialized(
-        suspects.select(document_key(), F.inline(per_text(_mentions, _MENTIONS)))
-    )
+    return materialized(suspects.select(document_key(), F.inline(per_text(_mentions, _MENTIONS))))
+
+
+def learn_patterns(documents: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+    """Each ``pattern`` that the corpus makes trusted, with its ``kind`` and ``confidence``."""
+    _, patterns = _discover(_stored_mentions(documents), settings)
+    return patterns
+
+
+def _spans_by_document(documents: DataFrame, settings: Bootstrap) -> DataFrame:
+    mentions = _stored_mentions(documents)
+    instances, _ = _discover(mentions, settings)
     seeds = mentions.where(F.col("kind").isNotNull()).withColumns(
         {"confidence": F.lit(1.0), "learnt": F.lit(False)}
     )
     candidates = mentions.where(F.col("kind").isNull()).drop("kind")
-    learnt = lookup_join(candidates, _discover(mentions, settings), ["instance"])
+    learnt = lookup_join(candidates, instances, ["instance"])
     span = F.struct("start", "end", "kind", "learnt", "confidence")
     return (
         seeds.unionByName(learnt.withColumn("learnt", F.lit(True)))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tapehouse.llm.pii import Bootstrap, find_personal_data, redact_personal_data
+from tapehouse.llm.pii import Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from tapehouse.llm.pii_seeds import BASE_KINDS, seed_spans
 from tests.comparison import assert_same_rows
 from tests.llm.texts import DOCUMENTS, Writer, column_by_id, corpus
@@ -78,6 +78,14 @@ def test_numbers_that_run_together_are_found_by_their_shapes(spark):
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     texts = ["See page 1234567", *["See page +1 202 555 0100"] * 200]
     assert column_by_id(find_personal_data(corpus(spark, texts)), "spans")[0] == []
+    assert learn_patterns(corpus(spark, texts)).isEmpty()
+
+
+def test_harmless_numbers_count_against_a_pattern(spark):
+    texts = [f"{cue} +1 202 555 010{n}" for n in range(4) for cue in ("ring me", "see also")]
+    texts += [f"see also 2031-05-1{n}" for n in range(3)]
+    expected = [("ring me <number>", "phone", 0.8), ("+9 999 999 9999", "phone", 0.8)]
+    assert_same_rows(learn_patterns(corpus(spark, texts)), expected)
 
 
 def test_odd_rows_are_redacted_and_the_rest_is_left_alone(spark, either_join):
