@@ -6,6 +6,7 @@ The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic),
 """
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from tapehouse.llm.url_rules import (
     match_site_rules,
     mine_block_rules,
 )
+from tapehouse.operators.joins import lookup_join
 from tapehouse.sources.tables import table_path
 
 # The crawl's site policy: host, start of the path, verdict.
@@ -118,16 +120,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(documents, read_corpus_table(spark, data_dir, "benchmark"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by `SITE_RULES`, or else by rules mined from the crawl.
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Sequence[tuple[str, str, str]] = SITE_RULES,
+    spam_words: Sequence[str] = SPAM_WORDS,
+) -> DataFrame:
+    """Allow or block each page by the site ``policy``, or else by rules mined from the crawl.
 
-    For mining, a URL counts as blocked if its site rule says so or its host has `SPAM_WORDS`.
+    For mining, a URL counts as blocked if its site rule says so or its host has a spam word.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in SITE_RULES))
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in policy))
     site_rules = spark.range(1).select(F.inline(rules)).toDF("host", "path", "verdict")
-    is_spam = host_of_url().rlike(rf"\b({'|'.join(SPAM_WORDS)})\b")
-    labelled = pages.join(match_site_rules(pages, site_rules), "url", "left").select(
+    is_spam = F.arrays_overlap(F.split(host_of_url(), "[.-]"), F.lit(list(spam_words)))
+    labelled = lookup_join(pages, match_site_rules(pages, site_rules), ["url"], "left").select(
         "url", (F.col("verdict").eqNullSafe(BLOCK) | is_spam).alias("blocked")
     )
     return judge_urls(pages, site_rules, mine_block_rules(labelled)).drop("url")
