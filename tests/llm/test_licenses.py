@@ -1,4 +1,8 @@
+import string
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapehouse.llm.licenses import Rule, Scanner, default_rules, scan_licenses
@@ -30,10 +34,17 @@ def test_a_notice_gets_its_most_specific_labels(text, labels):
     assert [found.label for found in detections] == labels
 
 
-def test_there_are_hundreds_of_rules_and_each_holds_its_keyword():
+def test_there_are_hundreds_of_different_rules():
     rules = default_rules()
     assert len(set(rules)) == len(rules) > 200
-    assert [rule for rule in rules if rule.keyword not in rule.pattern] == []
+
+
+@settings(max_examples=1_500, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.sampled_from(default_rules()), st.data())
+def test_a_keyword_never_keeps_a_rule_from_its_own_matches(rule, data):
+    letters = string.ascii_lowercase + string.digits + " éêóú©"
+    text = data.draw(st.from_regex(rule.pattern, fullmatch=True, alphabet=letters))
+    assert Scanner([rule]).scan(text.encode())[1]
 
 
 def test_only_containment_with_enough_priority_suppresses():
