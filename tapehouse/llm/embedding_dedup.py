@@ -12,6 +12,9 @@ Evenly spread vectors of many dimensions leave every pair of cells of a label op
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,8 @@ from tapehouse.llm.components import linked_classes
 from tapehouse.llm.cover_tree import SLACK, CoverTree, chord, distances, farthest_first
 from tapehouse.llm.tasks import map_rows
 from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.tiles import tile_count
+from tapehouse.operators.unions import stacked
 from tapehouse.workspace import materialized
 
 THRESHOLD = 0.93
@@ -28,9 +33,16 @@ CELL_VECTORS = 1_024
 
 _FAN_OUT = 16
 _SPLIT_SAMPLE = 256
+_CELLS_PER_BUNDLE = 8
 _TREE = "struct<rows: binary, ids: binary, points: binary, centres: binary, radii: binary>"
 
 
+class _Cell(NamedTuple):
+    rows: np.ndarray
+    ids: np.ndarray
+    tree: CoverTree
+
+
 def embedding_components(
     embeddings: DataFrame, threshold: float = THRESHOLD, cell_vectors: int = CELL_VECTORS
 ) -> DataFrame:
@@ -219,48 +231,67 @@ def _links_of_open_cells(pairs: DataFrame, points: DataFrame, threshold: float)
             rows_per_batch=8,
         )
     )
-    pairs = lookup_join(pairs, trees.toDF("first", "one"), ["first"])
-    pairs = lookup_join(pairs, trees.toDF("second", "two"), ["second"])
+    tiled = _in_tiles(pairs, trees.select("node"))
+    needed = tiled.select("tile", F.explode(F.array("first", "second")).alias("node")).distinct()
+    work = stacked([lookup_join(needed, trees, ["node"]), tiled])
+    trees_first = work.repartition("tile").sortWithinPartitions("tile", F.col("node").isNull())
     return map_rows(
-        pairs.select("one", "two"),
-        partial(_compare_cells, threshold),
+        trees_first.select("tile", "node", "tree", "first", "second"),
+        partial(_compare_tiles, threshold),
         "row bigint, vec_id bigint, links bigint, neighbour bigint",
         rows_per_batch=10_000,
     )
 
 
+def _in_tiles(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Bundle the cells of each root, so that a cell is sent once for all pairs of a ``tile``."""
+    bundles = cells.groupBy(F.substring_index("node", "/", 1).alias("root")).agg(
+        tile_count(F.count("*"), _CELLS_PER_BUNDLE).alias("bundles")
+    )
+    rooted = pairs.withColumn("root", F.substring_index("first", "/", 1))
+    sides = [F.pmod(F.hash(side), F.col("bundles")) for side in ("first", "second")]
+    tile = F.xxhash64("root", F.least(*sides), F.greatest(*sides))
+    return lookup_join(rooted, bundles, ["root"]).select(tile.alias("tile"), "first", "second")
+
+
 def _build_trees(depth: int, cells: Iterable[tuple]) -> Iterator[tuple]:
     for node, rows, ids, vectors in cells:
         arrays = np.array(rows), np.array(ids), *CoverTree.build(np.array(vectors), depth)
         yield node, tuple(array.tobytes() for array in arrays)
 
 
-def _unpack(cell: dict) -> tuple[np.ndarray, np.ndarray, CoverTree]:
+def _unpack(cell: dict) -> _Cell:
     rows, ids = np.frombuffer(cell["rows"], np.int64), np.frombuffer(cell["ids"], np.int64)
     tree = CoverTree(
         np.frombuffer(cell["points"]).reshape(len(rows), -1),
         np.frombuffer(cell["centres"], np.int64).reshape(-1, len(rows)),
         np.frombuffer(cell["radii"]).reshape(-1, len(rows)),
     )
-    return rows, ids, tree
+    return _Cell(rows, ids, tree)
+
+
+def _compare_tiles(threshold: float, work: Iterable[tuple]) -> Iterator[list[int]]:
+    for _, tile in groupby(work, itemgetter(0)):
+        cells = {}
+        for _, node, tree, first, second in tile:
+            if node:
+                cells[node] = _unpack(tree)
+            else:
+                yield from _compare_cells(cells[first], cells[second], threshold)
 
 
-def _compare_cells(threshold: float, pairs: Iterable[tuple]) -> Iterator[tuple]:
+def _compare_cells(one: _Cell, two: _Cell, threshold: float) -> Iterator[list[int]]:
     """For each linked vector its number of links, and the least id it reaches in this pair."""
-    for one, two in pairs:
-        (rows, ids, tree), (other_rows, other_ids, other_tree) = _unpack(one), _unpack(two)
-        linked = tree.links(other_tree, threshold)
-        if one["rows"] == two["rows"]:
-            linked |= linked.T | np.eye(len(rows), dtype=bool)
-            sides = [(rows, ids, linked.sum(axis=1) - 1, _least_reached(linked, ids, ids)[0])]
-        else:
-            least, other_least = _least_reached(linked, ids, other_ids)
-            sides = [
-                (rows, ids, linked.sum(axis=1), least),
-                (other_rows, other_ids, linked.sum(axis=0), other_least),
-            ]
-        for side in sides:
-            yield from np.stack(side, axis=1)[side[2] > 0].tolist()
+    linked = one.tree.links(two.tree, threshold)
+    if one is two:
+        linked |= linked.T | np.eye(len(linked), dtype=bool)
+    least, other_least = _least_reached(linked, one.ids, two.ids)
+    if one is two:
+        sides = [(one, linked.sum(axis=1) - 1, least)]
+    else:
+        sides = [(one, linked.sum(axis=1), least), (two, linked.sum(axis=0), other_least)]
+    for cell, links, reached in sides:
+        yield from np.stack([cell.rows, cell.ids, links, reached], axis=1)[links > 0].tolist()
 
 
 def _least_reached(
