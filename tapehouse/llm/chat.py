@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions import any_of
 from tapehouse.llm.bpe import Encoder, Vocabulary, decoded
 from tapehouse.llm.tasks import broadcast_model, map_rows
 from tapehouse.operators.joins import lookup_join
@@ -26,7 +27,7 @@ TREE_BYTES = 65_536
 
 NODE_SCHEMA = """
     tree_id string, node int, parent int, depth int, conv_ids array<bigint>, formatted string,
-    start bigint, token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
+    start bigint, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     attends array<struct<start: bigint, end: bigint>>
 """
 # Conversations are sorted by so many turns before a tree is cut, to keep relatives together.
@@ -60,7 +61,9 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         controls = "|".join(map(re.escape, self.markers + self.reserved))
         doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-        return F.regexp_replace(doubled, f"(?s)(?={controls})(.)", r"$1\\")
+        marked = F.regexp_replace(doubled, f"(?s)(?={controls})(.)", r"$1\\")
+        has_control = any_of([text.contains(control) for control in self.markers + self.reserved])
+        return F.when(has_control, marked).otherwise(doubled)
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -86,7 +89,7 @@ def format_conversations(
     role, by how their texts begin and then by digest, and repeated rows are repeated turns. Rows
     without ``conv_id`` form one conversation. Other columns are ignored, and no rows give no trees.
     """
-    rows = _escaped(turns, template)
+    rows = _with_contents(turns)
     steps = _with_prefixes(rows)
     placed = lookup_join(steps, _assign_trees(steps, tree_bytes), ["conversation"])
     nodes = placed.groupBy("tree_id", "depth", "prefix", "content").agg(
@@ -97,9 +100,10 @@ def format_conversations(
     source = ["conversation", "content"]
     texts = rows.select(*source, "role", "text").dropDuplicates(source)
     parent = F.col("prefix") - _turn_hash()
+    escaped = (template.escape(F.col(name)).alias(name) for name in ("role", "text"))
     by_tree = (
         nodes.join(texts, source)
-        .select("tree_id", "prefix", parent.alias("parent"), "role", "text", "conv_ids")
+        .select("tree_id", "prefix", parent.alias("parent"), *escaped, "conv_ids")
         .repartition("tree_id")
         .sortWithinPartitions("tree_id", "conv_ids")
     )
@@ -107,16 +111,14 @@ def format_conversations(
     return map_rows(by_tree, partial(_lay_out_trees, encoder, template), NODE_SCHEMA)
 
 
-def _escaped(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The turns with escaped roles and texts, and a digest of both as ``content``."""
+def _with_contents(turns: DataFrame) -> DataFrame:
+    """The turns without nulls in role and text, and a digest of both as ``content``."""
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         "turn",
-        *(template.escape(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-    )
-    return rows.withColumn(
-        "content", F.unhex(F.md5(F.concat_ws(template.separator, "role", "text")))
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    return rows.withColumn("content", F.unhex(F.md5(F.concat(F.md5("text"), "role"))))
 
 
 def _turn_hash() -> Column:
@@ -166,7 +168,7 @@ def _walk(children: dict, encoder: Encoder, template: ChatTemplate) -> Iterator[
     while pending:
         (prefix, role, text, conv_ids), parent, depth, ancestors = pending.pop()
         ids, mask = _turn_tokens(role, text, encoder, template)
-        positions = sum(end - begin for begin, end in ancestors) + np.arange(len(ids))
+        positions = sum(end - begin for begin, end in ancestors) + np.arange(len(ids), dtype="i4")
         formatted = f"{template.opening}{role}{template.separator}{text}{template.closing}"
         yield node, parent, depth, conv_ids, formatted, start, ids, positions, mask, ancestors
         visible = _extended(ancestors, start, start + len(ids))
