@@ -30,7 +30,7 @@ from tapehouse.workspace import materialized
 # document counts as `_LEAST_WEIGHT`. That bounds both the union and the number of members.
 PART_SHINGLES = 65_536
 
-_LEAST_WEIGHT = 256
+_LEAST_WEIGHT = 1_024
 _LEADERS_TRIED = 8
 _SKETCH = "struct<n_shingles: bigint, anchor: bigint, digest: bigint>"
 _PAIRS = "doc_id bigint, other_id bigint, jaccard double"
