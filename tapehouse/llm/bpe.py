@@ -24,7 +24,8 @@ from tapehouse.llm.tasks import broadcast_model, per_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_MEMO_ENTRIES = 400_000
+# A full memo forgets its latest entries, since frequent pre-tokens tend to turn up early.
+_MEMO_ENTRIES, _MEMO_ENTRIES_KEPT = 250_000, 200_000
 _MEMO_PIECE_LENGTH = 64
 _LOW_BITS = (1 << 32) - 1
 
@@ -103,7 +104,8 @@ class Encoder(dict):
         packed = array("i", self.vocabulary.piece_ids(piece.encode())).tobytes()
         if len(piece) <= _MEMO_PIECE_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                while len(self) > _MEMO_ENTRIES_KEPT:
+                    self.popitem()
             self[piece] = packed
         return packed
 
