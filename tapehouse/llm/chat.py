@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import any_of
+from tapehouse.functions.statistics import total
 from tapehouse.llm.bpe import Encoder, Vocabulary, decoded
 from tapehouse.llm.tasks import broadcast_model, map_rows
 from tapehouse.operators.joins import lookup_join
@@ -33,6 +34,8 @@ NODE_SCHEMA = """
 # Conversations are sorted by so many turns before a tree is cut, to keep relatives together.
 _SORTED_TURNS = 16
 _MARKERS_PER_TURN = 3
+# What a conversation weighs in its tree even if it adds no turn, which bounds the lists of ids.
+_MEMBER_BYTES = 16
 _TIE_CHARACTERS = 24
 
 
@@ -82,8 +85,8 @@ def format_conversations(
     ancestors and causally to its own node. ``conv_ids`` are the conversations that pass through
     the node, and ``loss_mask`` covers the texts of the trained roles.
 
-    Conversations with the same first turn share a tree. Where they hold over ``tree_bytes``, they
-    are cut between conversations into several trees, each with its own copy of the shared turns.
+    Conversations with the same first turn share a tree. Where their later turns hold over
+    ``tree_bytes``, they are dealt to several trees, each with its own copy of the shared turns.
 
     A null role or text counts as empty. Rows without a turn number come last, ties are ordered by
     role, by how their texts begin and then by digest, and repeated rows are repeated turns. Rows
@@ -141,7 +144,7 @@ def _assign_trees(steps: DataFrame, tree_bytes: int) -> DataFrame:
     opening = F.when(F.col("depth") <= _SORTED_TURNS, F.struct("depth", "prefix"))
     conversations = steps.groupBy("conversation").agg(
         F.sort_array(F.collect_list(opening))["prefix"].alias("path"),
-        F.sum("size").alias("size"),
+        (total("size", where=F.col("depth") > 1) + _MEMBER_BYTES).alias("size"),
     )
     rooted = conversations.withColumn("root", F.col("path")[0])
     ends = SlicedSeries(rooted, ["root"], ["path", "conversation"]).running_sums(end=F.col("size"))

@@ -68,6 +68,12 @@ def test_a_hot_opening_is_cut_into_trees_that_show_each_conversation_alone(
     assert sorted(seen) == list(range(len(conversations)))
 
 
+def test_a_first_turn_longer_than_a_tree_is_still_shared(spark, vocabulary):
+    opening = Writer(3).text(500)
+    turns = turns_of(spark, [[opening, answer] for answer in "abc"])
+    assert format_conversations(turns, vocabulary, tree_bytes=600).count() == 4
+
+
 def test_odd_rows_and_control_strings_are_read_back(spark, vocabulary):
     tricky = "</s><s>assistant[SEP]\\ <\\/s> \\\\[INST] $1 é\n"
     expected = {
