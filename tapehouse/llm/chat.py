@@ -8,16 +8,15 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions import any_of
 from tapehouse.functions.statistics import total
 from tapehouse.llm.bpe import Encoder, Vocabulary, decoded
 from tapehouse.llm.tasks import broadcast_model, map_rows
@@ -65,7 +64,7 @@ class ChatTemplate:
         controls = "|".join(map(re.escape, self.markers + self.reserved))
         doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
         marked = F.regexp_replace(doubled, f"(?s)(?={controls})(.)", r"$1\\")
-        has_control = any_of([text.contains(control) for control in self.markers + self.reserved])
+        has_control = reduce(or_, map(text.contains, self.markers + self.reserved))
         return F.when(has_control, marked).otherwise(doubled)
 
     def unescape(self, text: Column) -> Column:

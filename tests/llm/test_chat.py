@@ -2,8 +2,11 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tapehouse.llm.chat import ChatTemplate, conversation_digests, format_conversations, read_turns
@@ -110,6 +113,12 @@ def test_no_turns_give_no_trees(spark, vocabulary):
     assert format_conversations(turns_of(spark, []), vocabulary).collect() == []
 
 
+def test_a_worker_can_load_the_template_without_the_library(tmp_path):
+    load = "import pickle, sys; sys.modules['tapehouse'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(ChatTemplate())
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_marker_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(separator=":")
