@@ -1,5 +1,6 @@
 """Live jobs on the price feed: a quote board, and alerts for trades far from the market."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -29,6 +30,8 @@ from tapehouse.workspace import cached, materialized, run_together
 ALERT_DISTANCE = Fraction(5, 100)
 # Feed prices are grouped into bands that are about 2% wide.
 _BANDS_PER_LOG_UNIT = 50
+# Far more than doubles can be off by, so that comparing them never hides an alert.
+_ROUNDING_ALLOWANCE = 1e-9
 _FEED_COLUMNS = ("timestamp", "ticker", "price")
 _ALERTS = """
     doc_id bigint, line_no int, feed_time timestamp_ntz, feed_price double, ticker string,
@@ -93,9 +96,22 @@ def stream_quote_board(spark: SparkSession, data_dir: str, out_dir: str | None =
     return QuoteBoard.replay(spark, data_dir, out_dir)
 
 
+def _disputed_hours(trade_rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` whose extreme trade and feed prices are far enough apart for an alert."""
+    prices = trade_rows.select(*keys, "price").unionByName(
+        feed.select(*keys, "feed_price"), allowMissingColumns=True
+    )
+    distance = float(ALERT_DISTANCE) - _ROUNDING_ALLOWANCE
+    too_high = F.max("price") > F.min("feed_price") * (1 + distance)
+    too_low = F.min("price") < F.max("feed_price") * (1 - distance)
+    judged = prices.groupBy(*keys).agg((too_high | too_low).alias("is_disputed"))
+    return materialized(judged.where("is_disputed").select(*keys).hint("rebalance"))
+
+
 def price_alerts(trade_rows: DataFrame, feed: DataFrame, *shared: str) -> DataFrame:
     """Each trade with every feed price of the hour before it that it is far from.
 
+    Most hours of a ticker are cleared by their extreme prices alone, and their rows go no further.
     A feed price allows trades from its ``floor`` to its ``ceiling``. A trade is first held against
     the tightest limits in each band of feed prices, and meets the single prices only of bands
     whose limits it breaks. So the work follows the number of alerts. That join is cut into tiles,
@@ -103,30 +119,34 @@ def price_alerts(trade_rows: DataFrame, feed: DataFrame, *shared: str) -> DataFr
 
     The two must also agree in any ``shared`` columns.
     """
+    hour_keys = [*shared, "ticker", "hour"]
+    band_keys = [*hour_keys, "band"]
+    hour = hour_start("feed_time")
+    # A price stamped on the hour has expired when the next hour starts.
+    reached = F.when(F.col("feed_time") > hour, F.array(hour, add_seconds(hour, HOUR)))
+    feed = feed.withColumn("hour", F.explode(reached.otherwise(F.array(hour))))
+    feed = feed.select(*hour_keys, "feed_time", "feed_price")
+    trade_rows = trade_rows.withColumn("hour", clock_interval("timestamp"))
+    disputed = _disputed_hours(trade_rows, feed, hour_keys)
+
     # Prices are scaled by the distance's denominator, which keeps the limits exact.
     margin, whole = ALERT_DISTANCE.as_integer_ratio()
-    hour, quoted = hour_start("feed_time"), exact("feed_price")
-    banded = feed.select(
-        *shared,
-        "ticker",
-        "feed_time",
-        "feed_price",
-        (quoted * (whole - margin)).alias("floor"),
-        (quoted * (whole + margin)).alias("ceiling"),
-        F.floor(F.log("feed_price") * _BANDS_PER_LOG_UNIT).alias("band"),
-        F.explode(F.array(hour, add_seconds(hour, HOUR))).alias("hour"),
+    quoted = exact("feed_price")
+    banded = materialized(feed.join(disputed, hour_keys, "left_semi")).withColumns(
+        {
+            "floor": quoted * (whole - margin),
+            "ceiling": quoted * (whole + margin),
+            "band": F.floor(F.log("feed_price") * _BANDS_PER_LOG_UNIT),
+        }
     )
-    hour_keys = [*shared, "ticker", "hour"]
-    band_keys = [*hour_keys, "band"]
     bands = banded.groupBy(*band_keys).agg(
         F.max("floor").alias("floor"),
         F.min("ceiling").alias("ceiling"),
         F.count("*").alias("quotes"),
     )
     is_far = ~F.col("scaled_price").between(F.col("floor"), F.col("ceiling"))
-    by_hour = trade_rows.withColumns(
-        {"hour": clock_interval("timestamp"), "scaled_price": exact("price") * whole}
-    )
+    by_hour = trade_rows.join(disputed, hour_keys, "left_semi")
+    by_hour = by_hour.withColumn("scaled_price", exact("price") * whole)
     suspects = lookup_join(by_hour, bands, hour_keys).where(is_far)
     suspects = materialized(suspects.drop("floor", "ceiling"))
     sizes = suspects.groupBy(*band_keys).agg(
@@ -164,23 +184,25 @@ class PriceAlerts(LiveJob):
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         is_trade = F.col("feed_time").isNull()
         with cached(rows):
-            days = self._days_within_reach(rows)
-            known = self.feed.history(days, batch)
-            feed = unseen(
-                rows.where(~is_trade).select(*known.columns).distinct(), known, known.columns
-            )
+            traded, quoted = rows.where(is_trade), rows.where(~is_trade)
+            trade_days, feed_days = map(self._days_within_reach, (traded, quoted))
+            known = self.feed.history(feed_days, batch)
+            feed = unseen(quoted.select(*known.columns).distinct(), known, known.columns)
             writes = [
-                partial(self.trades.append, batch, days, rows.where(is_trade)),
-                partial(self.feed.append, batch, days, feed),
+                partial(self.trades.append, batch, trade_days, traded),
+                partial(self.feed.append, batch, feed_days, feed),
             ]
-            run_together(self.spark, writes)
+            new_trades, new_feed = run_together(self.spark, writes)
         # A new trade meets all feed prices, and an old one only the new prices.
-        is_new = F.col("batch") == batch
-        partners = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))
-        traded = self.trades.read(days).withColumn("is_new_trade", is_new)
-        quoted = self.feed.read(days).withColumn("is_new_trade", partners)
+        traded = self._by_trade_age(new_trades, self.trades.history(feed_days, batch))
+        quoted = self._by_trade_age(self.feed.history(trade_days, batch + 1), new_feed)
         self.alerts.append(batch, price_alerts(traded, quoted, "is_new_trade"))
 
+    @staticmethod
+    def _by_trade_age(new: DataFrame, old: DataFrame) -> DataFrame:
+        marked = new.withColumn("is_new_trade", F.lit(True))
+        return marked.unionByName(old.withColumn("is_new_trade", F.lit(False))).drop("day")
+
     @staticmethod
     def _days_within_reach(rows: DataFrame) -> list[str]:
         partner_time = F.coalesce(add_seconds("feed_time", HOUR), add_seconds("timestamp", -HOUR))
