@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions import quotient
+from tapehouse.functions import ColumnOrName, quotient
 from tapehouse.functions.times import DAY, second_number
 from tapehouse.operators.blocks import BLOCK, with_margins
 from tapehouse.workspace import materialized
@@ -37,6 +37,30 @@ def unseen(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(repeats, keys, "left_anti")
 
 
+class Repeats:
+    """The non-null values of ``key`` that ``rows`` may hold twice, or share with a ``history``.
+
+    They are found by their hashes, so that wide rows need not be shuffled to learn that they are
+    the only one of their key. Hashes can collide: `suspects` still have to be compared exactly.
+    """
+
+    def __init__(self, rows: DataFrame, history: DataFrame, key: ColumnOrName):
+        key_hash = F.xxhash64(key)
+        new, old = (
+            side.where(F.isnotnull(key)).select(key_hash.alias("_repeat"))
+            for side in (rows, history)
+        )
+        twice = new.groupBy("_repeat").count().where(F.col("count") > 1).drop("count")
+        self._hashes = materialized(twice.union(old.join(new, "_repeat", "left_semi")).distinct())
+        self._matches = key_hash == F.col("_repeat")
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hashes, self._matches, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hashes, self._matches, "left_anti")
+
+
 def asof_join(
     rows: DataFrame,
     events: DataFrame,

@@ -22,12 +22,12 @@ from tapehouse.market.orders import (
     unnest_lines,
     with_order_time,
 )
-from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.joins import Repeats, lookup_join
 from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable, MergeTable, partitions_of, with_day, write_table
 from tapehouse.sources.arrivals import Arrivals
 from tapehouse.sources.tables import read_table, read_tables
-from tapehouse.workspace import cached, output_folder
+from tapehouse.workspace import output_folder, scratch_space
 
 _DOCUMENT_COLUMNS = TABLE_SCHEMAS["order_docs"].names
 
@@ -137,25 +137,23 @@ class CurrentOrders:
         """Take in a batch of documents. Batches may come in any order, and count once each.
 
         A scan of the stored ids finds the orders that are resent, and only those are compared.
-        Resends mostly follow soon, so the bulk of the history is never rewritten.
+        A day is rewritten only if it holds one of them; new orders are put beside the stored ones.
         """
         if self.table.is_done(batch):
             return
-        self.unidentified.append(batch, documents.where(F.col("transaction_id").isNull()))
-        stored_ids = self.table.read().select("transaction_id", "day")
-        with (
-            cached(latest_versions(documents)) as incoming,
-            cached(stored_ids.join(incoming, "transaction_id", "left_semi")) as resent,
-        ):
-
-            def rebuild(stored: DataFrame) -> DataFrame:
-                versions = stored.unionByName(incoming)
-                winners = latest_versions(versions.join(resent, "transaction_id", "left_semi"))
-                others = versions.join(resent, "transaction_id", "left_anti")
-                return self.table.filed(others.unionByName(winners))
-
-            days = partitions_of(resent.select("day").union(incoming.select("day")), "day")
-            self.table.rewrite(batch, days, rebuild)
+        has_id = F.col("transaction_id").isNotNull()
+        self.unidentified.append(batch, documents.where(~has_id))
+        incoming = with_day(documents.where(has_id), "received_at").withColumn("versions", F.lit(1))
+        incoming, stored = incoming.select(*self.table.schema.names), self.table.read()
+        with scratch_space(self.table.spark):
+            resent = Repeats(incoming, stored, "transaction_id")
+            outdated_days = partitions_of(resent.suspects(stored), "day")
+            rivals = resent.suspects(incoming).unionByName(
+                resent.suspects(self.table.read(outdated_days))
+            )
+            current = resent.others(incoming).unionByName(latest_versions(rivals))
+            days = sorted({*partitions_of(incoming, "day"), *outdated_days})
+            self.table.amend(batch, days, current, outdated_days, resent.others)
 
 
 def order_upsert_latest(

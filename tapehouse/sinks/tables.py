@@ -25,7 +25,7 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 # Part of the stored layout of bucketed tables; changing it means rebuilding them.
 BUCKETS = 8
-# A day of a `DailyLog` is compacted once it has so many files, if they are this small on average.
+# A growing partition is compacted once it has so many files, if they are this small on average.
 CROWDED_FILES, SMALL_FILE_BYTES = 32, 8 << 20
 
 _READY = "_READY"
@@ -189,6 +189,37 @@ class MergeTable(BatchedTable):
         if not self.is_done(batch):
             self._store(batch, rows, [], None)
 
+    def amend(
+        self,
+        batch: int,
+        partitions: Sequence,
+        rows: DataFrame,
+        thinned: Sequence,
+        keep: Transformation,
+    ) -> None:
+        """Add ``rows``, which lie in ``partitions``, and filter the ``thinned`` ones by ``keep``.
+
+        Stored rows are filed already, so only those of crowded partitions are shuffled.
+        """
+        if self.is_done(batch):
+            return
+        crowded = self._crowded_files(partitions)
+        in_place = sorted(self._files(self.path, thinned).keys() - crowded)
+        moved, kept = (keep(self._read_files(self.path, files)) for files in (crowded, in_place))
+        amended = self.filed(rows.unionByName(moved)).unionByName(kept)
+        self._store(batch, amended, crowded + in_place, None)
+
+    def _crowded_files(self, partitions: Sequence) -> list[str]:
+        by_partition = defaultdict(dict)
+        for file, size in self._files(self.path, partitions).items():
+            by_partition[dirname(file)][file] = size
+        return [
+            file
+            for sizes in by_partition.values()
+            if len(sizes) >= CROWDED_FILES and mean(sizes.values()) < SMALL_FILE_BYTES
+            for file in sizes
+        ]
+
     def _store(
         self, batch: int, rows: DataFrame, old_files: Collection[str], verify: Callable | None
     ) -> None:
@@ -265,14 +296,3 @@ class DailyLog(MergeTable):
             together = added.unionByName(self._read_files(self.path, crowded))
             self._store(batch, self.filed(together), crowded, None)
         return self.read(days).where(F.col("batch") == batch).drop("batch")
-
-    def _crowded_files(self, days: Sequence[str]) -> list[str]:
-        by_day = defaultdict(dict)
-        for file, size in self._files(self.path, days).items():
-            by_day[dirname(file)][file] = size
-        return [
-            file
-            for sizes in by_day.values()
-            if len(sizes) >= CROWDED_FILES and mean(sizes.values()) < SMALL_FILE_BYTES
-            for file in sizes
-        ]

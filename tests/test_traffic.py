@@ -1,14 +1,26 @@
 """Jobs move their rows no more often than they have to. All content is made up."""
 
+import random
 from datetime import timedelta
 
+from tapehouse.plans.orders import CurrentOrders
+from tapehouse.sinks import tables
 from tapehouse.streaming.prices import price_alerts
-from tests.builders import at, session_settings
+from tests.builders import at, buy, data_files, frame, order, session_settings
 from tests.comparison import assert_same_rows
 from tests.traffic import measured_traffic
 
 START = at("2024-10-01 10:00:00")
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+ORDER_BYTES = 2_000
+
+
+def bulky_orders(count: int) -> list[tuple]:
+    """Orders with random account names, which outweigh the rest and do not compress."""
+    chance = random.Random(count)
+    users = (chance.randbytes(ORDER_BYTES // 2).hex() for _ in range(count))
+    times = (str(START + timedelta(seconds=n)) for n in range(count))
+    return [order(time, buy("ACME", 10, 1.0), user=user) for time, user in zip(times, users)]
 
 
 def test_trades_near_the_feed_are_cleared_without_being_shuffled(spark, tmp_path):
@@ -26,3 +38,24 @@ def test_trades_near_the_feed_are_cleared_without_being_shuffled(spark, tmp_path
         alerts = price_alerts(trades, feed).select("ticker", "price").collect()
     assert_same_rows(alerts, [("WILD", 9.49), ("WILD", 10.51)])
     assert 0 < traffic.shuffled_rows < len(lines) / 4
+
+
+def test_an_upsert_shuffles_each_order_once(spark, tmp_path, out_dir):
+    orders, current = bulky_orders(600), CurrentOrders(spark, out_dir)
+    amended = order("2024-10-02 10:00:00", order_id=orders[0][3])
+    with measured_traffic(spark, tmp_path) as traffic:
+        for batch, documents in enumerate([orders[:300], [*orders[300:], amended]]):
+            current.upsert(batch, frame(spark, "order_docs", documents))
+    expected = [(amended[0], 2), *((document[0], 1) for document in orders[1:])]
+    assert_same_rows(current.table.read().select("doc_id", "versions"), expected)
+    assert 0 < traffic.shuffled_bytes < 1.3 * len(orders) * ORDER_BYTES
+
+
+def test_new_orders_leave_the_stored_files_until_their_day_is_crowded(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_FILES", 2)
+    orders, current, files = bulky_orders(3), CurrentOrders(spark, out_dir), []
+    for batch, document in enumerate(orders):
+        current.upsert(batch, frame(spark, "order_docs", [document]))
+        files.append(data_files(current.table.path))
+    assert files[0] < files[1] and len(files[2]) == 1
+    assert_same_rows(current.table.read().select("doc_id"), [document[:1] for document in orders])
