@@ -5,15 +5,16 @@ what the account usually does. An observation is left out of the profile it is h
 cannot vouch for itself. Profiles lean on the whole market's until an account has a history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.times import clock_interval, hour_start
 from tapehouse.market.orders import is_trade, with_order_time
 from tapehouse.market.prices import usable_prices
 from tapehouse.operators.joins import lookup_join
+from tapehouse.operators.tiles import tile_count
 from tapehouse.sources.tables import read_tables
-from tapehouse.workspace import materialized
+from tapehouse.workspace import materialized, tasks_for
 
 AMOUNTS = ("size", "price_gap")
 CHOICES = ("hour", "ticker")
@@ -22,6 +23,9 @@ PRIOR_WEIGHT = 10
 # Sizes and gaps have heavy tails, so they are scored by Student's t with few degrees of freedom.
 _DEGREES_OF_FREEDOM = 4
 _MIN_VARIANCE = 1e-8
+# A busy account's orders are scored in parts of about this many lines.
+LINES_PER_PART = 50_000
+_PART = ["account", "part"]
 
 
 def _observations(orders: DataFrame, prices: DataFrame) -> DataFrame:
@@ -42,7 +46,6 @@ def _observations(orders: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup_join(lines, going_prices, ["ticker", "datetime"], "left").select(
         "doc_id",
         "user_id",
-        F.coalesce("user_id", F.lit("")).alias("account"),
         F.coalesce(F.col("position") == 0, F.lit(True)).alias("opens_order"),
         F.hour("datetime").alias("hour"),
         F.when(is_timed_trade, F.col("ticker")).alias("ticker"),
@@ -75,19 +78,43 @@ def _amount_surprise(amount: str, profiles: DataFrame) -> Column:
 
 
 def _choice_surprises(rows: DataFrame, choice: str) -> DataFrame:
-    """The surprise of each choice that an account has made, beyond the account's usual variety."""
-    counts = materialized(rows.dropna(subset=choice).groupBy("account", choice).count())
-    everything = counts.agg(F.sum("count")).scalar()
-    market = counts.groupBy(choice).agg(F.sum("count").alias("in_market"))
-    accounts = counts.groupBy("account").agg(
-        F.sum("count").alias("seen"), F.sum(F.col("count") * F.log("count")).alias("focus")
-    )
+    """The surprise of each choice that an account has made, beyond the account's usual variety.
+
+    It is listed for every ``part`` of the account in which the choice occurs.
+    """
+    in_parts = rows.dropna(subset=choice).groupBy(*_PART, choice).agg(F.count("*").alias("in_part"))
+    in_account = F.sum("in_part").over(Window.partitionBy("account", choice))
+    counts = materialized(in_parts.withColumn("count", in_account))
+    everything = counts.agg(F.sum("in_part")).scalar()
+    market = materialized(counts.groupBy(choice).agg(F.sum("in_part").alias("in_market")))
+    focus = F.sum(F.col("in_part") * F.log("count")).alias("focus")
+    accounts = counts.groupBy("account").agg(F.sum("in_part").alias("seen"), focus)
     prior = F.col("in_market") / everything * PRIOR_WEIGHT
     chance = (F.col("count") - 1 + prior) / (F.col("seen") - 1 + PRIOR_WEIGHT)
     entropy = F.log("seen") - F.col("focus") / F.col("seen")
     surprise = F.greatest(-F.log(chance) - entropy, F.lit(0.0)).alias(f"{choice}_surprise")
     described = lookup_join(lookup_join(counts, market, [choice]), accounts, ["account"])
-    return described.select("account", choice, surprise)
+    return described.select(*_PART, choice, surprise)
+
+
+def _with_parts(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``part``, which spreads a busy account but keeps the lines of each order together."""
+    busy = materialized(profiles.where(F.col("parts") > 1).select("account", "parts"))
+    part = F.coalesce(F.pmod(F.hash("doc_id"), F.col("parts")), F.lit(0))
+    return lines.join(busy, "account", "left").withColumn("part", part).drop("parts")
+
+
+def _with_choice_surprises(lines: DataFrame, tasks: int) -> DataFrame:
+    """Lines and surprises meet in one shuffle by part, where a join per choice would need two."""
+    mixed = lines
+    for rows, choice in ((lines.where("opens_order"), "hour"), (lines, "ticker")):
+        mixed = mixed.unionByName(_choice_surprises(rows, choice), allowMissingColumns=True)
+    shared = {
+        f"{choice}_surprise": F.max(f"{choice}_surprise").over(Window.partitionBy(*_PART, choice))
+        for choice in CHOICES
+    }
+    is_line = F.col("opens_order").isNotNull()
+    return mixed.repartition(tasks, *_PART).withColumns(shared).where(is_line)
 
 
 def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
@@ -98,11 +125,13 @@ def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     ``user_id`` are treated as one account.
     """
     lines = materialized(_observations(orders, prices))
-    profiles = materialized(lines.groupBy("account").agg(*map(_moments, AMOUNTS)))
-    hours = _choice_surprises(lines.where("opens_order"), "hour")
-    habits = lookup_join(hours, profiles, ["account"])
-    scored = lookup_join(lines, _choice_surprises(lines, "ticker"), ["account", "ticker"], "left")
-    scored = lookup_join(scored, habits, ["account", "hour"], "left").withColumns(
+    lines = lines.withColumn("account", F.coalesce("user_id", F.lit("")))
+    parts = tile_count(F.count("*"), LINES_PER_PART).alias("parts")
+    profiles = materialized(lines.groupBy("account").agg(*map(_moments, AMOUNTS), parts))
+    by_part = profiles.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tasks = tasks_for(orders.sparkSession, lines.count())
+    scored = _with_choice_surprises(_with_parts(lines, profiles), tasks)
+    scored = scored.join(by_part, _PART, "left").withColumns(
         {f"{amount}_surprise": _amount_surprise(amount, profiles) for amount in AMOUNTS}
     )
 
@@ -111,8 +140,9 @@ def score_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     top = F.nullif(F.greatest(*surprises.values()), F.lit(0.0))
     reasons = (F.when(F.col(name) == top, aspect) for aspect, name in surprises.items())
     return (
-        scored.groupBy("doc_id", "user_id")
+        scored.groupBy(*_PART, "doc_id", "user_id")
         .agg(*worst)
+        .drop(*_PART)
         .withColumn("score", sum(F.coalesce(name, F.lit(0.0)) for name in surprises.values()))
         .withColumn("reason", F.coalesce(*reasons))
     )

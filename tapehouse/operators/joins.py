@@ -19,9 +19,10 @@ def lookup_join(
     Spark broadcasts ``lookup`` while it measures small. Beyond that it splits skewed partitions,
     but only if both sides were shuffled for this very join and nothing after it relies on its
     partitioning; a lookup that was just aggregated by ``keys`` silently switches that off.
-    Joining on the keys' hash as well gives the join a partitioning of its own.
+    Joining on a bit of the keys' hash as well gives the join a partitioning of its own; the whole
+    hash would add eight bytes that don't compress to every shuffled row.
     """
-    key_hash = {"_key_hash": F.xxhash64(*keys)}
+    key_hash = {"_key_hash": F.xxhash64(*keys).bitwiseAND(1)}
     same_types = {key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys}
     hashed_lookup = lookup.withColumns(same_types).withColumns(key_hash)
     return rows.withColumns(key_hash).join(hashed_lookup, [*keys, *key_hash], how).drop(*key_hash)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A task can sort and group this many rows several times over without spilling them.
+ROWS_PER_TASK = 250_000
 
 Result = TypeVar("Result")
 
@@ -102,6 +104,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks share so many rows: enough to bound their memory and to use the cores.
+
+    Adaptive execution goes by compressed bytes, and so packs millions of narrow rows into a task.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = min(spark.sparkContext.defaultParallelism, configured)
+    return max(-(-row_count // ROWS_PER_TASK), least)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -3,6 +3,9 @@
 import random
 from datetime import timedelta
 
+import pytest
+
+from tapehouse.models import anomalies
 from tapehouse.plans.orders import CurrentOrders
 from tapehouse.sinks import tables
 from tapehouse.streaming.prices import price_alerts
@@ -59,3 +62,29 @@ def test_new_orders_leave_the_stored_files_until_their_day_is_crowded(spark, out
         files.append(data_files(current.table.path))
     assert files[0] < files[1] and len(files[2]) == 1
     assert_same_rows(current.table.read().select("doc_id"), [document[:1] for document in orders])
+
+
+def varied_orders(count: int) -> list[tuple]:
+    chance = random.Random(count)
+    times = (str(START + timedelta(minutes=chance.randrange(180))) for _ in range(count))
+    lines = (buy(chance.choice("AAABC"), chance.randint(1, 99), 5.0) for _ in range(2 * count))
+    users = (chance.choice(["ann", "ann", "bob", "", None]) for _ in range(count))
+    return [order(time, next(lines), next(lines), user=user) for time, user in zip(times, users)]
+
+
+def test_anomaly_scores_shuffle_each_line_twice(spark, tmp_path):
+    orders = frame(spark, "order_docs", varied_orders(3_000))
+    feed = frame(spark, "stock_prices", [(START, "A", 5.1)])
+    tiny_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "500"}
+    with session_settings(spark, tiny_broadcasts), measured_traffic(spark, tmp_path) as traffic:
+        assert len(anomalies.score_orders(orders, feed).collect()) == 3_000
+    assert 0 < traffic.shuffled_rows < 2.3 * 6_000
+
+
+def test_a_busy_account_scores_the_same_in_parts(spark, monkeypatch):
+    orders = frame(spark, "order_docs", varied_orders(200))
+    feed = frame(spark, "stock_prices", [(START, "A", 5.1), (START, "B", 5.5)])
+    whole = sorted(anomalies.score_orders(orders, feed).collect())
+    monkeypatch.setattr(anomalies, "LINES_PER_PART", 20)
+    in_parts = sorted(anomalies.score_orders(orders, feed).collect())
+    assert [tuple(row) for row in in_parts] == [pytest.approx(tuple(row)) for row in whole]
