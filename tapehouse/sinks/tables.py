@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tapehouse import filesystem
 from tapehouse.functions import ColumnOrName
 from tapehouse.functions.times import UNKNOWN_MONTH, day_label
-from tapehouse.workspace import cached
+from tapehouse.workspace import cached, tasks_for
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -136,16 +136,26 @@ class MergeTable(BatchedTable):
             return self._load(self.schema)
         return self._read_files(self.path, self._files(self.path, partitions))
 
-    def merge(self, batch: int, changes: DataFrame, combine: Transformation) -> list:
-        """Store ``combine(stored rows + changes)`` and return the partitions concerned."""
+    def merge(
+        self, batch: int, changes: DataFrame, combine: Transformation, keys: Sequence[str] = ()
+    ) -> list:
+        """Store ``combine(stored rows + changes)`` and return the partitions concerned.
+
+        Columns that only the changes have are null in the stored rows. If ``combine`` groups by
+        the partition and some ``keys``, name them: one shuffle then both groups and files the rows.
+        """
 
         def combined(stored: DataFrame) -> DataFrame:
-            return self.filed(combine(stored.select(*changes.columns).unionByName(changes)))
+            rows = stored.unionByName(changes, allowMissingColumns=True).select(*changes.columns)
+            if not keys:
+                return self.filed(combine(rows))
+            tasks = tasks_for(self.spark, stored.count() + sum(sizes.values()))
+            return combine(rows.repartitionByRange(tasks, self.partition_by, *keys))
 
         with cached(changes):
-            touched = partitions_of(changes, self.partition_by)
-            self.rewrite(batch, touched, combined)
-        return touched
+            sizes = dict(changes.groupBy(self.partition_by).count().collect())
+            self.rewrite(batch, sorted(sizes), combined)
+        return sorted(sizes)
 
     def filed(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged to be written as few files of even size in each partition."""

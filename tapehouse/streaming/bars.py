@@ -12,6 +12,8 @@ from tapehouse.functions.times import (
     MINUTE,
     add_seconds,
     clock_interval,
+    day_label,
+    day_of,
     hour_start,
     month_label,
     wall_clock,
@@ -27,17 +29,25 @@ WINDOW_LENGTH, WINDOW_SLIDE = 15 * MINUTE, 5 * MINUTE
 GRACE_PERIOD = HOUR
 
 
-def _window_totals(trade_rows: DataFrame) -> DataFrame:
-    """Totals per slide, each listed under every window that covers it."""
+def _window_starts() -> list[Column]:
+    """The starts of the windows that cover a ``slide``."""
+    return [add_seconds("slide", -back) for back in range(0, WINDOW_LENGTH, WINDOW_SLIDE)]
+
+
+def _slide_totals(trade_rows: DataFrame) -> DataFrame:
+    """Totals per slide, each listed under the days on which its windows start."""
     slide = clock_interval("timestamp", WINDOW_SLIDE).alias("slide")
-    slides = bar_totals(trade_rows, "ticker", slide)
-    starts = (add_seconds("slide", -back) for back in range(0, WINDOW_LENGTH, WINDOW_SLIDE))
-    covered = slides.withColumn("window_start", F.explode(F.array(*starts))).drop("slide")
-    return with_day(covered, "window_start")
+    days = F.array_distinct(F.array(*map(day_of, _window_starts())))
+    slides = bar_totals(trade_rows, "ticker", slide).withColumn("day", F.explode(days))
+    return with_day(slides, "day").withColumn("window_start", F.lit(None).cast("timestamp_ntz"))
 
 
 def _add_windows(totals: DataFrame) -> DataFrame:
-    return add_bars(totals, "ticker", "window_start", "day").select("*", vwap())
+    """Add up stored windows and new slides. A slide is copied to its windows only this late."""
+    starts = F.when(F.isnull("slide"), F.array("window_start")).otherwise(F.array(_window_starts()))
+    covered = totals.withColumn("window_start", F.explode(starts))
+    covered = covered.where(day_label("window_start") == F.col("day"))
+    return add_bars(covered, "ticker", "window_start", "day").select("*", vwap())
 
 
 class SlidingVwap(LiveJob):
@@ -48,11 +58,11 @@ class SlidingVwap(LiveJob):
 
     def __init__(self, orders: DataFrame, folder: str):
         super().__init__(trades(orders).select("timestamp", *PRICED_FIELDS), folder)
-        schema = _add_windows(_window_totals(self.stream)).schema
+        schema = _add_windows(_slide_totals(self.stream)).schema
         self.windows = MergeTable(self.spark, folder, self.name, schema, "day")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        self.windows.merge(batch, _window_totals(rows), _add_windows)
+        self.windows.merge(batch, _slide_totals(rows), _add_windows, ["ticker"])
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("day", "turnover")

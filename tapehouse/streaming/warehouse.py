@@ -41,7 +41,7 @@ class HourlyTrades(LiveJob):
         self.hours = MergeTable(self.spark, folder, self.name, schema, "day")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        self.hours.merge(batch, filed_trade_totals(rows), _add_priced_totals)
+        self.hours.merge(batch, filed_trade_totals(rows), _add_priced_totals, ["ticker"])
 
     def result(self) -> DataFrame:
         stored = self.hours.read()
@@ -81,7 +81,7 @@ class DailyReport(LiveJob):
         return with_day(days, "date")
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        days = self.totals.merge(batch, filed_trade_totals(rows), add_trade_totals)
+        days = self.totals.merge(batch, filed_trade_totals(rows), add_trade_totals, ["ticker"])
         revised = self.report.filed(self._report_rows(self.totals.read(days)))
         self.report.rewrite(batch, days, lambda _: revised)
 
@@ -135,8 +135,9 @@ class SilverHourly(LiveJob):
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
         ticks = rows.select(F.col("tick_time").alias("timestamp"), "index_value")
+        traded = filed_trade_totals(rows)
         merges = [
-            partial(self.trades.merge, batch, filed_trade_totals(rows), add_trade_totals),
+            partial(self.trades.merge, batch, traded, add_trade_totals, ["ticker"]),
             partial(self.ticks.merge, batch, _tick_totals(ticks), _add_tick_totals),
         ]
         days = sorted(set().union(*run_together(self.spark, merges)))

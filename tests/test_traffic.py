@@ -8,6 +8,7 @@ import pytest
 from tapehouse.models import anomalies
 from tapehouse.plans.orders import CurrentOrders
 from tapehouse.sinks import tables
+from tapehouse.streaming.bars import SlidingVwap
 from tapehouse.streaming.prices import price_alerts
 from tests.builders import at, buy, data_files, frame, order, session_settings
 from tests.comparison import assert_same_rows
@@ -88,3 +89,16 @@ def test_a_busy_account_scores_the_same_in_parts(spark, monkeypatch):
     monkeypatch.setattr(anomalies, "LINES_PER_PART", 20)
     in_parts = sorted(anomalies.score_orders(orders, feed).collect())
     assert [tuple(row) for row in in_parts] == [pytest.approx(tuple(row)) for row in whole]
+
+
+def test_sliding_windows_are_built_where_they_are_written(spark, tmp_path, out_dir):
+    midnight, tickers = at("2024-10-02 00:00:00"), [f"T{n}" for n in range(200)]
+    orders = [order(str(midnight), buy(ticker, 10, 2.0)) for ticker in tickers]
+    job = SlidingVwap(frame(spark, "order_docs", orders), out_dir)
+    with measured_traffic(spark, tmp_path) as traffic:
+        for batch in range(2):
+            job.take_batch(job.stream, batch)
+    starts = [midnight - timedelta(minutes=back) for back in (0, 5, 10)]
+    expected = [(ticker, start, 2, 20, 2.0) for ticker in tickers for start in starts]
+    assert_same_rows(job.result(), expected)
+    assert 0 < traffic.shuffled_rows < 3.5 * len(expected)
