@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import quotient
 from tapehouse.functions.times import month_label, parse_time
-from tapehouse.operators.joins import lookup_join
 from tapehouse.operators.series import SlicedSeries
 from tapehouse.sinks.tables import MergeTable, write_table
 from tapehouse.sources.arrivals import Arrivals
 from tapehouse.sources.tables import read_table
-from tapehouse.workspace import checkpointed, output_folder, scratch_space
+from tapehouse.workspace import checkpointed, materialized, output_folder, scratch_space
 
 ROWS_PER_FILE = 1_000_000
 DELIVERIES = 10
@@ -25,7 +24,7 @@ class CompactionError(RuntimeError):
 
 def _with_file(table: MergeTable) -> DataFrame:
     file = F.col("_metadata")
-    return table.read().withColumns({"file": file["file_path"], "bytes": file["file_size"]})
+    return table.read().withColumns({"file": file["file_name"], "bytes": file["file_size"]})
 
 
 def numbered_files(table: MergeTable, order: Sequence[str]) -> DataFrame:
@@ -58,20 +57,52 @@ def _layout(table: MergeTable, order: Sequence[str], rows_per_file: int) -> Data
     )
 
 
+def _by_row_number(rows: DataFrame, order: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Add ``_row``, a row's place in its month, and the ``_file`` that follows; both from 0."""
+    placed = SlicedSeries(rows, ["month"], order).running_sums(_row=F.lit(1))
+    place = F.col("_row") - 1
+    return placed.withColumns({"_row": place, "_file": quotient(place, rows_per_file)})
+
+
+def _by_borders(
+    rows: DataFrame, order: Sequence[str], rows_per_file: int, file_counts: dict[str, int]
+) -> DataFrame:
+    """Add ``_file``. Only the sort keys are numbered, to find those that open a month's files."""
+    long_months = [month for month, files in file_counts.items() if files > 1]
+    if not long_months:
+        return rows.withColumn("_file", F.lit(0))
+    key, sort_keys = F.struct(*order), rows.select("month", *order)
+    borders = materialized(
+        _by_row_number(sort_keys.where(F.col("month").isin(long_months)), order, rows_per_file)
+        .where((F.col("_file") > 0) & (F.col("_row") % rows_per_file == 0))
+        .groupBy("month")
+        .agg(F.sort_array(F.collect_list(key)).alias("_borders"))
+    )
+    if not borders.where(F.array_distinct("_borders") != F.col("_borders")).isEmpty():
+        # More rows tie than a file takes, so no border can part them.
+        return _by_row_number(rows, order, rows_per_file)
+    placed = rows.join(F.broadcast(borders), "month", "left").withColumn("_file", F.lit(0))
+    # A binary search for the last border that the row has reached.
+    for bit in reversed(range((max(file_counts.values()) - 1).bit_length())):
+        further = F.col("_file") + (1 << bit)
+        is_reached = F.try_element_at("_borders", further) <= key
+        placed = placed.withColumn("_file", F.when(is_reached, further).otherwise(F.col("_file")))
+    return placed
+
+
 def _in_files(
     rows: DataFrame, order: Sequence[str], rows_per_file: int, row_counts: dict[str, int]
 ) -> DataFrame:
     """``rows`` with one sorted partition for each file to be written."""
+    file_counts = {month: -(-count // rows_per_file) for month, count in row_counts.items()}
     first_files, total = [], 0
-    for month, count in row_counts.items():
+    for month, files in file_counts.items():
         first_files += [F.lit(month), F.lit(total)]
-        total += -(-count // rows_per_file)
-    placed = SlicedSeries(rows, ["month"], order).running_sums(_row_no=F.lit(1))
-    file = F.create_map(*first_files)[F.col("month")] + quotient(
-        F.col("_row_no") - 1, rows_per_file
-    )
+        total += files
+    placed = _by_borders(rows, order, rows_per_file, file_counts)
+    file = F.create_map(*first_files)[F.col("month")] + F.col("_file")
     by_file = placed.repartitionById(total, file.cast("int"))
-    return by_file.sortWithinPartitions("month", *order).drop("_row_no")
+    return by_file.sortWithinPartitions("month", *order).select(*rows.columns)
 
 
 def _check_same_rows(old: DataFrame, new: DataFrame) -> None:
@@ -134,6 +165,6 @@ def bronze_compaction(
     for number, delivery in deliveries.pending():
         table.add(number, filed(delivery))
     write_table(compact(table, ORDER_DOCUMENTS_BY, rows_per_file), folder, "compaction_report")
-    files = numbered_files(table, ORDER_DOCUMENTS_BY).select("file", "file_no")
-    stored = lookup_join(_with_file(table), files, ["file"])
+    files = numbered_files(table, ORDER_DOCUMENTS_BY).select("month", "file", "file_no")
+    stored = _with_file(table).join(F.broadcast(files), ["month", "file"])
     return stored.select("doc_id", "month", "file_no", *orders.drop("doc_id").columns)

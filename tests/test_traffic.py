@@ -4,8 +4,10 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapehouse.models import anomalies
+from tapehouse.plans.compaction import compact, numbered_files
 from tapehouse.plans.orders import CurrentOrders
 from tapehouse.sinks import tables
 from tapehouse.streaming.bars import SlidingVwap
@@ -102,3 +104,28 @@ def test_sliding_windows_are_built_where_they_are_written(spark, tmp_path, out_d
     expected = [(ticker, start, 2, 20, 2.0) for ticker in tickers for start in starts]
     assert_same_rows(job.result(), expected)
     assert 0 < traffic.shuffled_rows < 3.5 * len(expected)
+
+
+def scattered_month(spark, folder: str, orders: list[tuple]) -> tables.MergeTable:
+    rows = frame(spark, "order_docs", orders).withColumn("month", F.lit("2024-10"))
+    table = tables.MergeTable(spark, folder, "orders", rows.schema)
+    table.add(0, rows.repartition(12))
+    return table
+
+
+def test_compaction_shuffles_whole_rows_once(spark, tmp_path, out_dir):
+    orders, by = bulky_orders(650), ["timestamp", "doc_id"]
+    orders[:150] = [(*document[:2], None, *document[3:]) for document in orders[:150]]
+    table = scattered_month(spark, out_dir, orders)
+    with measured_traffic(spark, tmp_path) as traffic:
+        compact(table, by, rows_per_file=100)
+    files = numbered_files(table, by).orderBy("file_no").collect()
+    assert [file.rows for file in files] == [100] * 6 + [50]
+    assert not any(file.overlaps for file in files)
+    assert 0 < traffic.shuffled_bytes < 1.3 * len(orders) * ORDER_BYTES
+
+
+def test_compaction_parts_rows_that_all_tie(spark, out_dir):
+    table = scattered_month(spark, out_dir, [order(str(START)) for _ in range(50)])
+    compact(table, ["timestamp"], rows_per_file=10)
+    assert_same_rows(numbered_files(table, ["timestamp"]).select("rows"), [(10,)] * 5)
