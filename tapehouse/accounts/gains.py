@@ -79,6 +79,7 @@ def _with_holdings(series: SlicedSeries) -> DataFrame:
     deficit = F.least(F.min(F.col("net_before") + F.col("low")).over(earlier_slices), F.lit(0))
     openings = (
         series.border_rows()
+        .repartition(series.tasks, *series.slice_keys)
         .withColumn("net", running_net)
         .groupBy(*series.slice_keys)
         .agg(F.sum(signed_shares()).alias("net"), F.min("net").alias("low"))
@@ -108,7 +109,8 @@ def average_costs(trades: DataFrame) -> DataFrame:
     Each sell takes the same fraction out of the cost of every earlier buy. What is left of a buy
     is thus its cost times the fractions kept by all later sells: a backward running sum of logs.
     """
-    series = SlicedSeries(trades.select(*_TRADE_COLUMNS), _HOLDING, TRADE_ORDER, drop=TRADE_ORDER)
+    rows = trades.select(*_TRADE_COLUMNS)
+    series = SlicedSeries(rows, _HOLDING, TRADE_ORDER, drop=TRADE_ORDER, row_count=rows.count())
     shares, price, held, removed = map(F.col, ("shares", "price", "held", "removed"))
     log_kept = F.when(held == 0, float("-inf")).otherwise(-F.log1p(removed / held))
     slices = (
@@ -127,7 +129,8 @@ def average_costs(trades: DataFrame) -> DataFrame:
     )
     in_later_slices = F.sum("log_kept").over(series.across_backwards.rowsBetween(*_BEFORE))
     return (
-        slices.withColumn("later", F.coalesce(in_later_slices, F.lit(0.0)))
+        slices.repartition(series.tasks, *_HOLDING)
+        .withColumn("later", F.coalesce(in_later_slices, F.lit(0.0)))
         .groupBy(*_HOLDING)
         .agg(
             F.sum("added").alias("held_shares"),

@@ -1,8 +1,8 @@
 """Running figures along series that are too long for one task.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. Here the rows are sorted by key
-and order across the cluster instead, which cuts a long series into *slices*, one per range
-partition. Windows run inside each slice, and a small table carries the state over the borders.
+and order across the cluster instead, which cuts a long series into *slices* of bounded length.
+Windows run inside each slice, and a small table carries the state over the borders.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,38 +11,60 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapehouse.functions import array_literal
+from tapehouse.functions import array_literal, quotient
 from tapehouse.operators.blocks import over_neighbours
-from tapehouse.workspace import materialized
+from tapehouse.workspace import materialized, tasks_for
 
+ROWS_PER_SLICE = 1 << 16
 SLICE = "_slice"
 _PLACE = "_place"
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
+def _sorted_slices(
+    rows: DataFrame, order: Sequence[str], drop: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """Range borders come from a sample, so the slices are fixed in a written table before use."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = [] if row_count is None else [tasks_for(rows.sparkSession, row_count)]
+    ordered = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     placed = ordered.withColumns({SLICE: F.spark_partition_id(), _PLACE: place})
     return materialized(placed.drop(*drop))
 
 
+def _shortened(sliced: DataFrame) -> DataFrame:
+    """Cut the slices down to `ROWS_PER_SLICE`. Their numbers keep the order, with gaps."""
+    first = F.col(SLICE).cast("bigint") * (_PLACE_MASK + 1)
+    place = F.col(_PLACE)
+    return sliced.withColumns(
+        {SLICE: first + quotient(place, ROWS_PER_SLICE), _PLACE: place % ROWS_PER_SLICE}
+    )
+
+
 class SlicedSeries:
     """One series per value of the non-null ``keys``, in which ``order`` has no ties.
 
     ``within`` is the window over the rows of one key and slice. ``across`` is the window over
     one summary row per slice of a key. Both also come in reverse order. Columns that served
     only for sorting can be named in ``drop``, to keep them out of the later steps.
+
+    The windows are shared among as many ``tasks`` as the rows call for. So is the first sort,
+    if the caller can tell the ``row_count`` beforehand.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        drop: Sequence[str] = (),
+        row_count: int | None = None,
     ):
         self.keys = list(keys)
         self.slice_keys = [SLICE, *keys]
-        self.rows = _sorted_slices(rows, [*keys, *order], drop)
+        self.rows = _shortened(_sorted_slices(rows, [*keys, *order], drop, row_count))
+        self.tasks = tasks_for(rows.sparkSession, row_count or self.rows.count())
         self.within = Window.partitionBy(*self.slice_keys).orderBy(_PLACE)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
         self.within_backwards = self.within.orderBy(F.desc(_PLACE))
@@ -55,7 +77,8 @@ class SlicedSeries:
 
     def with_carry(self, carry: DataFrame) -> DataFrame:
         """All rows, beside per-slice summaries of `border_rows`: at most two for each slice."""
-        return self.rows.join(F.broadcast(carry), self.slice_keys, "left")
+        by_slice = self.rows.repartition(self.tasks, *self.slice_keys)
+        return by_slice.join(F.broadcast(carry), self.slice_keys, "left")
 
     def running_sums(self, **values: Column) -> DataFrame:
         """Add each value's total up to and including the row."""

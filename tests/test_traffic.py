@@ -6,13 +6,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tapehouse import workspace
+from tapehouse.accounts.gains import average_costs
+from tapehouse.market.orders import account_trades
 from tapehouse.models import anomalies
+from tapehouse.operators import series
 from tapehouse.plans.compaction import compact, numbered_files
 from tapehouse.plans.orders import CurrentOrders
 from tapehouse.sinks import tables
 from tapehouse.streaming.bars import SlidingVwap
 from tapehouse.streaming.prices import price_alerts
-from tests.builders import at, buy, data_files, frame, order, session_settings
+from tests.builders import at, buy, data_files, frame, order, sell, session_settings
 from tests.comparison import assert_same_rows
 from tests.traffic import measured_traffic
 
@@ -129,3 +133,17 @@ def test_compaction_parts_rows_that_all_tie(spark, out_dir):
     table = scattered_month(spark, out_dir, [order(str(START)) for _ in range(50)])
     compact(table, ["timestamp"], rows_per_file=10)
     assert_same_rows(numbered_files(table, ["timestamp"]).select("rows"), [(10,)] * 5)
+
+
+def test_a_long_holding_is_costed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    chance = random.Random(1)
+    sides = chance.choices([buy, sell], k=4_000)
+    lines = [side("ACME", chance.randint(1, 99), chance.randint(1, 9) / 2) for side in sides]
+    orders = [order(str(START + timedelta(seconds=n)), line) for n, line in enumerate(lines)]
+    trades = account_trades(frame(spark, "order_docs", orders))
+    expected = tuple(average_costs(trades).first())
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(series, "ROWS_PER_SLICE", 50, raising=False)
+    with measured_traffic(spark, tmp_path) as traffic:
+        assert [tuple(row) for row in average_costs(trades).collect()] == [pytest.approx(expected)]
+    assert 0 < traffic.most_rows_in_a_task < 3 * 200
