@@ -1,7 +1,7 @@
 """Taking each order in once, however long after the original a copy arrives.
 
-A copy is filed under the same day as its original. So a batch is checked against one narrow
-column of the days it touches, and no list of everything ever seen has to be held in memory.
+A copy is filed under the same day as its original. So a batch is checked against the key
+columns of the days it touches, and no list of everything ever seen has to be held in memory.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.times import parse_time
 from tapehouse.market.orders import LINE_FIELDS, line_count, order_volume
-from tapehouse.operators.joins import unseen
+from tapehouse.operators.joins import Repeats, unseen
 from tapehouse.schemas import TABLE_SCHEMAS
 from tapehouse.sinks.tables import AppendTable, DailyLog, partitions_of, with_day
 from tapehouse.sources.order_json import parse_order
@@ -28,6 +28,18 @@ def _append_unseen(table: DailyLog, batch: int, rows: DataFrame, key: str) -> Da
         return table.append(batch, days, unseen(rows, table.history(days, batch), [key]))
 
 
+def _fingerprinted(orders: DataFrame) -> DataFrame:
+    unidentified = F.when(F.col("transaction_id").isNull(), F.col("doc_id")).alias("doc_id")
+    content = F.to_json(F.struct(*_HEADER, "transactions", unidentified))
+    return orders.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
+
+
+class _OrderLog(DailyLog):
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """Fingerprints don't compress, so they are computed after the shuffle."""
+        return _fingerprinted(super().filed(rows.drop("fingerprint")))
+
+
 class OrderDedup(LiveJob):
     """The order stream without exact resends. Amended orders and those without an id pass."""
 
@@ -35,17 +47,27 @@ class OrderDedup(LiveJob):
     sources = {"order_docs": TABLE_SCHEMAS["order_docs"].names}
 
     def __init__(self, orders: DataFrame, folder: str):
-        unidentified = F.when(F.col("transaction_id").isNull(), F.col("doc_id")).alias("doc_id")
-        content = F.to_json(F.struct(*_HEADER, "transactions", unidentified))
-        fingerprinted = orders.withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
-        super().__init__(with_day(fingerprinted, parse_time("timestamp")), folder)
-        self.orders = DailyLog(self.spark, folder, self.name, self.stream.schema)
+        super().__init__(with_day(orders, parse_time("timestamp")), folder)
+        stored = with_day(_fingerprinted(orders), parse_time("timestamp"))
+        self.orders = _OrderLog(self.spark, folder, self.name, stored.schema)
 
     def take_batch(self, rows: DataFrame, batch: int) -> None:
-        document = F.struct(*(name for name in rows.columns if name != "fingerprint"))
-        earliest = F.min_by(document, F.struct("received_at", "doc_id")).alias("earliest")
-        originals = rows.groupBy("fingerprint").agg(earliest).select("fingerprint", "earliest.*")
-        _append_unseen(self.orders, batch, originals, "fingerprint")
+        """Only orders whose id repeats can be copies; the others go straight to their day."""
+        earliest = F.min_by(F.struct(*rows.columns), F.struct("received_at", "doc_id"))
+        identity = F.coalesce("transaction_id", F.col("doc_id").cast("string"), F.lit(""))
+        with cached(rows):
+            days = partitions_of(rows, "day")
+            history = self.orders.history(days, batch)
+            resent = Repeats(rows, history, identity)
+            originals = (
+                _fingerprinted(resent.suspects(rows))
+                .groupBy("fingerprint")
+                .agg(earliest.alias("earliest"))
+                .select("fingerprint", "earliest.*")
+                .join(resent.suspects(history), "fingerprint", "left_anti")
+            )
+            passing = _fingerprinted(resent.others(rows)).unionByName(originals)
+            self.orders.append(batch, days, passing)
 
     def result(self) -> DataFrame:
         return self.orders.read().select(

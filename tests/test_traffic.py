@@ -15,6 +15,7 @@ from tapehouse.plans.compaction import compact, numbered_files
 from tapehouse.plans.orders import CurrentOrders
 from tapehouse.sinks import tables
 from tapehouse.streaming.bars import SlidingVwap
+from tapehouse.streaming.intake import OrderDedup
 from tapehouse.streaming.prices import price_alerts
 from tests.builders import at, buy, data_files, frame, order, sell, session_settings
 from tests.comparison import assert_same_rows
@@ -147,3 +148,16 @@ def test_a_long_holding_is_costed_in_tasks_of_bounded_size(spark, tmp_path, monk
     with measured_traffic(spark, tmp_path) as traffic:
         assert [tuple(row) for row in average_costs(trades).collect()] == [pytest.approx(expected)]
     assert 0 < traffic.most_rows_in_a_task < 3 * 200
+
+
+def test_dropping_copies_shuffles_each_order_once(spark, tmp_path, out_dir):
+    orders = bulky_orders(600)
+    copies = [(10**9 + n, *orders[n][1:]) for n in (0, 400)]
+    amended = (10**9 + 1, *orders[1][1:5], [buy("ACME", 20, 1.0)])
+    with measured_traffic(spark, tmp_path) as traffic:
+        for batch, documents in enumerate([orders[:300], [*orders[300:], *copies, amended]]):
+            job = OrderDedup(frame(spark, "order_docs", documents), out_dir)
+            job.take_batch(job.stream, batch)
+    expected = [document[:1] for document in (*orders, amended)]
+    assert_same_rows(job.orders.read().select("doc_id"), expected)
+    assert 0 < traffic.shuffled_bytes < 1.3 * len(orders) * ORDER_BYTES
